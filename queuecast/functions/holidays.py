@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from queuecast.functions.constants import look_up
+
 NO_HOLIDAY = "NONE"
 
 # Holiday codes and their display names, through the year.
@@ -64,11 +64,6 @@ FLOATING_DATES = [
 EASTER_OFFSETS = {-47: "MGR", -46: "ASH", -2: "GFR", -1: "EST", 0: "ESS", 1: "ESM"}
 
 
-def translate(key: Column, table: Mapping) -> Column:
-    """Look ``key`` up in a short constant table; null if it is not listed."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
-
-
 def iso_weekday(day: Column) -> Column:
     """Monday is 1 and Sunday is 7."""
     return F.weekday(day) + 1
@@ -97,5 +92,5 @@ def holiday_code(day: Column, days_from_easter: Column) -> Column:
         for code, first, last, weekdays in FLOATING_DATES
     ]
     return F.coalesce(
-        translate(month_day, FIXED_DATES), *floating, translate(days_from_easter, EASTER_OFFSETS), F.lit(NO_HOLIDAY)
+        look_up(month_day, FIXED_DATES), *floating, look_up(days_from_easter, EASTER_OFFSETS), F.lit(NO_HOLIDAY)
     )

@@ -29,7 +29,7 @@ def median_forecast(features: FeatureSet) -> DataFrame:
     )
     overall = counts.groupBy(*MODEL_SERIES).agg(median.alias("series_median"))
     days = (
-        features.future.select(*MODEL_SERIES, "id_park_day_id", weekday, "slots", "steady_offset", "time_zone")
+        features.future.select(*MODEL_SERIES, "id_park_day_id", weekday, "slots", "time_zone")
         .join(by_hour, [*MODEL_SERIES, "weekday"], "left")
         .join(overall, MODEL_SERIES)
     )

@@ -14,12 +14,12 @@ The model table has one row per series and band, with the trees in plain array c
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,11 +30,14 @@ from queuecast.functions.waits import WEIGHT_DECIMALS
 from queuecast.models import trees
 from queuecast.models.trees import BoostingSettings
 from queuecast.operators.distribution import lookup, skew_join, spread
+from queuecast.operators.features import future_points
+from queuecast.operators.slots import tasks_for
 from queuecast.schemas import CLOCK_PREDICTORS, DAY_PREDICTORS, MODEL_SERIES, PREDICTORS
 
 MODEL_NAME = "boosted_trees"
 DEFAULT_SETTINGS = BoostingSettings()
 ROWS_PER_BAND = 30_000
+TREE_ARRAYS = ["split_features", "split_thresholds", "leaf_values"]
 
 _MINUTE = "pred_mins_since_6am"
 _BAND = ["from_minute", "to_minute"]
@@ -64,7 +67,7 @@ def fit_models(
         {"from_minute": 0, "to_minute": MINUTES_PER_DAY}
     )
     group = [*keys, *_BAND]
-    schema = StructType([*banded.select(group).schema, *StructType.fromDDL(_FITTED_COLUMNS)]).toNullable()
+    schema = _result_schema(banded.select(group), _FITTED_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_group(table: pa.Table) -> pa.Table:
@@ -75,6 +78,10 @@ def fit_models(
     return tasks.groupBy(*group).applyInArrow(fit_group, schema)
 
 
+def _result_schema(carried: DataFrame, added_columns: str) -> StructType:
+    return StructType([*carried.schema, *StructType.fromDDL(added_columns)]).toNullable()
+
+
 def _bands(rows: DataFrame, keys: Sequence[str], rows_per_band: int) -> DataFrame:
     """For the keys that need several bands, the band of each minute at which they have rows."""
     key = Window.partitionBy(*keys)
@@ -128,24 +135,23 @@ def usable_models(models: DataFrame, keys: Sequence[str] = tuple(MODEL_SERIES))
     return lookup(models, models.where(F.col("failure").isNotNull()).select(*keys), list(keys), "left_anti")
 
 
-def score_days(models: DataFrame, days: DataFrame, keys: Sequence[str] = tuple(MODEL_SERIES)) -> DataFrame:
-    """Apply each key's model to its days; keys without a model give no rows.
+def _score_days(models: DataFrame, days: DataFrame, points: Mapping[str, Column], keys: Sequence[str]) -> DataFrame:
+    """Apply each key's model to the points of its days; keys without a model give no rows.
 
     Args:
         models: A stored result of :func:`fit_models`.
-        days: One row per key and ``id_park_day_id``, with the encoded day predictors and three parallel
-            arrays: the two clock predictors, and in ``slots`` any integer that identifies each point.
-
-    Returns:
-        One row per key, day and band, with the band's ``slots`` and their ``estimates``.
+        days: One row per key and ``id_park_day_id``, with the encoded day predictors.
+        points: Three parallel arrays to compute from a day row, once it has reached its model: the two
+            clock predictors, and as ``points`` any integer that identifies each point.
     """
-    usable = usable_models(models, keys)
-    carried = [*keys, "id_park_day_id", "meta_park_code"]
-    group = [*keys, "from_minute"]
-    per_band = days.select(*carried, "slots", *PREDICTORS).join(usable.select(group).toDF(*group), list(keys))
-    schema = StructType(
-        [*days.select(carried).schema, *StructType.fromDDL("slots array<int>, estimates array<double>")]
-    ).toNullable()
+    usable, n_tasks = usable_models(models, keys), tasks_for(models)
+    carried, group = [*keys, "id_park_day_id", "meta_park_code"], [*keys, "from_minute"]
+    per_band = (
+        spread(skew_join(days, usable.select(group), list(keys)), group, n_tasks)
+        .sortWithinPartitions(*group, F.desc("id_park_day_id"))
+        .select(*carried, "from_minute", *DAY_PREDICTORS, *(array.alias(name) for name, array in points.items()))
+    )
+    schema = _result_schema(days.select(carried), "points array<int>, estimates array<double>")
     arrow_schema = to_arrow_schema(schema)
 
     def score_group(band_days: pa.Table, model: pa.Table) -> pa.Table:
@@ -153,12 +159,15 @@ def score_days(models: DataFrame, days: DataFrame, keys: Sequence[str] = tuple(M
             return arrow_schema.empty_table()
         return pa.table([*band_days.select(carried).columns, *_score_band(band_days, model)], schema=arrow_schema)
 
-    return spread(per_band, group).groupBy(*group).cogroup(spread(usable, group).groupBy(*group)).applyInArrow(score_group, schema)
+    band_models = spread(usable, group, n_tasks).groupBy(*group)
+    scored = per_band.groupBy(*group).cogroup(band_models).applyInArrow(score_group, schema)
+    unpacked = scored.select("*", F.posexplode("estimates").alias("position", "predicted_wait_time"))
+    return unpacked.select(*carried, F.get("points", "position").alias("point"), "predicted_wait_time")
 
 
 def _score_band(days: pa.Table, model: pa.Table) -> tuple[pa.ListArray, pa.ListArray]:
     n_trees, base, from_minute, to_minute = (model[name][0].as_py() for name in ["n_trees", "base", *_BAND])
-    arrays = (model[name][0].values.to_numpy().reshape(n_trees, -1) for name in trees.Ensemble._fields[1:])
+    arrays = (model[name][0].values.to_numpy().reshape(n_trees, -1) for name in TREE_ARRAYS)
     ensemble = trees.Ensemble(base, *arrays)
 
     def masks_and_rows(name: str, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +176,7 @@ def _score_band(days: pa.Table, model: pa.Table) -> tuple[pa.ListArray, pa.ListA
 
     minute = _numbers(pc.list_flatten(days[_MINUTE]))
     in_band = (minute >= from_minute) & (minute < to_minute)
-    day_of_point = np.repeat(np.arange(days.num_rows), pc.list_value_length(days["slots"]).to_numpy())[in_band]
+    day_of_point = np.repeat(np.arange(days.num_rows), pc.list_value_length(days["points"]).to_numpy())[in_band]
 
     # Eight predictors are the same all day, so their part of the work is done once per day.
     per_day = (masks_and_rows(name, _numbers(days[name])) for name in DAY_PREDICTORS)
@@ -181,19 +190,14 @@ def _score_band(days: pa.Table, model: pa.Table) -> tuple[pa.ListArray, pa.ListA
         estimates[block] = trees.sum_leaves(ensemble, by_day & by_clock & by_opening)
 
     offsets = np.searchsorted(day_of_point, np.arange(days.num_rows + 1)).astype(np.int32)
-    slots = pc.list_flatten(days["slots"]).to_numpy()[in_band]
-    return pa.ListArray.from_arrays(offsets, slots), pa.ListArray.from_arrays(offsets, estimates)
-
-
-def _one_row_per_point(scored_days: DataFrame) -> DataFrame:
-    points = scored_days.select("*", F.posexplode("estimates").alias("position", "predicted_wait_time"))
-    return points.withColumn("slots", F.get("slots", "position")).drop("position", "estimates")
+    points = pc.list_flatten(days["points"]).to_numpy()[in_band]
+    return pa.ListArray.from_arrays(offsets, points), pa.ListArray.from_arrays(offsets, estimates)
 
 
-def slot_scores(scored_days: DataFrame) -> DataFrame:
-    """Unpack scored future days into one raw ``predicted_wait_time`` per series and slot."""
-    stamps = {"meta_observed_at": slot_start(F.col("slots")), "model_name": F.lit(MODEL_NAME)}
-    return _one_row_per_point(scored_days).withColumns(stamps).drop("slots")
+def score_future(models: DataFrame, future_days: DataFrame) -> DataFrame:
+    """One raw ``predicted_wait_time`` per series and free slot of its encoded future days."""
+    stamps = {"meta_observed_at": slot_start(F.col("point")), "model_name": F.lit(MODEL_NAME)}
+    return _score_days(models, future_days, future_points(), MODEL_SERIES).withColumns(stamps).drop("point")
 
 
 def score_rows(models: DataFrame, rows: DataFrame, keys: Sequence[str] = tuple(MODEL_SERIES)) -> DataFrame:
@@ -202,14 +206,13 @@ def score_rows(models: DataFrame, rows: DataFrame, keys: Sequence[str] = tuple(M
     Only a day's distinct minutes are scored, however many rows share them.
     """
     day = [*keys, "id_park_day_id"]
-    identified = rows.withColumn("slots", F.col("pred_mins_since_park_open") * MINUTES_PER_DAY + F.col(_MINUTE))
-    days = (
-        identified.groupBy(*day, "meta_park_code", *DAY_PREDICTORS)
-        .agg(F.collect_set(F.struct("slots", *CLOCK_PREDICTORS)).alias("points"))
-        .withColumns({name: F.col("points")[name] for name in ["slots", *CLOCK_PREDICTORS]})
+    identified = rows.withColumn("point", F.col("pred_mins_since_park_open") * MINUTES_PER_DAY + F.col(_MINUTE))
+    days = identified.groupBy(*day, "meta_park_code", *DAY_PREDICTORS).agg(
+        F.collect_set(F.struct(F.col("point").alias("points"), *CLOCK_PREDICTORS)).alias("minutes")
     )
-    estimates = _one_row_per_point(score_days(models, days, keys)).drop("meta_park_code")
-    return skew_join(identified, estimates, [*day, "slots"]).drop("slots")
+    points = {name: F.col("minutes")[name] for name in ["points", *CLOCK_PREDICTORS]}
+    estimates = _score_days(models, days, points, keys).drop("meta_park_code")
+    return skew_join(identified, estimates, [*day, "point"]).drop("point")
 
 
 def training_report(models: DataFrame, rows: DataFrame, series: DataFrame) -> DataFrame:
@@ -249,9 +252,10 @@ def _best_constant_error(rows: DataFrame) -> DataFrame:
 
 def feature_importance(models: DataFrame, rows: DataFrame) -> DataFrame:
     """Each predictor's share of the gain from all of a series' splits, and its distinct training values."""
+    gain_by_name = F.map_from_arrays(F.lit(PREDICTORS), "feature_gains")
     gains = (
         usable_models(models)
-        .select(*MODEL_SERIES, F.explode(F.map_from_arrays(F.lit(PREDICTORS), "feature_gains")).alias("feature", "gain"))
+        .select(*MODEL_SERIES, F.explode(gain_by_name).alias("feature", "gain"))
         .groupBy(*MODEL_SERIES, "feature")
         .agg(reproducible_sum(F.col("gain")).alias("gain"))
     )

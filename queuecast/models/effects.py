@@ -11,7 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuecast.functions.holidays import translate
+from queuecast.functions.constants import look_up
 
 INTERCEPT = "intercept"
 
@@ -55,5 +55,5 @@ def fit_effects(cells: DataFrame, family: str, regularization: float) -> dict[st
 def total_effect(row_conditions: Column, effects: dict[str, float]) -> Column:
     """The intercept plus the effects of a row's conditions; one that was never seen has no effect."""
     return F.aggregate(
-        row_conditions, F.lit(effects[INTERCEPT]), lambda total, name: total + F.zeroifnull(translate(name, effects))
+        row_conditions, F.lit(effects[INTERCEPT]), lambda total, name: total + F.zeroifnull(look_up(name, effects))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from queuecast.functions.localtime import nearest_slot
 from queuecast.operators.distribution import lookup, skew_join
 from queuecast.operators.forecasts import ACTUAL_PER_POSTED
-from queuecast.operators.observations import HIGHEST_PLAUSIBLE_WAIT
+from queuecast.operators.observations import is_ordinary_wait
 from queuecast.schemas import ACTUAL, PARK_DAY, POSTED, PRIORITY, SERIES
 
 # The fixed ratio counts as much as this many slots with both waits.
@@ -30,7 +30,7 @@ def slot_waits(observations: DataFrame, hours: DataFrame) -> DataFrame:
         skew_join(observations.where(wait.isNotNull()), opening, PARK_DAY)
         .where(F.col("observed_at").between(F.col("opening_time_with_emh"), F.col("closing_time_with_emh_or_party")))
         .groupBy(*SERIES, *PARK_DAY, nearest_slot("observed_at").alias("slot_at"))
-        .agg(F.avg(F.when(wait.between(0, HIGHEST_PLAUSIBLE_WAIT), wait)).alias("wait"))
+        .agg(F.avg(F.when(is_ordinary_wait(), wait)).alias("wait"))
     )
 
 

@@ -46,7 +46,8 @@ def sellout_probabilities(examples: DataFrame, cutoff: dt.date) -> DataFrame:
     cells = learning.groupBy("id_entity_code", conditions().alias("conditions")).agg(
         sold_out_share.alias("label"), F.count("*").alias("weight")
     )
-    effects = fit_effects(materialize(lookup(cells, offsets, "id_entity_code"), "sellout-cells"), "binomial", REGULARIZATION)
+    cells = materialize(lookup(cells, offsets, "id_entity_code"), "sellout-cells")
+    effects = fit_effects(cells, "binomial", REGULARIZATION)
 
     log_odds = F.coalesce("offset", _log_odds(overall)) + total_effect(conditions(), effects)
     scored = lookup(later.where(overall.isNotNull()), offsets, "id_entity_code", "left").select(

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuecast.operators.observations import HIGHEST_PLAUSIBLE_WAIT
+from queuecast.operators.observations import is_ordinary_wait
 from queuecast.schemas import POSTED
 
 # The parts of the day, as first and last minute since 06:00.
@@ -27,7 +27,7 @@ def day_shapes(observations: DataFrame) -> DataFrame:
     ]
     total = F.expr(" + ".join(PERIODS))
     return (
-        observations.where((F.col("wait_time_type") == POSTED) & wait.between(0, HIGHEST_PLAUSIBLE_WAIT))
+        observations.where((F.col("wait_time_type") == POSTED) & is_ordinary_wait())
         .groupBy("entity_code", "park_date")
         .agg(*means)
         .where(total > 0)

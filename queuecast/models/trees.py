@@ -52,7 +52,9 @@ class Ensemble(NamedTuple):
     leaf_values: np.ndarray
 
 
-def weighted_quantiles(values: np.ndarray, weights: np.ndarray, groups: np.ndarray, n_groups: int, q: float) -> np.ndarray:
+def weighted_quantiles(
+    values: np.ndarray, weights: np.ndarray, groups: np.ndarray, n_groups: int, q: float
+) -> np.ndarray:
     """The weighted ``q`` quantile of the values in each numbered group, 0 for a group without weight."""
     totals = np.bincount(groups, weights, n_groups)
     if not totals.any():

@@ -9,7 +9,7 @@ from queuecast.clock import RunClock
 from queuecast.functions.localtime import HOUR, elapsed
 from queuecast.functions.numeric import single_bit
 from queuecast.functions.parsing import zoned_instant
-from queuecast.operators.distribution import compute_once, skew_join
+from queuecast.operators.distribution import compute_once, narrow_to, skew_join
 from queuecast.operators.entities import type_fits_queue
 from queuecast.operators.observations import OBSERVATION_KEY, resolve_readings
 from queuecast.operators.statistics import exact_median
@@ -53,7 +53,8 @@ def delivered_readings(arrivals: DataFrame, facts: DataFrame) -> DataFrame:
     # A struct compares its null fields as equal. Copies collapse on both sides before the join.
     reading = F.struct(*WAIT_FACTS.names).alias("reading")
     delivered = arrivals.groupBy(reading, "source_file", "delivered_at").agg(F.count("*").alias("n_readings"))
-    loaded = facts.select(reading).distinct().withColumn("is_loaded", F.lit(True))
+    candidates = narrow_to(facts, arrivals.select(WAIT_FACTS.names))
+    loaded = candidates.select(reading).distinct().withColumn("is_loaded", F.lit(True))
     lag = elapsed(zoned_instant(F.col("reading.observed_at")), "delivered_at", HOUR)
     return compute_once(delivered.join(loaded, "reading", "left"), lag_hours=lag).drop("reading", "delivered_at")
 

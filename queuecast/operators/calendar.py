@@ -6,20 +6,15 @@ They have one row per day since 2005, some 365 more each year, so they can alway
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from queuecast.clock import HORIZON_YEARS
-from queuecast.functions.holidays import (
-    HOLIDAY_NAMES,
-    NO_HOLIDAY,
-    easter_sunday,
-    holiday_code,
-    iso_weekday,
-    translate,
-)
+from queuecast.functions.constants import look_up
+from queuecast.functions.holidays import HOLIDAY_NAMES, NO_HOLIDAY, easter_sunday, holiday_code, iso_weekday
 
 FIRST_DATE = dt.date(2005, 1, 1)
 
@@ -118,7 +113,7 @@ def classify_dates(dates: DataFrame) -> DataFrame:
         .withColumn("days_from_easter", F.datediff(day, easter_sunday(F.col("year"))))
         .withColumn("holidaycode", holiday_code(day, F.col("days_from_easter")))
         .withColumn("holidaycode", _with_adjacent_holidays_merged())
-        .withColumn("holidayname", translate(F.col("holidaycode"), HOLIDAY_NAMES))
+        .withColumn("holidayname", look_up(F.col("holidaycode"), HOLIDAY_NAMES))
         .withColumns({"date_group_id": _date_group(), "season": _season()})
         .transform(_merge_overlapping_seasons)
         .select(*HOLIDAY_COLUMNS, "date_group_id", "season", _season_year().alias("season_year"))
@@ -150,7 +145,7 @@ def _date_group() -> Column:
     week = F.when(F.day(day) > 21, "4OR5").otherwise(F.ceil(F.day(day) / 7).cast("string"))
     return F.upper(
         F.coalesce(
-            translate(code, HOLIDAY_GROUPS),
+            look_up(code, HOLIDAY_GROUPS),
             F.when(code == "NJC", F.concat(F.lit("JERSEY_WEEK_"), F.dayname(day))),
             F.when(code != NO_HOLIDAY, F.translate("holidayname", " '", "_")),
             F.when((F.month(day) == 12) & (F.day(day) >= 27), F.format_string("DEC%d", F.day(day))),
@@ -159,24 +154,28 @@ def _date_group() -> Column:
     )
 
 
+def _holiday_season() -> Column:
+    """The strongest season among those of the holidays that reach the day."""
+    ranks_by_reach = defaultdict(dict)
+    for rank, (_, codes, days_before, days_after) in enumerate(HOLIDAY_SEASONS):
+        ranks_by_reach[days_before, days_after].update(dict.fromkeys(codes, rank))
+    strongest = [
+        F.min(look_up(F.col("holidaycode"), ranks)).over(_within_year().rowsBetween(-days_after, days_before))
+        for (days_before, days_after), ranks in ranks_by_reach.items()
+    ]
+    return look_up(F.least(*strongest), {rank: rule[0] for rank, rule in enumerate(HOLIDAY_SEASONS)})
+
+
 def _season() -> Column:
     month, day_of_month = F.month("park_date"), F.day("park_date")
     is_peak = ((month == 12) & (day_of_month >= 27)) | ((month == 1) & (day_of_month == 1))
-    holidays_in_reach = {
-        (before, after): F.collect_list("holidaycode").over(_within_year().rowsBetween(-after, before))
-        for before, after in {rule[2:] for rule in HOLIDAY_SEASONS}
-    }
-    around_holidays = [
-        F.when(F.arrays_overlap(holidays_in_reach[before, after], F.lit(codes)), season)
-        for season, codes, before, after in HOLIDAY_SEASONS
-    ]
     by_month = (
         F.when(month == 5, "SPRING")
         .when(month.between(6, 8), "SUMMER")
         .when(month.between(9, 11), "AUTUMN")
         .otherwise("WINTER")
     )
-    return F.coalesce(F.when(is_peak, "CHRISTMAS_PEAK"), *around_holidays, _side_of_easter(), by_month)
+    return F.coalesce(F.when(is_peak, "CHRISTMAS_PEAK"), _holiday_season(), _side_of_easter(), by_month)
 
 
 def _merge_overlapping_seasons(days: DataFrame) -> DataFrame:
@@ -189,4 +188,4 @@ def _merge_overlapping_seasons(days: DataFrame) -> DataFrame:
 
 def _season_year() -> Column:
     began_last_year = F.col("season").startswith("CHRISTMAS") & (F.month("park_date") == 1)
-    return F.format_string("%s_%d", "season", F.col("year") - began_last_year.cast("int"))
+    return F.concat_ws("_", "season", (F.col("year") - began_last_year.cast("int")).cast("string"))

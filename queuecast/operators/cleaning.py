@@ -41,7 +41,9 @@ def clean_day_keys(table: DataFrame, column: str) -> DataFrame:
     """Each distinct key in ``column`` as a date, with its format ``iso``, ``compact`` or ``rejected``."""
     keys = table.select(F.col(column).cast("string").alias("raw_text")).dropna()
     key_format = (
-        F.when(F.col("park_date").isNull(), "rejected").when(F.col("raw_text").contains("-"), "iso").otherwise("compact")
+        F.when(F.col("park_date").isNull(), "rejected")
+        .when(F.col("raw_text").contains("-"), "iso")
+        .otherwise("compact")
     )
     return (
         keys.groupBy("raw_text")

@@ -9,7 +9,7 @@ from queuecast.functions.localtime import HOUR, MINUTE, elapsed
 from queuecast.functions.numeric import weighted_mean
 from queuecast.operators.distribution import lookup, skew_join
 from queuecast.operators.forecasts import ACTUAL_PER_POSTED
-from queuecast.operators.observations import HIGHEST_PLAUSIBLE_WAIT
+from queuecast.operators.observations import is_ordinary_wait
 from queuecast.schemas import ACTUAL, MIDDAY_AVERAGE, POSTED
 
 # A sign's figure is taken to stand for this long.
@@ -31,7 +31,9 @@ def year_to_date(daily_averages: DataFrame, date_dimension: DataFrame) -> DataFr
     )
 
 
-def event_day_effect(daily_averages: DataFrame, profiles: DataFrame, events: DataFrame, calendar: DataFrame) -> DataFrame:
+def event_day_effect(
+    daily_averages: DataFrame, profiles: DataFrame, events: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """Per entity and event, the midday wait on its days beside that of ordinary days of the same seasons."""
     seasons = calendar.select(F.col("park_date").alias("id_park_day_id"), "season")
     days = lookup(daily_averages, profiles.select("entity_code", "property_code"), "entity_code").join(
@@ -65,7 +67,7 @@ def actuals_with_posted(observations: DataFrame) -> DataFrame:
     history. A posted reading near the end of a period is copied into the next one.
     """
     wait, is_posted = F.col("observed_wait_time"), F.col("wait_time_type") == POSTED
-    readings = observations.where(F.col("wait_time_type").isin(POSTED, ACTUAL) & wait.between(0, HIGHEST_PLAUSIBLE_WAIT))
+    readings = observations.where(F.col("wait_time_type").isin(POSTED, ACTUAL) & is_ordinary_wait())
     start = F.unix_micros("observed_at")
     end = F.when(is_posted, start + SIGN_LIFETIME_MINUTES * MINUTE).otherwise(start)
     periods = F.sequence(F.floor(start / _PAIRING_PERIOD), F.floor(end / _PAIRING_PERIOD))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from queuecast.functions.localtime import hour_of_day, wall_clock
 from queuecast.functions.numeric import round_even
 from queuecast.functions.waits import crowd_level
-from queuecast.operators.distribution import keep_greatest, lookup
+from queuecast.operators.distribution import compute_once, keep_greatest, lookup
 from queuecast.operators.entities import standby_entities
 from queuecast.operators.forecasts import posted_forecasts
 from queuecast.schemas import CROWD_CALENDAR, ENTITY_DAY, MIDDAY_AVERAGE, POSTED, THRESHOLDS
@@ -21,10 +21,9 @@ OBSERVED_MIDDAY_MINUTES = (300, 660)
 
 def forecast_daily_averages(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each standby entity's mean posted forecast over the middle of each day."""
-    is_midday = hour_of_day(wall_clock("meta_observed_at")).between(*FORECAST_MIDDAY_HOURS)
     return (
-        posted_forecasts(log, profiles)
-        .where(is_midday)
+        compute_once(posted_forecasts(log, profiles), hour=hour_of_day(wall_clock("meta_observed_at")))
+        .where(F.col("hour").between(*FORECAST_MIDDAY_HOURS))
         .groupBy(*ENTITY_DAY)
         .agg(
             F.count("predicted_wait_time").alias("n_slots"),

@@ -13,6 +13,8 @@ from queuecast.sources.filesystem import Folder
 # Compressed bytes on disk up to which a dimension is sent to every executor.
 BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 BROADCAST_FILES = 64
+# Rows up to which their 8-byte fingerprints are sent to every executor.
+BROADCAST_FINGERPRINTS = 2_000_000
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,20 +63,28 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], rank: Column, *aggregate
     return grouped.select(*keys, "winner.*", *grouped.columns[len(keys) + 1 :])
 
 
-def flag_known(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct ``rows``, with ``is_known`` true where ``known`` has an equal row; nulls are equal.
+def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join, drop rows of a large table that cannot equal a row of ``keys`` in its columns.
 
-    One aggregation does the work of a distinct and a join, and copies collapse before the shuffle.
+    With a delivery of ordinary size the table is filtered where it lies, so hardly any of it is shuffled
+    afterwards. With too many keys to broadcast it is left whole. ``keys`` is counted, and read again.
+    """
+    if keys.count() > BROADCAST_FINGERPRINTS:
+        return table
+    fingerprint = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(fingerprint.alias("wanted_fingerprint")))
+    return table.join(wanted, fingerprint == F.col("wanted_fingerprint"), "left_semi")
+
+
+def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` for which ``known`` has no equal row; nulls are equal.
+
+    One aggregation does the work of a distinct and an anti join, and copies collapse before the shuffle.
     """
     offered = rows.withColumn("is_known", F.lit(False))
     stored = known.select(*rows.columns, F.lit(True).alias("is_known"))
-    return (
-        offered.unionByName(stored)
-        .groupBy(*rows.columns)
-        .agg(F.bool_or("is_known").alias("is_known"), F.bool_and("is_known").alias("only_stored"))
-        .where(~F.col("only_stored"))
-        .drop("only_stored")
-    )
+    both = offered.unionByName(stored).groupBy(*rows.columns).agg(F.bool_or("is_known").alias("is_known"))
+    return both.where(~F.col("is_known")).drop("is_known")
 
 
 def _fits_broadcast(dimension: DataFrame) -> bool:

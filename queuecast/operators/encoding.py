@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.operators.distribution import lookup
+from queuecast.operators.distribution import lookup, spread
 from queuecast.operators.features import FeatureSet
 from queuecast.schemas import TEXT_PREDICTORS
 
@@ -21,7 +21,9 @@ def fit_encoders(features: DataFrame) -> DataFrame:
     names = _predictors_of_type(features, "string")
     combinations = features.select(F.col("id_entity_code").alias("entity_code"), *names).distinct()
     levels = (
-        combinations.unpivot("entity_code", names, "feature", "level")
+        spread(combinations, ["entity_code"])
+        .unpivot("entity_code", names, "feature", "level")
+        .distinct()
         .withColumn("level", F.explode(F.array("level", F.lit(UNKNOWN_LEVEL))))
         .dropna()
         .distinct()
@@ -46,7 +48,8 @@ def encode(features: DataFrame, encoders: DataFrame) -> DataFrame:
     encoded = features
     if names:
         codebooks = encoders.groupBy(F.col("entity_code").alias("id_entity_code")).agg(*map(_codebook, names))
-        encoded = lookup(features, codebooks, "id_entity_code", "left").withColumns({name: _code(name) for name in names})
+        encoded = lookup(features, codebooks, "id_entity_code", "left")
+        encoded = encoded.withColumns({name: _code(name) for name in names})
     day_counts = {name: F.unix_date(name) + DAYS_BEFORE_1970 for name in _predictors_of_type(features, "date")}
     instants = {name: F.unix_millis(name) for name in _predictors_of_type(features, "timestamp")}
     wall_times = {
@@ -62,10 +65,11 @@ def _predictors_of_type(features: DataFrame, type_name: str) -> list[str]:
 
 
 def _codebook(name: str) -> Column:
-    entries = F.collect_list(F.when(F.col("feature") == name, F.struct("level", "code")))
+    # Spark searches a map entry by entry, which is many times faster with numbers than with text.
+    entries = F.collect_list(F.when(F.col("feature") == name, F.struct(F.xxhash64("level"), "code")))
     return F.map_from_entries(entries).alias(f"{name}_codes")
 
 
 def _code(name: str) -> Column:
     codes = F.col(f"{name}_codes")
-    return F.coalesce(F.try_element_at(codes, F.col(name)), F.try_element_at(codes, F.lit(UNKNOWN_LEVEL)))
+    return F.coalesce(*(F.try_element_at(codes, F.xxhash64(level)) for level in (F.col(name), F.lit(UNKNOWN_LEVEL))))

@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
-from queuecast.functions.localtime import DAY, MINUTE, elapsed, mins_since_6am, slot_start, wall_clock
+from queuecast.functions.localtime import DAY, MINUTE, SLOT_MINUTES, elapsed, mins_since_6am, slot_start, wall_clock
 from queuecast.functions.waits import recency_weight
 from queuecast.operators.distribution import skew_join, spread
 from queuecast.operators.entities import entity_series
 from queuecast.operators.observations import OBSERVATION_KEY
 from queuecast.operators.slots import (
+    free_slots,
+    future_dates,
     future_days,
     horizon,
+    is_regular_day,
     is_slot_of_day,
     slot_wall_clock,
+    tasks_for,
     unpack_slots,
     without_slots,
 )
@@ -42,9 +46,6 @@ FEATURE_COLUMNS = [
 # Targets that a model may learn from. The sold-out code lies above this range.
 LOWEST_TARGET, HIGHEST_TARGET = -100, 7000
 
-# Series per writing task. Their placeholders, about a million rows, then sort in memory.
-SERIES_PER_TASK = 16
-
 _FEATURE_NAMES = {
     "park_date": "id_park_day_id",
     "entity_code": "id_entity_code",
@@ -87,6 +88,12 @@ def extend_observations(observations: DataFrame, profiles: DataFrame, clock: Run
     return observed.select(columns).unionByName(placeholders.select(columns))
 
 
+def feature_park_days(observations: DataFrame, profiles: DataFrame, clock: RunClock) -> DataFrame:
+    """The park days for which features need opening hours: those observed, and those to be forecast."""
+    future = future_dates(profiles.select("park_code", "time_zone").distinct(), ["park_code"], clock)
+    return observations.select(PARK_DAY).unionByName(future.select(PARK_DAY)).distinct()
+
+
 def with_day_predictors(rows: DataFrame, calendar: DataFrame, hours: DataFrame) -> DataFrame:
     """Add the predictors that hold for a whole park day, and switch to the feature table's names.
 
@@ -106,15 +113,31 @@ def with_day_predictors(rows: DataFrame, calendar: DataFrame, hours: DataFrame)
 
 def observation_features(observations: DataFrame, calendar: DataFrame, hours: DataFrame, clock: RunClock) -> DataFrame:
     """The feature row of each observation. Also works on a stream."""
-    return _with_clock_features(with_day_predictors(observations, calendar, hours), clock)
+    return _with_clock_features(with_day_predictors(observations, calendar, hours), wall_clock(F.lit(clock.instant)))
 
 
 def _minutes_since_opening(instant: Column) -> Column:
     return F.rint(elapsed("opening_time", instant, MINUTE)).cast("int")
 
 
-def _with_clock_features(rows: DataFrame, clock: RunClock) -> DataFrame:
-    run_wall_clock = F.col("run_wall_clock") if "run_wall_clock" in rows.columns else wall_clock(F.lit(clock.instant))
+def future_points() -> dict[str, Column]:
+    """A future day's free slots as ``points``, and their two clock predictors as parallel arrays."""
+    points = free_slots()
+    at_even_steps = is_regular_day() & (F.unix_micros("opening_time") % MINUTE == 0)
+
+    def along_the_day(predictor: Callable[[Column], Column]) -> Column:
+        ends = (predictor(slot_start(F.col(end))) for end in ("slots.last", "slots.first"))
+        one_by_one = F.transform(points, lambda slot: predictor(slot_start(slot)))
+        return F.when(at_even_steps, F.sequence(*ends, F.lit(-SLOT_MINUTES))).otherwise(one_by_one)
+
+    return {
+        "points": points,
+        "pred_mins_since_6am": along_the_day(lambda slot_at: mins_since_6am(slot_wall_clock(slot_at))),
+        "pred_mins_since_park_open": along_the_day(_minutes_since_opening),
+    }
+
+
+def _with_clock_features(rows: DataFrame, run_wall_clock: Column) -> DataFrame:
     return rows.withColumns(
         {
             "pred_mins_since_6am": mins_since_6am(F.col("wall_clock")),
@@ -140,7 +163,7 @@ class FeatureSet:
 
     Attributes:
         observed: The feature rows of the observations.
-        future: One row per series and future day, with the day's predictors and free ``slots``.
+        future: One row per series and future day, with the day's predictors and packed ``slots``.
         series: One row per series.
         clock: The run that the weights refer to.
     """
@@ -165,7 +188,7 @@ class FeatureSet:
 
     def clustered(self) -> FeatureSet:
         """Bring each series' rows together for writing. Placeholders move while they are still packed."""
-        by_series = spread(self.future, MODEL_SERIES, min_tasks=self.series.count() // SERIES_PER_TASK)
+        by_series = spread(self.future, MODEL_SERIES, tasks_for(self.series))
         return replace(
             self,
             observed=self.observed.hint("rebalance", *MODEL_SERIES),
@@ -176,21 +199,12 @@ class FeatureSet:
         """One feature row, with a null target, per slot to forecast."""
         days = self.future.withColumn("run_wall_clock", wall_clock(F.lit(self.clock.instant)))
         slots = unpack_slots(days, "meta_observed_at").withColumn("target", F.lit(None).cast("int"))
-        return _with_clock_features(slots, self.clock)
+        return _with_clock_features(slots, F.col("run_wall_clock"))
 
     def rows(self) -> DataFrame:
         """The whole feature table: one row per observation and placeholder."""
         return self.observed.unionByName(self.placeholders())
 
-    def scoring_days(self) -> DataFrame:
-        """The future days, with the two clock predictors as arrays that run parallel to ``slots``."""
-        return self.future.withColumns(
-            {
-                "pred_mins_since_6am": F.transform("slots", lambda n: mins_since_6am(slot_wall_clock(slot_start(n)))),
-                "pred_mins_since_park_open": F.transform("slots", lambda n: _minutes_since_opening(slot_start(n))),
-            }
-        )
-
     def split_counts(self) -> DataFrame:
         """Per series, its rows to score and to train on, and the rest by the reason they are neither."""
         target = F.col("target")
@@ -201,12 +215,13 @@ class FeatureSet:
             .otherwise("train")
         )
         observed = self.observed.select(*MODEL_SERIES, use.alias("use"), F.lit(1).alias("n"), "wgt_geo_decay")
-        future = self.future.select(*MODEL_SERIES, F.lit("score").alias("use"), F.size("slots").alias("n"))
+        future = self.future.select(*MODEL_SERIES, F.lit("score").alias("use"), F.size(free_slots()).alias("n"))
 
         def total(column: str, of_use: str) -> Column:
             return F.sum(F.when(F.col("use") == of_use, F.col(column)).otherwise(0))
 
-        counts = [total("n", use).alias(f"n_{use}") for use in ("score", "blank", "out_of_range", "incomplete", "train")]
+        uses = ("score", "blank", "out_of_range", "incomplete", "train")
+        counts = [total("n", name).alias(f"n_{name}") for name in uses]
         return (
             observed.unionByName(future, allowMissingColumns=True)
             .groupBy(*MODEL_SERIES)

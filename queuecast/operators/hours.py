@@ -7,7 +7,7 @@ group, which holds at most two days for each year of the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from queuecast.functions.localtime import (
@@ -32,7 +32,6 @@ from queuecast.sources.tables import require_columns
 
 HOURS_COLUMNS = [*PARK_DAY, *HOURS_TIMES, *HOURS_FLAGS, "opening_hour", "closing_hour", "hours_open"]
 FILLED_HOURS_COLUMNS = [*HOURS_COLUMNS, "is_valid_donor"]
-PROVENANCE_COLUMNS = [*PARK_DAY, "donor_date", "source"]
 
 # Hours of a day that has no donor.
 DEFAULT_OPENING_HOUR, DEFAULT_CLOSING_HOUR = 9, 21
@@ -54,50 +53,65 @@ def published_hours(park_hours: DataFrame, parks: DataFrame) -> DataFrame:
     return _with_metrics(zoned).select(*HOURS_COLUMNS, "time_zone")
 
 
-def fill_hours(published: DataFrame, calendar: DataFrame, dates: DateRange) -> DataFrame:
-    """Hours for every park that publishes any, on each of ``dates``, and where they came from.
+def every_park_day(published: DataFrame, dates: DateRange) -> DataFrame:
+    """Each of ``dates`` for every park that publishes hours."""
+    every_date = F.explode(dates_between(F.lit(dates.first), F.lit(dates.last)))
+    return spread(published.select("park_code").distinct(), ["park_code"]).withColumn("park_date", every_date)
 
-    Args:
-        published: The result of :func:`published_hours`.
-        calendar: The ``date_group_id`` of each ``park_date``.
-        dates: The dates that the calendar covers.
-    """
-    parks = spread(published.select("park_code", "time_zone").distinct(), ["park_code"])
-    every_date = F.explode(dates_between(F.lit(dates.first), F.lit(dates.last))).alias("park_date")
-    days = parks.select("*", every_date).join(_schedules(published), PARK_DAY, "left")
-    is_published = F.col("own").isNotNull()
-    chosen = _with_donors(days, calendar).select(
-        *PARK_DAY,
-        "time_zone",
-        F.coalesce("own", "donor.own", _default_schedule()).alias("schedule"),
-        F.coalesce("is_valid_donor", F.lit(False)).alias("is_valid_donor"),
-        F.when(~is_published, F.col("donor.park_date")).alias("donor_date"),
-        F.when(is_published, "OFFICIAL").when(F.col("donor").isNotNull(), "DONOR").otherwise("DEFAULT").alias("source"),
-    )
-    dated = chosen.withColumns(
-        {name: instant_at("park_date", _since_midnight(name)) for name in HOURS_TIMES}
-        | {name: F.col("schedule")[name] for name in HOURS_FLAGS}
-    )
+
+def hours_provenance(days: DataFrame, published: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For those of the park ``days`` that are in the calendar, the ``source`` of their hours and its ``donor_date``."""
+    date = F.col("park_date")
+    offers = _schedules(published).select(*PARK_DAY, "is_valid_donor")
+    timeline = days.select(PARK_DAY).unionByName(offers, allowMissingColumns=True)
+    is_offer = F.col("is_valid_donor").isNotNull()
+    is_published = F.max(F.when(is_offer, date)).over(_like_days()).eqNullSafe(date)
+    source = F.when(F.col("is_published"), "OFFICIAL").when(F.col("donor_date").isNotNull(), "DONOR")
     return (
-        _with_metrics(dated)
-        .withColumn("hours_open", round_even(F.col("hours_open"), 2))
-        .select(*FILLED_HOURS_COLUMNS, "donor_date", "source")
+        timeline.join(F.broadcast(calendar.select(date, "date_group_id")), "park_date")
+        .withColumns({"is_published": is_published, "latest_donor": _latest_donor().over(_like_days())})
+        .where(~is_offer)
+        .withColumn("donor_date", F.when(~F.col("is_published"), F.col("latest_donor")))
+        .select(*PARK_DAY, "donor_date", source.otherwise("DEFAULT").alias("source"))
     )
 
 
+def fill_hours(days: DataFrame, published: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The hours of the given park days, and their ``source``.
+
+    Days outside the calendar and parks that publish no hours at all give no row.
+    """
+    zones = published.select("park_code", "time_zone").distinct()
+    sourced = lookup(hours_provenance(days, published, calendar), zones, "park_code")
+    chosen = _with_schedule_of(sourced, F.coalesce("donor_date", "park_date"), published)
+    dated = compute_once(chosen, **{name: instant_at("park_date", _since_midnight(name)) for name in HOURS_TIMES})
+    return _with_metrics(dated).withColumns(
+        {
+            "hours_open": round_even(F.col("hours_open"), 2),
+            "is_valid_donor": (F.col("source") == "OFFICIAL") & F.col("is_valid_donor"),
+        }
+    ).select(*FILLED_HOURS_COLUMNS, "source")
+
+
 def backtest_donors(published: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per park and year, how far borrowed hours would have been from those that were published."""
-    true_open, true_close = _open_and_close_minutes(F.col("own"))
-    guessed_open, guessed_close = _open_and_close_minutes(F.coalesce("donor.own", _default_schedule()))
-    errors = _with_donors(_schedules(published), calendar).withColumns(
-        {"open_error": F.abs(guessed_open - true_open), "close_error": F.abs(guessed_close - true_close)}
+    opening, closing = minute_of_day(F.col("opening_time")), minute_of_day(F.col("closing_time"))
+    closing = F.when(closing < opening, closing + MINUTES_PER_DAY).otherwise(closing)
+    earlier_donor = _latest_donor().over(_like_days().rowsBetween(Window.unboundedPreceding, -1))
+    truths = (
+        _schedules(published)
+        .join(F.broadcast(calendar.select("park_date", "date_group_id")), "park_date", "left")
+        .withColumn("donor_date", F.when(F.col("date_group_id").isNotNull(), earlier_donor))
+        .select(*PARK_DAY, "donor_date", opening.alias("true_opening"), closing.alias("true_closing"))
     )
-    return errors.groupBy("park_code", F.year("park_date").alias("year")).agg(
+    open_error, close_error = F.abs(opening - F.col("true_opening")), F.abs(closing - F.col("true_closing"))
+    guesses = _with_schedule_of(truths, F.col("donor_date"), published)
+    return guesses.groupBy("park_code", F.year("park_date").alias("year")).agg(
         F.count("*").alias("n_days"),
-        F.count("donor").alias("n_with_donor"),
-        F.count_if(F.col("open_error") + F.col("close_error") == 0).alias("n_exact"),
-        F.avg("open_error").alias("open_mae_minutes"),
-        F.avg("close_error").alias("close_mae_minutes"),
+        F.count("donor_date").alias("n_with_donor"),
+        F.count_if(open_error + close_error == 0).alias("n_exact"),
+        F.avg(open_error).alias("open_mae_minutes"),
+        F.avg(close_error).alias("close_mae_minutes"),
     )
 
 
@@ -112,38 +126,31 @@ def _with_metrics(hours: DataFrame) -> DataFrame:
 
 
 def _schedules(published: DataFrame) -> DataFrame:
-    """Each day's ``own`` schedule: its flags and local times of day, which can move to any other date."""
-    times = [time_of_day(wall_clock(name)).alias(name) for name in HOURS_TIMES]
-    opens_as_usual = hour_of_day(F.col("own.opening_time")) >= EARLIEST_DONOR_OPENING_HOUR
-    closes_early = hour_of_day(F.col("own.closing_time")).between(*EARLY_CLOSING_HOURS)
-    return published.select(*PARK_DAY, F.struct(*times, *HOURS_FLAGS).alias("own")).withColumn(
-        "is_valid_donor", opens_as_usual & ~closes_early
-    )
+    """The published days with local times of day in place of instants, so they can move to any date."""
+    times = compute_once(published, **{name: time_of_day(wall_clock(name)) for name in HOURS_TIMES})
+    opens_as_usual = hour_of_day(F.col("opening_time")) >= EARLIEST_DONOR_OPENING_HOUR
+    closes_early = hour_of_day(F.col("closing_time")).between(*EARLY_CLOSING_HOURS)
+    return times.select(*PARK_DAY, *HOURS_TIMES, *HOURS_FLAGS, (opens_as_usual & ~closes_early).alias("is_valid_donor"))
 
 
-def _default_schedule() -> Column:
-    hours = {name: DEFAULT_OPENING_HOUR if name.startswith("opening") else DEFAULT_CLOSING_HOUR for name in HOURS_TIMES}
-    times = [F.lit(hour * HOUR).alias(name) for name, hour in hours.items()]
-    return F.struct(*times, *(F.lit(0).alias(name) for name in HOURS_FLAGS))
+def _like_days() -> WindowSpec:
+    return Window.partitionBy("park_code", "date_group_id").orderBy("park_date")
 
 
-def _with_donors(days: DataFrame, calendar: DataFrame) -> DataFrame:
-    earlier_like_days = (
-        Window.partitionBy("park_code", "date_group_id").orderBy("park_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offer = F.when(F.col("is_valid_donor") & F.col("date_group_id").isNotNull(), F.struct("park_date", "own"))
-    grouped = days.join(F.broadcast(calendar.select("park_date", "date_group_id")), "park_date", "left")
-    return grouped.withColumn("donor", F.last(offer, ignorenulls=True).over(earlier_like_days))
+def _latest_donor() -> Column:
+    return F.max(F.when(F.col("is_valid_donor"), F.col("park_date")))
 
 
-def _since_midnight(name: str) -> Column:
-    """A scheduled time counted from the start of the day's date: a close before the opening is tomorrow's."""
-    time = F.col("schedule")[name]
-    if name.startswith("opening"):
-        return time
-    return F.when(time < F.col("schedule.opening_time"), time + DAY).otherwise(time)
+def _with_schedule_of(days: DataFrame, date: Column, published: DataFrame) -> DataFrame:
+    """Give each day the schedule that its park published for ``date``, or else the default one."""
+    hours = {name: DEFAULT_OPENING_HOUR if name.startswith("opening") else DEFAULT_CLOSING_HOUR for name in HOURS_TIMES}
+    defaults = {name: hour * HOUR for name, hour in hours.items()} | dict.fromkeys(HOURS_FLAGS, 0)
+    schedules = _schedules(published).withColumnRenamed("park_date", "schedule_date")
+    scheduled = lookup(days.withColumn("schedule_date", date), schedules, ["park_code", "schedule_date"], "left")
+    return scheduled.fillna(defaults)
 
 
-def _open_and_close_minutes(schedule: Column) -> tuple[Column, Column]:
-    opening, closing = minute_of_day(schedule["opening_time"]), minute_of_day(schedule["closing_time"])
-    return opening, F.when(closing < opening, closing + MINUTES_PER_DAY).otherwise(closing)
+def _since_midnight(name: str) -> Column:
+    """A scheduled time counted from the start of the day's date: a close before the opening is tomorrow's."""
+    time = F.col(name)
+    return time if name.startswith("opening") else F.when(time < F.col("opening_time"), time + DAY).otherwise(time)

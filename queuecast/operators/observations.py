@@ -30,7 +30,8 @@ def resolve_readings(facts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def valid_readings(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     """The readings with a known entity, a readable time and a fitting type. Also works on a stream."""
-    return resolve_readings(facts, profiles).where(F.col("observed_at").isNotNull() & type_fits_queue()).drop("queue_type")
+    is_valid = F.col("observed_at").isNotNull() & type_fits_queue()
+    return resolve_readings(facts, profiles).where(is_valid).drop("queue_type")
 
 
 def with_local_time(readings: DataFrame) -> DataFrame:
@@ -60,6 +61,11 @@ def is_real_wait() -> Column:
     return F.col("observed_wait_time") < SOLD_OUT
 
 
+def is_ordinary_wait() -> Column:
+    """Whether an observation's wait is neither negative nor implausibly long."""
+    return F.col("observed_wait_time").between(0, HIGHEST_PLAUSIBLE_WAIT)
+
+
 def split_outliers(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The observations with a plausible or empty wait, and the others with the reason for removal."""
     wait = F.col("observed_wait_time")

@@ -1,8 +1,13 @@
 """The 15-minute slots that are forecast.
 
 Two years of slots are some 62,000 rows per series, far more than most series have observations. So
-they are kept as one row per operating day, with the numbers of its quarter-hours in the array
-``slots``. Joins and shuffles handle those day rows; the slots are unpacked last, where they are used.
+they are kept packed, as one row per operating day. Joins and shuffles handle those day rows, and the
+slots are unpacked last, in the task that uses them. A day row's struct ``slots`` has these fields:
+
+* ``first`` and ``last``: the numbers of its first and last quarter-hour.
+* ``offset``: the zone's offset from UTC; null when the clocks change and the day has 81 or 89 slots.
+* ``taken_0`` and ``taken_1``: 128 bits that mark the slots to leave out. A day has fewer quarter-hours
+  than that, so a slot's number modulo 128 is a bit of its own.
 """
 
 from __future__ import annotations
@@ -29,12 +34,17 @@ from queuecast.functions.localtime import (
     wall_clock,
 )
 from queuecast.functions.numeric import single_bit
-from queuecast.operators.distribution import spread
+from queuecast.operators.distribution import compute_once, spread
 
 # A day's slots run from 06:00 to 03:00 on the next date, both included.
 FIRST_SLOT_TIME = DAY_START_HOUR * HOUR
 LAST_SLOT_TIME = DAY + 3 * HOUR
 
+# The unpacked slots of this many series, about a million rows, are sorted in one task's memory.
+SERIES_PER_TASK = 16
+
+_TAKEN = ("taken_0", "taken_1")
+
 
 def slot_bounds(day: Column | str) -> tuple[Column, Column]:
     """The numbers of an operating day's first and last slot in the row's ``time_zone``."""
@@ -52,59 +62,86 @@ def horizon(clock: RunClock) -> tuple[Column, Column]:
     return F.date_add(operating_day(now), 1), F.add_months(F.date_sub(local_date(now), 1), 12 * HORIZON_YEARS)
 
 
-def future_days(places: DataFrame, keys: Sequence[str], clock: RunClock) -> DataFrame:
-    """Repeat each row of ``places``, which has a ``time_zone``, for every ``park_date`` of the horizon.
-
-    ``slots`` lists the day's slots, latest first. ``steady_offset`` is the zone's offset from UTC, or
-    null on the days when the clocks change, which have 81 or 89 slots instead of 85.
-    """
-    first, last = slot_bounds("park_date")
-    days = spread(places, keys).withColumn("park_date", F.explode(dates_between(*horizon(clock))))
-    is_steady = F.size("slots") == (LAST_SLOT_TIME - FIRST_SLOT_TIME) // SLOT + 1
-    start = slot_start(F.element_at("slots", -1))
-    return days.withColumn("slots", F.sequence(last, first)).withColumn(
-        "steady_offset", F.when(is_steady, wall_clock(start) - F.unix_micros(start))
-    )
+def future_dates(places: DataFrame, keys: Sequence[str], clock: RunClock) -> DataFrame:
+    """Repeat each row of ``places``, which has a ``time_zone``, for every ``park_date`` of the horizon."""
+    return spread(places, keys).withColumn("park_date", F.explode(dates_between(*horizon(clock))))
 
 
-def slot_wall_clock(slot_at: Column) -> Column:
-    """The wall clock of a slot of a day row. It needs a zone lookup only on days when the clocks change."""
-    return F.coalesce(F.unix_micros(slot_at) + F.col("steady_offset"), wall_clock(slot_at))
+def future_days(places: DataFrame, keys: Sequence[str], clock: RunClock) -> DataFrame:
+    """:func:`future_dates`, each with all its ``slots``."""
+    first, last = slot_bounds("park_date")
+    days = compute_once(future_dates(places, keys, clock), first=first, last=last)
+    first, last = F.col("first"), F.col("last")
+    first_wall_clock = F.unix_date("park_date").cast("long") * DAY + FIRST_SLOT_TIME
+    is_steady = last - first == (LAST_SLOT_TIME - FIRST_SLOT_TIME) // SLOT
+    offset = F.when(is_steady, first_wall_clock - F.unix_micros(slot_start(first)))
+    return days.withColumn("slots", packed_slots(first, last, offset)).drop("first", "last")
 
 
-def unpack_slots(days: DataFrame, instant_name: str) -> DataFrame:
-    """One row per slot, with its instant and ``wall_clock``."""
-    return (
-        days.withColumn("slots", F.explode("slots"))
-        .withColumn(instant_name, slot_start(F.col("slots")))
-        .withColumn("wall_clock", slot_wall_clock(F.col(instant_name)))
-        .drop("slots", "steady_offset")
-    )
+def packed_slots(first: Column, last: Column, offset: Column | None = None) -> Column:
+    """The ``slots`` struct for a run of slots of which none is taken."""
+    none_taken = (F.lit(0).cast("long").alias(word) for word in _TAKEN)
+    return F.struct(first.alias("first"), last.alias("last"), F.lit(offset).cast("long").alias("offset"), *none_taken)
 
 
 def without_slots(days: DataFrame, taken: DataFrame, keys: Sequence[str], instant: str) -> DataFrame:
-    """Remove from the day rows the slots for which ``taken`` has a row; ``keys`` identify a day row.
+    """Leave out of the day rows the slots for which ``taken`` has a row; ``keys`` identify a day.
 
-    The taken slots of a day are folded into two 64-bit words before the shuffle. A day has fewer than
-    128 quarter-hours, so a slot's number modulo 128 is its own bit.
+    The taken slots are folded into their day's bits before they are shuffled.
     """
     number = slot_number(instant)
-    words = taken.where(is_on_slot(instant)).groupBy(*keys).agg(
-        *(F.bit_or(F.when(_word_of(number) == word, single_bit(number))).alias(f"taken_{word}") for word in (0, 1))
-    )
-
-    def is_free(slot: Column) -> Column:
-        word = F.when(_word_of(slot) == 0, F.col("taken_0")).otherwise(F.col("taken_1"))
-        return word.isNull() | (word.bitwiseAND(single_bit(slot)) == 0)
-
-    free = F.when(F.coalesce("taken_0", "taken_1").isNull(), F.col("slots")).otherwise(F.filter("slots", is_free))
-    return days.join(words, list(keys), "left").withColumn("slots", free).drop("taken_0", "taken_1")
+    words = [F.bit_or(F.when(_word_of(number) == i, single_bit(number))).alias(word) for i, word in enumerate(_TAKEN)]
+    taken_per_day = taken.where(is_on_slot(instant)).groupBy(*keys).agg(*words)
+    merged = (F.col(f"slots.{word}").bitwiseOR(F.zeroifnull(word)).alias(word) for word in _TAKEN)
+    slots = F.struct("slots.first", "slots.last", "slots.offset", *merged)
+    return days.join(taken_per_day, list(keys), "left").withColumn("slots", slots).drop(*_TAKEN)
 
 
 def _word_of(slot: Column) -> Column:
     return F.bit_get(slot, F.lit(6))
 
 
+def _is_free(slot: Column) -> Column:
+    word = F.when(_word_of(slot) == 0, F.col("slots.taken_0")).otherwise(F.col("slots.taken_1"))
+    return word.bitwiseAND(single_bit(slot)) == 0
+
+
+def _all_free() -> Column:
+    return (F.col("slots.taken_0") == 0) & (F.col("slots.taken_1") == 0)
+
+
+def is_regular_day() -> Column:
+    """Whether a day row's slots follow each other at even steps, on the wall clock too."""
+    return _all_free() & F.col("slots.offset").isNotNull()
+
+
+def free_slots() -> Column:
+    """The numbers of a day row's slots that are not taken, latest first."""
+    numbers = F.sequence("slots.last", "slots.first")
+    return F.when(_all_free(), numbers).otherwise(F.filter(numbers, _is_free))
+
+
+def slot_wall_clock(slot_at: Column) -> Column:
+    """The wall clock of a slot of a day row. It needs a zone lookup only on days when the clocks change."""
+    return F.coalesce(F.unix_micros(slot_at) + F.col("slots.offset"), wall_clock(slot_at))
+
+
+def tasks_for(series: DataFrame) -> int:
+    """How many tasks should share the future slots of these series."""
+    return series.count() // SERIES_PER_TASK + 1
+
+
+def unpack_slots(days: DataFrame, instant_name: str) -> DataFrame:
+    """One row per slot that is not taken, latest first, with its instant and ``wall_clock``."""
+    return (
+        days.withColumn("slot", F.explode(F.sequence("slots.last", "slots.first")))
+        .where(_is_free(F.col("slot")))
+        .withColumn(instant_name, slot_start(F.col("slot")))
+        .withColumn("wall_clock", slot_wall_clock(F.col(instant_name)))
+        .drop("slot", "slots")
+    )
+
+
 def slot_grid(parks: DataFrame, clock: RunClock) -> DataFrame:
     """Every slot of the horizon for every park, in the park's own zone."""
     days = future_days(parks.select("park_code", "time_zone"), ["park_code"], clock)

@@ -12,6 +12,7 @@ from queuecast.plans.inputs import Inputs
 from queuecast.plans.warehouse import Warehouse, in_parallel
 from queuecast.sources import feeds
 from queuecast.sources.files import copy_files
+from queuecast.sources.published import PublishedTable
 from queuecast.sources.strict_csv import read_csv_files
 
 _DIMENSION_FILES = "dimension_files"
@@ -42,14 +43,14 @@ def republish_metatable(landing_folder: str, warehouse: Warehouse) -> DataFrame:
     """Copy the metatable files unchanged to the warehouse's dimension files, and read the copies back."""
     sources = feeds.METATABLE.files(warehouse.spark, landing_folder)
     target = warehouse.folder(_DIMENSION_FILES)
-    copy_files(sources.listing(), sources.landing, target)
-    return sources.copies_in(target).texts()
+    copy_files(sources.listing, sources.landing, target)
+    return sources.texts_in(target)
 
 
 def load_hours_folder(landing_folder: str, warehouse: Warehouse) -> DataFrame:
     """Publish the opening-hours files as one typed table, and report those that lack a column."""
     found = feeds.PARK_HOURS.files(warehouse.spark, landing_folder)
-    if not found.entries:
+    if found.listing.isEmpty():
         raise FileNotFoundError(f"{landing_folder}/{found.feed} is missing or holds no CSV file")
     files = read_csv_files(found)
     warehouse["refused_hours_files"].replace(feeds.refused_files(files, feeds.PARK_HOURS))
@@ -62,11 +63,12 @@ def publish_dimensions(inputs: Inputs, landing_folder: str, warehouse: Warehouse
     Every table is committed under the run date. A call after a stop builds only those still missing,
     and a call after a complete one builds nothing.
     """
+    classified = inputs.calendar
     builders = {
         "dim_date": lambda: calendar.date_dimension(inputs.dates, inputs.clock.today),
-        "dim_holidays": lambda: inputs.calendar.select(calendar.HOLIDAY_COLUMNS),
-        "dim_date_groups": lambda: inputs.calendar.select(calendar.DATE_GROUP_COLUMNS),
-        "dim_seasons": lambda: inputs.calendar.select(calendar.SEASON_COLUMNS),
+        "dim_holidays": lambda: classified.select(calendar.HOLIDAY_COLUMNS),
+        "dim_date_groups": lambda: classified.select(calendar.DATE_GROUP_COLUMNS),
+        "dim_seasons": lambda: classified.select(calendar.SEASON_COLUMNS),
         "dim_entity": lambda: build_entity_dimension(landing_folder, warehouse),
         "entity_profiles": lambda: build_entity_profiles(inputs, warehouse),
         "dim_park_hours": lambda: inputs.published_hours.select(hours.HOURS_COLUMNS),
@@ -79,7 +81,8 @@ def publish_dimensions(inputs: Inputs, landing_folder: str, warehouse: Warehouse
     return reduce(DataFrame.unionByName, map(_extent, builders, in_parallel(inputs.spark, *jobs)))
 
 
-def _extent(name: str, table: DataFrame) -> DataFrame:
+def _extent(name: str, published: PublishedTable) -> DataFrame:
+    table = published.read()
     date_columns = [column for column in ("park_date", "date") if (column, "date") in table.dtypes]
     date = F.col(date_columns[0]) if date_columns else F.lit(None).cast("date")
     return table.select(

@@ -2,44 +2,61 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from queuecast.clock import RunClock
 from queuecast.operators import calendar, entities, hours, observations
-from queuecast.operators.features import FeatureSet, observation_features
+from queuecast.operators.features import FeatureSet, feature_park_days, observation_features
+from queuecast.parks import default_parks
 from queuecast.plans.warehouse import in_parallel
 from queuecast.schemas import INPUT_TABLES
-from queuecast.sources.filesystem import Folder
-from queuecast.sources.tables import empty_table, read_parquet
+from queuecast.sources.filesystem import Folder, escape_glob
+from queuecast.sources.tables import conform, empty_table, read_csv, read_parquet
 from queuecast.sources.workspace import materialize
 
 
 @dataclass
 class Inputs:
-    """A folder with one ``<name>.parquet`` file or folder per input table, read at a given run time.
+    """A folder with a ``<name>.parquet`` or ``<name>.csv`` per input table, read at a given run time.
 
     Properties are built on first use, so a job only needs the tables that it reads.
+
+    Attributes:
+        overrides: Tables by name that come from elsewhere than the folder.
     """
 
     spark: SparkSession
     folder: str
     clock: RunClock
+    overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def path(self, name: str) -> str | None:
+        """Where an input table lies in the folder; ``None`` if it is absent."""
+        folder = Folder(self.spark, self.folder)
+        present = (file for file in (f"{name}.parquet", f"{name}.csv") if folder.exists(file))
+        return next((f"{folder.uri}/{file}" for file in present), None)
 
-    def path(self, name: str) -> str:
-        """Where an input table lies."""
-        return f"{self.folder}/{name}.parquet"
+    def has(self, name: str) -> bool:
+        """Whether an input table is there."""
+        return name in self.overrides or self.path(name) is not None
 
     def table(self, name: str) -> DataFrame:
-        """An input table in its declared schema."""
-        return read_parquet(self.spark, self.path(name), INPUT_TABLES[name])
+        """An input table in its declared schema; fails if it or one of its columns is absent."""
+        if name in self.overrides:
+            return conform(self.overrides[name], INPUT_TABLES[name], name)
+        path = self.path(name)
+        if path is None:
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        read = read_csv if path.endswith(".csv") else read_parquet
+        return read(self.spark, escape_glob(path), INPUT_TABLES[name])
 
     def state(self, name: str) -> DataFrame:
         """A table that earlier runs have left. If it is absent this is a first run, and it has no rows."""
-        is_present = Folder(self.spark, self.path(name)).exists()
-        return self.table(name) if is_present else empty_table(self.spark, INPUT_TABLES[name])
+        return self.table(name) if self.has(name) else empty_table(self.spark, INPUT_TABLES[name])
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -49,7 +66,7 @@ class Inputs:
     @cached_property
     def parks(self) -> DataFrame:
         """Each park's property and time zone."""
-        return self.table("parks")
+        return self.table("parks") if self.has("parks") else default_parks(self.spark)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -72,24 +89,24 @@ class Inputs:
         return calendar.classify_dates(self.dates)
 
     @cached_property
-    def published_hours(self) -> DataFrame:
-        """The opening hours that the parks have published."""
-        return hours.published_hours(self.table("park_hours"), self.parks)
+    def stored_calendar(self) -> DataFrame:
+        """:attr:`calendar`, computed once for jobs that join it repeatedly."""
+        return materialize(self.calendar, "calendar")
 
     @cached_property
-    def filled_hours(self) -> DataFrame:
-        """Opening hours for every date, and where they came from."""
-        return self.hours_filled_by(self.calendar)
+    def published_hours(self) -> DataFrame:
+        """The opening hours that the parks have published; computed once."""
+        return materialize(hours.published_hours(self.table("park_hours"), self.parks), "published-hours")
 
-    def hours_filled_by(self, date_groups: DataFrame) -> DataFrame:
-        """:attr:`filled_hours` for a job that has already stored :attr:`calendar`."""
-        return hours.fill_hours(self.published_hours, date_groups, calendar.calendar_range(self.clock.today))
+    @cached_property
+    def park_days(self) -> DataFrame:
+        """Every date of the calendar for every park that publishes hours."""
+        return hours.every_park_day(self.published_hours, calendar.calendar_range(self.clock.today))
 
     @cached_property
-    def stored_dimensions(self) -> tuple[DataFrame, DataFrame]:
-        """:attr:`calendar` and :attr:`filled_hours`, computed once for jobs that join them repeatedly."""
-        dates = materialize(self.calendar, "calendar")
-        return dates, materialize(self.hours_filled_by(dates), "filled-hours")
+    def filled_hours(self) -> DataFrame:
+        """Opening hours for all :attr:`park_days`."""
+        return hours.fill_hours(self.park_days, self.published_hours, self.calendar)
 
     @cached_property
     def active_codes(self) -> DataFrame:
@@ -106,14 +123,23 @@ class Inputs:
         """The observations of the entities that are forecast; computed once."""
         return materialize(observations.clean_observations(self.facts, self.active_profiles), "observations")
 
+    @cached_property
+    def feature_hours(self) -> DataFrame:
+        """Opening hours for just the days on which active entities are observed or forecast; computed once."""
+        observed, published, dates = in_parallel(
+            self.spark, lambda: self.active_observations, lambda: self.published_hours, lambda: self.stored_calendar
+        )
+        days = feature_park_days(observed, self.active_profiles, self.clock)
+        return materialize(hours.fill_hours(days, published, dates), "feature-hours")
+
     @cached_property
     def observed_features(self) -> DataFrame:
         """The feature rows of the active entities' observations, for jobs that need no future slots."""
-        active = observations.clean_observations(self.facts, self.active_profiles)
-        return observation_features(active, self.calendar, self.filled_hours, self.clock)
+        filled = self.feature_hours
+        return observation_features(self.active_observations, self.stored_calendar, filled, self.clock)
 
     @cached_property
     def features(self) -> FeatureSet:
         """The active entities' observations and future slots, with their predictors."""
-        observed, dimensions = in_parallel(self.spark, lambda: self.active_observations, lambda: self.stored_dimensions)
-        return FeatureSet.build(observed, self.active_profiles, *dimensions, self.clock)
+        filled, dates = self.feature_hours, self.stored_calendar
+        return FeatureSet.build(self.active_observations, self.active_profiles, dates, filled, self.clock)

@@ -9,34 +9,25 @@ from pyspark.sql import functions as F
 
 from queuecast.operators import crowds
 from queuecast.operators.columns import order_by_role
-from queuecast.operators.distribution import flag_known, lookup
+from queuecast.operators.distribution import lookup, narrow_to, rows_not_in
 from queuecast.operators.features import FeatureSet
 from queuecast.operators.forecasts import merge_forecast_log
 from queuecast.operators.history import missing_from_history
 from queuecast.operators.observations import settle_repeats, valid_readings, with_local_time
+from queuecast.operators.slots import tasks_for
 from queuecast.schemas import ENTITY_DAY, FORECAST_LOG, MIDDAY_AVERAGE, SERIES, WAIT_FACTS
 from queuecast.sources.published import PublishedTable
 from queuecast.sources.tables import empty_table
 from queuecast.sources.workspace import materialize
 
-# Up to this many rows, their 8-byte fingerprints are sent to every executor.
-BROADCAST_FINGERPRINTS = 2_000_000
-
 
 def insert_new_rows(table: PublishedTable, rows: DataFrame) -> None:
     """Append, once each, the rows that the table lacks. ``rows`` is read several times.
 
-    Only the partitions that the rows fall into are searched. For a delivery of ordinary size the
-    stored rows are narrowed by fingerprint where they lie, so hardly any of them is shuffled.
+    Only the partitions that the rows fall into are searched.
     """
-    if not table.exists():
-        table.append(rows.distinct())
-        return
-    stored = table.read_partitions_of(rows)
-    if rows.count() <= BROADCAST_FINGERPRINTS:
-        fingerprint = F.xxhash64(*rows.columns).alias("fingerprint")
-        stored = stored.select("*", fingerprint).join(F.broadcast(rows.select(fingerprint)), "fingerprint", "left_semi")
-    table.append(flag_known(rows, stored).where(~F.col("is_known")).drop("is_known"))
+    stored = narrow_to(table.read_partitions_of(rows), rows) if table.exists() else rows.limit(0)
+    table.append(rows_not_in(rows, stored))
 
 
 def extend_history(history: PublishedTable, features: FeatureSet, label: str = "") -> None:
@@ -54,7 +45,8 @@ def upsert_forecasts(
     """
     touched = forecasts if series is None else series
     stored = log.read_partitions_of(touched) if log.exists() else empty_table(log.spark, FORECAST_LOG)
-    log.replace_partitions(merge_forecast_log(stored, forecasts, run_date), label, clustered=True)
+    merged = merge_forecast_log(stored, forecasts, run_date, min_tasks=1 if series is None else tasks_for(series))
+    log.replace_partitions(merged, label, clustered=True)
 
 
 def log_report(log: PublishedTable, report: DataFrame, label: str = "") -> None:
@@ -63,7 +55,9 @@ def log_report(log: PublishedTable, report: DataFrame, label: str = "") -> None:
     log.upsert(report, report.select(*SERIES, "summary_date"), label)
 
 
-def update_daily_averages(averages: PublishedTable, facts: DataFrame, arrivals: DataFrame, profiles: DataFrame) -> DataFrame:
+def update_daily_averages(
+    averages: PublishedTable, facts: DataFrame, arrivals: DataFrame, profiles: DataFrame
+) -> DataFrame:
     """Bring the stored observed averages up to date, recomputing only the days that ``arrivals`` touch.
 
     Returns:
@@ -87,6 +81,8 @@ def update_daily_averages(averages: PublishedTable, facts: DataFrame, arrivals:
 
     figures = F.struct("n_obs", MIDDAY_AVERAGE)
     before = averages.read_or_empty(recomputed.schema).select(*ENTITY_DAY, figures.alias("before"))
-    change = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != figures, "updated").otherwise("unchanged")
+    change = (
+        F.when(F.col("before").isNull(), "inserted").when(F.col("before") != figures, "updated").otherwise("unchanged")
+    )
     after = averages.upsert(recomputed, touched).read()
     return after.join(before, ENTITY_DAY, "left").withColumn("change_kind", change).drop("before")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from queuecast.models import boosting
+from queuecast.models.backtests import holdout_start
 from queuecast.models.pooled import PooledModel
-from queuecast.models.tuning import fit_tuned_models
+from queuecast.models.tuning import best_settings, fit_tuned_models
 from queuecast.operators.encoding import encode, fit_feature_set_encoders
 from queuecast.operators.features import FeatureSet, training_rows
 from queuecast.plans.warehouse import Warehouse
 from queuecast.schemas import MODEL_SERIES
+from queuecast.sources.published import PublishedTable
 
 
 @dataclass
@@ -33,36 +36,35 @@ class Training:
     @cached_property
     def encoders(self) -> DataFrame:
         """Each entity's codes for its text predictors."""
-        return self.tables.publish_once("encoders", self.label, lambda: fit_feature_set_encoders(self.features))
+        return self._step("encoders", lambda: fit_feature_set_encoders(self.features)).read()
 
     @cached_property
     def rows(self) -> DataFrame:
         """The encoded training rows."""
-        return self.tables.publish_once(
-            "encoded_training_rows", self.label, lambda: encode(training_rows(self.features.observed), self.encoders)
-        )
+        rows = training_rows(self.features.observed)
+        return self._step("encoded_training_rows", lambda: encode(rows, self.encoders)).read()
 
     @cached_property
     def models(self) -> DataFrame:
         """The model of every series that has training rows."""
-        return self.tables.publish_once("models", self.label, self._fit)
+        return self._step("models", self._fit).read()
 
     @cached_property
     def trained_series(self) -> DataFrame:
         """The series whose model can be used."""
-        return self.tables.publish_once(
-            "trained_series", self.label, lambda: boosting.usable_models(self.models).select(MODEL_SERIES).distinct()
-        )
+        usable = boosting.usable_models(self.models)
+        return self._step("trained_series", usable.select(MODEL_SERIES).distinct).read()
 
-    def importance(self) -> DataFrame:
-        """How much each model relies on each predictor; published like the properties."""
-        return self.tables.publish_once(
-            "feature_importance", self.label, lambda: boosting.feature_importance(self.models, self.rows)
-        )
+    def store_importance(self) -> PublishedTable:
+        """Publish how much each model relies on each predictor."""
+        return self._step("feature_importance", lambda: boosting.feature_importance(self.models, self.rows))
 
-    def scored_days(self) -> DataFrame:
-        """The stored models' estimates for all future slots, still packed by day."""
-        return boosting.score_days(self.models, encode(self.features.scoring_days(), self.encoders))
+    def scores(self) -> DataFrame:
+        """The stored models' raw estimates for all future slots."""
+        return boosting.score_future(self.models, encode(self.features.future, self.encoders))
+
+    def _step(self, name: str, build: Callable[[], DataFrame]) -> PublishedTable:
+        return self.tables.publish_once(name, self.label, build)
 
     def _fit(self) -> DataFrame:
         if self.tuned_settings is None:
@@ -70,6 +72,12 @@ class Training:
         return fit_tuned_models(self.rows, self.tuned_settings)
 
 
+def tune_models(features: FeatureSet, warehouse: Warehouse) -> DataFrame:
+    """Publish each series' best settings as ``tuned_settings``, where later nightly runs find them."""
+    rows = Training(features, Warehouse.scratch(warehouse.spark)).rows
+    return warehouse.publish("tuned_settings", best_settings(rows, holdout_start(features.clock.today)))
+
+
 def store_pooled_model(model: PooledModel, warehouse: Warehouse) -> None:
     """Publish the model for all entities as the tables ``pooled_levels`` and ``pooled_effects``."""
     effects = pa.table({"condition": list(model.effects), "effect": list(model.effects.values())})

@@ -78,12 +78,10 @@ class Warehouse:
         """Replace a table and return its rows as stored."""
         return self[name].replace(rows, clustered=clustered).read()
 
-    def publish_once(self, name: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Like :meth:`publish`, but the rows are only built if no write with this label has completed."""
+    def publish_once(self, name: str, label: str, build: Callable[[], DataFrame]) -> PublishedTable:
+        """Build and replace a table, unless a write with this label has already completed."""
         table = self[name]
-        if not table.has(label):
-            table.replace(build(), label)
-        return table.read()
+        return table if table.has(label) else table.replace(build(), label)
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -63,7 +63,8 @@ def dim_events(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLO
 
 def dim_park_hours(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """The published opening hours, as one typed row per park and day."""
-    published = Inputs(spark, data_dir, clock).published_hours
+    inputs = Inputs(spark, data_dir, clock)
+    published = hours.published_hours(inputs.table("park_hours"), inputs.parks)
     return Warehouse.scratch(spark).publish("dim_park_hours", published.select(hours.HOURS_COLUMNS))
 
 
@@ -75,8 +76,9 @@ def donor_park_hours(spark: SparkSession, data_dir: str, clock: RunClock = DEFAU
 
 def hours_provenance(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Whether each park day's hours were published, borrowed or the default."""
-    filled = Inputs(spark, data_dir, clock).filled_hours
-    return Warehouse.scratch(spark).publish("hours_provenance", filled.select(hours.PROVENANCE_COLUMNS))
+    inputs = Inputs(spark, data_dir, clock)
+    sources = hours.hours_provenance(inputs.park_days, inputs.published_hours, inputs.calendar)
+    return Warehouse.scratch(spark).publish("hours_provenance", sources)
 
 
 def donor_hours_backtest(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:

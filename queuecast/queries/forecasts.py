@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
 from queuecast.operators import forecasts
+from queuecast.operators.hours import fill_hours
 from queuecast.plans.inputs import Inputs
 from queuecast.plans.state import upsert_forecasts
 from queuecast.plans.warehouse import Warehouse
@@ -60,4 +62,6 @@ def priority_site_export(spark: SparkSession, data_dir: str, clock: RunClock = D
 def best_visit_slots(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Per entity and coming day, the three slots within opening hours with the shortest posted forecast."""
     inputs = Inputs(spark, data_dir, clock)
-    return forecasts.best_visit_slots(inputs.table("stored_forecasts"), inputs.profiles, inputs.filled_hours, clock.today)
+    coming_days = inputs.park_days.where(F.col("park_date") >= clock.today)
+    hours = fill_hours(coming_days, inputs.published_hours, inputs.calendar)
+    return forecasts.best_visit_slots(inputs.table("stored_forecasts"), inputs.profiles, hours, clock.today)

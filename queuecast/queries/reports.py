@@ -121,7 +121,8 @@ def season_wait_rollup(spark: SparkSession, data_dir: str, clock: RunClock = DEF
 def year_to_date_comparison(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Each entity's midday waits so far this year against the same stretch of earlier years."""
     inputs = Inputs(spark, data_dir, clock)
-    return comparisons.year_to_date(observed_daily_averages(inputs.observations), date_dimension(inputs.dates, clock.today))
+    averages = observed_daily_averages(inputs.observations)
+    return comparisons.year_to_date(averages, date_dimension(inputs.dates, clock.today))
 
 
 def event_day_effect(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:

@@ -48,7 +48,7 @@ def stream_latest_observations(spark: SparkSession, data_dir: str, clock: RunClo
 def stream_feature_enrichment(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """The delivered readings with the calendar and opening-hours predictors attached as they arrive."""
     inputs = Inputs(spark, data_dir, clock)
-    dates, hours = inputs.stored_dimensions
+    dates, hours = inputs.stored_calendar, materialize(inputs.filled_hours, "filled-hours")
     job = ingest.feature_enrichment(_stream(inputs), inputs.profiles, dates, hours, clock, Warehouse.scratch(spark))
     return job.catch_up()
 

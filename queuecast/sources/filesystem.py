@@ -27,8 +27,7 @@ class Folder:
     """A folder named by a path or URI. Only metadata passes through it, never table data."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_of = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_of = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_of(str(path))
         self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(location).toString()
@@ -51,10 +50,10 @@ class Folder:
         """The size of a file in bytes."""
         return self._fs.getFileStatus(self._child(name)).getLen()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted relative paths of the entries that match ``pattern``."""
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The relative paths that match ``pattern``, in descending order. Each is fetched when asked for."""
         matches = self._fs.globStatus(self._path_of(f"{escape_glob(self.uri)}/{pattern}"))
-        return sorted(self._relative(status) for status in matches or [])
+        return (self._relative(status) for status in reversed(matches or []))
 
     def walk(self, name: str = "") -> Iterator[FileEntry]:
         """All files at any depth, empty ones too. Like Spark, skip names that start with ``.`` or ``_``."""

@@ -8,7 +8,7 @@ it is reading, and nothing is ever deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -81,7 +81,7 @@ class _Commit(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"{VERSION}={self.version}"
+        return f"{VERSION}={self.version:09d}"
 
     @property
     def marker(self) -> str:
@@ -102,7 +102,7 @@ class PublishedTable:
 
     def version(self) -> int:
         """The number of the latest complete write, 0 before the first."""
-        return max((commit.version for commit in self._commits()), default=0)
+        return next((commit.version for commit in self._commits()), 0)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -110,7 +110,7 @@ class PublishedTable:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
-        return any(commit.label == label for commit in self._commits())
+        return any(self.folder.glob(f"_commits/*.*.{escape_glob(label)}"))
 
     def read(self) -> DataFrame:
         """The current rows; later writes do not change the result. Fails if there is no table."""
@@ -166,16 +166,17 @@ class PublishedTable:
         """Rewrite the table as one version, after which no older folder is read any more."""
         return self.replace(self.read())
 
-    def _commits(self) -> list[_Commit]:
+    def _commits(self) -> Iterator[_Commit]:
+        """The complete writes, newest first."""
         names = (path.removeprefix("_commits/").split(".", 2) for path in self.folder.glob("_commits/[0-9]*"))
-        return [_Commit(int(version), effect, label) for version, effect, label in names]
+        return (_Commit(int(version), effect, label) for version, effect, label in names)
 
     def _schema(self, commit: _Commit) -> StructType:
         return StructType.fromJson(json.loads(self.folder.read_text(commit.marker)))
 
     def _write(self, rows: DataFrame, effect: str, label: str, clustered: bool) -> _Commit:
-        attempts = [int(name.partition("=")[2]) for name in self.folder.glob(f"{VERSION}=*")]
-        commit = _Commit(max(attempts, default=0) + 1, effect, label or "unlabelled")
+        last_attempt = next((int(name.partition("=")[2]) for name in self.folder.glob(f"{VERSION}=*")), 0)
+        commit = _Commit(last_attempt + 1, effect, label or "unlabelled")
         self.layout.arrange(rows, clustered).write.save(
             f"{self.folder.uri}/{commit.folder}",
             format=self.layout.file_format,
@@ -185,22 +186,22 @@ class PublishedTable:
         return commit
 
     def _commit(self, commit: _Commit, schema: StructType) -> PublishedTable:
-        earlier = self._commits() if commit.effect != _REPLACE else []
-        if earlier:
-            stored_only = [field for field in self._schema(earlier[-1]) if field.name not in schema.names]
+        previous = next(self._commits(), None)
+        if previous and commit.effect != _REPLACE:
+            stored_only = [field for field in self._schema(previous) if field.name not in schema.names]
             schema = StructType([*schema, *stored_only])
         self.folder.write_text(commit.marker, schema.json())
         return self
 
     def _scan(self) -> DataFrame:
-        commits = self._commits()
-        if not commits:
+        latest = next(self._commits(), None)
+        if latest is None:
             raise FileNotFoundError(f"no table has been published at {self.folder.uri}")
         bookkeeping = [StructField(VERSION, IntegerType())]
         if self.layout.month_of:
             bookkeeping.append(StructField(MONTH, StringType()))
-        schema = StructType([*self._schema(commits[-1]), *bookkeeping])
-        paths = [escape_glob(f"{self.folder.uri}/{name}") for name in self._live_folders(commits)]
+        schema = StructType([*self._schema(latest), *bookkeeping])
+        paths = [escape_glob(f"{self.folder.uri}/{name}") for name in self._live_folders()]
         if not paths:
             return empty_table(self.spark, schema)
         options = {"basePath": self.folder.uri, **_FORMAT_OPTIONS[self.layout.file_format]}
@@ -213,16 +214,16 @@ class PublishedTable:
         is_text_key = field.name in self.layout.partition_by and field.dataType == StringType()
         return f"coalesce({quoted}, '') AS {quoted}" if is_text_key else quoted
 
-    def _live_folders(self, commits: list[_Commit]) -> list[str]:
+    def _live_folders(self) -> list[str]:
         """Walk back to the last full write, leaving out the partitions that a later write replaced."""
         live: list[str] = []
         replaced: set[str] = set()
-        for commit in reversed(commits):
+        for commit in self._commits():
             if replaced:
                 live += [f"{commit.folder}/{name}" for name in sorted(self._partitions(commit.folder) - replaced)]
             else:
                 live.append(commit.folder)
-            if commit.effect == _REPLACE or commit == commits[0]:
+            if commit.effect == _REPLACE:
                 break
             if commit.effect == _REPLACE_PARTITIONS:
                 replaced |= self._partitions(commit.folder) | self._partitions(f"{commit.folder}/_emptied")

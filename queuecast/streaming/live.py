@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.localtime import MINUTE, elapsed, local_date, nearest_slot
 from queuecast.operators import accuracy, crowds
-from queuecast.operators.distribution import skew_join
+from queuecast.operators.distribution import narrow_to, skew_join
 from queuecast.operators.observations import (
     OBSERVATION_KEY,
     PLACE,
@@ -25,7 +25,7 @@ from queuecast.operators.observations import (
     with_local_time,
 )
 from queuecast.plans.warehouse import Warehouse
-from queuecast.schemas import ENTITY_DAY, MIDDAY_AVERAGE, PRIORITY, SERIES, SOLD_OUT
+from queuecast.schemas import ENTITY_DAY, MIDDAY_AVERAGE, MODEL_SLOT, PRIORITY, SERIES, SOLD_OUT
 from queuecast.streaming.jobs import StreamJob
 
 # Sold-out readings at most this far apart belong to one episode.
@@ -47,7 +47,8 @@ def _summary_job(
         touched = batch.select(*keys).distinct()
         affected = batch
         if readings.exists():
-            affected = batch.unionByName(skew_join(readings.read_partitions_of(batch), touched, list(keys), "left_semi"))
+            earlier = narrow_to(readings.read_partitions_of(batch), touched)
+            affected = batch.unionByName(skew_join(earlier, touched, list(keys), "left_semi"))
         readings.append(batch.distinct())
         summary.upsert(summarise(affected), touched)
 
@@ -58,7 +59,9 @@ def _utc_date(instant: str) -> Column:
     return local_date(F.unix_micros(instant))
 
 
-def daily_crowd_levels(arrivals: DataFrame, profiles: DataFrame, thresholds: DataFrame, warehouse: Warehouse) -> StreamJob:
+def daily_crowd_levels(
+    arrivals: DataFrame, profiles: DataFrame, thresholds: DataFrame, warehouse: Warehouse
+) -> StreamJob:
     """Keep each entity's midday average and crowd level per day current in ``live_crowd_levels``."""
     readings = with_local_time(valid_readings(arrivals, profiles)).where(crowds.counts_for_midday())
 
@@ -94,7 +97,8 @@ def forecast_accuracy(arrivals: DataFrame, profiles: DataFrame, log: DataFrame,
     readings = with_local_time(valid_readings(arrivals, profiles).where(is_real_wait()))
 
     def summarise(rows: DataFrame) -> DataFrame:
-        return accuracy.daily_accuracy(accuracy.error_pairs(settle_repeats(rows), log))
+        slots = rows.select(*SERIES, nearest_slot("observed_at")).toDF(*MODEL_SLOT)
+        return accuracy.daily_accuracy(accuracy.error_pairs(settle_repeats(rows), narrow_to(log, slots)))
 
     rows = readings.select(*_READING, *PLACE, F.col("park_date").alias("park_day_id"))
     return _summary_job("live_accuracy", warehouse, rows, keys, summarise)
@@ -136,6 +140,10 @@ def _join_into_episodes(periods: DataFrame) -> DataFrame:
         periods.withColumn("starts_anew", starts_anew)
         .withColumn("episode", F.count_if("starts_anew").over(in_order))
         .groupBy("entity_code", "episode")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_readings").alias("n_readings"))
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n_readings").alias("n_readings"),
+        )
         .drop("episode")
     )
