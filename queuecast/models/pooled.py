@@ -1,7 +1,7 @@
 """One wait model for all entities, which also forecasts queues that have no history yet.
 
 The logarithm of a wait is a level plus shared effects of the calendar and the clock. A series has its
-own level for each hour; a series that is new takes the level of its wait type.
+own level for each hour; a series that is new takes the mean levels of its wait type.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from queuecast.functions.numeric import reproducible_mean
 from queuecast.models.effects import conditions, fit_effects, total_effect
 from queuecast.operators.columns import plain_names
 from queuecast.operators.distribution import lookup
@@ -36,7 +37,7 @@ class PooledModel:
 
     Attributes:
         levels: Per series, its ``series_level`` and its ``hourly_levels``.
-        effects: The effect of each condition, and under ``<wait type>:level`` the level of new series.
+        effects: The effect of each condition.
     """
 
     levels: DataFrame
@@ -59,20 +60,36 @@ class PooledModel:
             .agg((F.sum(F.col("total") - explained) / F.sum("n") / _UNITS).alias("label"), F.sum("n").alias("weight"))
             .withColumn("offset", F.lit(0.0))
         )
-        type_levels = levels.groupBy(_WAIT_TYPE).agg(F.avg(F.rint(F.col("series_level") * _UNITS)) / _UNITS).collect()
-        new_series = {f"{wait_type}:level": level for wait_type, level in type_levels}
-        return cls(levels, fit_effects(residuals, "gaussian", REGULARIZATION) | new_series)
+        return cls(levels, fit_effects(residuals, "gaussian", REGULARIZATION))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_new_series`` and ``predicted_wait`` to unencoded feature rows."""
-        is_new = F.col("series_level").isNull()
-        own_level = F.coalesce(F.try_element_at("hourly_levels", _hour()), "series_level", F.lit(0.0))
-        met = conditions(F.col(_WAIT_TYPE))
-        met = F.when(is_new, F.array_append(met, F.concat(_WAIT_TYPE, F.lit(":level")))).otherwise(met)
-        wait = F.greatest(F.expm1(own_level + total_effect(met, self.effects)), F.lit(0.0))
-        return lookup(rows, self.levels, MODEL_SERIES, "left").select(
-            *rows.columns, is_new.alias("is_new_series"), wait.alias("predicted_wait")
+        """Add ``is_new_series`` and ``predicted_wait`` to the unencoded feature rows of known wait types."""
+        level = F.coalesce(
+            F.try_element_at("hourly_levels", _hour()),
+            "series_level",
+            F.try_element_at("typical_hourly_levels", _hour()),
+            "typical_level",
         )
+        wait = F.greatest(F.expm1(level + total_effect(conditions(F.col(_WAIT_TYPE)), self.effects)), F.lit(0.0))
+        return (
+            lookup(rows, self.levels, MODEL_SERIES, "left")
+            .join(F.broadcast(_typical_levels(self.levels)), _WAIT_TYPE)
+            .select(*rows.columns, F.isnull("series_level").alias("is_new_series"), wait.alias("predicted_wait"))
+        )
+
+
+def _typical_levels(levels: DataFrame) -> DataFrame:
+    """One row for each of the three wait types, with the mean levels of its series."""
+    return (
+        levels.select(_WAIT_TYPE, F.explode("hourly_levels").alias("hour", "level"))
+        .groupBy(_WAIT_TYPE, "hour")
+        .agg(reproducible_mean(F.col("level")).alias("level"))
+        .groupBy(_WAIT_TYPE)
+        .agg(
+            reproducible_mean(F.col("level")).alias("typical_level"),
+            F.map_from_entries(F.collect_list(F.struct("hour", "level"))).alias("typical_hourly_levels"),
+        )
+    )
 
 
 def _series_levels(cells: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ class BoostingSettings:
 
     Attributes:
         max_rounds: The most trees to add.
-        patience: Stop once this many rounds together have lowered the loss on the rows that each of
-            them left out by less than the share ``tolerance``.
+        patience: Each round's progress is measured on the rows that it left out. Boosting stops once
+            this many rounds together add no more than the share ``tolerance`` to all progress so far.
     """
 
     max_rounds: int = 2000
@@ -84,7 +84,7 @@ class _Bins:
 
 def _best_splits(weight: np.ndarray, gradient: np.ndarray, feature: np.ndarray, min_weight: float):
     """From histograms of shape (nodes, bins), each node's last bin to go left and the gain of that split."""
-    left_weight, left_gradient = weight.cumsum(axis=1), gradient.cumsum(axis=1)
+    left_weight, left_gradient = weight.cumsum(axis=1, dtype=float), gradient.cumsum(axis=1, dtype=float)
     n_features = feature[-1] + 1
     total_weight, total_gradient = left_weight[:, -1:] / n_features, left_gradient[:, -1:] / n_features
     # Centred gradients sum to zero over each predictor's bins, so their running sum restarts by itself.
@@ -121,6 +121,8 @@ def fit(columns: Sequence[np.ndarray], target: np.ndarray, weight: np.ndarray, s
     everyone = np.zeros(len(target), dtype=np.intp)
     base = weighted_quantiles(target, weight if weight.any() else weight + 1, everyone, 1, q)[0]
     residual = target - base
+    # An outer quantile of a small leaf can be a wild reading, so no step may exceed the usual spread.
+    longest_step = np.quantile(np.abs(residual[residual != 0]), 0.9) if residual.any() else 0.0
     random = np.random.default_rng(0)
     cuts, leaves, progress = [], [], []
     feature_gains = np.zeros(len(columns))
@@ -135,12 +137,13 @@ def fit(columns: Sequence[np.ndarray], target: np.ndarray, weight: np.ndarray, s
         cut, gain, leaf = _grow(bins, sample, weight[sample], gradient, settings)
         steps = weighted_quantiles(residual[sample], weight[sample], leaf[sample], 2**settings.depth, q)
         cuts.append(cut)
-        leaves.append(settings.learning_rate * steps)
+        leaves.append(settings.learning_rate * steps.clip(-longest_step, longest_step))
         feature_gains += np.bincount(bins.feature[cut], gain, len(columns))
         before = loss(left_out)
         residual -= leaves[-1][leaf]
         progress.append(before - loss(left_out))
-        if len(progress) >= settings.patience and sum(progress[-settings.patience :]) <= settings.tolerance * before:
+        lately = sum(progress[-settings.patience :])
+        if len(progress) >= settings.patience and lately <= settings.tolerance * sum(progress):
             break
 
     cuts = np.array(cuts)

@@ -38,11 +38,15 @@ class Training:
         """Each entity's codes for its text predictors."""
         return self._step("encoders", lambda: fit_feature_set_encoders(self.features)).read()
 
+    @cached_property
+    def encoded_features(self) -> FeatureSet:
+        """The features with numbers in place of text; only their training rows are published."""
+        return self.features.transform(lambda part: encode(part, self.encoders))
+
     @cached_property
     def rows(self) -> DataFrame:
         """The encoded training rows."""
-        rows = training_rows(self.features.observed)
-        return self._step("encoded_training_rows", lambda: encode(rows, self.encoders)).read()
+        return self._step("encoded_training_rows", lambda: training_rows(self.encoded_features.observed)).read()
 
     @cached_property
     def models(self) -> DataFrame:
@@ -61,7 +65,7 @@ class Training:
 
     def scores(self) -> DataFrame:
         """The stored models' raw estimates for all future slots."""
-        return boosting.score_future(self.models, encode(self.features.future, self.encoders))
+        return boosting.score_future(self.models, self.encoded_features.future)
 
     def _step(self, name: str, build: Callable[[], DataFrame]) -> PublishedTable:
         return self.tables.publish_once(name, self.label, build)

@@ -15,8 +15,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of an unused folder that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """The path of an unused folder that every executor can reach, under one folder per Spark application."""
+    application_folder = f"{_shared_root(spark).rstrip('/')}/queuecast-{spark.sparkContext.applicationId}"
+    return f"{application_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
