@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from queuecast.clock import RunClock
 from queuecast.operators.crowds import latest_thresholds
-from queuecast.plans.dimensions import publish_dimensions
+from queuecast.plans.dimensions import publish_dimensions, with_landed_tables
 from queuecast.plans.inputs import Inputs
 from queuecast.plans.nightly import STAGES, NightlyRun, import_state
 from queuecast.plans.refresh import refresh_facts
@@ -89,8 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="folder of input tables")
         command.add_argument("--warehouse", required=True, help="folder of published tables")
         command.add_argument("--at", type=RunClock.parse, default=now, help="run time with an offset; default now")
-    for action in (_refresh, _setup):
-        commands[action].add_argument("--landing", required=True, help="folder to which the CSV feeds deliver")
+        command.add_argument("--landing", required=action in (_refresh, _setup), help="folder of the CSV feeds")
     commands[_run].add_argument("--entity", help="one entity code, in any case")
     commands[_run].add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     commands[_stream].add_argument("job", choices=_STREAMS)
@@ -107,5 +106,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, options.warehouse)
     facts = warehouse["wait_facts"]
-    overrides = {"wait_facts": facts.read()} if facts.exists() else {}
-    options.action(Inputs(spark, options.data, options.at, overrides), warehouse, options)
+    inputs = Inputs(spark, options.data, options.at, {"wait_facts": facts.read()} if facts.exists() else {})
+    if options.landing and options.action not in (_init, _refresh):
+        inputs = with_landed_tables(inputs, options.landing, warehouse)
+    options.action(inputs, warehouse, options)

@@ -46,6 +46,11 @@ def local_date(wall: Column) -> Column:
     return F.date_from_unix_date(F.floor(wall / DAY).cast("int"))
 
 
+def utc_date(instant: Column | str) -> Column:
+    """The calendar date of an instant in UTC."""
+    return local_date(F.unix_micros(instant))
+
+
 def dates_between(first: Column, last: Column) -> Column:
     """The array of dates from ``first`` through ``last``; null, not reversed, if ``last`` is earlier."""
     days = F.sequence(F.unix_date(first), F.unix_date(last))

@@ -6,6 +6,8 @@ decides on the form, and the cast only checks the calendar and does the arithmet
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from queuecast.functions.localtime import clock_text
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _OFFSET = r"(?:Z|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00))"
+_TYPED_TIME = r"\A(\d\d?)(?:(?:[:.]|(?=\d\d\z))([0-5]\d))?(?:[:.]([0-5]\d)| *((?i)[ap]m))?\z"
+
+# The date with which a time is written is at most this far from its date or operating day in any zone.
+ZONE_SLACK_DAYS = 2
 
 # What people type into a time field that has no value.
 BLANK_WORDS = ("", "na", "null", "none")
@@ -32,6 +38,18 @@ def zoned_instant(text: Column) -> Column:
     return F.when(well_formed, F.timestamp_millis(F.unix_millis(text.try_cast("timestamp"))))
 
 
+def may_fall_within(zoned: Column, first: dt.date, last: dt.date | None = None) -> Column:
+    """False for zoned text that cannot, in any zone, fall on a date from ``first`` through ``last``.
+
+    The text starts with a date, so this is a plain comparison that reaches the Parquet statistics and
+    saves reading and parsing the years that cannot matter.
+    """
+    not_too_early = zoned >= F.date_sub(F.lit(first), ZONE_SLACK_DAYS).cast("string")
+    if last is None or last.year == dt.MAXYEAR:
+        return not_too_early
+    return not_too_early & (zoned < F.date_add(F.lit(last), ZONE_SLACK_DAYS + 1).cast("string"))
+
+
 def offset_minutes(zoned: Column) -> Column:
     """The signed UTC offset of text that :func:`zoned_instant` can read."""
     hhmm = F.substring(F.replace(zoned, F.lit(":")), -5, 5).try_cast("int")
@@ -71,10 +89,8 @@ def clock_time(text: Column) -> Column:
 
 
 def _typed_time(text: Column) -> Column:
-    with_colons = F.regexp_replace(F.translate(F.lower(text), ".", ":"), r"\A(\d\d?)(\d\d)\z", "$1:$2")
-    form = r"\A(\d\d?)(?::([0-5]\d))?(?::([0-5]\d)| *([ap]m))?\z"
-    hour, minute, second, half = (F.regexp_extract(with_colons, form, group) for group in range(1, 5))
-    hour = hour.try_cast("int")
+    hour, minute, second, half = (F.regexp_extract(text, _TYPED_TIME, group) for group in range(1, 5))
+    hour, half = hour.try_cast("int"), F.lower(half)
     hour = F.when((half == "am") & (hour == 12), 0).when((half == "pm") & (hour != 12), hour + 12).otherwise(hour)
     # A bare number such as "7" could be morning or evening.
     is_complete = (minute != "") | (half != "")

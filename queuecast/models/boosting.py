@@ -217,10 +217,11 @@ def score_rows(models: DataFrame, rows: DataFrame, keys: Sequence[str] = tuple(M
 
 def training_report(models: DataFrame, rows: DataFrame, series: DataFrame) -> DataFrame:
     """For each of ``series``, its status and its model's weighted error beside that of the best constant."""
+    error, weight = (reproducible_sum(F.col(name)) for name in ("total_error", "total_weight"))
     fitted = models.groupBy(*MODEL_SERIES).agg(
         F.sum("n_train").alias("n_train"),
         F.count("failure").alias("n_failures"),
-        F.try_divide(F.sum("total_error"), F.sum("total_weight")).alias("train_mae"),
+        F.try_divide(error, weight).alias("train_mae"),
     )
     status = F.when(F.col("n_failures") == 0, "trained").when(F.col("n_failures") > 0, "failed")
     return (

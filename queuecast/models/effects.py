@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.functions.constants import look_up
+from queuecast.sources.workspace import materialize
 
 INTERCEPT = "intercept"
 
@@ -37,17 +38,14 @@ def conditions(prefix: Column | None = None) -> Column:
 
 def fit_effects(cells: DataFrame, family: str, regularization: float) -> dict[str, float]:
     """Fit ``label`` from ``conditions`` on top of a known ``offset``, with rows weighted by ``weight``."""
+    cells = materialize(cells, "regression-cells")
     names = sorted(row[0] for row in cells.select(F.explode("conditions")).distinct().collect())
     if not names:
         return {INTERCEPT: 0.0}
     vectors = CountVectorizerModel.from_vocabulary(names, "conditions", "features").transform(cells)
-    vectors = vectors.select("features", "label", "offset", "weight").persist()
-    try:
-        fitted = GeneralizedLinearRegression(
-            family=family, regParam=regularization, weightCol="weight", offsetCol="offset", tol=1e-3
-        ).fit(vectors)
-    finally:
-        vectors.unpersist()
+    fitted = GeneralizedLinearRegression(
+        family=family, regParam=regularization, weightCol="weight", offsetCol="offset", tol=1e-3
+    ).fit(vectors)
     effects = {INTERCEPT: fitted.intercept, **dict(zip(names, fitted.coefficients))}
     return {name: round(float(effect), _EFFECT_DECIMALS) for name, effect in effects.items()}
 

@@ -13,7 +13,6 @@ from queuecast.operators.columns import plain_names
 from queuecast.operators.distribution import lookup
 from queuecast.operators.features import has_all_predictors
 from queuecast.schemas import PRIORITY, SOLD_OUT
-from queuecast.sources.workspace import materialize
 
 # An entity's sold-out share is drawn towards the overall share as if this many rows had that share.
 PRIOR_ROWS = 20
@@ -46,8 +45,7 @@ def sellout_probabilities(examples: DataFrame, cutoff: dt.date) -> DataFrame:
     cells = learning.groupBy("id_entity_code", conditions().alias("conditions")).agg(
         sold_out_share.alias("label"), F.count("*").alias("weight")
     )
-    cells = materialize(lookup(cells, offsets, "id_entity_code"), "sellout-cells")
-    effects = fit_effects(cells, "binomial", REGULARIZATION)
+    effects = fit_effects(lookup(cells, offsets, "id_entity_code"), "binomial", REGULARIZATION)
 
     log_odds = F.coalesce("offset", _log_odds(overall)) + total_effect(conditions(), effects)
     scored = lookup(later.where(overall.isNotNull()), offsets, "id_entity_code", "left").select(

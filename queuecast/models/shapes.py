@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from queuecast.operators.observations import is_ordinary_wait
 from queuecast.schemas import POSTED
+from queuecast.sources.workspace import materialize
 
 # The parts of the day, as first and last minute since 06:00.
 PERIODS = {"morning": (0, 299), "midday": (300, 479), "afternoon": (480, 659), "evening": (660, 1439)}
@@ -46,16 +47,13 @@ def cluster_shapes(shapes: DataFrame, k: int = N_SHAPES) -> DataFrame:
 
 
 def _centres(shapes: DataFrame, k: int) -> list[list[float]]:
-    distinct = shapes.groupBy(*SHARES).count().withColumn("features", array_to_vector(F.array(*SHARES))).persist()
-    try:
-        first_few = distinct.select(SHARES).take(k + 1)
-        if len(first_few) <= k:
-            return [list(shape) for shape in first_few]
-        for seed in _SEEDS:
-            model = KMeans(k=k, weightCol="count", maxIter=300, tol=1e-5, seed=seed).fit(distinct)
-            # Now and then k-means leaves a cluster empty; another start cures that.
-            if sum(size > 0 for size in model.summary.clusterSizes) == k:
-                return [centre.tolist() for centre in model.clusterCenters()]
-        raise RuntimeError(f"k-means did not fill {k} clusters from any of {len(_SEEDS)} starts")
-    finally:
-        distinct.unpersist()
+    distinct = materialize(shapes.groupBy(*SHARES).count(), "distinct-shapes")
+    if distinct.count() <= k:
+        return [list(shape) for shape in distinct.select(SHARES).collect()]
+    vectors = distinct.withColumn("features", array_to_vector(F.array(*SHARES)))
+    for seed in _SEEDS:
+        model = KMeans(k=k, weightCol="count", maxIter=300, tol=1e-5, seed=seed).fit(vectors)
+        # Now and then k-means leaves a cluster empty; another start cures that.
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            return [centre.tolist() for centre in model.clusterCenters()]
+    raise RuntimeError(f"k-means did not fill {k} clusters from any of {len(_SEEDS)} starts")

@@ -82,7 +82,9 @@ class _Bins:
         self.of_rows = np.array(local) + (np.cumsum(sizes) - sizes)[:, None]
 
 
-def _best_splits(weight: np.ndarray, gradient: np.ndarray, feature: np.ndarray, min_weight: float):
+def _best_splits(
+    weight: np.ndarray, gradient: np.ndarray, feature: np.ndarray, min_weight: float
+) -> tuple[np.ndarray, np.ndarray]:
     """From histograms of shape (nodes, bins), each node's last bin to go left and the gain of that split."""
     left_weight, left_gradient = weight.cumsum(axis=1, dtype=float), gradient.cumsum(axis=1, dtype=float)
     n_features = feature[-1] + 1
@@ -91,12 +93,15 @@ def _best_splits(weight: np.ndarray, gradient: np.ndarray, feature: np.ndarray,
     left_gradient -= left_weight * (total_gradient / np.maximum(total_weight, 1e-12))
     left_weight -= total_weight * feature
     balance = left_weight * (total_weight - left_weight)
+    # The product of the two sides' weights is this large only if both reach the minimum.
     is_allowed = balance >= np.maximum(min_weight * np.maximum(total_weight - min_weight, min_weight), 1e-6)
     gain = np.divide(np.square(left_gradient), balance, out=np.zeros_like(balance), where=is_allowed)
     return gain.argmax(axis=1), gain.max(axis=1) * total_weight[:, 0]
 
 
-def _grow(bins: _Bins, sample: np.ndarray, weight: np.ndarray, gradient: np.ndarray, settings: BoostingSettings):
+def _grow(
+    bins: _Bins, sample: np.ndarray, weight: np.ndarray, gradient: np.ndarray, settings: BoostingSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Grow one tree on the sampled rows. Returns each node's last left bin and gain, and every row's leaf."""
     n_features, n_rows = bins.of_rows.shape
     n_bins, rows = len(bins.feature), np.arange(n_rows)
@@ -115,7 +120,9 @@ def _grow(bins: _Bins, sample: np.ndarray, weight: np.ndarray, gradient: np.ndar
     return np.concatenate(cuts), np.concatenate(gains), node
 
 
-def fit(columns: Sequence[np.ndarray], target: np.ndarray, weight: np.ndarray, settings: BoostingSettings):
+def fit(
+    columns: Sequence[np.ndarray], target: np.ndarray, weight: np.ndarray, settings: BoostingSettings
+) -> tuple[Ensemble, np.ndarray, np.ndarray]:
     """Fit an ensemble. Returns it, each predictor's total gain, and the residuals of the given rows."""
     bins, q = _Bins(columns, settings.max_bins), settings.quantile
     everyone = np.zeros(len(target), dtype=np.intp)

@@ -28,13 +28,14 @@ def clean_clock_times(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct text in ``columns`` as ``HH:MM:SS``, with status ``ok``, ``blank`` or ``rejected``."""
     texts = table.select(F.explode(F.array(*columns)).alias("raw_text")).dropna()
     counted = texts.groupBy("raw_text").agg(F.count("*").alias("n_values"))
-    stripped = parsing.strip_space(F.col("raw_text"))
+    stripped = compute_once(counted, text=parsing.strip_space(F.col("raw_text")))
     status = (
         F.when(F.col("clock_time").isNotNull(), "ok")
-        .when(F.lower(stripped).isin(*parsing.BLANK_WORDS), "blank")
+        .when(F.lower("text").isin(*parsing.BLANK_WORDS), "blank")
         .otherwise("rejected")
     )
-    return counted.withColumn("clock_time", parsing.clock_time(stripped)).withColumn("status", status)
+    parsed = compute_once(stripped, clock_time=parsing.clock_time(F.col("text")))
+    return parsed.withColumn("status", status).drop("text")
 
 
 def clean_day_keys(table: DataFrame, column: str) -> DataFrame:

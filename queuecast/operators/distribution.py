@@ -37,6 +37,14 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return rows.join(other.select(F.inline(F.array(F.struct("*")))), on, how)
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join input that is large however small its files are.
+
+    Forecasts compress to about two bytes a row, so by file size Spark would broadcast millions of them.
+    """
+    return table.hint("merge")
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later steps filter on or refer to several times.
 

@@ -15,6 +15,8 @@ UNKNOWN_LEVEL = "__unknown__"
 DAYS_BEFORE_1970 = 719_163
 MILLIS_BEFORE_1970 = DAYS_BEFORE_1970 * 86_400_000
 
+_PAGES = 32
+
 
 def fit_encoders(features: DataFrame) -> DataFrame:
     """Number the levels of each entity's text predictors in sorted order, with the unknown level last."""
@@ -47,9 +49,8 @@ def encode(features: DataFrame, encoders: DataFrame) -> DataFrame:
     names = _predictors_of_type(features, "string")
     encoded = features
     if names:
-        codebooks = encoders.groupBy(F.col("entity_code").alias("id_entity_code")).agg(*map(_codebook, names))
-        encoded = lookup(features, codebooks, "id_entity_code", "left")
-        encoded = encoded.withColumns({name: _code(name) for name in names})
+        with_codes = lookup(features, _codebooks(encoders), "id_entity_code", "left")
+        encoded = with_codes.withColumns({name: _code(name) for name in names})
     day_counts = {name: F.unix_date(name) + DAYS_BEFORE_1970 for name in _predictors_of_type(features, "date")}
     instants = {name: F.unix_millis(name) for name in _predictors_of_type(features, "timestamp")}
     wall_times = {
@@ -64,12 +65,28 @@ def _predictors_of_type(features: DataFrame, type_name: str) -> list[str]:
     return [name for name, kind in features.dtypes if name.startswith("pred_") and kind == type_name]
 
 
-def _codebook(name: str) -> Column:
-    # Spark searches a map entry by entry, which is many times faster with numbers than with text.
-    entries = F.collect_list(F.when(F.col("feature") == name, F.struct(F.xxhash64("level"), "code")))
-    return F.map_from_entries(entries).alias(f"{name}_codes")
+def _codebooks(encoders: DataFrame) -> DataFrame:
+    """Per entity, its codes by feature, page and level. Spark searches a map entry by entry, hence the pages."""
+
+    def as_map(key: str, value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, value))).alias("codes")
+
+    return (
+        spread(encoders, ["entity_code"])
+        .groupBy("entity_code", "feature", _page(F.col("level")).alias("page"))
+        .agg(as_map("level", "code"))
+        .groupBy("entity_code", "feature")
+        .agg(as_map("page", "codes"))
+        .groupBy(F.col("entity_code").alias("id_entity_code"))
+        .agg(as_map("feature", "codes"))
+    )
+
+
+def _page(level: Column) -> Column:
+    return F.pmod(F.hash(level), F.lit(_PAGES))
 
 
 def _code(name: str) -> Column:
-    codes = F.col(f"{name}_codes")
-    return F.coalesce(*(F.try_element_at(codes, F.xxhash64(level)) for level in (F.col(name), F.lit(UNKNOWN_LEVEL))))
+    pages = F.try_element_at("codes", F.lit(name))
+    levels = F.col(name), F.lit(UNKNOWN_LEVEL)
+    return F.coalesce(*(F.try_element_at(F.try_element_at(pages, _page(level)), level) for level in levels))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
 from queuecast.functions.localtime import local_date, wall_clock
-from queuecast.functions.parsing import zoned_instant
+from queuecast.functions.parsing import may_fall_within, zoned_instant
 from queuecast.operators.distribution import keep_greatest, lookup
 from queuecast.schemas import ACTUAL, POSTED, PRIORITY, PRIORITY_QUEUE, STANDBY_QUEUE
 
@@ -95,12 +93,8 @@ def is_active(clock: RunClock) -> Column:
 
 
 def active_codes(facts: DataFrame, parks: DataFrame, clock: RunClock) -> DataFrame:
-    """The codes observed within the last three days.
-
-    A readable time starts with a date at most two days from the park's own, so a plain text comparison,
-    which reaches the Parquet statistics, skips the years of history that cannot matter.
-    """
-    recent = facts.where(F.col("observed_at") >= (clock.active_since - dt.timedelta(days=2)).isoformat())
+    """The codes observed within the last three days."""
+    recent = facts.where(may_fall_within(F.col("observed_at"), clock.active_since))
     return latest_observations(recent, parks).where(is_active(clock)).select("entity_code")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.localtime import dates_between, operating_day, wall_clock
 from queuecast.functions.waits import round_wait
-from queuecast.operators.distribution import compute_once, lookup, spread
+from queuecast.operators.distribution import compute_once, lookup, never_broadcast, spread
 from queuecast.operators.entities import standby_entities
 from queuecast.operators.slots import is_slot_of_day, slot_bounds
 from queuecast.schemas import ACTUAL, ENTITY_DAY, MODEL_SERIES, MODEL_SLOT, POSTED, PRIORITY
@@ -88,7 +88,7 @@ def forecast_revisions(stored: DataFrame, forecasts: DataFrame) -> DataFrame:
     before = stored.select(*MODEL_SLOT, F.col("predicted_wait_time").cast("long").alias("stored_wait"))
     change = F.col("predicted_wait_time") - F.col("stored_wait")
     return (
-        forecasts.join(before, MODEL_SLOT, "left")
+        forecasts.join(never_broadcast(before), MODEL_SLOT, "left")
         .groupBy(*_SERIES_DAY)
         .agg(
             F.count("*").alias("n_slots"),

@@ -6,9 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
+from queuecast.functions.parsing import may_fall_within
 from queuecast.operators import calendar, entities, hours, observations
 from queuecast.operators.features import FeatureSet, feature_park_days, observation_features
 from queuecast.parks import default_parks
@@ -78,6 +80,12 @@ class Inputs:
         """The clean observations of all profiled entities."""
         return observations.clean_observations(self.facts, self.profiles)
 
+    def observations_around(self, table: DataFrame, date: Column) -> DataFrame:
+        """At least those :attr:`observations` that lie in the span of a table's dates; cheaper than all."""
+        first, last = table.agg(F.min(date), F.max(date)).first()
+        in_span = F.lit(False) if first is None else may_fall_within(F.col("observed_at"), first, last)
+        return observations.clean_observations(self.facts.where(in_span), self.profiles)
+
     @cached_property
     def dates(self) -> DataFrame:
         """The dates that the dimensions cover."""

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queuecast.functions.localtime import dates_between
+from queuecast.functions.parsing import ZONE_SLACK_DAYS
 from queuecast.operators import crowds
 from queuecast.operators.columns import order_by_role
-from queuecast.operators.distribution import lookup, narrow_to, rows_not_in
+from queuecast.operators.distribution import keep_greatest, lookup, narrow_to, rows_not_in
 from queuecast.operators.features import FeatureSet
 from queuecast.operators.forecasts import merge_forecast_log
 from queuecast.operators.history import missing_from_history
@@ -30,6 +32,12 @@ def insert_new_rows(table: PublishedTable, rows: DataFrame) -> None:
     table.append(rows_not_in(rows, stored))
 
 
+def advance_latest_observations(report: PublishedTable, latest: DataFrame, label: str = "") -> None:
+    """Merge the latest observations of further readings into the report. No entity ever moves back."""
+    both = report.read_or_empty(latest.schema).unionByName(latest)
+    report.replace(keep_greatest(both, ["entity_code"], F.col("latest_observed_at")), label)
+
+
 def extend_history(history: PublishedTable, features: FeatureSet, label: str = "") -> None:
     """Add the feature rows that the history lacks. What is stored is neither changed nor rewritten."""
     new = missing_from_history(features, history.read()) if history.exists() else features
@@ -70,12 +78,12 @@ def update_daily_averages(
 
     delivered = midday_readings(arrivals)
     touched = materialize(delivered.select(ENTITY_DAY).distinct(), "touched-days")
-    # A written date is within two days of the operating day, so text alone rules out most of the fact.
-    nearby_dates = touched.select(F.explode(F.sequence(F.lit(-2), F.lit(2))).alias("shift"), "id_park_day_id").select(
-        F.date_add("id_park_day_id", "shift").cast("string").alias("written_date")
-    )
+    # The date with which a time is written rules out most of the fact before it is parsed.
+    day = F.col("id_park_day_id")
+    nearby = dates_between(F.date_sub(day, ZONE_SLACK_DAYS), F.date_add(day, ZONE_SLACK_DAYS))
+    written_dates = touched.select(F.explode(nearby.cast("array<string>")).alias("written_date")).distinct()
     dated_facts = facts.withColumn("written_date", F.substring("observed_at", 1, 10))
-    loaded = midday_readings(lookup(dated_facts, nearby_dates.distinct(), "written_date", "left_semi"))
+    loaded = midday_readings(lookup(dated_facts, written_dates, "written_date", "left_semi"))
     readings = lookup(loaded, touched, ENTITY_DAY, "left_semi").unionByName(delivered)
     recomputed = crowds.observed_daily_averages(settle_repeats(readings))
 

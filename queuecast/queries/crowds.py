@@ -84,8 +84,9 @@ def observed_crowd_thresholds(spark: SparkSession, data_dir: str, clock: RunCloc
 def crowd_level_agreement(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Per park, the level published for each day against the level that was then observed."""
     inputs = Inputs(spark, data_dir, clock)
-    averages = crowds.observed_daily_averages(inputs.observations)
-    return crowds.level_agreement(inputs.table("stored_calendar"), averages, inputs.profiles)
+    calendar = inputs.table("stored_calendar")
+    averages = crowds.observed_daily_averages(inputs.observations_around(calendar, calendar["id_park_day_id"]))
+    return crowds.level_agreement(calendar, averages, inputs.profiles)
 
 
 def park_crowd_calendar(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:

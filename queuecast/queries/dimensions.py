@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
-from queuecast.functions.localtime import local_date
+from queuecast.functions.localtime import utc_date
 from queuecast.operators import calendar, hours
 from queuecast.plans.dimensions import build_entity_profiles, build_event_dimension
 from queuecast.plans.inputs import Inputs
@@ -18,7 +18,7 @@ from queuecast.queries import DEFAULT_CLOCK
 
 def _latest_delivery_date(inputs: Inputs) -> dt.date:
     """The UTC date on which a feed last delivered a file, or the run date if none has."""
-    latest = inputs.table("feed_files").agg(local_date(F.unix_micros(F.max("modified_at")))).first()[0]
+    latest = inputs.table("feed_files").agg(utc_date(F.max("modified_at"))).first()[0]
     return latest or inputs.clock.today
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
+from queuecast.functions.localtime import utc_date
 from queuecast.operators import accuracy, comparisons, curves, descriptives, sketches
 from queuecast.operators.calendar import date_dimension
 from queuecast.operators.columns import plain_names
@@ -25,7 +26,8 @@ from queuecast.sources.workspace import materialize
 
 def _pairs(spark: SparkSession, data_dir: str, clock: RunClock) -> DataFrame:
     inputs = Inputs(spark, data_dir, clock)
-    return accuracy.error_pairs(inputs.observations, inputs.table("stored_forecasts"))
+    log = inputs.table("stored_forecasts")
+    return accuracy.error_pairs(inputs.observations_around(log, utc_date("meta_observed_at")), log)
 
 
 def descriptive_summary(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.functions.localtime import wall_clock, zoned_text
-from queuecast.operators.distribution import compute_once
+from queuecast.operators.distribution import compute_once, never_broadcast
 from queuecast.operators.entities import standby_entities
 from queuecast.operators.forecasts import with_entity_place
 from queuecast.schemas import ACTUAL, POSTED, PRIORITY, PRIORITY_QUEUE
@@ -25,7 +25,7 @@ def export_standby(log: DataFrame, profiles: DataFrame, folder: Folder) -> DataF
     """
     slot = ["id_entity_code", "meta_observed_at"]
     posted = _of_type(with_entity_place(log, standby_entities(profiles)), POSTED, "posted_time")
-    paired = posted.join(_of_type(log, ACTUAL, "actual_time").select(*slot, "actual_time"), slot)
+    paired = posted.join(never_broadcast(_of_type(log, ACTUAL, "actual_time").select(*slot, "actual_time")), slot)
     return _export(paired, ["posted_time", "actual_time"], folder)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from queuecast.operators.distribution import lookup, spread
 from queuecast.sources.filesystem import Folder, escape_glob
-from queuecast.sources.tables import empty_table
+from queuecast.sources.tables import ZONED_TEXT_FORMAT, empty_table
 
 VERSION = "table_version"
 MONTH = "table_month"
@@ -28,7 +28,7 @@ _REPLACE, _REPLACE_PARTITIONS, _APPEND = "replace", "partitions", "append"
 
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "csv": {"header": "true", "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXXXX"},
+    "csv": {"header": "true", "escape": '"', "timestampFormat": ZONED_TEXT_FORMAT},
 }
 
 
@@ -112,6 +112,10 @@ class PublishedTable:
         """Whether a write with this label has completed."""
         return any(self.folder.glob(f"_commits/*.*.{escape_glob(label)}"))
 
+    def last_label(self) -> str | None:
+        """The label of the latest complete write."""
+        return next((commit.label for commit in self._commits()), None)
+
     def read(self) -> DataFrame:
         """The current rows; later writes do not change the result. Fails if there is no table."""
         return self._scan().drop(VERSION, MONTH)

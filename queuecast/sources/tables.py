@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+ZONED_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXXXX"
 
 
 class MissingColumnsError(ValueError):
@@ -21,9 +24,20 @@ def require_columns(table: DataFrame, required: Iterable[str], table_name: str)
 
 
 def conform(table: DataFrame, schema: StructType, table_name: str) -> DataFrame:
-    """Exactly the declared columns, in their declared spelling, order and types."""
+    """Exactly the declared columns, in their declared spelling, order and types.
+
+    An instant where text is declared becomes zoned text; a plain cast would lose its offset.
+    """
     require_columns(table, schema.names, table_name)
-    return table.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
+    actual_types = {name.lower(): kind for name, kind in table.dtypes}
+
+    def converted(field: StructField) -> str:
+        declared = field.dataType.simpleString()
+        if (actual_types[field.name.lower()], declared) == ("timestamp", "string"):
+            return f'date_format(`{field.name}`, "{ZONED_TEXT_FORMAT}")'
+        return f"CAST(`{field.name}` AS {declared})"
+
+    return table.selectExpr(*(f"{converted(field)} AS `{field.name}`" for field in schema))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -35,8 +49,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a well-formed CSV table as ``schema``, binding columns by header name; empty is null."""
-    return conform(spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST"), schema, path)
+    """Read a well-formed CSV file as ``schema``, binding columns by header name; empty is null.
+
+    Where the file has no ``row_no``, its rows are numbered in rising order.
+    """
+    table = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    if "row_no" not in map(str.lower, table.columns):
+        table = table.withColumn("row_no", F.monotonically_increasing_id())
+    return conform(table, schema, path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.functions.localtime import MINUTE, elapsed, local_date, nearest_slot
+from queuecast.functions.localtime import MINUTE, elapsed, nearest_slot, utc_date
 from queuecast.operators import accuracy, crowds
 from queuecast.operators.distribution import narrow_to, skew_join
 from queuecast.operators.observations import (
@@ -55,10 +55,6 @@ def _summary_job(
     return StreamJob(name, warehouse, rows, update)
 
 
-def _utc_date(instant: str) -> Column:
-    return local_date(F.unix_micros(instant))
-
-
 def daily_crowd_levels(
     arrivals: DataFrame, profiles: DataFrame, thresholds: DataFrame, warehouse: Warehouse
 ) -> StreamJob:
@@ -80,7 +76,7 @@ def slot_averages(arrivals: DataFrame, profiles: DataFrame, warehouse: Warehouse
         valid_readings(arrivals, profiles)
         .where(is_real_wait())
         .select(*_READING, nearest_slot("observed_at").alias("slot_at"))
-        .withColumn("utc_date", _utc_date("slot_at"))
+        .withColumn("utc_date", utc_date("slot_at"))
     )
 
     def summarise(readings: DataFrame) -> DataFrame:
@@ -115,7 +111,7 @@ def sellout_episodes(arrivals: DataFrame, profiles: DataFrame, warehouse: Wareho
     rows = (
         valid_readings(arrivals, profiles)
         .where((F.col("wait_time_type") == PRIORITY) & (F.col("observed_wait_time") == SOLD_OUT))
-        .select("entity_code", "observed_at", period.alias("period"), _utc_date("observed_at").alias("utc_date"))
+        .select("entity_code", "observed_at", period.alias("period"), utc_date("observed_at").alias("utc_date"))
     )
 
     def summarise(readings: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from queuecast.plans import dimensions, refresh
+from queuecast.plans.inputs import Inputs
 from queuecast.sources import exports, feeds
 from queuecast.sources.files import write_text_files
 from queuecast.sources.landing import FeedFiles
@@ -138,6 +139,14 @@ def test_setup_builds_only_what_is_missing(world, landing, warehouse, monkeypatc
         assert Path(warehouse.path, "dimension_files", name).read_bytes() == Path(landing, name).read_bytes()
 
 
+def test_entities_and_hours_come_from_the_landing_folder_where_the_inputs_lack_them(world, landing, warehouse):
+    bare = Inputs(world.spark, warehouse.path, world.clock, {"parks": world.parks})
+    land(Path(landing), {"entities/current_zoo_entities.csv": "code,name\naa1,Listed again\n"})
+    inputs = dimensions.with_landed_tables(bare, landing, warehouse)
+    assert rows_of(inputs.profiles, "entity_code", "entity_name") == [("AA1", " Loop, the "), ("BB1", None)]
+    assert rows_of(inputs.published_hours, "park_date", "opening_hour", "hours_open") == [(day("2026-01-05"), 9, 12)]
+
+
 def test_freshness_of_a_real_folder_counts_empty_files(spark, world, landing):
     report = feeds.freshness(FeedFiles.find(spark, landing).listing, world.clock)
     assert {("", 1), ("metatable/old", 1), ("waits/west", 6)} <= set(rows_of(report, "folder", "n_files"))
