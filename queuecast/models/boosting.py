@@ -1,6 +1,6 @@
-"""Training and applying one boosted-tree wait model per series, for all series in one job.
+"""Training one boosted-tree wait model per series, for all series in one job.
 
-No series is ever handed whole to a task merely because it is one series:
+Two steps keep a task small even if one series holds a large share of all readings:
 
 * Training rows that are equal in all predictors and in the target are first merged into one weighted
   row. Predictors depend only on the day and the minute, so the calendar bounds what remains.
@@ -14,7 +14,7 @@ The model table has one row per series and band, with the trees in plain array c
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +24,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from queuecast.functions.localtime import MINUTES_PER_DAY, slot_start
-from queuecast.functions.numeric import reproducible_sum, weighted_mean
+from queuecast.functions.localtime import MINUTES_PER_DAY
 from queuecast.functions.waits import WEIGHT_DECIMALS
 from queuecast.models import trees
 from queuecast.models.trees import BoostingSettings
 from queuecast.operators.distribution import lookup, skew_join, spread
-from queuecast.operators.features import future_points
-from queuecast.operators.slots import tasks_for
-from queuecast.schemas import CLOCK_PREDICTORS, DAY_PREDICTORS, MODEL_SERIES, PREDICTORS
+from queuecast.schemas import MODEL_SERIES, PREDICTORS
 
-MODEL_NAME = "boosted_trees"
 DEFAULT_SETTINGS = BoostingSettings()
 ROWS_PER_BAND = 30_000
 TREE_ARRAYS = ["split_features", "split_thresholds", "leaf_values"]
+BAND = ["from_minute", "to_minute"]
+BAND_PREDICTOR = "pred_mins_since_6am"
 
-_MINUTE = "pred_mins_since_6am"
-_BAND = ["from_minute", "to_minute"]
+# Fits differ much in length, so there are several tasks per core to even them out.
+_TASKS_PER_CORE = 3
 _WEIGHT_UNITS = 10**WEIGHT_DECIMALS
-_POINTS_PER_BLOCK = 1024
 _FITTED_COLUMNS = (
     "n_train bigint, total_weight double, total_error double, feature_gains array<double>, n_trees int, base double,"
     " split_features array<tinyint>, split_thresholds array<double>, leaf_values array<double>, failure string"
@@ -60,25 +57,30 @@ def fit_models(
     A key column named like a setting, such as ``quantile`` or ``depth``, overrides that setting.
     A band that cannot be fitted has its error in ``failure`` and stops no other.
     """
-    # Whole units add up exactly, so a model does not depend on the order in which rows arrive.
-    weight_units = F.sum(F.rint(F.col("wgt_geo_decay") * _WEIGHT_UNITS)).alias("weight_units")
+    weight_units = total_weight_units().alias("weight_units")
     merged = rows.groupBy(*keys, *PREDICTORS, "target").agg(F.count("*").alias("n_rows"), weight_units)
-    banded = skew_join(merged, _bands(rows, keys, rows_per_band), [*keys, _MINUTE], "left").fillna(
+    banded = skew_join(merged, _bands(rows, keys, rows_per_band), [*keys, BAND_PREDICTOR], "left").fillna(
         {"from_minute": 0, "to_minute": MINUTES_PER_DAY}
     )
-    group = [*keys, *_BAND]
-    schema = _result_schema(banded.select(group), _FITTED_COLUMNS)
+    group = [*keys, *BAND]
+    schema = result_schema(banded.select(group), _FITTED_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_group(table: pa.Table) -> pa.Table:
         key = {name: table[name][0].as_py() for name in group}
         return pa.Table.from_pylist([key | _fit_band(table, settings, key)], arrow_schema)
 
-    tasks = spread(banded, group, min_tasks=3 * rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = spread(banded, group, min_tasks=_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     return tasks.groupBy(*group).applyInArrow(fit_group, schema)
 
 
-def _result_schema(carried: DataFrame, added_columns: str) -> StructType:
+def total_weight_units() -> Column:
+    """Aggregate: the rows' weight in whole ten-thousandths, which add up the same in any order."""
+    return F.sum(F.rint(F.col("wgt_geo_decay") * _WEIGHT_UNITS))
+
+
+def result_schema(carried: DataFrame, added_columns: str) -> StructType:
+    """The schema of a task's output: the columns that it passes through, then its own, given as DDL."""
     return StructType([*carried.schema, *StructType.fromDDL(added_columns)]).toNullable()
 
 
@@ -86,24 +88,25 @@ def _bands(rows: DataFrame, keys: Sequence[str], rows_per_band: int) -> DataFram
     """For the keys that need several bands, the band of each minute at which they have rows."""
     key = Window.partitionBy(*keys)
     n, total = F.col("count"), F.col("total")
-    rows_before = F.sum(n).over(key.orderBy(_MINUTE)) - n
-    by_band = key.orderBy("band")
-    first_minute = F.when(F.col("band") == 0, 0).otherwise(F.min(_MINUTE).over(by_band.rangeBetween(0, 0)))
-    next_band_minute = F.min(_MINUTE).over(key.orderBy(F.desc("band")).rangeBetween(Window.unboundedPreceding, -1))
+    rows_before = F.sum(n).over(key.orderBy(BAND_PREDICTOR)) - n
+    own_band = key.orderBy("band").rangeBetween(0, 0)
+    later_bands = key.orderBy(F.desc("band")).rangeBetween(Window.unboundedPreceding, -1)
+    first_minute = F.when(F.col("band") == 0, 0).otherwise(F.min(BAND_PREDICTOR).over(own_band))
+    next_band_minute = F.min(BAND_PREDICTOR).over(later_bands)
     return (
-        rows.groupBy(*keys, _MINUTE)
+        rows.groupBy(*keys, BAND_PREDICTOR)
         .count()
         .withColumn("total", F.sum(n).over(key))
         .where(total > rows_per_band)
         .withColumn("band", F.floor(rows_before / total * F.ceil(total / rows_per_band)))
-        .select(*keys, _MINUTE, first_minute.alias("from_minute"), next_band_minute.alias("to_minute"))
+        .select(*keys, BAND_PREDICTOR, first_minute.alias("from_minute"), next_band_minute.alias("to_minute"))
     )
 
 
 def _fit_band(table: pa.Table, settings: BoostingSettings, key: dict) -> dict:
     n_train = pc.sum(table["n_rows"]).as_py()
     table = table.sort_by([(name, "ascending") for name in [*PREDICTORS, "target"]])
-    *columns, target, weight_units = (_numbers(table[name]) for name in [*PREDICTORS, "target", "weight_units"])
+    *columns, target, weight_units = (as_numbers(table[name]) for name in [*PREDICTORS, "target", "weight_units"])
     weight = weight_units / _WEIGHT_UNITS
     try:
         if not np.isfinite([*columns, target, weight]).all():
@@ -125,7 +128,7 @@ def _fit_band(table: pa.Table, settings: BoostingSettings, key: dict) -> dict:
     }
 
 
-def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+def as_numbers(column: pa.ChunkedArray) -> np.ndarray:
     """A column as doubles. Null becomes minus infinity, which goes left at every split."""
     return column.cast(pa.float64()).fill_null(-np.inf).to_numpy()
 
@@ -133,138 +136,3 @@ def _numbers(column: pa.ChunkedArray) -> np.ndarray:
 def usable_models(models: DataFrame, keys: Sequence[str] = tuple(MODEL_SERIES)) -> DataFrame:
     """The models none of whose bands failed."""
     return lookup(models, models.where(F.col("failure").isNotNull()).select(*keys), list(keys), "left_anti")
-
-
-def _score_days(models: DataFrame, days: DataFrame, points: Mapping[str, Column], keys: Sequence[str]) -> DataFrame:
-    """Apply each key's model to the points of its days; keys without a model give no rows.
-
-    Args:
-        models: A stored result of :func:`fit_models`.
-        days: One row per key and ``id_park_day_id``, with the encoded day predictors.
-        points: Three parallel arrays to compute from a day row, once it has reached its model: the two
-            clock predictors, and as ``points`` any integer that identifies each point.
-    """
-    usable, n_tasks = usable_models(models, keys), tasks_for(models)
-    carried, group = [*keys, "id_park_day_id", "meta_park_code"], [*keys, "from_minute"]
-    per_band = (
-        spread(skew_join(days, usable.select(group), list(keys)), group, n_tasks)
-        .sortWithinPartitions(*group, F.desc("id_park_day_id"))
-        .select(*carried, "from_minute", *DAY_PREDICTORS, *(array.alias(name) for name, array in points.items()))
-    )
-    schema = _result_schema(days.select(carried), "points array<int>, estimates array<double>")
-    arrow_schema = to_arrow_schema(schema)
-
-    def score_group(band_days: pa.Table, model: pa.Table) -> pa.Table:
-        if band_days.num_rows == 0:
-            return arrow_schema.empty_table()
-        return pa.table([*band_days.select(carried).columns, *_score_band(band_days, model)], schema=arrow_schema)
-
-    band_models = spread(usable, group, n_tasks).groupBy(*group)
-    scored = per_band.groupBy(*group).cogroup(band_models).applyInArrow(score_group, schema)
-    unpacked = scored.select("*", F.posexplode("estimates").alias("position", "predicted_wait_time"))
-    return unpacked.select(*carried, F.get("points", "position").alias("point"), "predicted_wait_time")
-
-
-def _score_band(days: pa.Table, model: pa.Table) -> tuple[pa.ListArray, pa.ListArray]:
-    n_trees, base, from_minute, to_minute = (model[name][0].as_py() for name in ["n_trees", "base", *_BAND])
-    arrays = (model[name][0].values.to_numpy().reshape(n_trees, -1) for name in TREE_ARRAYS)
-    ensemble = trees.Ensemble(base, *arrays)
-
-    def masks_and_rows(name: str, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        thresholds, masks = trees.leaf_masks(ensemble, PREDICTORS.index(name))
-        return masks, np.searchsorted(thresholds, values, side="right")
-
-    minute = _numbers(pc.list_flatten(days[_MINUTE]))
-    in_band = (minute >= from_minute) & (minute < to_minute)
-    day_of_point = np.repeat(np.arange(days.num_rows), pc.list_value_length(days["points"]).to_numpy())[in_band]
-
-    # Eight predictors are the same all day, so their part of the work is done once per day.
-    per_day = (masks_and_rows(name, _numbers(days[name])) for name in DAY_PREDICTORS)
-    parts = [(np.bitwise_and.reduce([masks[rows] for masks, rows in per_day]), day_of_point)]
-    parts += [masks_and_rows(name, _numbers(pc.list_flatten(days[name]))[in_band]) for name in CLOCK_PREDICTORS]
-
-    estimates = np.empty(len(day_of_point))
-    for start in range(0, len(estimates), _POINTS_PER_BLOCK):
-        block = slice(start, start + _POINTS_PER_BLOCK)
-        by_day, by_clock, by_opening = (masks.take(rows[block], axis=0) for masks, rows in parts)
-        estimates[block] = trees.sum_leaves(ensemble, by_day & by_clock & by_opening)
-
-    offsets = np.searchsorted(day_of_point, np.arange(days.num_rows + 1)).astype(np.int32)
-    points = pc.list_flatten(days["points"]).to_numpy()[in_band]
-    return pa.ListArray.from_arrays(offsets, points), pa.ListArray.from_arrays(offsets, estimates)
-
-
-def score_future(models: DataFrame, future_days: DataFrame) -> DataFrame:
-    """One raw ``predicted_wait_time`` per series and free slot of its encoded future days."""
-    stamps = {"meta_observed_at": slot_start(F.col("point")), "model_name": F.lit(MODEL_NAME)}
-    return _score_days(models, future_days, future_points(), MODEL_SERIES).withColumns(stamps).drop("point")
-
-
-def score_rows(models: DataFrame, rows: DataFrame, keys: Sequence[str] = tuple(MODEL_SERIES)) -> DataFrame:
-    """Add ``predicted_wait_time`` to the complete, encoded feature rows whose key has a model.
-
-    Only a day's distinct minutes are scored, however many rows share them.
-    """
-    day = [*keys, "id_park_day_id"]
-    identified = rows.withColumn("point", F.col("pred_mins_since_park_open") * MINUTES_PER_DAY + F.col(_MINUTE))
-    days = identified.groupBy(*day, "meta_park_code", *DAY_PREDICTORS).agg(
-        F.collect_set(F.struct(F.col("point").alias("points"), *CLOCK_PREDICTORS)).alias("minutes")
-    )
-    points = {name: F.col("minutes")[name] for name in ["points", *CLOCK_PREDICTORS]}
-    estimates = _score_days(models, days, points, keys).drop("meta_park_code")
-    return skew_join(identified, estimates, [*day, "point"]).drop("point")
-
-
-def training_report(models: DataFrame, rows: DataFrame, series: DataFrame) -> DataFrame:
-    """For each of ``series``, its status and its model's weighted error beside that of the best constant."""
-    error, weight = (reproducible_sum(F.col(name)) for name in ("total_error", "total_weight"))
-    fitted = models.groupBy(*MODEL_SERIES).agg(
-        F.sum("n_train").alias("n_train"),
-        F.count("failure").alias("n_failures"),
-        F.try_divide(error, weight).alias("train_mae"),
-    )
-    status = F.when(F.col("n_failures") == 0, "trained").when(F.col("n_failures") > 0, "failed")
-    return (
-        series.join(fitted, MODEL_SERIES, "left")
-        .join(_best_constant_error(rows), MODEL_SERIES, "left")
-        .select(
-            *MODEL_SERIES,
-            status.otherwise("no_training_rows").alias("status"),
-            F.zeroifnull("n_train").alias("n_train"),
-            "baseline_mae",
-            F.when(F.col("n_failures") == 0, F.col("train_mae")).alias("train_mae"),
-        )
-    )
-
-
-def _best_constant_error(rows: DataFrame) -> DataFrame:
-    """No constant has a lower weighted absolute error than the weighted median."""
-    weight, target = F.col("weight"), F.col("target")
-    series = Window.partitionBy(*MODEL_SERIES)
-    return (
-        rows.groupBy(*MODEL_SERIES, target)
-        .agg(F.sum(F.rint(F.col("wgt_geo_decay") * _WEIGHT_UNITS)).alias("weight"))
-        .withColumn("reaches_half", 2 * F.sum(weight).over(series.orderBy(target)) >= F.sum(weight).over(series))
-        .withColumn("median", F.min(F.when(F.col("reaches_half"), target)).over(series))
-        .groupBy(*MODEL_SERIES)
-        .agg(weighted_mean(F.abs(target - F.col("median")), weight).alias("baseline_mae"))
-    )
-
-
-def feature_importance(models: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each predictor's share of the gain from all of a series' splits, and its distinct training values."""
-    gain_by_name = F.map_from_arrays(F.lit(PREDICTORS), "feature_gains")
-    gains = (
-        usable_models(models)
-        .select(*MODEL_SERIES, F.explode(gain_by_name).alias("feature", "gain"))
-        .groupBy(*MODEL_SERIES, "feature")
-        .agg(reproducible_sum(F.col("gain")).alias("gain"))
-    )
-    all_features = Window.partitionBy(*MODEL_SERIES).orderBy("feature").rowsBetween(-len(PREDICTORS), len(PREDICTORS))
-    share = F.zeroifnull(F.try_divide("gain", F.sum("gain").over(all_features)))
-    n_values = (
-        rows.unpivot(MODEL_SERIES, PREDICTORS, "feature", "value")
-        .groupBy(*MODEL_SERIES, "feature")
-        .agg(F.count_distinct("value").alias("n_values"))
-    )
-    return n_values.join(gains.withColumn("importance", share).drop("gain"), [*MODEL_SERIES, "feature"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.operators.distribution import lookup, spread
+from queuecast.operators.distribution import compute_once, lookup, spread
 from queuecast.operators.features import FeatureSet
 from queuecast.schemas import TEXT_PREDICTORS
 
@@ -50,7 +50,7 @@ def encode(features: DataFrame, encoders: DataFrame) -> DataFrame:
     encoded = features
     if names:
         with_codes = lookup(features, _codebooks(encoders), "id_entity_code", "left")
-        encoded = with_codes.withColumns({name: _code(name) for name in names})
+        encoded = compute_once(with_codes, **{name: _code(name) for name in names})
     day_counts = {name: F.unix_date(name) + DAYS_BEFORE_1970 for name in _predictors_of_type(features, "date")}
     instants = {name: F.unix_millis(name) for name in _predictors_of_type(features, "timestamp")}
     wall_times = {

@@ -36,23 +36,26 @@ class Inputs:
     clock: RunClock
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def path(self, name: str) -> str | None:
-        """Where an input table lies in the folder; ``None`` if it is absent."""
+    def _files_of(self, name: str) -> list[str]:
         folder = Folder(self.spark, self.folder)
-        present = (file for file in (f"{name}.parquet", f"{name}.csv") if folder.exists(file))
-        return next((f"{folder.uri}/{file}" for file in present), None)
+        return [f"{folder.uri}/{file}" for file in (f"{name}.parquet", f"{name}.csv") if folder.exists(file)]
 
     def has(self, name: str) -> bool:
         """Whether an input table is there."""
-        return name in self.overrides or self.path(name) is not None
+        return name in self.overrides or bool(self._files_of(name))
+
+    def path(self, name: str) -> str:
+        """Where an input table lies in the folder; fails if it is absent."""
+        files = self._files_of(name)
+        if not files:
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        return files[0]
 
     def table(self, name: str) -> DataFrame:
         """An input table in its declared schema; fails if it or one of its columns is absent."""
         if name in self.overrides:
             return conform(self.overrides[name], INPUT_TABLES[name], name)
         path = self.path(name)
-        if path is None:
-            raise FileNotFoundError(f"{self.folder} has no table {name}")
         read = read_csv if path.endswith(".csv") else read_parquet
         return read(self.spark, escape_glob(path), INPUT_TABLES[name])
 

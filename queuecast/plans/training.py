@@ -9,7 +9,7 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from queuecast.models import boosting
+from queuecast.models import boosting, diagnostics, scoring
 from queuecast.models.backtests import holdout_start
 from queuecast.models.pooled import PooledModel
 from queuecast.models.tuning import best_settings, fit_tuned_models
@@ -46,7 +46,8 @@ class Training:
     @cached_property
     def rows(self) -> DataFrame:
         """The encoded training rows."""
-        return self._step("encoded_training_rows", lambda: training_rows(self.encoded_features.observed)).read()
+        rows = training_rows(self.features.observed)
+        return self._step("encoded_training_rows", lambda: encode(rows, self.encoders)).read()
 
     @cached_property
     def models(self) -> DataFrame:
@@ -61,11 +62,11 @@ class Training:
 
     def store_importance(self) -> PublishedTable:
         """Publish how much each model relies on each predictor."""
-        return self._step("feature_importance", lambda: boosting.feature_importance(self.models, self.rows))
+        return self._step("feature_importance", lambda: diagnostics.feature_importance(self.models, self.rows))
 
     def scores(self) -> DataFrame:
         """The stored models' raw estimates for all future slots."""
-        return boosting.score_future(self.models, self.encoded_features.future)
+        return scoring.score_future(self.models, self.encoded_features.future)
 
     def _step(self, name: str, build: Callable[[], DataFrame]) -> PublishedTable:
         return self.tables.publish_once(name, self.label, build)

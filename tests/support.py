@@ -19,16 +19,17 @@ from queuecast.session import build_session
 
 
 def start_session() -> SparkSession:
-    """A small local session. Its zone has summer time and is no park's, so any use of it shows in results."""
+    """A local session. Its zone has summer time and is no park's, so any use of it shows in results."""
     local = {
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", local)
+    return build_session("local[*]", local)
 
 
 def data_dir(scale: str) -> str:

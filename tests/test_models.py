@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from queuecast.models import backtests, boosting, imputation, pooled, sellout, shapes, tuning
+from queuecast.models import backtests, boosting, diagnostics, imputation, pooled, scoring, sellout, shapes, tuning
 from queuecast.operators.features import training_rows
 from queuecast.plans.training import Training, load_pooled_model, store_pooled_model
 from queuecast.plans.warehouse import Warehouse
@@ -31,7 +31,7 @@ def with_other_held_out_targets(rows, target=1):
 
 
 def test_every_series_is_reported_and_trained_ones_beat_the_best_constant(training):
-    report = boosting.training_report(training.models, training.rows, training.features.series)
+    report = diagnostics.training_report(training.models, training.rows, training.features.series)
     report = report.toPandas().set_index(MODEL_SERIES)
     untrained = report[report.status == "no_training_rows"]
     assert sorted(untrained.index) == [("AA3", "ACTUAL"), ("BB1", "ACTUAL"), ("CC1", "ACTUAL"), ("CC1", "POSTED")]
@@ -55,7 +55,7 @@ def test_a_large_series_is_fitted_in_bands_that_use_every_row_and_cover_the_day(
     assert [*starts, 1440] == [0, *ends]
     assert len(sizes) == 5 and max(sizes) < 520
 
-    scored = boosting.score_rows(models, rows).toPandas()
+    scored = scoring.score_rows(models, rows).toPandas()
     assert len(scored) == sum(sizes) == rows.count()
     assert (abs(scored.predicted_wait_time - scored.target) * scored.wgt_geo_decay).sum() == pytest.approx(sum(errors))
     assert (scored.predicted_wait_time - scored.target).abs().median() < 3
@@ -64,15 +64,15 @@ def test_a_large_series_is_fitted_in_bands_that_use_every_row_and_cover_the_day(
 def test_a_failing_series_does_not_stop_the_others(training):
     broken = F.when(F.col("id_entity_code") != "BB1", F.col("pred_season"))
     models = materialize(boosting.fit_models(training.rows.withColumn("pred_season", broken)), "models")
-    report = boosting.training_report(models, training.rows, training.trained_series)
+    report = diagnostics.training_report(models, training.rows, training.trained_series)
     assert {row for row in rows_of(report, "id_entity_code", "status") if row[1] != "trained"} == {("BB1", "failed")}
-    assert ("BB1",) not in rows_of(boosting.score_rows(models, training.rows), "id_entity_code")
+    assert ("BB1",) not in rows_of(scoring.score_rows(models, training.rows), "id_entity_code")
 
 
 def test_future_slots_follow_the_planted_curve_and_equal_scoring_row_by_row(training):
     scores = materialize(training.scores().where("id_entity_code = 'AA1' AND meta_wait_time_type = 'POSTED'"), "scores")
     slots = training.encoded_features.placeholders().join(scores.select(MODEL_SERIES).distinct(), MODEL_SERIES)
-    by_row = materialize(boosting.score_rows(training.models, slots), "scores")
+    by_row = materialize(scoring.score_rows(training.models, slots), "scores")
     columns = [*MODEL_SLOT, "id_park_day_id", "predicted_wait_time"]
     assert_same_rows(scores.select(columns).toArrow(), by_row.select(columns).toArrow())
 
@@ -120,7 +120,7 @@ def test_bands_hold_most_unseen_waits_and_are_narrower_than_plain_quantiles(trai
 def test_tuned_settings_reproduce_their_error_and_never_lose_to_the_defaults(training):
     best = materialize(tuning.best_settings(training.rows, CUTOFF), "best")
     learning, held_out = backtests.split_at(training.rows, CUTOFF)
-    scored = boosting.score_rows(materialize(tuning.fit_tuned_models(learning, best), "tuned"), held_out).toPandas()
+    scored = scoring.score_rows(materialize(tuning.fit_tuned_models(learning, best), "tuned"), held_out).toPandas()
     chosen = best.toPandas().set_index(MODEL_SERIES)
     assert len(chosen) == 4 and (chosen.validation_mae <= chosen.default_mae).all()
     for series, rows in scored.groupby(MODEL_SERIES):
