@@ -8,31 +8,19 @@ import logging
 from collections.abc import Sequence
 
 from queuecast.clock import RunClock
-from queuecast.operators.crowds import latest_thresholds
 from queuecast.plans.dimensions import publish_dimensions, with_landed_tables
 from queuecast.plans.inputs import Inputs
 from queuecast.plans.nightly import STAGES, NightlyRun, import_state
 from queuecast.plans.refresh import refresh_facts
 from queuecast.plans.training import tune_models
 from queuecast.plans.warehouse import Warehouse
-from queuecast.schemas import WAIT_ARRIVALS
+from queuecast.schemas import MODEL_SCORES, WAIT_ARRIVALS
 from queuecast.session import build_session
 from queuecast.sources.exports import export_priority, export_standby
 from queuecast.streaming import ingest, live
-from queuecast.streaming.jobs import read_deliveries
-
-_STREAMS = {
-    "facts": lambda arrivals, inputs, warehouse: ingest.fact_ingest(arrivals, warehouse),
-    "latest": lambda arrivals, inputs, warehouse: ingest.latest_observations(arrivals, inputs.parks, warehouse),
-    "slots": lambda arrivals, inputs, warehouse: live.slot_averages(arrivals, inputs.profiles, warehouse),
-    "sellouts": lambda arrivals, inputs, warehouse: live.sellout_episodes(arrivals, inputs.profiles, warehouse),
-    "accuracy": lambda arrivals, inputs, warehouse: live.forecast_accuracy(
-        arrivals, inputs.profiles, warehouse["forecast_log"].read(), warehouse
-    ),
-    "crowds": lambda arrivals, inputs, warehouse: live.daily_crowd_levels(
-        arrivals, inputs.profiles, latest_thresholds(warehouse["crowd_calendar"].read()), warehouse
-    ),
-}
+from queuecast.streaming.jobs import StreamJob, read_deliveries
+
+_STREAMS = ("facts", "latest", "features", "scores", "crowds", "slots", "accuracy", "sellouts")
 
 
 def _init(inputs: Inputs, warehouse: Warehouse, _options: argparse.Namespace) -> None:
@@ -74,8 +62,33 @@ def _export(inputs: Inputs, warehouse: Warehouse, _options: argparse.Namespace)
 
 def _stream(inputs: Inputs, warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Keep a table current from a folder of Parquet deliveries."""
-    arrivals = read_deliveries(inputs.spark, options.deliveries, WAIT_ARRIVALS)
-    _STREAMS[options.job](arrivals, inputs, warehouse).start(options.every).awaitTermination()
+    _stream_job(options.job, options.deliveries, inputs, warehouse).start(options.every).awaitTermination()
+
+
+def _stream_job(name: str, deliveries: str, inputs: Inputs, warehouse: Warehouse) -> StreamJob:
+    rows = read_deliveries(inputs.spark, deliveries, MODEL_SCORES if name == "scores" else WAIT_ARRIVALS)
+    match name:
+        case "facts":
+            return ingest.fact_ingest(rows, warehouse)
+        case "latest":
+            return ingest.latest_observations(rows, inputs.parks, warehouse)
+        case "features":
+            return ingest.feature_enrichment(rows, inputs, warehouse)
+        case "scores":
+            return ingest.forecast_logging(rows, inputs.clock.today, warehouse)
+        case "crowds":
+            return live.daily_crowd_levels(rows, inputs.profiles, warehouse["crowd_calendar"].read(), warehouse)
+        case "slots":
+            return live.slot_averages(rows, inputs.profiles, warehouse)
+        case "accuracy":
+            return live.forecast_accuracy(rows, inputs.profiles, warehouse["forecast_log"].read(), warehouse)
+        case _:
+            return live.sellout_episodes(rows, inputs.profiles, warehouse)
+
+
+def _compact(_inputs: Inputs, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rewrite a table that has had many appends as one version."""
+    warehouse[options.table].compact()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True)
     now = RunClock(dt.datetime.now(dt.UTC).replace(microsecond=0))
     commands = {}
-    for action in (_init, _refresh, _setup, _run, _tune, _export, _stream):
+    for action in (_init, _refresh, _setup, _run, _tune, _export, _stream, _compact):
         command = commands[action] = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("--data", required=True, help="folder of input tables")
@@ -95,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     commands[_stream].add_argument("job", choices=_STREAMS)
     commands[_stream].add_argument("--deliveries", required=True, help="folder in which Parquet deliveries appear")
     commands[_stream].add_argument("--every", help="polling interval such as '1 minute'; default: catch up and stop")
+    commands[_compact].add_argument("table")
     return parser
 
 

@@ -112,9 +112,10 @@ def is_on_slot(instant: Column | str) -> Column:
     return F.unix_micros(instant) % SLOT == 0
 
 
-def nearest_slot(instant: Column | str) -> Column:
-    """Drop the seconds, then move to the nearest quarter-hour: 10:07:59 gives 10:00, 10:08 gives 10:15."""
-    return slot_start(F.floor((F.unix_micros(instant) + SLOT_MINUTES // 2 * MINUTE) / SLOT))
+def nearest_slot(instant: Column | str, minutes: int = SLOT_MINUTES) -> Column:
+    """Drop the seconds, then move to the nearest multiple of ``minutes``: 10:07:59 gives 10:00, 10:08 gives 10:15."""
+    steps = F.rint(F.floor(F.unix_micros(instant) / MINUTE) / minutes)
+    return F.timestamp_micros(steps.cast("long") * (minutes * MINUTE))
 
 
 def clock_text(*fields: Column) -> Column:

@@ -29,13 +29,22 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def zoned_instant(text: Column) -> Column:
-    """The instant of ``YYYY-MM-DDTHH:MM:SS[.fraction]`` plus ``Z``, ``±HH:MM`` or ``±HHMM``.
+def zoned_instant(text: Column, assumed_zone: Column | None = None, strict: bool = False) -> Column:
+    """The instant of ``YYYY-MM-DDTHH:MM:SS[.fraction]`` plus ``Z``, ``±HH:MM`` or ``±HHMM``, cut to milliseconds.
 
-    The fraction is cut to milliseconds. Text without an offset names no instant and gives null.
+    Args:
+        text: The text to read.
+        assumed_zone: The IANA zone of text that has no offset. Without one, such text is unreadable.
+        strict: Fail the job on unreadable text instead of giving null.
     """
-    well_formed = _matches(text, rf"{_DATE}T{_TIME}(?:\.\d{{1,9}})?{_OFFSET}")
-    return F.when(well_formed, F.timestamp_millis(F.unix_millis(text.try_cast("timestamp"))))
+    local = rf"{_DATE}T{_TIME}(?:\.\d{{1,9}})?"
+    complete = F.when(_matches(text, local + _OFFSET), text)
+    if assumed_zone is not None:
+        complete = complete.when(_matches(text, local), F.concat(text, F.lit(" "), assumed_zone))
+    instant = F.timestamp_millis(F.unix_millis(complete.try_cast("timestamp")))
+    if strict:
+        return F.coalesce(instant, F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("unreadable time: "), text))))
+    return instant
 
 
 def may_fall_within(zoned: Column, first: dt.date, last: dt.date | None = None) -> Column:

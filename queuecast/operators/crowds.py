@@ -19,11 +19,13 @@ FORECAST_MIDDAY_HOURS = (11, 17)
 OBSERVED_MIDDAY_MINUTES = (300, 660)
 
 
-def forecast_daily_averages(log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each standby entity's mean posted forecast over the middle of each day."""
+def forecast_daily_averages(
+    log: DataFrame, profiles: DataFrame, hours: tuple[int, int] = FORECAST_MIDDAY_HOURS
+) -> DataFrame:
+    """Each standby entity's mean posted forecast from the first through the last of the clock ``hours``."""
     return (
         compute_once(posted_forecasts(log, profiles), hour=hour_of_day(wall_clock("meta_observed_at")))
-        .where(F.col("hour").between(*FORECAST_MIDDAY_HOURS))
+        .where(F.col("hour").between(*hours))
         .groupBy(*ENTITY_DAY)
         .agg(
             F.count("predicted_wait_time").alias("n_slots"),
@@ -32,16 +34,16 @@ def forecast_daily_averages(log: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def counts_for_midday() -> Column:
+def counts_for_midday(minutes: tuple[int, int] = OBSERVED_MIDDAY_MINUTES) -> Column:
     """Whether an observation is a posted wait from the middle of its day."""
-    is_midday = F.col("mins_since_6am").between(*OBSERVED_MIDDAY_MINUTES)
+    is_midday = F.col("mins_since_6am").between(*minutes)
     return (F.col("wait_time_type") == POSTED) & F.col("observed_wait_time").isNotNull() & is_midday
 
 
-def observed_daily_averages(observations: DataFrame) -> DataFrame:
-    """Each standby entity's mean posted wait over the middle of each operating day."""
+def observed_daily_averages(observations: DataFrame, minutes: tuple[int, int] = OBSERVED_MIDDAY_MINUTES) -> DataFrame:
+    """Each standby entity's mean posted wait over the given ``minutes`` of each operating day."""
     return (
-        observations.where(counts_for_midday())
+        observations.where(counts_for_midday(minutes))
         .groupBy("entity_code", F.col("park_date").alias("id_park_day_id"))
         .agg(F.count("*").alias("n_obs"), round_even(F.avg("observed_wait_time"), 1).alias(MIDDAY_AVERAGE))
     )

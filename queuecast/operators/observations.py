@@ -12,7 +12,6 @@ from queuecast.operators.entities import type_fits_queue
 from queuecast.schemas import SERIES, SOLD_OUT, WAIT_FACTS
 
 OBSERVATION_KEY = [*SERIES, "observed_at"]
-OBSERVATION_COLUMNS = [*OBSERVATION_KEY, "observed_wait_time", "park_code", "local_time", "park_date", "mins_since_6am"]
 PLACE = ["park_code", "property_code", "time_zone"]
 
 # Waits outside these bounds are outliers.
@@ -38,7 +37,7 @@ def with_local_time(readings: DataFrame) -> DataFrame:
     """Add the wall clock, the operating day ``park_date`` and the minutes into that day."""
     wall = F.col("wall_clock")
     return compute_once(readings, wall_clock=wall_clock("observed_at")).withColumns(
-        {"local_time": local_time(wall), "park_date": operating_day(wall), "mins_since_6am": mins_since_6am(wall)}
+        {"park_date": operating_day(wall), "mins_since_6am": mins_since_6am(wall)}
     )
 
 
@@ -56,6 +55,14 @@ def clean_observations(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     return settle_repeats(valid_readings(facts, profiles))
 
 
+def readable_columns(observations: DataFrame) -> DataFrame:
+    """Observations as they are published: with the wall clock as a ``local_time``, and no helper columns."""
+    wall_time = local_time(F.col("wall_clock")).alias("local_time")
+    return observations.select(
+        *OBSERVATION_KEY, "observed_wait_time", "park_code", wall_time, "park_date", "mins_since_6am"
+    )
+
+
 def is_real_wait() -> Column:
     """Whether an observation holds minutes, rather than nothing or the sold-out code."""
     return F.col("observed_wait_time") < SOLD_OUT

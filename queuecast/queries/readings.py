@@ -29,7 +29,7 @@ def active_entity_slices(spark: SparkSession, data_dir: str, clock: RunClock = D
 
 def clean_observations(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """One observation per series and instant, with its local time and operating day."""
-    return Inputs(spark, data_dir, clock).observations.select(observations.OBSERVATION_COLUMNS)
+    return observations.readable_columns(Inputs(spark, data_dir, clock).observations)
 
 
 def history_outlier_filter(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:

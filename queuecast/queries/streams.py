@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
 from queuecast.operators import entities
-from queuecast.operators.crowds import latest_thresholds
 from queuecast.plans.inputs import Inputs
 from queuecast.plans.warehouse import Warehouse
 from queuecast.queries import DEFAULT_CLOCK
 from queuecast.queries.forecasts import FORECAST_COLUMNS
 from queuecast.schemas import INPUT_TABLES
 from queuecast.sources.published import VERSION
-from queuecast.sources.workspace import materialize
 from queuecast.streaming import ingest, live
 from queuecast.streaming.jobs import read_deliveries
 
@@ -48,16 +46,14 @@ def stream_latest_observations(spark: SparkSession, data_dir: str, clock: RunClo
 def stream_feature_enrichment(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """The delivered readings with the calendar and opening-hours predictors attached as they arrive."""
     inputs = Inputs(spark, data_dir, clock)
-    dates, hours = inputs.stored_calendar, materialize(inputs.filled_hours, "filled-hours")
-    job = ingest.feature_enrichment(_stream(inputs), inputs.profiles, dates, hours, clock, Warehouse.scratch(spark))
-    return job.catch_up()
+    return ingest.feature_enrichment(_stream(inputs), inputs, Warehouse.scratch(spark)).catch_up()
 
 
 def stream_daily_crowd_levels(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Each entity's midday average and crowd level per day, kept current as readings arrive."""
     inputs = Inputs(spark, data_dir, clock)
-    thresholds = materialize(latest_thresholds(inputs.state("stored_calendar")), "thresholds")
-    return live.daily_crowd_levels(_stream(inputs), inputs.profiles, thresholds, Warehouse.scratch(spark)).catch_up()
+    calendar = inputs.state("stored_calendar")
+    return live.daily_crowd_levels(_stream(inputs), inputs.profiles, calendar, Warehouse.scratch(spark)).catch_up()
 
 
 def stream_slot_averages(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:

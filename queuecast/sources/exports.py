@@ -19,7 +19,7 @@ def _of_type(log: DataFrame, wait_type: str, measure: str) -> DataFrame:
 
 
 def export_standby(log: DataFrame, profiles: DataFrame, folder: Folder) -> DataFrame:
-    """Export the slots that have both a posted and an actual forecast; returns the rows as written.
+    """Export the slots that have both a posted and an actual forecast; returns the folder's rows.
 
     The two are paired by instant, because wall times repeat when summer time ends.
     """
@@ -30,7 +30,7 @@ def export_standby(log: DataFrame, profiles: DataFrame, folder: Folder) -> DataF
 
 
 def export_priority(log: DataFrame, profiles: DataFrame, folder: Folder) -> DataFrame:
-    """Export the return-time forecasts of priority queues; returns the rows as written."""
+    """Export the return-time forecasts of priority queues; returns the folder's rows."""
     queues = profiles.where(F.col("queue_type") == PRIORITY_QUEUE)
     forecasts = _of_type(with_entity_place(log, queues), PRIORITY, "minutes_until_return")
     return _export(forecasts, ["minutes_until_return"], folder)

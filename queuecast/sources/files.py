@@ -36,8 +36,13 @@ def _replacing(filesystem: pyarrow.fs.FileSystem, root: str, name: str) -> Itera
     target = f"{root}/{name}"
     draft = f"{posixpath.dirname(target)}/.draft-{uuid.uuid4().hex}"
     filesystem.create_dir(posixpath.dirname(target))
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        yield stream
+    stream = filesystem.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        filesystem.delete_file(draft)
+        raise
     filesystem.move(draft, target)
 
 

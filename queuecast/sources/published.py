@@ -1,8 +1,9 @@
 """Published tables: plain Spark output folders that readers see whole or not at all.
 
-Every write goes to a new ``version=N`` folder and becomes visible when its marker appears in
-``_commits``. A stopped job therefore leaves the earlier state readable, a job may replace the table
-it is reading, and nothing is ever deleted. A table has one writer at a time.
+Every write goes to a new ``table_version=N`` folder. It becomes visible when its marker appears in
+``_commits``, naming the table's schema and the folders that now make up the table. A stopped job
+therefore leaves the earlier state readable, a job may replace the table it is reading, and nothing is
+ever deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,9 +24,7 @@ from queuecast.sources.tables import ZONED_TEXT_FORMAT, empty_table
 VERSION = "table_version"
 MONTH = "table_month"
 
-# What a version does to the ones before it.
-_REPLACE, _REPLACE_PARTITIONS, _APPEND = "replace", "partitions", "append"
-
+_DIGITS = 9
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "escape": '"', "timestampFormat": ZONED_TEXT_FORMAT},
@@ -74,18 +73,9 @@ class Layout:
         return rows.sortWithinPartitions(*keys, *order)
 
 
-class _Commit(NamedTuple):
-    version: int
-    effect: str
-    label: str
-
-    @property
-    def folder(self) -> str:
-        return f"{VERSION}={self.version:09d}"
-
-    @property
-    def marker(self) -> str:
-        return f"_commits/{self.version:09d}.{self.effect}.{self.label}"
+class _Contents(NamedTuple):
+    schema: StructType
+    folders: list[str]
 
 
 class PublishedTable:
@@ -100,21 +90,21 @@ class PublishedTable:
         self.layout = layout or Layout()
         self.folder = Folder(spark, path)
 
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return bool(self._latest_marker())
+
     def version(self) -> int:
         """The number of the latest complete write, 0 before the first."""
-        return next((commit.version for commit in self._commits()), 0)
+        return int(self._latest_marker().partition("-")[0] or 0)
 
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self.version() > 0
+    def last_label(self) -> str:
+        """The label of the latest complete write; empty if there is none."""
+        return self._latest_marker().partition("-")[2]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
-        return any(self.folder.glob(f"_commits/*.*.{escape_glob(label)}"))
-
-    def last_label(self) -> str | None:
-        """The label of the latest complete write."""
-        return next((commit.label for commit in self._commits()), None)
+        return any(self.folder.glob(f"_commits/{'?' * _DIGITS}-{escape_glob(label)}"))
 
     def read(self) -> DataFrame:
         """The current rows; later writes do not change the result. Fails if there is no table."""
@@ -138,22 +128,26 @@ class PublishedTable:
 
     def replace(self, rows: DataFrame, label: str = "", clustered: bool = False) -> PublishedTable:
         """Make ``rows`` the whole table."""
-        return self._commit(self._write(rows, _REPLACE, label, clustered), rows.schema)
+        return self._commit(self._write(rows, clustered), label, rows.schema, kept=_Contents(StructType(), []))
 
     def append(self, rows: DataFrame, label: str = "", clustered: bool = False) -> PublishedTable:
         """Add rows without rewriting any. A column that only one side has is null on the other."""
-        return self._commit(self._write(rows, _APPEND, label, clustered), rows.schema)
+        return self._commit(self._write(rows, clustered), label, rows.schema, kept=self._contents())
 
     def replace_partitions(
         self, rows: DataFrame, label: str = "", clustered: bool = False, emptied: DataFrame | None = None
     ) -> PublishedTable:
         """Replace the partitions that ``rows`` fall into, and clear those whose keys ``emptied`` lists."""
-        commit = self._write(rows, _REPLACE_PARTITIONS, label, clustered)
+        written, keys = self._write(rows, clustered), self.layout.folder_columns
         if emptied is not None:
-            keys = self.layout.folder_columns
-            path = f"{self.folder.uri}/{commit.folder}/_emptied"
-            emptied.select(*keys, F.lit(True).alias("emptied")).write.partitionBy(*keys).parquet(path)
-        return self._commit(commit, rows.schema)
+            # Spark alone knows how it spells keys as folder names, so it is made to write them.
+            markers = emptied.select(*keys, F.lit(True).alias("emptied"))
+            markers.write.partitionBy(*keys).parquet(f"{self.folder.uri}/{written}/_emptied")
+        replaced = {self._key_of(path) for top in (written, f"{written}/_emptied") for path in self._partitions(top)}
+        schema, folders = self._contents()
+        kept = [path for folder in folders for path in ([folder] if "/" in folder else self._partitions(folder))]
+        kept = [path for path in kept if self._key_of(path) not in replaced]
+        return self._commit(written, label, rows.schema, kept=_Contents(schema, kept))
 
     def upsert(self, rows: DataFrame, scope: DataFrame, label: str = "") -> PublishedTable:
         """Put ``rows`` in place of the stored rows that match a row of ``scope`` in all its columns.
@@ -170,44 +164,52 @@ class PublishedTable:
         """Rewrite the table as one version, after which no older folder is read any more."""
         return self.replace(self.read())
 
-    def _commits(self) -> Iterator[_Commit]:
-        """The complete writes, newest first."""
-        names = (path.removeprefix("_commits/").split(".", 2) for path in self.folder.glob("_commits/[0-9]*"))
-        return (_Commit(int(version), effect, label) for version, effect, label in names)
+    def _latest_marker(self) -> str:
+        return next(self.folder.glob("_commits/[0-9]*"), "").removeprefix("_commits/")
 
-    def _schema(self, commit: _Commit) -> StructType:
-        return StructType.fromJson(json.loads(self.folder.read_text(commit.marker)))
+    def _contents(self) -> _Contents:
+        marker = self._latest_marker()
+        if not marker:
+            return _Contents(StructType(), [])
+        recorded = json.loads(self.folder.read_text(f"_commits/{marker}"))
+        return _Contents(StructType.fromJson(recorded["schema"]), recorded["folders"])
 
-    def _write(self, rows: DataFrame, effect: str, label: str, clustered: bool) -> _Commit:
+    def _write(self, rows: DataFrame, clustered: bool) -> str:
+        """Write to a folder numbered after every earlier attempt, finished or not, and return its name."""
         last_attempt = next((int(name.partition("=")[2]) for name in self.folder.glob(f"{VERSION}=*")), 0)
-        commit = _Commit(last_attempt + 1, effect, label or "unlabelled")
+        name = f"{VERSION}={last_attempt + 1:0{_DIGITS}d}"
+        started_from = self._latest_marker()
         self.layout.arrange(rows, clustered).write.save(
-            f"{self.folder.uri}/{commit.folder}",
+            f"{self.folder.uri}/{name}",
             format=self.layout.file_format,
             partitionBy=self.layout.folder_columns or None,
             **_FORMAT_OPTIONS[self.layout.file_format],
         )
-        return commit
-
-    def _commit(self, commit: _Commit, schema: StructType) -> PublishedTable:
-        previous = next(self._commits(), None)
-        if previous and commit.effect != _REPLACE:
-            stored_only = [field for field in self._schema(previous) if field.name not in schema.names]
-            schema = StructType([*schema, *stored_only])
-        self.folder.write_text(commit.marker, schema.json())
+        if self._latest_marker() != started_from:
+            raise RuntimeError(f"another job wrote to {self.folder.uri} meanwhile; this write is not committed")
+        return name
+
+    def _commit(self, written: str, label: str, schema: StructType, kept: _Contents) -> PublishedTable:
+        all_columns = StructType([*schema, *(field for field in kept.schema if field.name not in schema.names)])
+        recorded = {"schema": all_columns.jsonValue(), "folders": [*kept.folders, written]}
+        self.folder.write_text(f"_commits/{written[-_DIGITS:]}-{label}", json.dumps(recorded))
         return self
 
+    def _partitions(self, parent: str) -> Iterator[str]:
+        return self.folder.glob("/".join([parent, *(f"{name}=*" for name in self.layout.folder_columns)]))
+
+    def _key_of(self, partition: str) -> tuple[str, ...]:
+        return tuple(partition.split("/")[-len(self.layout.folder_columns) :])
+
     def _scan(self) -> DataFrame:
-        latest = next(self._commits(), None)
-        if latest is None:
+        columns, folders = self._contents()
+        if not folders:
             raise FileNotFoundError(f"no table has been published at {self.folder.uri}")
         bookkeeping = [StructField(VERSION, IntegerType())]
         if self.layout.month_of:
             bookkeeping.append(StructField(MONTH, StringType()))
-        schema = StructType([*self._schema(latest), *bookkeeping])
-        paths = [escape_glob(f"{self.folder.uri}/{name}") for name in self._live_folders()]
-        if not paths:
-            return empty_table(self.spark, schema)
+        schema = StructType([*columns, *bookkeeping])
+        paths = [escape_glob(f"{self.folder.uri}/{name}") for name in folders]
         options = {"basePath": self.folder.uri, **_FORMAT_OPTIONS[self.layout.file_format]}
         rows = self.spark.read.load(paths, format=self.layout.file_format, schema=schema, **options)
         return rows.selectExpr(*(self._restored(field) for field in schema))
@@ -217,22 +219,3 @@ class PublishedTable:
         # Keys are never null, but Spark reads the folder of an empty key back as null.
         is_text_key = field.name in self.layout.partition_by and field.dataType == StringType()
         return f"coalesce({quoted}, '') AS {quoted}" if is_text_key else quoted
-
-    def _live_folders(self) -> list[str]:
-        """Walk back to the last full write, leaving out the partitions that a later write replaced."""
-        live: list[str] = []
-        replaced: set[str] = set()
-        for commit in self._commits():
-            if replaced:
-                live += [f"{commit.folder}/{name}" for name in sorted(self._partitions(commit.folder) - replaced)]
-            else:
-                live.append(commit.folder)
-            if commit.effect == _REPLACE:
-                break
-            if commit.effect == _REPLACE_PARTITIONS:
-                replaced |= self._partitions(commit.folder) | self._partitions(f"{commit.folder}/_emptied")
-        return live
-
-    def _partitions(self, parent: str) -> set[str]:
-        pattern = "/".join(f"{name}=*" for name in self.layout.folder_columns)
-        return {path.removeprefix(f"{parent}/") for path in self.folder.glob(f"{parent}/{pattern}")}

@@ -26,6 +26,7 @@ from queuecast.operators.observations import (
 )
 from queuecast.plans.warehouse import Warehouse
 from queuecast.schemas import ENTITY_DAY, MIDDAY_AVERAGE, MODEL_SLOT, PRIORITY, SERIES, SOLD_OUT
+from queuecast.sources.workspace import materialize
 from queuecast.streaming.jobs import StreamJob
 
 # Sold-out readings at most this far apart belong to one episode.
@@ -56,9 +57,10 @@ def _summary_job(
 
 
 def daily_crowd_levels(
-    arrivals: DataFrame, profiles: DataFrame, thresholds: DataFrame, warehouse: Warehouse
+    arrivals: DataFrame, profiles: DataFrame, calendar: DataFrame, warehouse: Warehouse
 ) -> StreamJob:
     """Keep each entity's midday average and crowd level per day current in ``live_crowd_levels``."""
+    thresholds = materialize(crowds.latest_thresholds(calendar), "thresholds")
     readings = with_local_time(valid_readings(arrivals, profiles)).where(crowds.counts_for_midday())
 
     def summarise(rows: DataFrame) -> DataFrame:

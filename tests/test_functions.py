@@ -8,6 +8,7 @@ import pytest
 from dateutil.easter import easter
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
@@ -44,6 +45,13 @@ def test_zoned_text_needs_an_exact_form_and_a_real_time(check):
     check(parsing.zoned_instant, "string", cases)
 
 
+def test_text_without_an_offset_needs_a_zone_and_strict_reading_fails_without_one(check):
+    cases = {"2024-07-01T09:00:00.5": instant("2024-07-01T13:00:00.5Z"), None: None}
+    check(lambda text: parsing.zoned_instant(text, F.col("time_zone"), strict=True), "string", cases)
+    with pytest.raises(PySparkException, match="unreadable time: 2024-07-01"):
+        check(lambda text: parsing.zoned_instant(text, strict=True), "string", cases)
+
+
 def test_offsets_keep_their_sign(check):
     offsets = {"Z": 0, "+05:30": 330, "-0030": -30, ".5-08:00": -480}
     check(parsing.offset_minutes, "string", {f"2024-01-10T09:00:00{end}": n for end, n in offsets.items()})
@@ -84,6 +92,8 @@ def test_the_nearest_slot_ignores_seconds_and_may_be_tomorrow(check):
     cases = {"10T10:07:59": "10T10:00", "10T10:08:00": "10T10:15", "10T23:53:00": "11T00:00"}
     as_instants = {instant(f"2024-01-{at}Z"): instant(f"2024-01-{slot}Z") for at, slot in cases.items()}
     check(localtime.nearest_slot, "timestamp", as_instants)
+    to_five = {instant("2024-01-10T10:08:00Z"): instant("2024-01-10T10:10:00Z")}
+    check(lambda at: localtime.nearest_slot(at, minutes=5), "timestamp", to_five)
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)

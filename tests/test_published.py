@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from queuecast.plans.inputs import Inputs
@@ -50,6 +51,20 @@ def test_a_failed_write_leaves_the_earlier_state(table, rows):
     assert rows_of(table.append(rows(("d", 4))).read()) == [("a", 1), ("d", 4)]
 
 
+def test_a_write_that_another_writer_overtook_is_refused(table, rows, monkeypatch):
+    save = DataFrameWriter.save
+
+    def save_while_another_job_writes(*arguments, **options):
+        monkeypatch.undo()
+        save(*arguments, **options)
+        table.append(rows(("a", 1)))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_while_another_job_writes)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.append(rows(("b", 2)))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_partitions_are_replaced_appended_to_and_emptied_one_by_one(table, rows):
     snapshot = table.replace(rows(("a", 1), ("b", 1), ("c", 1))).read()
     table.append(rows(("a", 2), ("b", 2)))

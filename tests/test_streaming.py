@@ -5,11 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from queuecast.operators.crowds import latest_thresholds
 from queuecast.operators.entities import latest_observations
 from queuecast.queries.definitions import SQL_FOLDER, load_definitions
 from queuecast.schemas import INPUT_TABLES
-from queuecast.sources.workspace import materialize
 from queuecast.streaming import ingest, live
 from queuecast.streaming.jobs import StreamJob, read_deliveries
 from tests.small_world import small_world, write_table
@@ -63,8 +61,7 @@ def test_latest_observations_only_move_forward(run_with_a_crash, world, warehous
 
 
 def test_enriched_readings_are_stored_once(run_with_a_crash, world, warehouse):
-    dimensions = world.profiles, world.stored_calendar, materialize(world.filled_hours, "hours")
-    rows = run_with_a_crash(lambda arrivals: ingest.feature_enrichment(arrivals, *dimensions, world.clock, warehouse))
+    rows = run_with_a_crash(lambda arrivals: ingest.feature_enrichment(arrivals, world, warehouse))
     assert_equals_definition(rows, "stream_feature_enrichment", world)
 
 
@@ -75,8 +72,8 @@ def test_scores_are_merged_into_the_log(run_with_a_crash, world, warehouse):
 
 
 def test_late_and_smaller_readings_revise_their_day(run_with_a_crash, world, warehouse):
-    bounds = latest_thresholds(world.table("stored_calendar"))
-    levels = run_with_a_crash(lambda arrivals: live.daily_crowd_levels(arrivals, world.profiles, bounds, warehouse))
+    calendar = world.table("stored_calendar")
+    levels = run_with_a_crash(lambda arrivals: live.daily_crowd_levels(arrivals, world.profiles, calendar, warehouse))
     assert_equals_definition(levels, "stream_daily_crowd_levels", world)
 
 
