@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.numeric import reproducible_sum, weighted_mean
 from queuecast.models.boosting import total_weight_units, usable_models
-from queuecast.schemas import MODEL_SERIES, PREDICTORS
+from queuecast.schemas import CLOCK_PREDICTORS, DAY_PREDICTORS, MODEL_SERIES, PREDICTORS
 
 
 def training_report(models: DataFrame, rows: DataFrame, series: DataFrame) -> DataFrame:
@@ -58,9 +58,7 @@ def feature_importance(models: DataFrame, rows: DataFrame) -> DataFrame:
     in_fixed_order = Window.partitionBy(*MODEL_SERIES).orderBy("feature")
     all_features = in_fixed_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.zeroifnull(F.try_divide("gain", F.sum("gain").over(all_features)))
-    n_values = (
-        rows.unpivot(MODEL_SERIES, PREDICTORS, "feature", "value")
-        .groupBy(*MODEL_SERIES, "feature")
-        .agg(F.count_distinct("value").alias("n_values"))
-    )
+    by_day = rows.select(*MODEL_SERIES, *DAY_PREDICTORS).distinct().unpivot(MODEL_SERIES, None, "feature", "value")
+    by_clock = rows.unpivot(MODEL_SERIES, CLOCK_PREDICTORS, "feature", "value")
+    n_values = by_day.union(by_clock).groupBy(*MODEL_SERIES, "feature").agg(F.count_distinct("value").alias("n_values"))
     return n_values.join(gains.withColumn("importance", share).drop("gain"), [*MODEL_SERIES, "feature"])

@@ -16,6 +16,9 @@ from queuecast.sources.workspace import materialize
 
 INTERCEPT = "intercept"
 
+# Effects are drawn towards zero with about the force of this many rows, so rare conditions stay modest.
+PRIOR_ROWS = 30
+
 # Effects are rounded, so that the order in which MLlib adds up its partitions does not show in them.
 _EFFECT_DECIMALS = 6
 
@@ -36,15 +39,16 @@ def conditions(prefix: Column | None = None) -> Column:
     return F.array(*(F.concat(*prefixes, F.lit(f"{name}="), value.cast("string")) for name, value in values.items()))
 
 
-def fit_effects(cells: DataFrame, family: str, regularization: float) -> dict[str, float]:
+def fit_effects(cells: DataFrame, family: str) -> dict[str, float]:
     """Fit ``label`` from ``conditions`` on top of a known ``offset``, with rows weighted by ``weight``."""
     cells = materialize(cells, "regression-cells")
     names = sorted(row[0] for row in cells.select(F.explode("conditions")).distinct().collect())
     if not names:
         return {INTERCEPT: 0.0}
     vectors = CountVectorizerModel.from_vocabulary(names, "conditions", "features").transform(cells)
+    penalty = PRIOR_ROWS / cells.agg(F.sum("weight")).first()[0]
     fitted = GeneralizedLinearRegression(
-        family=family, regParam=regularization, weightCol="weight", offsetCol="offset", tol=1e-3
+        family=family, regParam=penalty, weightCol="weight", offsetCol="offset", tol=1e-3
     ).fit(vectors)
     effects = {INTERCEPT: fitted.intercept, **dict(zip(names, fitted.coefficients))}
     return {name: round(float(effect), _EFFECT_DECIMALS) for name, effect in effects.items()}

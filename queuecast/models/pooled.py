@@ -20,7 +20,6 @@ from queuecast.sources.workspace import materialize
 
 # An hour's level is drawn towards its series' level as if this many rows had that level.
 PRIOR_ROWS = 5
-REGULARIZATION = 1e-4
 
 _WAIT_TYPE = "meta_wait_time_type"
 # Logarithms are summed as whole millionths, which is exact in any order.
@@ -60,7 +59,7 @@ class PooledModel:
             .agg((F.sum(F.col("total") - explained) / F.sum("n") / _UNITS).alias("label"), F.sum("n").alias("weight"))
             .withColumn("offset", F.lit(0.0))
         )
-        return cls(levels, fit_effects(residuals, "gaussian", REGULARIZATION))
+        return cls(levels, fit_effects(residuals, "gaussian"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``is_new_series`` and ``predicted_wait`` to the unencoded feature rows of known wait types."""

@@ -62,8 +62,10 @@ def _score_days(models: DataFrame, days: DataFrame, points: Mapping[str, Column]
     """
     usable, n_tasks = usable_models(models, keys), tasks_for(models)
     carried, group = [*keys, "id_park_day_id", "meta_park_code"], [*keys, "from_minute"]
+    # Both sides of the cogroup descend from the models, so this side's columns are made new ones.
+    bands = usable.select(group).toDF(*group)
     per_band = (
-        spread(skew_join(days, usable.select(group), list(keys)), group, n_tasks)
+        spread(skew_join(days, bands, list(keys)), group, n_tasks)
         .sortWithinPartitions(*group, F.desc("id_park_day_id"))
         .select(*carried, "from_minute", *DAY_PREDICTORS, *(array.alias(name) for name, array in points.items()))
     )

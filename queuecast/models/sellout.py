@@ -16,7 +16,6 @@ from queuecast.schemas import PRIORITY, SOLD_OUT
 
 # An entity's sold-out share is drawn towards the overall share as if this many rows had that share.
 PRIOR_ROWS = 20
-REGULARIZATION = 1e-3
 
 
 def sellout_examples(features: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def sellout_probabilities(examples: DataFrame, cutoff: dt.date) -> DataFrame:
     cells = learning.groupBy("id_entity_code", conditions().alias("conditions")).agg(
         sold_out_share.alias("label"), F.count("*").alias("weight")
     )
-    effects = fit_effects(lookup(cells, offsets, "id_entity_code"), "binomial", REGULARIZATION)
+    effects = fit_effects(lookup(cells, offsets, "id_entity_code"), "binomial")
 
     log_odds = F.coalesce("offset", _log_odds(overall)) + total_effect(conditions(), effects)
     scored = lookup(later.where(overall.isNotNull()), offsets, "id_entity_code", "left").select(

@@ -31,10 +31,14 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that adaptive execution can split the partition of a hot key in ``rows``.
 
-    It only does so when both inputs come straight from a shuffle, which is not the case if ``other``
-    was just grouped by the join key. Repacking its columns makes Spark exchange that side again.
+    It only does so if both inputs come straight from a shuffle and no later step relies on the join's
+    partitioning. Spark would have ``other`` keep an earlier grouping by the key, and a later grouping
+    keep the join's, with the hot key in one task. Recomputing the keys on both sides of the join hides
+    that they are the same.
     """
-    return rows.join(other.select(F.inline(F.array(F.struct("*")))), on, how)
+    keys = {name: F.col(name) for name in ([on] if isinstance(on, str) else on)}
+    joined = rows.join(compute_once(other, **keys), list(keys), how)
+    return compute_once(joined, **keys).select(joined.columns)
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.operators import calendar, entities, events, hours
-from queuecast.operators.distribution import lookup
+from queuecast.operators.distribution import skew_join
 from queuecast.plans.inputs import Inputs
 from queuecast.plans.warehouse import Warehouse, in_parallel
 from queuecast.sources import feeds
@@ -62,23 +62,20 @@ def load_hours_folder(landing_folder: str, warehouse: Warehouse) -> DataFrame:
 
 def with_landed_tables(inputs: Inputs, landing_folder: str, warehouse: Warehouse) -> Inputs:
     """Take the entity list and the opening hours from the landing folder, where the inputs lack them."""
-    landed = {}
+
+    def in_file_order(rows: DataFrame, feed: feeds.Feed) -> DataFrame:
+        listed = skew_join(rows, feed.files(inputs.spark, landing_folder).listing, "file_path")
+        return materialize(listed.withColumn("row_no", F.shiftleft("file_no", 32) + F.col("line_no")), feed.folder)
+
+    tables = dict(inputs.overrides)
     if not inputs.has("entities"):
-        listed = build_entity_dimension(landing_folder, warehouse).select(feeds.ENTITY_COLUMNS)
-        landed["entities"] = listed.withColumnRenamed("name", "entity_name")
+        rows = build_entity_dimension(landing_folder, warehouse).select(feeds.ENTITY_COLUMNS)
+        tables["entities"] = in_file_order(rows.withColumnRenamed("name", "entity_name"), feeds.ENTITIES)
     if not inputs.has("park_hours"):
-        published = load_hours_folder(landing_folder, warehouse)
-        landed["park_hours"] = published.withColumnsRenamed({"park_date": "hours_date", "park_code": "park"})
-    numbered = {name: materialize(_in_file_order(rows), name) for name, rows in landed.items()}
-    return replace(inputs, overrides={**inputs.overrides, **numbered})
-
-
-def _in_file_order(rows: DataFrame) -> DataFrame:
-    """Add a ``row_no`` that rises by file name and then by line. Only the list of files is sorted."""
-    n_lines = F.col("n_lines")
-    files = rows.groupBy("file_path").agg(F.max("line_no").alias("n_lines"))
-    offsets = files.withColumn("lines_before", F.sum(n_lines).over(Window.orderBy("file_path")) - n_lines)
-    return lookup(rows, offsets, "file_path").withColumn("row_no", F.col("lines_before") + F.col("line_no"))
+        rows = load_hours_folder(landing_folder, warehouse)
+        renamed = rows.withColumnsRenamed({"park_date": "hours_date", "park_code": "park"})
+        tables["park_hours"] = in_file_order(renamed, feeds.PARK_HOURS)
+    return replace(inputs, overrides=tables)
 
 
 def publish_dimensions(inputs: Inputs, landing_folder: str, warehouse: Warehouse) -> DataFrame:

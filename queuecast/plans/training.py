@@ -87,7 +87,7 @@ def store_pooled_model(model: PooledModel, warehouse: Warehouse) -> None:
     """Publish the model for all entities as the tables ``pooled_levels`` and ``pooled_effects``."""
     effects = pa.table({"condition": list(model.effects), "effect": list(model.effects.values())})
     warehouse["pooled_levels"].replace(model.levels)
-    warehouse["pooled_effects"].replace(warehouse.spark.createDataFrame(effects).coalesce(1))
+    warehouse["pooled_effects"].replace(warehouse.spark.createDataFrame(effects))
 
 
 def load_pooled_model(warehouse: Warehouse) -> PooledModel:

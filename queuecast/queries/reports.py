@@ -15,8 +15,8 @@ from queuecast.operators.columns import plain_names
 from queuecast.operators.crowds import observed_daily_averages
 from queuecast.operators.events import event_dimension
 from queuecast.operators.features import training_rows
+from queuecast.plans.charts import daily_curves
 from queuecast.plans.inputs import Inputs
-from queuecast.plans.nightly import daily_curves
 from queuecast.plans.state import log_report
 from queuecast.plans.warehouse import Warehouse
 from queuecast.queries import DEFAULT_CLOCK
