@@ -40,8 +40,9 @@ def advance_latest_observations(report: PublishedTable, latest: DataFrame, label
 
 def extend_history(history: PublishedTable, features: FeatureSet, label: str = "") -> None:
     """Add the feature rows that the history lacks. What is stored is neither changed nor rewritten."""
-    new = missing_from_history(features, history.read()) if history.exists() else features
-    history.append(order_by_role(new.clustered().rows()), label, clustered=True)
+    if history.exists():
+        features = missing_from_history(features, history.read_partitions_of(features.series))
+    history.append(order_by_role(features.clustered().rows()), label, clustered=True)
 
 
 def upsert_forecasts(

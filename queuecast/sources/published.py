@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -23,6 +23,7 @@ from queuecast.sources.tables import ZONED_TEXT_FORMAT, empty_table
 
 VERSION = "table_version"
 MONTH = "table_month"
+LISTED_PARTITIONS = 200
 
 _DIGITS = 9
 _FORMAT_OPTIONS = {
@@ -55,10 +56,12 @@ class Layout:
         """The columns that name the partition folders."""
         return [MONTH] if self.month_of else list(self.partition_by)
 
-    def month(self) -> Column:
-        """The month folder of a row. Text that does not start with a date shares one folder."""
+    def with_folder_columns(self, rows: DataFrame) -> DataFrame:
+        """Add the month, where that names the folders. Text that does not start with a date shares one folder."""
+        if not self.month_of:
+            return rows
         prefix = F.substring(F.col(self.month_of).cast("string"), 1, 7)
-        return F.when(prefix.rlike(r"\A\d{4}-(0[1-9]|1[0-2])\z"), prefix).otherwise("undated")
+        return rows.withColumn(MONTH, F.when(prefix.rlike(r"\A\d{4}-(0[1-9]|1[0-2])\z"), prefix).otherwise("undated"))
 
     def arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
         """Shuffle and sort for writing; ``clustered`` rows are already together with their key."""
@@ -66,8 +69,7 @@ class Layout:
         keys = self.folder_columns
         if not keys:
             return rows.orderBy(*order) if order else rows
-        if self.month_of:
-            rows = rows.withColumn(MONTH, self.month())
+        rows = self.with_folder_columns(rows)
         if not clustered:
             rows = spread(rows, keys) if self.bounded else rows.hint("rebalance", *keys)
         return rows.sortWithinPartitions(*keys, *order)
@@ -119,12 +121,18 @@ class PublishedTable:
         return self.read() if self.exists() else empty_table(self.spark, schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
-        if self.layout.month_of:
-            months = rows.agg(F.collect_set(self.layout.month())).first()[0]
-            return self._scan().where(F.col(MONTH).isin(months)).drop(VERSION, MONTH)
+        """The stored rows of the partitions that ``rows`` fall into.
+
+        A few partitions are named in a filter, so that no other file is opened. Many are found by a join.
+        """
         keys = self.layout.folder_columns
-        return lookup(self.read(), rows.select(keys).distinct(), keys, "left_semi") if keys else self.read()
+        if not keys:
+            return self.read()
+        touched, name = self.layout.with_folder_columns(rows).select(keys).distinct(), F.struct(*keys).cast("string")
+        few = [row[0] for row in touched.select(name).take(LISTED_PARTITIONS + 1)]
+        if len(few) <= LISTED_PARTITIONS:
+            return self._scan().where(name.isin(few)).drop(VERSION, MONTH)
+        return lookup(self._scan(), touched, keys, "left_semi").drop(VERSION, MONTH)
 
     def replace(self, rows: DataFrame, label: str = "", clustered: bool = False) -> PublishedTable:
         """Make ``rows`` the whole table."""

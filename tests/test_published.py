@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from queuecast.plans.inputs import Inputs
 from queuecast.queries import DEFAULT_CLOCK
+from queuecast.sources import published
 from queuecast.sources.published import Layout, PublishedTable
 from queuecast.sources.tables import MissingColumnsError
 from queuecast.sources.workspace import CHECKPOINT_SETTING, new_folder
@@ -91,6 +92,18 @@ def test_an_upsert_rewrites_only_the_months_in_scope(spark, tmp_path, rows):
     ]
 
 
+def test_few_partitions_are_read_without_opening_others_and_many_by_a_join(table, rows, tmp_path, monkeypatch):
+    wanted = [("", 1), ("a", 1)]
+    table.replace(rows(*wanted, ("b", 1)))
+    with monkeypatch.context() as patch:
+        patch.setattr(published, "LISTED_PARTITIONS", 1)
+        assert rows_of(table.read_partitions_of(rows(*wanted))) == wanted
+
+    # Damaged on purpose: opening this file would fail the read.
+    next(tmp_path.rglob("key=b/part-*")).write_bytes(b"not parquet")
+    assert rows_of(table.read_partitions_of(rows(*wanted))) == wanted
+
+
 def test_files_hold_their_rows_in_the_declared_order(table, rows, tmp_path):
     table.replace(rows(("a", 2), ("a", 3), ("a", 1)))
     (file,) = tmp_path.rglob("part-*.parquet")
