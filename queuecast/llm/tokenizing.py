@@ -6,6 +6,7 @@ import array
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -37,6 +38,13 @@ SPACE_DROPPING_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+SELF_CONTAINED_TOKEN = re.compile(r"<[\w|/]+>")
+# Either split leaves a run of Latin-1 letters in one piece, and no normal form changes it.
+PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies spell the bytes that Latin-1 cannot print with the characters from U+0100 on.
+UNPRINTABLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_CHARACTERS = [chr(256 + UNPRINTABLE_BYTES.index(b) if b in UNPRINTABLE_BYTES else b) for b in range(256)]
 
 
 @dataclass(frozen=True)
@@ -76,9 +84,20 @@ class TokenizerFile:
         def encode(text: str) -> list[int]:
             return tokenizer.encode(text, add_special_tokens=False).ids
 
-        if self._word_split() is None:
+        split = self._word_split()
+        if split is None:
             return _TextEncoder(encode)
-        return _WordEncoder(encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
+        model, drops_space = tokenizer.model, split == SPACE_DROPPING_SPLIT
+        lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+
+        def encode_word(word: str) -> list[int]:
+            """A plain word goes straight to the library's model, which saves two thirds of the time."""
+            if not PLAIN_WORD.fullmatch(word):
+                return encode(word)
+            piece = (word.lower() if lowers else word)[drops_space:]
+            return [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+
+        return _WordEncoder(encode_word)
 
     def _word_split(self) -> dict | None:
         """How the tokenizer splits words, if a text's ids are known to be those of its words in a row."""
@@ -88,14 +107,15 @@ class TokenizerFile:
         normalizers = _steps(definition["normalizer"], "normalizers")
         first, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [{}]
         reaches_out = any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or not SELF_CONTAINED_TOKEN.fullmatch(token["content"])
             for token in definition["added_tokens"]
         )
-        if reaches_out or definition["model"].get("dropout") or any(step["type"] != "ByteLevel" for step in later):
+        if reaches_out or definition["model"].get("dropout"):
             return None
-        if SPACE_KEEPING_SPLIT.items() <= first.items() and not normalizers:
+        if SPACE_KEEPING_SPLIT.items() <= first.items() and not normalizers and not later:
             return SPACE_KEEPING_SPLIT
-        if first == SPACE_DROPPING_SPLIT and all(step in WORD_LOCAL_NORMALIZERS for step in normalizers):
+        spells_bytes = len(later) == 1 and BYTE_SPELLING.items() <= later[0].items()
+        if first == SPACE_DROPPING_SPLIT and spells_bytes and all(s in WORD_LOCAL_NORMALIZERS for s in normalizers):
             return SPACE_DROPPING_SPLIT
         return None
 
@@ -117,15 +137,18 @@ class _TextEncoder:
 
 
 class _WordEncoder(dict):
-    """Has the library encode each distinct word once, with the space before it, and strings the ids together."""
+    """Has the library encode each distinct word once, and strings the ids together.
 
-    def __init__(self, encode: Callable[[str], list[int]], added_tokens: list[str]):
+    Texts are cut before the space that leads a word, and before a comma or full stop that follows a small letter.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self._encode = encode
         # A cut is safe only before the last white space of a run, and an added token ends a run by other rules.
         self._starts_word = np.arange(256) > ord(" ")
         white_space = (character for character in map(chr, range(0x3001)) if character.isspace())
-        self._starts_word[[text.encode()[0] for text in (*white_space, *added_tokens)]] = False
+        self._starts_word[[text.encode()[0] for text in (*white_space, "<")]] = False
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
@@ -142,6 +165,8 @@ class _WordEncoder(dict):
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        before_stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        is_cut[before_stops + 1] = (data[before_stops] >= ord("a")) & (data[before_stops] <= ord("z"))
         is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         word_offsets = np.flatnonzero(is_cut)

@@ -50,6 +50,12 @@ def test_ids_are_the_librarys_for_any_text(name, texts):
     assert list(map(unpacked, encoded.to_pylist())) == list(map(library_encoder(name), texts))
 
 
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+def test_every_latin_character_is_spelled_as_the_library_does(name):
+    text = "".join(f" {chr(code)} a{chr(code)}Z, b.{chr(code)}" for code in range(0x250))
+    assert unpacked(kernel(name)(pa.array([text], pa.large_string()))[0].as_py()) == library_encoder(name)(text)
+
+
 def test_a_full_word_memory_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 40)
     encode, text = TokenizerFile.load(BYTE_LEVEL).encoder(), prose(1, 2000)
