@@ -28,6 +28,8 @@ from queuecast.sources.workspace import materialize
 TERMS = ["n_known", "log_counts", "score"]
 # The more text is counted together, the fewer partial counts leave Python.
 COUNTING_BYTES = 16 * 1024 * 1024
+# The frequent words are hashed anew for each slice that looks them up.
+LOOKUP_BYTES = 8 * 1024 * 1024
 # The lattice takes some hundred bytes of memory for each byte of a word.
 LATTICE_BYTES = 128 * 1024
 
@@ -158,7 +160,7 @@ def _sum_terms(docs: DataFrame, words: DataFrame, settings: ScoringSettings) ->
         table = frequent.value
         terms = {name: np.append(table[name].to_numpy(), 0.0) for name in TERMS}
         for batch in batches:
-            for rows, texts in text_slices(batch["text"]):
+            for rows, texts in text_slices(batch["text"], LOOKUP_BYTES):
                 tokens, offsets = _tokens(texts)
                 found = pc.index_in(tokens.dictionary, table["word"].cast(texts.type)).fill_null(len(table))
                 entries = found.take(tokens.indices).to_numpy()

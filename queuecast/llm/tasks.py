@@ -11,8 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Text handled at once. Working arrays are a few times as large, and a longer text is handled alone.
-SLICE_BYTES = 8 * 1024 * 1024
+# Text handled at once. Working arrays are up to twenty times as large, and a longer text is handled alone.
+SLICE_BYTES = 2 * 1024 * 1024
 
 Built = TypeVar("Built")
 TextKernel = Callable[[pa.Array], pa.Array]
@@ -41,7 +41,8 @@ def map_text(spark: SparkSession, build: Callable[[], TextKernel], returns: str,
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([kernel()(texts) for _, texts in text_slices(batch)])
+            yield from (kernel()(texts) for _, texts in text_slices(batch))
+            pa.default_memory_pool().release_unused()
 
     return over_texts(F.col(column).cast("string"))
 
