@@ -5,12 +5,15 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from queuecast.clock import RunClock
 from queuecast.plans.dimensions import publish_dimensions, with_landed_tables
+from queuecast.plans.history import forecast_from_history, restate_hours
 from queuecast.plans.inputs import Inputs
+from queuecast.plans.master import run_from_landing
 from queuecast.plans.nightly import STAGES, NightlyRun, import_state
+from queuecast.plans.published_inputs import PublishedInputs
 from queuecast.plans.refresh import refresh_facts
 from queuecast.plans.training import tune_models
 from queuecast.plans.warehouse import Warehouse
@@ -48,6 +51,21 @@ def _run(inputs: Inputs, warehouse: Warehouse, options: argparse.Namespace) -> N
         run.outcomes().groupBy("status").count().show()
 
 
+def _master(inputs: Inputs, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Refresh, set up and run in one call, and report the run."""
+    run_from_landing(inputs, options.landing, warehouse).groupBy("status").count().show()
+
+
+def _restate(inputs: Inputs, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Carry the landing folder's opening hours into the stored history."""
+    restate_hours(inputs, options.landing, warehouse).groupBy("old_source", "new_source").count().show()
+
+
+def _rescore(inputs: Inputs, warehouse: Warehouse, _options: argparse.Namespace) -> None:
+    """Train on the stored history alone, and forecast all its empty slots again, past ones too."""
+    forecast_from_history(warehouse["history"].read(), inputs.clock.today, warehouse)
+
+
 def _tune(inputs: Inputs, warehouse: Warehouse, _options: argparse.Namespace) -> None:
     """Choose each series' model settings for later runs."""
     tune_models(inputs.features, warehouse)
@@ -62,10 +80,13 @@ def _export(inputs: Inputs, warehouse: Warehouse, _options: argparse.Namespace)
 
 def _stream(inputs: Inputs, warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Keep a table current from a folder of Parquet deliveries."""
-    _stream_job(options.job, options.deliveries, inputs, warehouse).start(options.every).awaitTermination()
+    job = _stream_job(options.job, options.deliveries, inputs, warehouse, lambda: (options.at or _now()).today)
+    job.start(options.every).awaitTermination()
 
 
-def _stream_job(name: str, deliveries: str, inputs: Inputs, warehouse: Warehouse) -> StreamJob:
+def _stream_job(
+    name: str, deliveries: str, inputs: Inputs, warehouse: Warehouse, today: Callable[[], dt.date]
+) -> StreamJob:
     rows = read_deliveries(inputs.spark, deliveries, MODEL_SCORES if name == "scores" else WAIT_ARRIVALS)
     match name:
         case "facts":
@@ -75,13 +96,13 @@ def _stream_job(name: str, deliveries: str, inputs: Inputs, warehouse: Warehouse
         case "features":
             return ingest.feature_enrichment(rows, inputs, warehouse)
         case "scores":
-            return ingest.forecast_logging(rows, inputs.clock.today, warehouse)
+            return ingest.forecast_logging(rows, today, warehouse)
         case "crowds":
-            return live.daily_crowd_levels(rows, inputs.profiles, warehouse["crowd_calendar"].read(), warehouse)
+            return live.daily_crowd_levels(rows, inputs.profiles, warehouse["crowd_calendar"].read, warehouse)
         case "slots":
             return live.slot_averages(rows, inputs.profiles, warehouse)
         case "accuracy":
-            return live.forecast_accuracy(rows, inputs.profiles, warehouse["forecast_log"].read(), warehouse)
+            return live.forecast_accuracy(rows, inputs.profiles, warehouse["forecast_log"].read, warehouse)
         case _:
             return live.sellout_episodes(rows, inputs.profiles, warehouse)
 
@@ -91,18 +112,22 @@ def _compact(_inputs: Inputs, warehouse: Warehouse, options: argparse.Namespace)
     warehouse[options.table].compact()
 
 
+def _now() -> RunClock:
+    return RunClock(dt.datetime.now(dt.UTC).replace(microsecond=0))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="queuecast", description="Queue wait forecasts and crowd calendars.")
     subparsers = parser.add_subparsers(required=True)
-    now = RunClock(dt.datetime.now(dt.UTC).replace(microsecond=0))
+    needs_landing = (_refresh, _setup, _master, _restate)
     commands = {}
-    for action in (_init, _refresh, _setup, _run, _tune, _export, _stream, _compact):
+    for action in (_init, _refresh, _setup, _run, _master, _restate, _rescore, _tune, _export, _stream, _compact):
         command = commands[action] = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("--data", required=True, help="folder of input tables")
         command.add_argument("--warehouse", required=True, help="folder of published tables")
-        command.add_argument("--at", type=RunClock.parse, default=now, help="run time with an offset; default now")
-        command.add_argument("--landing", required=action in (_refresh, _setup), help="folder of the CSV feeds")
+        command.add_argument("--at", type=RunClock.parse, help="run time with an offset; default now")
+        command.add_argument("--landing", required=action in needs_landing, help="folder of the CSV feeds")
     commands[_run].add_argument("--entity", help="one entity code, in any case")
     commands[_run].add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     commands[_stream].add_argument("job", choices=_STREAMS)
@@ -113,14 +138,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Once the warehouse has a fact table, it takes the place of the input folder's."""
+    """Run one command. The warehouse's fact and the run date's dimensions take the place of the input folder's."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("queuecast").setLevel(logging.INFO)
     spark = build_session()
     warehouse = Warehouse(spark, options.warehouse)
-    facts = warehouse["wait_facts"]
-    inputs = Inputs(spark, options.data, options.at, {"wait_facts": facts.read()} if facts.exists() else {})
+    inputs = PublishedInputs(spark, options.data, options.at or _now(), warehouse=warehouse)
     if options.landing and options.action not in (_init, _refresh):
         inputs = with_landed_tables(inputs, options.landing, warehouse)
     options.action(inputs, warehouse, options)

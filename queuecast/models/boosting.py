@@ -1,48 +1,48 @@
-"""Training one boosted-tree wait model per series, for all series in one job.
+"""Training one boosted-tree wait model per series, on all of its rows.
 
-Two steps keep a task small even if one series holds a large share of all readings:
+Rows that are equal in all predictors and in the target are first merged into one weighted row. Nearly every series
+then fits one task, and all of those train in one job. A series that is still too large stays spread over the
+cluster, and each sum that the learner asks for is a Spark aggregation. The sums are of whole numbers, so both
+routes give the same trees.
 
-* Training rows that are equal in all predictors and in the target are first merged into one weighted
-  row. Predictors depend only on the day and the minute, so the calendar bounds what remains.
-* A series with more rows than one task should hold is cut into *bands* of the day with about equal
-  numbers of rows. Each band is fitted in its own task and answers for its own minutes, as if every
-  tree began with the same splits on the time of day. Every row is used; none is sampled away.
-
-The model table has one row per series and band, with the trees in plain array columns.
+The model table has one row per series, with the trees in plain array columns.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from queuecast.functions.localtime import MINUTES_PER_DAY
 from queuecast.functions.waits import WEIGHT_DECIMALS
 from queuecast.models import trees
 from queuecast.models.trees import BoostingSettings
-from queuecast.operators.distribution import lookup, skew_join, spread
-from queuecast.schemas import MODEL_SERIES, PREDICTORS
+from queuecast.operators.columns import predictors_of, weight_of
+from queuecast.operators.distribution import lookup, spread
+from queuecast.schemas import MODEL_SERIES
+from queuecast.sources.workspace import materialize
 
 DEFAULT_SETTINGS = BoostingSettings()
-ROWS_PER_BAND = 30_000
+# A merged row takes about 400 bytes while it is fitted.
+ROWS_PER_TASK = 1_000_000
+LARGE_FITS_AT_ONCE = 16
 TREE_ARRAYS = ["split_features", "split_thresholds", "leaf_values"]
-BAND = ["from_minute", "to_minute"]
-BAND_PREDICTOR = "pred_mins_since_6am"
 
 # Fits differ much in length, so there are several tasks per core to even them out.
 _TASKS_PER_CORE = 3
 _WEIGHT_UNITS = 10**WEIGHT_DECIMALS
 _FITTED_COLUMNS = (
-    "n_train bigint, total_weight double, total_error double, feature_gains array<double>, n_trees int, base double,"
-    " split_features array<tinyint>, split_thresholds array<double>, leaf_values array<double>, failure string"
+    "n_train bigint, predictors array<string>, train_mae double, feature_gains array<double>, n_trees int, base double,"
+    " split_features array<smallint>, split_thresholds array<double>, leaf_values array<double>, failure string"
 )
 
 
@@ -50,33 +50,49 @@ def fit_models(
     rows: DataFrame,
     keys: Sequence[str] = tuple(MODEL_SERIES),
     settings: BoostingSettings = DEFAULT_SETTINGS,
-    rows_per_band: int = ROWS_PER_BAND,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Fit one model per key to encoded training rows, minimising the error weighted by ``wgt_geo_decay``.
+    """Fit one model per key that learns ``target`` from all ``pred_`` columns, which must be numbers.
 
-    A key column named like a setting, such as ``quantile`` or ``depth``, overrides that setting.
-    A band that cannot be fitted has its error in ``failure`` and stops no other.
+    Errors are weighted by the first ``wgt_`` column, or equally without one. A key column named like a setting,
+    such as ``quantile`` or ``depth``, overrides that setting. A key that cannot be fitted has its error in
+    ``failure`` and stops no other. ``rows_per_task`` decides only where the work runs.
     """
-    weight_units = total_weight_units().alias("weight_units")
-    merged = rows.groupBy(*keys, *PREDICTORS, "target").agg(F.count("*").alias("n_rows"), weight_units)
-    banded = skew_join(merged, _bands(rows, keys, rows_per_band), [*keys, BAND_PREDICTOR], "left").fillna(
-        {"from_minute": 0, "to_minute": MINUTES_PER_DAY}
-    )
-    group = [*keys, *BAND]
-    schema = result_schema(banded.select(group), _FITTED_COLUMNS)
+    spark, keys, predictors = rows.sparkSession, list(keys), predictors_of(rows)
+    sums = F.count("*").alias("n_rows"), total_weight_units(rows).alias("weight_units")
+    merged = materialize(rows.groupBy(*keys, *predictors, "target").agg(*sums), "merged-rows")
+    sizes = merged.groupBy(keys).agg(F.count("*").alias("n_merged"), F.sum("n_rows").alias("n_train"))
+    large = sizes.where(F.col("n_merged") > rows_per_task)
+    large_keys = large.collect()
+    schema = result_schema(rows.select(keys), _FITTED_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
-    def fit_group(table: pa.Table) -> pa.Table:
-        key = {name: table[name][0].as_py() for name in group}
-        return pa.Table.from_pylist([key | _fit_band(table, settings, key)], arrow_schema)
-
-    tasks = spread(banded, group, min_tasks=_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    return tasks.groupBy(*group).applyInArrow(fit_group, schema)
-
-
-def total_weight_units() -> Column:
+    def fit_in_task(table: pa.Table) -> pa.Table:
+        key = {name: table[name][0].as_py() for name in keys}
+        fitted = _fit(_as_shard(table, predictors), predictors, settings, key)
+        return pa.Table.from_pylist([{**key, "n_train": pc.sum(table["n_rows"]).as_py(), **fitted}], arrow_schema)
+
+    def fit_on_cluster(size: Row) -> dict:
+        key = {name: size[name] for name in keys}
+        own = merged
+        for name, value in key.items():
+            own = own.where(F.col(name) == value)
+        fitted = _fit(_SpreadRows(materialize(own, "large-series"), predictors), predictors, settings, key)
+        return {**key, "n_train": size.n_train, **fitted}
+
+    small = lookup(merged, materialize(large, "large-keys"), keys, "left_anti") if large_keys else merged
+    tasks = spread(small, keys, min_tasks=_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    models = tasks.groupBy(keys).applyInArrow(fit_in_task, schema)
+    if not large_keys:
+        return models
+    with ThreadPoolExecutor(LARGE_FITS_AT_ONCE) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit_on_cluster), size) for size in large_keys]
+    return models.union(spark.createDataFrame(pa.Table.from_pylist([fit.result() for fit in fits], arrow_schema)))
+
+
+def total_weight_units(rows: DataFrame) -> Column:
     """Aggregate: the rows' weight in whole ten-thousandths, which add up the same in any order."""
-    return F.sum(F.rint(F.col("wgt_geo_decay") * _WEIGHT_UNITS))
+    return F.sum(F.rint(weight_of(rows) * _WEIGHT_UNITS))
 
 
 def result_schema(carried: DataFrame, added_columns: str) -> StructType:
@@ -84,55 +100,61 @@ def result_schema(carried: DataFrame, added_columns: str) -> StructType:
     return StructType([*carried.schema, *StructType.fromDDL(added_columns)]).toNullable()
 
 
-def _bands(rows: DataFrame, keys: Sequence[str], rows_per_band: int) -> DataFrame:
-    """For the keys that need several bands, the band of each minute at which they have rows."""
-    key = Window.partitionBy(*keys)
-    n, total = F.col("count"), F.col("total")
-    rows_before = F.sum(n).over(key.orderBy(BAND_PREDICTOR)) - n
-    own_band = key.orderBy("band").rangeBetween(0, 0)
-    later_bands = key.orderBy(F.desc("band")).rangeBetween(Window.unboundedPreceding, -1)
-    first_minute = F.when(F.col("band") == 0, 0).otherwise(F.min(BAND_PREDICTOR).over(own_band))
-    next_band_minute = F.min(BAND_PREDICTOR).over(later_bands)
-    return (
-        rows.groupBy(*keys, BAND_PREDICTOR)
-        .count()
-        .withColumn("total", F.sum(n).over(key))
-        .where(total > rows_per_band)
-        .withColumn("band", F.floor(rows_before / total * F.ceil(total / rows_per_band)))
-        .select(*keys, BAND_PREDICTOR, first_minute.alias("from_minute"), next_band_minute.alias("to_minute"))
-    )
-
-
-def _fit_band(table: pa.Table, settings: BoostingSettings, key: dict) -> dict:
-    n_train = pc.sum(table["n_rows"]).as_py()
-    table = table.sort_by([(name, "ascending") for name in [*PREDICTORS, "target"]])
-    *columns, target, weight_units = (as_numbers(table[name]) for name in [*PREDICTORS, "target", "weight_units"])
-    weight = weight_units / _WEIGHT_UNITS
+def as_numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column as doubles. Null becomes minus infinity, which goes left at every split."""
+    return column.cast(pa.float64()).fill_null(-np.inf).to_numpy()
+
+
+def usable_models(models: DataFrame) -> DataFrame:
+    """The models whose fit did not fail."""
+    return models.where(F.col("failure").isNull())
+
+
+def _as_shard(rows: pa.Table | pa.RecordBatch, predictors: list[str]) -> trees.Shard:
+    *columns, target, weight_units = (as_numbers(rows[name]) for name in [*predictors, "target", "weight_units"])
+    return trees.Shard(columns, target, weight_units)
+
+
+def _fit(rows: trees.Rows, predictors: list[str], settings: BoostingSettings, key: dict) -> dict:
     try:
-        if not np.isfinite([*columns, target, weight]).all():
-            raise ValueError("a predictor, target or weight is not a finite number")
-        overrides = {name: value for name, value in key.items() if hasattr(settings, name)}
-        ensemble, gains, residual = trees.fit(columns, target, weight, dataclasses.replace(settings, **overrides))
-    except Exception as error:
-        return {"n_train": n_train, "failure": f"{type(error).__name__}: {error}"}
+        settings = dataclasses.replace(settings, **{name: key[name] for name in key if hasattr(settings, name)})
+        in_units = dataclasses.replace(settings, min_leaf_weight=settings.min_leaf_weight * _WEIGHT_UNITS)
+        ensemble, gains, mean_error = trees.boost(rows, in_units)
+    except (ArithmeticError, ValueError) as error:
+        return {"failure": f"{type(error).__name__}: {error}"}
     return {
-        "n_train": n_train,
-        "total_weight": weight.sum(),
-        "total_error": (weight * np.abs(residual)).sum(),
-        "feature_gains": gains,
+        "predictors": predictors,
+        "train_mae": mean_error,
+        "feature_gains": gains / _WEIGHT_UNITS,
         "n_trees": len(ensemble.leaf_values),
         "base": ensemble.base,
-        "split_features": ensemble.split_features.ravel().astype(np.int8),
+        "split_features": ensemble.split_features.ravel().astype(np.int16),
         "split_thresholds": ensemble.split_thresholds.ravel(),
         "leaf_values": ensemble.leaf_values.ravel(),
     }
 
 
-def as_numbers(column: pa.ChunkedArray) -> np.ndarray:
-    """A column as doubles. Null becomes minus infinity, which goes left at every split."""
-    return column.cast(pa.float64()).fill_null(-np.inf).to_numpy()
+@dataclasses.dataclass(frozen=True)
+class _SpreadRows:
+    """One series in a stored table. Tasks keep nothing between questions, so any of them can be lost and rerun."""
+
+    table: DataFrame
+    predictors: list[str]
+
+    def tally(self, question: Callable[[trees.Shard], trees.Tally]) -> trees.Tally:
+        predictors = self.predictors
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch(list(question(_as_shard(batch, predictors))), ["cell", "amount"])
+
+        answers = self.table.mapInArrow(answer, "cell long, amount double")
+        totals = answers.groupBy("cell").sum("amount").toArrow().sort_by("cell")
+        return totals[0].to_numpy(), totals[1].to_numpy()
 
+    def total(self, question: Callable[[trees.Shard], np.ndarray], size: int) -> np.ndarray:
+        def occupied(shard: trees.Shard) -> trees.Tally:
+            amounts = question(shard)
+            return np.flatnonzero(amounts), amounts[amounts != 0].astype(np.float64)
 
-def usable_models(models: DataFrame, keys: Sequence[str] = tuple(MODEL_SERIES)) -> DataFrame:
-    """The models none of whose bands failed."""
-    return lookup(models, models.where(F.col("failure").isNotNull()).select(*keys), list(keys), "left_anti")
+        return np.bincount(*self.tally(occupied), size).astype(np.float64)

@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.functions.numeric import reproducible_sum, weighted_mean
+from queuecast.functions.numeric import weighted_mean
 from queuecast.models.boosting import total_weight_units, usable_models
-from queuecast.schemas import CLOCK_PREDICTORS, DAY_PREDICTORS, MODEL_SERIES, PREDICTORS
+from queuecast.operators.columns import predictors_of
+from queuecast.schemas import DAY_PREDICTORS, MODEL_SERIES
 
 
 def training_report(models: DataFrame, rows: DataFrame, series: DataFrame) -> DataFrame:
     """For each of ``series``, its status and its model's weighted error beside that of the best constant."""
-    error, weight = (reproducible_sum(F.col(name)) for name in ("total_error", "total_weight"))
-    fitted = models.groupBy(*MODEL_SERIES).agg(
-        F.sum("n_train").alias("n_train"),
-        F.count("failure").alias("n_failures"),
-        F.try_divide(error, weight).alias("train_mae"),
-    )
-    status = F.when(F.col("n_failures") == 0, "trained").when(F.col("n_failures") > 0, "failed")
+    fitted = models.select(*MODEL_SERIES, "n_train", "train_mae", "failure")
+    status = F.when(F.isnull("n_train"), "no_training_rows").when(F.isnull("failure"), "trained").otherwise("failed")
     return (
         series.join(fitted, MODEL_SERIES, "left")
         .join(_best_constant_error(rows), MODEL_SERIES, "left")
         .select(
             *MODEL_SERIES,
-            status.otherwise("no_training_rows").alias("status"),
+            status.alias("status"),
             F.zeroifnull("n_train").alias("n_train"),
-            "baseline_mae",
-            F.when(F.col("n_failures") == 0, F.col("train_mae")).alias("train_mae"),
+            F.when(F.isnull("failure"), F.col("baseline_mae")).alias("baseline_mae"),
+            "train_mae",
         )
     )
 
@@ -38,7 +36,7 @@ def _best_constant_error(rows: DataFrame) -> DataFrame:
     series = Window.partitionBy(*MODEL_SERIES)
     return (
         rows.groupBy(*MODEL_SERIES, target)
-        .agg(total_weight_units().alias("weight"))
+        .agg(total_weight_units(rows).alias("weight"))
         .withColumn("reaches_half", 2 * F.sum(weight).over(series.orderBy(target)) >= F.sum(weight).over(series))
         .withColumn("median", F.min(F.when(F.col("reaches_half"), target)).over(series))
         .groupBy(*MODEL_SERIES)
@@ -48,17 +46,24 @@ def _best_constant_error(rows: DataFrame) -> DataFrame:
 
 def feature_importance(models: DataFrame, rows: DataFrame) -> DataFrame:
     """Each predictor's share of the gain from all of a series' splits, and its distinct training values."""
-    gain_by_name = F.map_from_arrays(F.lit(PREDICTORS), "feature_gains")
-    gains = (
-        usable_models(models)
-        .select(*MODEL_SERIES, F.explode(gain_by_name).alias("feature", "gain"))
-        .groupBy(*MODEL_SERIES, "feature")
-        .agg(reproducible_sum(F.col("gain")).alias("gain"))
+    all_gains = F.aggregate("feature_gains", F.lit(0.0), lambda total, gain: total + gain).alias("all_gains")
+    gain_by_name = F.explode(F.map_from_arrays("predictors", "feature_gains")).alias("feature", "gain")
+    gains = usable_models(models).select(*MODEL_SERIES, all_gains, gain_by_name)
+    shares = gains.select(*MODEL_SERIES, "feature", F.zeroifnull(F.try_divide("gain", "all_gains")).alias("importance"))
+    return _count_values(rows).join(shares, [*MODEL_SERIES, "feature"])
+
+
+def _count_values(rows: DataFrame) -> DataFrame:
+    """Predictors that hold for a whole day are reduced to their few combinations before they are unpivoted."""
+    daily = [name for name in predictors_of(rows) if name in DAY_PREDICTORS]
+    others = [name for name in predictors_of(rows) if name not in daily]
+    parts = [(rows.select(*MODEL_SERIES, *daily).distinct(), daily), (rows, others)]
+    unpivoted = (
+        part.select(*MODEL_SERIES, *(F.col(name).cast("double") for name in names)).unpivot(
+            MODEL_SERIES, names, "feature", "value"
+        )
+        for part, names in parts
+        if names
     )
-    in_fixed_order = Window.partitionBy(*MODEL_SERIES).orderBy("feature")
-    all_features = in_fixed_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.zeroifnull(F.try_divide("gain", F.sum("gain").over(all_features)))
-    by_day = rows.select(*MODEL_SERIES, *DAY_PREDICTORS).distinct().unpivot(MODEL_SERIES, None, "feature", "value")
-    by_clock = rows.unpivot(MODEL_SERIES, CLOCK_PREDICTORS, "feature", "value")
-    n_values = by_day.union(by_clock).groupBy(*MODEL_SERIES, "feature").agg(F.count_distinct("value").alias("n_values"))
-    return n_values.join(gains.withColumn("importance", share).drop("gain"), [*MODEL_SERIES, "feature"])
+    values = reduce(lambda some, more: some.union(more), unpivoted)
+    return values.groupBy(*MODEL_SERIES, "feature").agg(F.count_distinct("value").alias("n_values"))

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuecast.functions.localtime import nearest_slot
+from queuecast.functions.localtime import nearest_slot, operating_day, wall_clock
 from queuecast.operators.distribution import lookup, skew_join
 from queuecast.operators.forecasts import ACTUAL_PER_POSTED
 from queuecast.operators.observations import is_ordinary_wait
@@ -22,20 +22,25 @@ from queuecast.schemas import ACTUAL, PARK_DAY, POSTED, PRIORITY, SERIES
 PRIOR_SLOTS = 5
 
 
-def slot_waits(observations: DataFrame, hours: DataFrame) -> DataFrame:
-    """Each series' mean plausible ``wait`` per slot of opening hours; null where it only reported a code."""
+def slot_waits(observations: DataFrame) -> DataFrame:
+    """Each series' mean plausible ``wait`` per slot; null where it only reported a code.
+
+    A slot belongs to the operating day in which it starts, whichever day its readings were taken on.
+    """
     wait = F.col("observed_wait_time")
-    opening = hours.select(*PARK_DAY, "opening_time_with_emh", "closing_time_with_emh_or_party")
-    return (
-        skew_join(observations.where(wait.isNotNull()), opening, PARK_DAY)
-        .where(F.col("observed_at").between(F.col("opening_time_with_emh"), F.col("closing_time_with_emh_or_party")))
-        .groupBy(*SERIES, *PARK_DAY, nearest_slot("observed_at").alias("slot_at"))
+    slots = (
+        observations.where(wait.isNotNull())
+        .groupBy(*SERIES, "park_code", "time_zone", nearest_slot("observed_at").alias("slot_at"))
         .agg(F.avg(F.when(is_ordinary_wait(), wait)).alias("wait"))
     )
+    return slots.withColumn("park_date", operating_day(wall_clock("slot_at"))).drop("time_zone")
 
 
 def guided_slots(slots: DataFrame) -> DataFrame:
-    """Per series, the slots that have a ``guide_wait``, with the series' own ``wait`` unless ``is_gap``."""
+    """Per series, the slots that have a ``guide_wait``, with the series' own ``wait`` unless ``is_gap``.
+
+    A priority queue is guided on every day from its first reading to its last, also where a whole day is missing.
+    """
     wait_type = F.col("wait_time_type")
     measured = slots.where(F.col("wait").isNotNull())
     by_sibling = measured.where(wait_type != PRIORITY).select(
@@ -53,9 +58,15 @@ def guided_slots(slots: DataFrame) -> DataFrame:
         .groupBy(*PARK_DAY)
         .agg(F.collect_list(F.struct("slot_at", "guide_wait")).alias("curve"))
     )
-    priority_days = slots.where(wait_type == PRIORITY).select(*SERIES, *PARK_DAY).distinct()
-    by_park = skew_join(priority_days, park_curves, PARK_DAY).select(
-        *SERIES, *PARK_DAY, F.inline("curve"), F.lit(f"PARK_{POSTED}").alias("guide")
+    spans = (
+        slots.where(wait_type == PRIORITY)
+        .groupBy(*SERIES, "park_code")
+        .agg(F.min("park_date").alias("first_day"), F.max("park_date").alias("last_day"))
+    )
+    by_park = (
+        skew_join(park_curves, spans, "park_code")
+        .where(F.col("park_date").between(F.col("first_day"), F.col("last_day")))
+        .select(*SERIES, *PARK_DAY, F.inline("curve"), F.lit(f"PARK_{POSTED}").alias("guide"))
     )
     own = slots.withColumn("is_gap", F.lit(False))
     return by_sibling.unionByName(by_park).join(own, [*SERIES, *PARK_DAY, "slot_at"], "left").fillna({"is_gap": True})
@@ -84,7 +95,14 @@ def impute(guided: DataFrame, relations: DataFrame) -> DataFrame:
     )
 
 
-def fill_gaps(guided: DataFrame) -> DataFrame:
-    """An estimate for every slot in which a series has no reading but its guide has one."""
+def fill_gaps(guided: DataFrame, hours: DataFrame) -> DataFrame:
+    """An estimate for every slot in which a series has no reading but its guide has one.
+
+    ``is_open`` tells whether the slot lies within extended opening hours, and is null where those are unknown.
+    """
     filled = impute(guided.where("is_gap"), fit_relations(guided))
-    return filled.select(*SERIES, "slot_at", "park_date", "guide", "guide_wait", "imputed_wait", "n_pairs")
+    opening, closing = F.col("opening_time_with_emh"), F.col("closing_time_with_emh_or_party")
+    is_open = F.col("slot_at").between(opening, closing).alias("is_open")
+    return skew_join(filled, hours.select(*PARK_DAY, opening, closing), PARK_DAY, "left").select(
+        *SERIES, "slot_at", "park_date", "guide", "guide_wait", "imputed_wait", "n_pairs", is_open
+    )

@@ -1,112 +1,107 @@
-"""Applying the stored wait models.
-
-Points travel to their model packed by day, and each task gets one band's model with its days. The
-calendar bounds such a group, however many readings or slots the series has.
-"""
+"""Applying the stored wait models. Each task gets one model with a bounded group of its rows or days."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from queuecast.functions.localtime import MINUTES_PER_DAY, slot_start
 from queuecast.models import trees
-from queuecast.models.boosting import BAND, BAND_PREDICTOR, TREE_ARRAYS, as_numbers, result_schema, usable_models
-from queuecast.operators.distribution import skew_join, spread
+from queuecast.models.boosting import TREE_ARRAYS, as_numbers, result_schema, usable_models
+from queuecast.operators.columns import predictors_of
+from queuecast.operators.distribution import lookup, spread
 from queuecast.operators.features import future_points
+from queuecast.operators.forecasts import unpack_scores
 from queuecast.operators.slots import tasks_for
-from queuecast.schemas import CLOCK_PREDICTORS, DAY_PREDICTORS, MODEL_SERIES, PREDICTORS
+from queuecast.schemas import MODEL_SERIES
+from queuecast.sources.workspace import materialize
 
 MODEL_NAME = "boosted_trees"
+ROWS_PER_GROUP = 200_000
 
-# Points that are scored together, few enough for their leaf masks to stay in the processor's cache.
-_POINTS_PER_BLOCK = 1024
+_MODEL_COLUMNS = ["predictors", "n_trees", "base", *TREE_ARRAYS]
 
 
 def score_future(models: DataFrame, future_days: DataFrame) -> DataFrame:
     """One raw ``predicted_wait_time`` per series and free slot of its encoded future days."""
-    stamps = {"meta_observed_at": slot_start(F.col("point")), "model_name": F.lit(MODEL_NAME)}
-    return _score_days(models, future_days, future_points(), MODEL_SERIES).withColumns(stamps).drop("point")
+    return unpack_scores(score_days(models, future_days))
 
 
-def score_rows(models: DataFrame, rows: DataFrame, keys: Sequence[str] = tuple(MODEL_SERIES)) -> DataFrame:
-    """Add ``predicted_wait_time`` to the complete, encoded feature rows whose key has a model.
+def score_days(models: DataFrame, future_days: DataFrame) -> DataFrame:
+    """Per modelled series and future day, its free slots as ``points`` and their ``estimates``.
 
-    Only a day's distinct minutes are scored, however many rows share them.
+    Slots are laid out only once a day has reached its model, and the calendar bounds the days of a series.
     """
-    day = [*keys, "id_park_day_id"]
-    both_minutes = F.col("pred_mins_since_park_open") * MINUTES_PER_DAY + F.col("pred_mins_since_6am")
-    identified = rows.withColumn("point", both_minutes)
-    days = identified.groupBy(*day, "meta_park_code", *DAY_PREDICTORS).agg(
-        F.collect_set(F.struct(F.col("point").alias("points"), *CLOCK_PREDICTORS)).alias("minutes")
-    )
-    points = {name: F.col("minutes")[name] for name in ["points", *CLOCK_PREDICTORS]}
-    estimates = _score_days(models, days, points, keys).drop("meta_park_code")
-    return skew_join(identified, estimates, [*day, "point"]).drop("point")
-
-
-def _score_days(models: DataFrame, days: DataFrame, points: Mapping[str, Column], keys: Sequence[str]) -> DataFrame:
-    """Apply each key's model to the points of its days; keys without a model give no rows.
-
-    Args:
-        models: A stored result of :func:`fit_models`.
-        days: One row per key and ``id_park_day_id``, with the encoded day predictors.
-        points: Three parallel arrays to compute from a day row, once it has reached its model: the two
-            clock predictors, and as ``points`` any integer that identifies each point.
-    """
-    usable, n_tasks = usable_models(models, keys), tasks_for(models)
-    carried, group = [*keys, "id_park_day_id", "meta_park_code"], [*keys, "from_minute"]
-    # Both sides of the cogroup descend from the models, so this side's columns are made new ones.
-    bands = usable.select(group).toDF(*group)
-    per_band = (
-        spread(skew_join(days, bands, list(keys)), group, n_tasks)
-        .sortWithinPartitions(*group, F.desc("id_park_day_id"))
-        .select(*carried, "from_minute", *DAY_PREDICTORS, *(array.alias(name) for name, array in points.items()))
+    n_tasks, carried = tasks_for(models), [*MODEL_SERIES, "id_park_day_id", "meta_park_code"]
+    points = (array.alias(name) for name, array in future_points().items())
+    days = (
+        spread(future_days, MODEL_SERIES, n_tasks)
+        .sortWithinPartitions(*MODEL_SERIES, F.desc("id_park_day_id"))
+        .select(*carried, *predictors_of(future_days), *points)
     )
     schema = result_schema(days.select(carried), "points array<int>, estimates array<double>")
     arrow_schema = to_arrow_schema(schema)
 
-    def score_group(band_days: pa.Table, model: pa.Table) -> pa.Table:
-        if band_days.num_rows == 0:
+    def score_series(own_days: pa.Table, model: pa.Table) -> pa.Table:
+        if not own_days.num_rows or not model.num_rows:
             return arrow_schema.empty_table()
-        return pa.table([*band_days.select(carried).columns, *_score_band(band_days, model)], schema=arrow_schema)
-
-    band_models = spread(usable, group, n_tasks).groupBy(*group)
-    scored = per_band.groupBy(*group).cogroup(band_models).applyInArrow(score_group, schema)
-    unpacked = scored.select("*", F.posexplode("estimates").alias("position", "predicted_wait_time"))
-    return unpacked.select(*carried, F.get("points", "position").alias("point"), "predicted_wait_time")
+        sizes = pc.list_value_length(own_days["points"]).to_numpy()
+        estimates = _estimates(model, own_days, np.repeat(np.arange(len(sizes)), sizes))
+        per_day = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), estimates)
+        return pa.table([*own_days.select([*carried, "points"]).columns, per_day], schema=arrow_schema)
 
+    own_models = spread(_trees_of(models, MODEL_SERIES), MODEL_SERIES, n_tasks).groupBy(MODEL_SERIES)
+    scored = days.groupBy(MODEL_SERIES).cogroup(own_models).applyInArrow(score_series, schema)
+    return scored.withColumn("model_name", F.lit(MODEL_NAME))
 
-def _score_band(days: pa.Table, model: pa.Table) -> tuple[pa.ListArray, pa.ListArray]:
-    n_trees, base, from_minute, to_minute = (model[name][0].as_py() for name in ["n_trees", "base", *BAND])
-    arrays = (model[name][0].values.to_numpy().reshape(n_trees, -1) for name in TREE_ARRAYS)
-    ensemble = trees.Ensemble(base, *arrays)
 
-    def masks_and_rows(name: str, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        thresholds, masks = trees.leaf_masks(ensemble, PREDICTORS.index(name))
-        return masks, np.searchsorted(thresholds, values, side="right")
+def score_rows(
+    models: DataFrame, rows: DataFrame, keys: Sequence[str] = tuple(MODEL_SERIES), rows_per_group: int = ROWS_PER_GROUP
+) -> DataFrame:
+    """Add ``predicted_wait_time`` to the encoded feature rows whose key has a model; ``rows`` is read twice.
 
-    minute = as_numbers(pc.list_flatten(days[BAND_PREDICTOR]))
-    in_band = (minute >= from_minute) & (minute < to_minute)
-    day_of_point = np.repeat(np.arange(days.num_rows), pc.list_value_length(days["points"]).to_numpy())[in_band]
-
-    # Eight predictors are the same all day, so their part of the work is done once per day.
-    per_day = (masks_and_rows(name, as_numbers(days[name])) for name in DAY_PREDICTORS)
-    parts = [(np.bitwise_and.reduce([masks[rows] for masks, rows in per_day]), day_of_point)]
-    parts += [masks_and_rows(name, as_numbers(pc.list_flatten(days[name]))[in_band]) for name in CLOCK_PREDICTORS]
-
-    estimates = np.empty(len(day_of_point))
-    for start in range(0, len(estimates), _POINTS_PER_BLOCK):
-        block = slice(start, start + _POINTS_PER_BLOCK)
-        by_day, by_clock, by_opening = (masks.take(rows[block], axis=0) for masks, rows in parts)
-        estimates[block] = trees.sum_leaves(ensemble, by_day & by_clock & by_opening)
+    The rows of a large key are dealt into several groups, each with a copy of the model.
+    """
+    keys, group, n_tasks = list(keys), [*keys, "row_group"], tasks_for(models)
+    sizes = materialize(rows.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_group).alias("n_groups")), "key-sizes")
+    dealt = lookup(rows, sizes, keys).select(
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), "n_groups").alias("row_group")
+    )
+    every_group = F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1))
+    copies = lookup(_trees_of(models, keys), sizes, keys).withColumn("row_group", every_group)
+    schema = result_schema(rows, "predicted_wait_time double")
+    arrow_schema = to_arrow_schema(schema)
 
-    offsets = np.searchsorted(day_of_point, np.arange(days.num_rows + 1)).astype(np.int32)
-    points = pc.list_flatten(days["points"]).to_numpy()[in_band]
-    return pa.ListArray.from_arrays(offsets, points), pa.ListArray.from_arrays(offsets, estimates)
+    def score_group(own_rows: pa.Table, model: pa.Table) -> pa.Table:
+        if not own_rows.num_rows or not model.num_rows:
+            return arrow_schema.empty_table()
+        return pa.table([*own_rows.columns[:-1], _estimates(model, own_rows)], schema=arrow_schema)
+
+    sides = [spread(side, group, n_tasks).groupBy(group) for side in (dealt, copies)]
+    return sides[0].cogroup(sides[1]).applyInArrow(score_group, schema)
+
+
+def _trees_of(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return usable_models(models).select(*keys, *_MODEL_COLUMNS)
+
+
+def _estimates(model: pa.Table, rows: pa.Table, row_of_point: np.ndarray | None = None) -> np.ndarray:
+    """An estimate per row; or per point, where some predictors are arrays with a value for each of a row's points."""
+    names, n_trees, base = (model[name][0].as_py() for name in _MODEL_COLUMNS[:3])
+    ensemble = trees.Ensemble(base, *(model[name][0].values.to_numpy().reshape(n_trees, -1) for name in TREE_ARRAYS))
+    if row_of_point is None:
+        return trees.predict(ensemble, [as_numbers(rows[name]) for name in names])
+    per_point, per_row = [], []
+    for feature, name in enumerate(names):
+        if pa.types.is_list(rows[name].type):
+            per_point.append(trees.open_leaves(ensemble, feature, as_numbers(pc.list_flatten(rows[name]))))
+        else:
+            masks, chosen = trees.open_leaves(ensemble, feature, as_numbers(rows[name]))
+            per_row.append(masks[chosen])
+    # Most predictors are the same all day, so their part of the work is done once per day.
+    return trees.combine(ensemble, [(np.bitwise_and.reduce(per_row), row_of_point), *per_point])

@@ -20,7 +20,8 @@ PRIOR_ROWS = 20
 
 def sellout_examples(features: DataFrame) -> DataFrame:
     """The complete PRIORITY feature rows, labelled ``is_sold_out``."""
-    is_example = (F.col("meta_wait_time_type") == PRIORITY) & F.col("target").isNotNull() & has_all_predictors()
+    is_measured = F.col("target").isNotNull() & has_all_predictors(features)
+    is_example = (F.col("meta_wait_time_type") == PRIORITY) & is_measured
     return features.where(is_example).withColumn("is_sold_out", F.col("target") == SOLD_OUT)
 
 

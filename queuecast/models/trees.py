@@ -1,21 +1,38 @@
-"""The array arithmetic that one task performs to fit or apply one ensemble of boosted trees.
+"""The array arithmetic that fits or applies one ensemble of boosted trees.
 
 The method is gradient boosting for a quantile of the target, with row subsampling; at the median it
 minimises absolute error (Friedman, "Greedy Function Approximation", 2001, and "Stochastic Gradient
 Boosting", 2002). Trees are complete and stored level by level: node ``i`` has children ``2i + 1`` and
 ``2i + 2``, and a node that does not split has an infinite threshold, which sends every row left.
+
+The learner, :func:`boost`, never sees a row. It asks for histograms, which add up over any division of the rows
+into shards, and which are exact if the weights are whole numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
+from queuecast.functions.hashing import scramble
+
 # The leaves of a tree are handled as the bits of one 64-bit word.
 MAX_DEPTH = 6
+# Leaves take their quantile from residuals counted in this many cells on either side of zero.
+RESIDUAL_CELLS = 128
+# Leaf values and errors are multiples of this, so that their sums do not depend on the order of addition.
+QUANTUM = 2.0**-20
+# Values are tallied by their leading 16 binary digits. The other bits of the double number the tally.
+_TALLY_BITS = (1 << 37) - 1
+# Rows that are scored together, few enough for their leaf masks to stay in the processor's cache.
+_ROWS_PER_BLOCK = 1024
+
+# Distinct cells in ascending order, and the amount in each.
+Tally = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -52,34 +69,143 @@ class Ensemble(NamedTuple):
     leaf_values: np.ndarray
 
 
-def weighted_quantiles(
-    values: np.ndarray, weights: np.ndarray, groups: np.ndarray, n_groups: int, q: float
-) -> np.ndarray:
-    """The weighted ``q`` quantile of the values in each numbered group, 0 for a group without weight."""
-    totals = np.bincount(groups, weights, n_groups)
-    if not totals.any():
-        return totals
-    order = np.argsort(values)
-    order = order[np.argsort(groups[order].astype(np.uint8), kind="stable")]
-    positions = np.searchsorted(np.cumsum(weights[order]), np.cumsum(totals) - (1 - q) * totals)
-    return np.where(totals > 0, values[order[np.minimum(positions, len(order) - 1)]], 0.0)
-
-
 class _Bins:
     """Every predictor cut into bins of similar size. Bins are numbered across all predictors."""
 
-    def __init__(self, columns: Sequence[np.ndarray], max_bins: int):
-        edges = [np.unique(column) for column in columns]
+    def __init__(self, value_counts: Sequence[Tally], max_bins: int):
         shares = np.arange(max_bins) / max_bins
-        edges = [
-            own if len(own) <= max_bins else np.unique(np.quantile(column, shares, method="lower"))
-            for own, column in zip(edges, columns)
+        self._edges = [
+            values if len(values) <= max_bins else np.unique(_quantile(values, counts, shares))
+            for values, counts in value_counts
         ]
-        sizes = [len(own) for own in edges]
-        self.lower_edge = np.concatenate(edges)
-        self.feature = np.repeat(np.arange(len(columns)), sizes)
-        local = [np.searchsorted(own, column, side="right") - 1 for own, column in zip(edges, columns)]
-        self.of_rows = np.array(local) + (np.cumsum(sizes) - sizes)[:, None]
+        self.feature = np.repeat(np.arange(len(self._edges)), [len(own) for own in self._edges])
+        self.upper_edge = np.concatenate([np.append(own[1:], np.inf) for own in self._edges])
+
+    def of_rows(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """The bins of rows, by predictor and row."""
+        local = [np.searchsorted(own[1:], column, side="right") for own, column in zip(self._edges, columns)]
+        return np.array(local) + np.searchsorted(self.feature, np.arange(len(columns)))[:, None]
+
+
+@dataclass
+class _Progress:
+    """A fit so far: per finished tree its nodes' last left bins and its leaves, and the levels of the next tree."""
+
+    settings: BoostingSettings
+    bins: _Bins
+    base: float
+    longest_step: float
+    cuts: list[np.ndarray] = field(default_factory=list)
+    leaves: list[np.ndarray] = field(default_factory=list)
+    levels: list[np.ndarray] = field(default_factory=list)
+
+    def ensemble(self) -> Ensemble:
+        n_leaves = 2**self.settings.depth
+        cuts, leaves = np.array(self.cuts, np.intp).reshape(-1, n_leaves - 1), np.reshape(self.leaves, (-1, n_leaves))
+        return Ensemble(self.base, self.bins.feature[cuts], self.bins.upper_edge[cuts], leaves)
+
+
+class Rows(Protocol):
+    """Training rows, wherever they lie. Both methods add up the answers of all shards to a question."""
+
+    def tally(self, question: Callable[[Shard], Tally]) -> Tally:
+        """For answers that name their cells."""
+
+    def total(self, question: Callable[[Shard], np.ndarray], size: int) -> np.ndarray:
+        """For answers that are flat arrays of a known size."""
+
+
+class Shard:
+    """Rows in memory. A shard can answer at any point of a fit, and reuses its work if it is asked in order."""
+
+    def __init__(self, columns: Sequence[np.ndarray], target: np.ndarray, weight: np.ndarray):
+        self._columns, self._target, self._weight = columns, target, weight
+        self._n_trees: int | None = None
+
+    def tally(self, question: Callable[[Shard], Tally]) -> Tally:
+        """The answer of this shard alone."""
+        return question(self)
+
+    def total(self, question: Callable[[Shard], np.ndarray], size: int) -> np.ndarray:
+        """The answer of this shard alone."""
+        return question(self).reshape(size)
+
+    def value_counts(self) -> Tally:
+        """Numbered tallies: the rows per value of each predictor and of the target, then the weight per target."""
+        tallied = enumerate([*self._columns, self._target, self._target])
+        cells = np.concatenate([(values + 0.0).view(np.int64) & ~_TALLY_BITS | number for number, values in tallied])
+        distinct, positions = np.unique(cells, return_inverse=True)
+        return distinct, np.bincount(positions, np.append(np.ones(len(cells) - len(self._weight)), self._weight))
+
+    def split_histograms(self, progress: _Progress) -> np.ndarray:
+        """By node and bin, the weight of the sampled rows; then the same with the signs of their residuals."""
+        self._follow(progress)
+        n_bins = len(progress.bins.feature)
+        cells = (self._sampled_bins + self._node[self._sample] * n_bins).ravel()
+        return np.concatenate([np.bincount(cells, amounts, n_bins << self._level) for amounts in self._sampled_amounts])
+
+    def residual_histograms(self, progress: _Progress) -> np.ndarray:
+        """By leaf and residual cell, the weight of the rows left out; then that of the sampled rows."""
+        self._follow(progress)
+        n_leaves, n_cells = 1 << self._level, 2 * RESIDUAL_CELLS + 1
+        scaled = ((self._target - self._estimate) / progress.longest_step).clip(-1, 1)
+        cells = np.rint((scaled + 1) * RESIDUAL_CELLS).astype(np.intp) + self._node * n_cells
+        cells[self._sample] += n_leaves * n_cells
+        return np.bincount(cells, self._weight, 2 * n_leaves * n_cells)
+
+    def error_sums(self, ensemble: Ensemble) -> np.ndarray:
+        """The weighted absolute error as its whole part and the rest, each of which adds up exactly."""
+        rest, whole = np.modf(_quantised(self._weight * np.abs(self._target - predict(ensemble, self._columns))))
+        return np.array([whole.sum(), rest.sum()])
+
+    def _follow(self, progress: _Progress) -> None:
+        """Bring each row's estimate, its being sampled, and its node in the growing tree up to date."""
+        n_rows, n_trees = len(self._target), len(progress.leaves)
+        if self._n_trees is None:
+            self._bins, self._hash = progress.bins.of_rows(self._columns), np.ones(n_rows, np.uint64)
+            for values in [*self._columns, self._target]:
+                self._hash = scramble(self._hash ^ (values + 0.0).view(np.uint64))
+        if self._n_trees != n_trees:
+            if self._n_trees == n_trees - 1 and self._level == progress.settings.depth:
+                self._estimate += progress.leaves[-1][self._node]
+            else:
+                self._estimate = predict(progress.ensemble(), self._columns)
+            draw = (scramble(self._hash + np.uint64(n_trees)) >> 11) / 2.0**53
+            sample = self._sample = np.flatnonzero(draw < progress.settings.subsample)
+            signed = self._weight[sample] * np.sign(self._target[sample] - self._estimate[sample])
+            self._sampled_amounts = [np.tile(amounts, len(self._columns)) for amounts in (self._weight[sample], signed)]
+            self._sampled_bins = self._bins.take(sample, axis=1)
+            self._n_trees, self._level, self._node = n_trees, 0, np.zeros(n_rows, np.intp)
+        for cuts in progress.levels[self._level :]:
+            own_bin = self._bins.take((progress.bins.feature[cuts] * n_rows)[self._node] + np.arange(n_rows))
+            self._node, self._level = 2 * self._node + (own_bin > cuts[self._node]), self._level + 1
+
+
+def _quantised(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / QUANTUM) * QUANTUM
+
+
+def _quantile(ascending: np.ndarray, amounts: np.ndarray, share: float | np.ndarray) -> np.ndarray:
+    """The first value at which the running amount reaches a share of the whole."""
+    running = np.cumsum(amounts)
+    return ascending[np.searchsorted(running, share * running[-1])]
+
+
+def _start(rows: Rows, settings: BoostingSettings) -> tuple[_Progress, float]:
+    """The bins and the best constant, and the rows' total weight."""
+    cells, amounts = rows.tally(Shard.value_counts)
+    values, numbers = (cells & ~_TALLY_BITS).view(np.float64), cells & _TALLY_BITS
+    if not np.isfinite([values, amounts]).all():
+        raise ValueError("a predictor, target or weight is not a finite number")
+    order = np.lexsort((values, numbers))
+    parts = np.split(order, np.flatnonzero(np.diff(numbers[order])) + 1)
+    *value_counts, (targets, counts), (_, weights) = ((values[part], amounts[part]) for part in parts)
+    base = _quantile(targets, weights if weights.any() else counts, settings.quantile)
+    # An outer quantile of a small leaf can be a wild reading, so no step may exceed the usual spread.
+    others = np.argsort(np.abs(targets - base), kind="stable")[1:]
+    longest_step = _quantile(np.abs(targets - base)[others], counts[others], 0.9) if len(others) else 1.0
+    bins = _Bins(value_counts, settings.max_bins)
+    return _Progress(settings, bins, float(_quantised(base)), longest_step), weights.sum()
 
 
 def _best_splits(
@@ -99,63 +225,72 @@ def _best_splits(
     return gain.argmax(axis=1), gain.max(axis=1) * total_weight[:, 0]
 
 
-def _grow(
-    bins: _Bins, sample: np.ndarray, weight: np.ndarray, gradient: np.ndarray, settings: BoostingSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grow one tree on the sampled rows. Returns each node's last left bin and gain, and every row's leaf."""
-    n_features, n_rows = bins.of_rows.shape
-    n_bins, rows = len(bins.feature), np.arange(n_rows)
-    sampled_bins = bins.of_rows.take(sample, axis=1)
-    sums = np.tile(weight, n_features), np.tile(weight * gradient, n_features)
-    node = np.zeros(n_rows, dtype=np.intp)
-    cuts, gains = [], []
+def _grow(rows: Rows, progress: _Progress) -> np.ndarray:
+    """Choose the splits of the next tree level by level. Returns the gain of each node."""
+    settings, feature, gains = progress.settings, progress.bins.feature, []
     for level in range(settings.depth):
-        cells = (sampled_bins + node[sample] * n_bins).ravel()
-        histograms = (np.bincount(cells, values, n_bins << level).reshape(-1, n_bins) for values in sums)
-        cut, gain = _best_splits(*histograms, bins.feature, settings.min_leaf_weight)
+        histograms = rows.total(partial(Shard.split_histograms, progress=progress), 2 * len(feature) << level)
+        weight, signed_weight = histograms.reshape(2, -1, len(feature))
+        # The gradient is half the residual's sign, plus a constant that changes no gain.
+        cut, gain = _best_splits(weight, signed_weight / 2, feature, settings.min_leaf_weight)
         splits = gain > 1e-9
-        cuts.append(np.where(splits, cut, n_bins - 1))
+        progress.levels.append(np.where(splits, cut, len(feature) - 1))
         gains.append(gain * splits)
-        node = 2 * node + (bins.of_rows.take((bins.feature[cuts[-1]] * n_rows)[node] + rows) > cuts[-1][node])
-    return np.concatenate(cuts), np.concatenate(gains), node
-
-
-def fit(
-    columns: Sequence[np.ndarray], target: np.ndarray, weight: np.ndarray, settings: BoostingSettings
-) -> tuple[Ensemble, np.ndarray, np.ndarray]:
-    """Fit an ensemble. Returns it, each predictor's total gain, and the residuals of the given rows."""
-    bins, q = _Bins(columns, settings.max_bins), settings.quantile
-    everyone = np.zeros(len(target), dtype=np.intp)
-    base = weighted_quantiles(target, weight if weight.any() else weight + 1, everyone, 1, q)[0]
-    residual = target - base
-    # An outer quantile of a small leaf can be a wild reading, so no step may exceed the usual spread.
-    longest_step = np.quantile(np.abs(residual[residual != 0]), 0.9) if residual.any() else 0.0
-    random = np.random.default_rng(0)
-    cuts, leaves, progress = [], [], []
-    feature_gains = np.zeros(len(columns))
-
-    def loss(rows_weight: np.ndarray) -> float:
-        return (rows_weight * residual * (q - (residual < 0))).sum()
-
+    return np.concatenate(gains)
+
+
+def _finish_tree(rows: Rows, progress: _Progress) -> float:
+    """Give the grown tree its leaf values. Returns how much it lowers the loss of the rows that it has not seen."""
+    q, residuals = progress.settings.quantile, np.linspace(-1, 1, 2 * RESIDUAL_CELLS + 1) * progress.longest_step
+    size = 2 * len(residuals) << progress.settings.depth
+    histograms = rows.total(partial(Shard.residual_histograms, progress=progress), size)
+    left_out, sampled = histograms.reshape(2, -1, len(residuals))
+    filled, leaves = sampled.any(axis=1), np.zeros(len(sampled))
+    running = sampled[filled].cumsum(axis=1)
+    steps = residuals[(running >= q * running[:, -1:]).argmax(axis=1)]
+    leaves[filled] = _quantised(progress.settings.learning_rate * steps)
+    progress.cuts.append(np.concatenate(progress.levels))
+    progress.leaves.append(leaves)
+    progress.levels.clear()
+    after = residuals - leaves[filled, None]
+    return (left_out[filled] * (residuals * (q - (residuals < 0)) - after * (q - (after < 0)))).sum()
+
+
+def boost(rows: Rows, settings: BoostingSettings) -> tuple[Ensemble, np.ndarray, float | None]:
+    """Fit an ensemble. Returns it, each predictor's total gain, and its weighted mean absolute error, if any."""
+    progress, total_weight = _start(rows, settings)
+    gains, improvements = [], []
     for _ in range(settings.max_rounds):
-        is_sampled = random.random(len(target)) < settings.subsample
-        sample, left_out = np.flatnonzero(is_sampled), weight * ~is_sampled
-        gradient = np.sign(residual[sample]) / 2 + q - 0.5
-        cut, gain, leaf = _grow(bins, sample, weight[sample], gradient, settings)
-        steps = weighted_quantiles(residual[sample], weight[sample], leaf[sample], 2**settings.depth, q)
-        cuts.append(cut)
-        leaves.append(settings.learning_rate * steps.clip(-longest_step, longest_step))
-        feature_gains += np.bincount(bins.feature[cut], gain, len(columns))
-        before = loss(left_out)
-        residual -= leaves[-1][leaf]
-        progress.append(before - loss(left_out))
-        lately = sum(progress[-settings.patience :])
-        if len(progress) >= settings.patience and lately <= settings.tolerance * sum(progress):
+        gains.append(_grow(rows, progress))
+        improvements.append(_finish_tree(rows, progress))
+        lately = sum(improvements[-settings.patience :])
+        if len(improvements) >= settings.patience and lately <= settings.tolerance * sum(improvements):
             break
+    ensemble = progress.ensemble()
+    feature_gains = np.bincount(ensemble.split_features.ravel(), np.ravel(gains), progress.bins.feature[-1] + 1)
+    error = rows.total(partial(Shard.error_sums, ensemble=ensemble), 2).sum()
+    return ensemble, feature_gains, error / total_weight if total_weight else None
+
+
+def predict(ensemble: Ensemble, columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The estimate for each row."""
+    return combine(ensemble, [open_leaves(ensemble, feature, column) for feature, column in enumerate(columns)])
+
+
+def open_leaves(ensemble: Ensemble, feature: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`leaf_masks` of one predictor, and which of them applies to each of its values."""
+    thresholds, masks = leaf_masks(ensemble, feature)
+    return masks, np.searchsorted(thresholds, values, side="right")
+
 
-    cuts = np.array(cuts)
-    first_right_value = np.append(bins.lower_edge[1:], np.inf)
-    return Ensemble(base, bins.feature[cuts], first_right_value[cuts], np.array(leaves)), feature_gains, residual
+def combine(ensemble: Ensemble, parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The estimate for each row, from the :func:`open_leaves` of all predictors."""
+    estimates = np.empty(len(parts[0][1]))
+    for start in range(0, len(estimates), _ROWS_PER_BLOCK):
+        block = slice(start, start + _ROWS_PER_BLOCK)
+        still_open = reduce(np.bitwise_and, (masks.take(chosen[block], axis=0) for masks, chosen in parts))
+        estimates[block] = sum_leaves(ensemble, still_open)
+    return estimates
 
 
 def leaf_masks(ensemble: Ensemble, feature: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,8 +310,8 @@ def leaf_masks(ensemble: Ensemble, feature: int) -> tuple[np.ndarray, np.ndarray
     return thresholds, np.bitwise_and.accumulate(masks)
 
 
-def sum_leaves(ensemble: Ensemble, open_leaves: np.ndarray) -> np.ndarray:
+def sum_leaves(ensemble: Ensemble, still_open: np.ndarray) -> np.ndarray:
     """The estimates of rows from their open leaves, an array of shape (rows, trees)."""
     n_trees, n_leaves = ensemble.leaf_values.shape
-    leaf_from_one = np.bitwise_count(open_leaves ^ (open_leaves - 1))
+    leaf_from_one = np.bitwise_count(still_open ^ (still_open - 1))
     return ensemble.base + ensemble.leaf_values.take(leaf_from_one + (np.arange(n_trees) * n_leaves - 1)).sum(axis=1)

@@ -4,12 +4,23 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Role prefixes in the order in which their columns are stored.
 ROLES = ("id_", "meta_", "target", "pred_", "wgt_")
 
 
+def predictors_of(table: DataFrame) -> list[str]:
+    """The columns that a model learns from."""
+    return [name for name in table.columns if name.startswith("pred_")]
+
+
+def weight_of(table: DataFrame) -> Column:
+    """What each row weighs in training: its first weight column, or 1 if there is none."""
+    return next((F.col(name) for name in table.columns if name.startswith("wgt_")), F.lit(1.0))
+
+
 def order_by_role(table: DataFrame) -> DataFrame:
     """Identifiers, metadata, target, predictors and weights, then any other columns alphabetically."""
     with_role = [name for role in ROLES for name in table.columns if name.startswith(role)]

@@ -11,6 +11,7 @@ from queuecast.functions.waits import crowd_level
 from queuecast.operators.distribution import compute_once, keep_greatest, lookup
 from queuecast.operators.entities import standby_entities
 from queuecast.operators.forecasts import posted_forecasts
+from queuecast.operators.observations import valid_readings, with_local_time
 from queuecast.schemas import CROWD_CALENDAR, ENTITY_DAY, MIDDAY_AVERAGE, POSTED, THRESHOLDS
 from queuecast.sources.tables import require_columns
 
@@ -40,6 +41,12 @@ def counts_for_midday(minutes: tuple[int, int] = OBSERVED_MIDDAY_MINUTES) -> Col
     return (F.col("wait_time_type") == POSTED) & F.col("observed_wait_time").isNotNull() & is_midday
 
 
+def midday_readings(facts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The valid readings that count for a midday average. Settling only these spares the others a shuffle."""
+    posted = facts.where((F.col("wait_time_type") == POSTED) & F.col("wait_time_minutes").isNotNull())
+    return with_local_time(valid_readings(posted, profiles)).where(counts_for_midday())
+
+
 def observed_daily_averages(observations: DataFrame, minutes: tuple[int, int] = OBSERVED_MIDDAY_MINUTES) -> DataFrame:
     """Each standby entity's mean posted wait over the given ``minutes`` of each operating day."""
     return (

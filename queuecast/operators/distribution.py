@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queuecast.functions.localtime import DAY
 from queuecast.sources.filesystem import Folder
 
 # Compressed bytes on disk up to which a dimension is sent to every executor.
@@ -15,6 +18,8 @@ BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 BROADCAST_FILES = 64
 # Rows up to which their 8-byte fingerprints are sent to every executor.
 BROADCAST_FINGERPRINTS = 2_000_000
+# Values or ranges up to which a filter names them, so that a scan can skip files and pages.
+FILTER_TERMS = 100
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -88,6 +93,23 @@ def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(wanted, fingerprint == F.col("wanted_fingerprint"), "left_semi")
 
 
+def among_values_of(rows: DataFrame, name: str) -> Column:
+    """A filter on column ``name`` that a scan can use, true at least for the values that ``rows`` have there."""
+    values = [row[0] for row in rows.select(name).distinct().take(FILTER_TERMS + 1)]
+    return F.col(name).isin(values) if len(values) <= FILTER_TERMS else F.lit(True)
+
+
+def within_ranges_of(rows: DataFrame, name: str) -> Column:
+    """The same for dates or instants: one range per month or so, so that a late row does not widen the others."""
+    is_date = (name, "date") in rows.dtypes
+    number = F.unix_date(name) if is_date else F.unix_micros(name)
+    restore = F.date_from_unix_date if is_date else F.timestamp_micros
+    month = F.floor(number / (32 if is_date else 32 * DAY))
+    ranges = rows.where(number.isNotNull()).groupBy(month).agg(F.min(number), F.max(number)).take(FILTER_TERMS + 1)
+    terms = (F.col(name).between(restore(F.lit(first)), restore(F.lit(last))) for _, first, last in ranges)
+    return reduce(operator.or_, terms, F.lit(False)) if len(ranges) <= FILTER_TERMS else F.lit(True)
+
+
 def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct ``rows`` for which ``known`` has no equal row; nulls are equal.
 

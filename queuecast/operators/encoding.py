@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from queuecast.operators.distribution import compute_once, lookup, spread
 from queuecast.operators.features import FeatureSet
-from queuecast.schemas import TEXT_PREDICTORS
+from queuecast.schemas import MODEL_SERIES, SERIES
 
 UNKNOWN_LEVEL = "__unknown__"
 
@@ -34,10 +34,24 @@ def fit_encoders(features: DataFrame) -> DataFrame:
     return levels.withColumn("code", F.row_number().over(in_order))
 
 
-def fit_feature_set_encoders(features: FeatureSet) -> DataFrame:
-    """:func:`fit_encoders` over observations and placeholders, without unpacking the placeholders."""
-    columns = ["id_entity_code", *TEXT_PREDICTORS]
-    return fit_encoders(features.observed.select(columns).unionByName(features.future.select(columns)))
+def fit_feature_set_encoders(features: FeatureSet, *more_rows: DataFrame) -> DataFrame:
+    """:func:`fit_encoders` over observations, placeholders and any ``more_rows``, without unpacking the placeholders."""
+    rows = features.observed.select("id_entity_code", *_predictors_of_type(features.observed, "string"))
+    for more in (features.future, *more_rows):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return fit_encoders(rows)
+
+
+def attach_encoders(models: DataFrame, encoders: DataFrame) -> DataFrame:
+    """Add its entity's codes to each model as ``encoder``, since its trees make sense only with those."""
+    codes = F.sort_array(F.collect_list(F.struct("feature", "level", "code"))).alias("encoder")
+    per_entity = encoders.groupBy(F.col("entity_code").alias("id_entity_code")).agg(codes)
+    return lookup(models, per_entity, "id_entity_code", "left")
+
+
+def attached_encoders(models: DataFrame) -> DataFrame:
+    """The encoders that :func:`attach_encoders` added, per series."""
+    return models.select(*MODEL_SERIES, F.inline("encoder")).withColumnsRenamed(dict(zip(MODEL_SERIES, SERIES)))
 
 
 def encode(features: DataFrame, encoders: DataFrame) -> DataFrame:
@@ -45,11 +59,13 @@ def encode(features: DataFrame, encoders: DataFrame) -> DataFrame:
 
     A null or unseen level takes the unknown level's code. An entity's codes, a few hundred because
     they name calendar days, are gathered into maps, so one join serves all predictors.
+    Encoders with a ``wait_time_type`` apply to that series only.
     """
     names = _predictors_of_type(features, "string")
     encoded = features
     if names:
-        with_codes = lookup(features, _codebooks(encoders), "id_entity_code", "left")
+        codebooks = _codebooks(encoders)
+        with_codes = lookup(features, codebooks, codebooks.columns[:-1], "left")
         encoded = compute_once(with_codes, **{name: _code(name) for name in names})
     day_counts = {name: F.unix_date(name) + DAYS_BEFORE_1970 for name in _predictors_of_type(features, "date")}
     instants = {name: F.unix_millis(name) for name in _predictors_of_type(features, "timestamp")}
@@ -71,14 +87,16 @@ def _codebooks(encoders: DataFrame) -> DataFrame:
     def as_map(key: str, value: str) -> Column:
         return F.map_from_entries(F.collect_list(F.struct(key, value))).alias("codes")
 
+    owner = [name for name in SERIES if name in encoders.columns]
     return (
         spread(encoders, ["entity_code"])
-        .groupBy("entity_code", "feature", _page(F.col("level")).alias("page"))
+        .groupBy(*owner, "feature", _page(F.col("level")).alias("page"))
         .agg(as_map("level", "code"))
-        .groupBy("entity_code", "feature")
+        .groupBy(*owner, "feature")
         .agg(as_map("page", "codes"))
-        .groupBy(F.col("entity_code").alias("id_entity_code"))
+        .groupBy(owner)
         .agg(as_map("feature", "codes"))
+        .withColumnsRenamed(dict(zip(SERIES, MODEL_SERIES)))
     )
 
 

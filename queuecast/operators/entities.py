@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
+import sys
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
 from queuecast.functions.localtime import local_date, wall_clock
 from queuecast.functions.parsing import may_fall_within, zoned_instant
-from queuecast.operators.distribution import keep_greatest, lookup
+from queuecast.operators.distribution import FILTER_TERMS, keep_greatest, lookup
 from queuecast.schemas import ACTUAL, POSTED, PRIORITY, PRIORITY_QUEUE, STANDBY_QUEUE
 
 
@@ -98,6 +102,21 @@ def active_codes(facts: DataFrame, parks: DataFrame, clock: RunClock) -> DataFra
     return latest_observations(recent, parks).where(is_active(clock)).select("entity_code")
 
 
+def readings_of(facts: DataFrame, entity_code: str) -> DataFrame:
+    """The raw readings of one upper-case code. A code has few spellings, and naming them lets the scan skip the rest."""
+    letters = [letter for letter in map(chr, range(sys.maxunicode + 1)) if letter.upper() in entity_code]
+
+    def spellings(rest: str) -> Iterator[str]:
+        if not rest:
+            yield ""
+        for letter in (letter for letter in letters if rest.startswith(letter.upper())):
+            yield from (letter + tail for tail in spellings(rest.removeprefix(letter.upper())))
+
+    few = list(itertools.islice(spellings(entity_code), FILTER_TERMS + 1))
+    named = facts.where(F.col("entity_code").isin(few)) if len(few) <= FILTER_TERMS else facts
+    return named.where(F.upper("entity_code") == entity_code)
+
+
 def entity_slices(facts: DataFrame, codes: DataFrame) -> DataFrame:
     """Every raw reading of the given entities, under the upper-cased code."""
     readings = facts.withColumn("entity_code", F.upper("entity_code"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from queuecast.clock import RunClock
 from queuecast.functions.localtime import DAY, MINUTE, SLOT_MINUTES, elapsed, mins_since_6am, slot_start, wall_clock
 from queuecast.functions.waits import recency_weight
+from queuecast.operators.columns import predictors_of
 from queuecast.operators.distribution import skew_join, spread
 from queuecast.operators.entities import entity_series
 from queuecast.operators.observations import OBSERVATION_KEY
@@ -46,6 +47,7 @@ FEATURE_COLUMNS = [
 # Targets that a model may learn from. The sold-out code lies above this range.
 LOWEST_TARGET, HIGHEST_TARGET = -100, 7000
 
+_SCHEDULE = [*PARK_DAY, "opening_time", "opening_hour", "closing_hour", "hours_open", "emh_morning", "emh_evening"]
 _FEATURE_NAMES = {
     "park_date": "id_park_day_id",
     "entity_code": "id_entity_code",
@@ -94,17 +96,19 @@ def feature_park_days(observations: DataFrame, profiles: DataFrame, clock: RunCl
     return observations.select(PARK_DAY).unionByName(future.select(PARK_DAY)).distinct()
 
 
+def hours_as_predictors(hours: DataFrame) -> DataFrame:
+    """Each park day's ``opening_time`` and hours predictors, under the feature table's names."""
+    return hours.select(_SCHEDULE).withColumnsRenamed(_FEATURE_NAMES)
+
+
 def with_day_predictors(rows: DataFrame, calendar: DataFrame, hours: DataFrame) -> DataFrame:
     """Add the predictors that hold for a whole park day, and switch to the feature table's names.
 
     Where a dimension lacks the day or the park, its predictors are null. Also works on a stream.
     """
     kinds_of_day = calendar.select("park_date", "date_group_id", "season", "season_year")
-    schedule = hours.select(
-        *PARK_DAY, "opening_time", "opening_hour", "closing_hour", "hours_open", "emh_morning", "emh_evening"
-    )
     return (
-        skew_join(rows, schedule, PARK_DAY, "left")
+        skew_join(rows, hours.select(_SCHEDULE), PARK_DAY, "left")
         .join(F.broadcast(kinds_of_day), "park_date", "left")
         .withColumn("property_code", F.upper("property_code"))
         .withColumnsRenamed(_FEATURE_NAMES)
@@ -116,7 +120,8 @@ def observation_features(observations: DataFrame, calendar: DataFrame, hours: Da
     return _with_clock_features(with_day_predictors(observations, calendar, hours), wall_clock(F.lit(clock.instant)))
 
 
-def _minutes_since_opening(instant: Column) -> Column:
+def minutes_since_opening(instant: Column) -> Column:
+    """Whole minutes from the row's ``opening_time`` to ``instant``."""
     return F.rint(elapsed("opening_time", instant, MINUTE)).cast("int")
 
 
@@ -133,7 +138,7 @@ def future_points() -> dict[str, Column]:
     return {
         "points": points,
         "pred_mins_since_6am": along_the_day(lambda slot_at: mins_since_6am(slot_wall_clock(slot_at))),
-        "pred_mins_since_park_open": along_the_day(_minutes_since_opening),
+        "pred_mins_since_park_open": along_the_day(minutes_since_opening),
     }
 
 
@@ -141,20 +146,26 @@ def _with_clock_features(rows: DataFrame, run_wall_clock: Column) -> DataFrame:
     return rows.withColumns(
         {
             "pred_mins_since_6am": mins_since_6am(F.col("wall_clock")),
-            "pred_mins_since_park_open": _minutes_since_opening(F.col("meta_observed_at")),
+            "pred_mins_since_park_open": minutes_since_opening(F.col("meta_observed_at")),
             "wgt_geo_decay": recency_weight((run_wall_clock - F.col("wall_clock")) / DAY),
         }
     ).select(FEATURE_COLUMNS)
 
 
-def has_all_predictors() -> Column:
+def with_minutes_to_close(features: DataFrame) -> DataFrame:
+    """Add an optional predictor: the whole minutes until the park closes, negative afterwards."""
+    minutes = 60 * F.col("pred_park_hours_open") - F.col("pred_mins_since_park_open")
+    return features.withColumn("pred_mins_to_close", F.rint(minutes).cast("int"))
+
+
+def has_all_predictors(features: DataFrame) -> Column:
     """Whether none of a feature row's predictors is null."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in PREDICTORS))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in predictors_of(features)))
 
 
 def training_rows(features: DataFrame) -> DataFrame:
     """The feature rows that a model learns from: a target in range and every predictor present."""
-    return features.where(F.col("target").between(LOWEST_TARGET, HIGHEST_TARGET) & has_all_predictors())
+    return features.where(F.col("target").between(LOWEST_TARGET, HIGHEST_TARGET) & has_all_predictors(features))
 
 
 @dataclass(frozen=True)
@@ -211,7 +222,7 @@ class FeatureSet:
         use = (
             F.when(target.isNull(), "blank")
             .when(~target.between(LOWEST_TARGET, HIGHEST_TARGET), "out_of_range")
-            .when(~has_all_predictors(), "incomplete")
+            .when(~has_all_predictors(self.observed), "incomplete")
             .otherwise("train")
         )
         observed = self.observed.select(*MODEL_SERIES, use.alias("use"), F.lit(1).alias("n"), "wgt_geo_decay")

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.functions.localtime import dates_between, operating_day, wall_clock
+from queuecast.clock import RunClock
+from queuecast.functions.localtime import dates_between, is_on_slot, operating_day, slot_number, slot_start, wall_clock
 from queuecast.functions.waits import round_wait
-from queuecast.operators.distribution import compute_once, lookup, never_broadcast, spread
+from queuecast.operators.distribution import compute_once, lookup, never_broadcast, spread, within_ranges_of
 from queuecast.operators.entities import standby_entities
-from queuecast.operators.slots import is_slot_of_day, slot_bounds
-from queuecast.schemas import ACTUAL, ENTITY_DAY, MODEL_SERIES, MODEL_SLOT, POSTED, PRIORITY
+from queuecast.operators.slots import has_all_slots, has_free_slot, is_slot_of_day, slot_bounds, without_slots
+from queuecast.schemas import ACTUAL, ENTITY_DAY, MODEL_SERIES, MODEL_SLOT, POSTED, PRIORITY, SERIES_DAY
 from queuecast.sources.tables import require_columns
 
 # Guests typically wait this share of the time on the sign.
 ACTUAL_PER_POSTED = 0.78
 
-_SERIES_DAY = [*MODEL_SERIES, "id_park_day_id"]
-
 
 def round_scores(scores: DataFrame) -> DataFrame:
     """Keep the scores of the three wait types and round them as guests see them. Also works on a stream."""
@@ -35,39 +34,85 @@ def complete_forecasts(scores: DataFrame, scored_series: DataFrame | None = None
         scores: Raw scores per series and slot.
         scored_series: The series that ``scores`` holds. Passing them saves a pass over the scores.
     """
-    wait_type, wait = F.col("meta_wait_time_type"), F.col("predicted_wait_time")
+    return _round_completed(with_derived_series(scores, scores if scored_series is None else scored_series))
+
+
+def with_derived_series(rows: DataFrame, scored_series: DataFrame) -> DataFrame:
+    """Copy the rows of a standby series under the other wait type, as ``is_derived``, where that one is not scored."""
+    wait_type = F.col("meta_wait_time_type")
     lone_series = (
-        (scores if scored_series is None else scored_series)
-        .where(wait_type.isin(POSTED, ACTUAL))
+        scored_series.where(wait_type.isin(POSTED, ACTUAL))
         .groupBy("id_entity_code")
         .agg((F.bool_or(wait_type == POSTED) != F.bool_or(wait_type == ACTUAL)).alias("is_lone"))
         .where("is_lone")
     )
     needs_copy = F.col("is_lone") & (wait_type != PRIORITY)
-    copies = F.explode(F.when(needs_copy, F.lit([False, True])).otherwise(F.lit([False])))
-    other_type = F.when(wait_type == POSTED, ACTUAL).otherwise(POSTED)
-    other_wait = F.when(wait_type == POSTED, wait * ACTUAL_PER_POSTED).otherwise(wait / ACTUAL_PER_POSTED)
-    is_derived = F.col("is_derived")
     return (
-        lookup(round_scores(scores), lone_series, "id_entity_code", "left")
-        .withColumn("is_derived", copies)
-        .withColumns(
-            {
-                "meta_wait_time_type": F.when(is_derived, other_type).otherwise(wait_type),
-                "predicted_wait_time": F.when(is_derived, round_wait(other_wait, other_type)).otherwise(wait),
-            }
-        )
+        lookup(rows.where(wait_type.isin(POSTED, ACTUAL, PRIORITY)), lone_series, "id_entity_code", "left")
+        .withColumn("is_derived", F.explode(F.when(needs_copy, F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumn("meta_wait_time_type", F.when(F.col("is_derived"), _other_type()).otherwise(wait_type))
         .drop("is_lone")
     )
 
 
-def completed_series(scored_series: DataFrame) -> DataFrame:
-    """The series that :func:`complete_forecasts` gives for scores of these series."""
-    types = F.when(F.col("meta_wait_time_type") == PRIORITY, F.lit([PRIORITY])).otherwise(F.lit([POSTED, ACTUAL]))
-    return scored_series.select("id_entity_code", F.explode(types).alias("meta_wait_time_type")).distinct()
+def _other_type() -> Column:
+    return F.when(F.col("meta_wait_time_type") == POSTED, ACTUAL).otherwise(POSTED)
+
+
+def _round_completed(scores: DataFrame) -> DataFrame:
+    """A derived score is rounded as its source, converted by the fixed ratio, and rounded again."""
+    wait_type, score = F.col("meta_wait_time_type"), F.col("predicted_wait_time")
+    source = round_wait(score, _other_type())
+    converted = F.when(wait_type == ACTUAL, source * ACTUAL_PER_POSTED).otherwise(source / ACTUAL_PER_POSTED)
+    own = scores.withColumn("predicted_wait_time", F.when(F.col("is_derived"), converted).otherwise(score))
+    return own.withColumn("predicted_wait_time", round_wait(score, wait_type))
+
+
+def unpack_scores(scored_days: DataFrame) -> DataFrame:
+    """One row per slot, from day rows with the parallel arrays ``points`` (slot numbers) and ``estimates``."""
+    slots = scored_days.select("*", F.posexplode("estimates").alias("position", "predicted_wait_time"))
+    stamped = slots.withColumn("meta_observed_at", slot_start(F.get("points", "position")))
+    return stamped.drop("points", "estimates", "position")
+
+
+def contested_days(stored: DataFrame, planned_days: DataFrame, clock: RunClock) -> DataFrame:
+    """The series days on which a stored forecast of the future outlasts tonight's run.
+
+    That is one from a run at least as new, or one for which ``planned_days`` has no slot. ``slots`` are those that
+    the run does take on such a day; null if it takes none. Stored rows are reduced to days before any shuffle.
+    """
+    number, coming = slot_number("meta_observed_at"), stored.where(F.col("meta_observed_at") > clock.instant)
+    days = coming.groupBy(SERIES_DAY).agg(
+        F.min(number).alias("earliest"),
+        F.max(number).alias("latest"),
+        F.bool_and(is_on_slot("meta_observed_at")).alias("all_on_slots"),
+    )
+    as_new = coming.where(F.col("model_run_date") >= clock.today)
+    taken_over = without_slots(planned_days.select(*SERIES_DAY, "slots"), as_new, SERIES_DAY, "meta_observed_at")
+    is_superseded = F.col("all_on_slots") & has_all_slots(F.col("earliest"), F.col("latest"))
+    return days.join(taken_over, SERIES_DAY, "left").where(~is_superseded.eqNullSafe(True)).select(*SERIES_DAY, "slots")
+
+
+def merge_scored_days(
+    stored: DataFrame, scored_days: DataFrame, contested: DataFrame, clock: RunClock, min_tasks: int = 1
+) -> DataFrame:
+    """What :func:`merge_forecast_log` gives, for packed scores that went through :func:`with_derived_series`.
+
+    The new slots are unpacked and rounded after the last shuffle. Of the stored rows, only those that stay move.
+    """
+    days = spread(lookup(scored_days, contested, SERIES_DAY, "left"), MODEL_SERIES, min_tasks)
+    slots = unpack_scores(days.sortWithinPartitions(*MODEL_SERIES, F.desc("id_park_day_id")))
+    new = _round_completed(slots.where(F.isnull("slots") | has_free_slot("meta_observed_at")))
+    new = new.drop("slots", "is_derived").withColumn("model_run_date", F.lit(clock.today))
+
+    is_past = F.col("meta_observed_at") <= clock.instant
+    in_doubt = lookup(stored.where(~is_past & within_ranges_of(contested, "id_park_day_id")), contested, SERIES_DAY)
+    outlasting = in_doubt.where(~has_free_slot("meta_observed_at").eqNullSafe(True)).drop("slots")
+    kept = spread(stored.where(is_past).unionByName(outlasting), MODEL_SERIES, min_tasks)
+    return kept.unionByName(new, allowMissingColumns=True)
 
 
-def merge_forecast_log(stored: DataFrame, forecasts: DataFrame, run_date: dt.date, min_tasks: int = 1) -> DataFrame:
+def merge_forecast_log(stored: DataFrame, forecasts: DataFrame, run_date: dt.date) -> DataFrame:
     """Stamp ``forecasts`` with the run date and keep the newest run of each slot; on a tie, the stored row.
 
     A series has at most 96 slots a day, so one task can sort it. The result is clustered by series
@@ -79,7 +124,7 @@ def merge_forecast_log(stored: DataFrame, forecasts: DataFrame, run_date: dt.dat
         F.desc("meta_observed_at"), F.desc("model_run_date"), "is_new"
     )
     is_superseded = F.lag("meta_observed_at").over(winners_first).eqNullSafe(F.col("meta_observed_at"))
-    ranked = spread(both, MODEL_SERIES, min_tasks).withColumn("is_superseded", is_superseded)
+    ranked = spread(both, MODEL_SERIES).withColumn("is_superseded", is_superseded)
     return ranked.where(~F.col("is_superseded")).drop("is_new", "is_superseded")
 
 
@@ -89,7 +134,7 @@ def forecast_revisions(stored: DataFrame, forecasts: DataFrame) -> DataFrame:
     change = F.col("predicted_wait_time") - F.col("stored_wait")
     return (
         forecasts.join(never_broadcast(before), MODEL_SLOT, "left")
-        .groupBy(*_SERIES_DAY)
+        .groupBy(*SERIES_DAY)
         .agg(
             F.count("*").alias("n_slots"),
             F.count(change).alias("n_compared"),
@@ -128,11 +173,11 @@ def coverage_gaps(log: DataFrame, profiles: DataFrame) -> DataFrame:
     found = (
         compute_once(placed, id_park_day_id=operating_day(wall_clock("meta_observed_at")))
         .where(is_slot_of_day("meta_observed_at", "id_park_day_id"))
-        .groupBy(*_SERIES_DAY)
+        .groupBy(*SERIES_DAY)
         .agg(F.count("*").alias("n_found"), F.count_if(F.col("predicted_wait_time").isNull()).alias("n_null"))
     )
-    days = expected.join(found, _SERIES_DAY, "left").select(
-        *_SERIES_DAY,
+    days = expected.join(found, SERIES_DAY, "left").select(
+        *SERIES_DAY,
         "n_expected",
         (F.col("n_expected") - F.zeroifnull("n_found")).alias("n_missing"),
         F.zeroifnull("n_null").alias("n_null"),

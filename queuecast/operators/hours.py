@@ -61,36 +61,42 @@ def every_park_day(published: DataFrame, dates: DateRange) -> DataFrame:
 
 def hours_provenance(days: DataFrame, published: DataFrame, calendar: DataFrame) -> DataFrame:
     """For those of the park ``days`` that are in the calendar, the ``source`` of their hours and its ``donor_date``."""
-    date = F.col("park_date")
-    offers = _schedules(published).select(*PARK_DAY, "is_valid_donor")
-    timeline = days.select(PARK_DAY).unionByName(offers, allowMissingColumns=True)
-    is_offer = F.col("is_valid_donor").isNotNull()
-    is_published = F.max(F.when(is_offer, date)).over(_like_days()).eqNullSafe(date)
-    source = F.when(F.col("is_published"), "OFFICIAL").when(F.col("donor_date").isNotNull(), "DONOR")
-    return (
-        timeline.join(F.broadcast(calendar.select(date, "date_group_id")), "park_date")
-        .withColumns({"is_published": is_published, "latest_donor": _latest_donor().over(_like_days())})
-        .where(~is_offer)
-        .withColumn("donor_date", F.when(~F.col("is_published"), F.col("latest_donor")))
-        .select(*PARK_DAY, "donor_date", source.otherwise("DEFAULT").alias("source"))
-    )
+    return _with_chosen_schedule(days, published, calendar).select(*PARK_DAY, "donor_date", "source")
 
 
 def fill_hours(days: DataFrame, published: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The hours of the given park days, and their ``source``.
+    """The hours of the given park days, with their ``source`` and ``donor_date``.
 
     Days outside the calendar and parks that publish no hours at all give no row.
     """
     zones = published.select("park_code", "time_zone").distinct()
-    sourced = lookup(hours_provenance(days, published, calendar), zones, "park_code")
-    chosen = _with_schedule_of(sourced, F.coalesce("donor_date", "park_date"), published)
+    chosen = lookup(_with_chosen_schedule(days, published, calendar), zones, "park_code").fillna(_default_schedule())
     dated = compute_once(chosen, **{name: instant_at("park_date", _since_midnight(name)) for name in HOURS_TIMES})
     return _with_metrics(dated).withColumns(
         {
             "hours_open": round_even(F.col("hours_open"), 2),
             "is_valid_donor": (F.col("source") == "OFFICIAL") & F.col("is_valid_donor"),
         }
-    ).select(*FILLED_HOURS_COLUMNS, "source")
+    ).select(*FILLED_HOURS_COLUMNS, "source", "donor_date")
+
+
+def _with_chosen_schedule(days: DataFrame, published: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Published schedules are sorted in among the days, and each day picks up its own or the last valid one."""
+    date, offer = F.col("park_date"), F.col("offer")
+    schedule = F.struct(date.alias("schedule_date"), *HOURS_TIMES, *HOURS_FLAGS, "is_valid_donor").alias("offer")
+    timeline = days.select(PARK_DAY).unionByName(_schedules(published).select(*PARK_DAY, schedule), True)
+    so_far = _like_days().orderBy(date, offer.isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    latest, donor = (F.last(each, True).over(so_far) for each in (offer, F.when(offer["is_valid_donor"], offer)))
+    schedule_date = F.col("chosen.schedule_date")
+    source = F.when(schedule_date == date, "OFFICIAL").when(schedule_date < date, "DONOR").otherwise("DEFAULT")
+    donor_date = F.when(schedule_date < date, schedule_date)
+    return (
+        timeline.join(F.broadcast(calendar.select(date, "date_group_id")), "park_date")
+        .withColumns({"latest": latest, "donor": donor})
+        .where(offer.isNull())
+        .withColumn("chosen", F.when(F.col("latest.schedule_date") == date, F.col("latest")).otherwise(F.col("donor")))
+        .select(*PARK_DAY, "chosen.*", source.alias("source"), donor_date.alias("donor_date"))
+    )
 
 
 def backtest_donors(published: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -143,11 +149,14 @@ def _latest_donor() -> Column:
 
 def _with_schedule_of(days: DataFrame, date: Column, published: DataFrame) -> DataFrame:
     """Give each day the schedule that its park published for ``date``, or else the default one."""
-    hours = {name: DEFAULT_OPENING_HOUR if name.startswith("opening") else DEFAULT_CLOSING_HOUR for name in HOURS_TIMES}
-    defaults = {name: hour * HOUR for name, hour in hours.items()} | dict.fromkeys(HOURS_FLAGS, 0)
     schedules = _schedules(published).withColumnRenamed("park_date", "schedule_date")
     scheduled = lookup(days.withColumn("schedule_date", date), schedules, ["park_code", "schedule_date"], "left")
-    return scheduled.fillna(defaults)
+    return scheduled.fillna(_default_schedule())
+
+
+def _default_schedule() -> dict[str, int]:
+    hours = {name: DEFAULT_OPENING_HOUR if name.startswith("opening") else DEFAULT_CLOSING_HOUR for name in HOURS_TIMES}
+    return {name: hour * HOUR for name, hour in hours.items()} | dict.fromkeys(HOURS_FLAGS, 0)
 
 
 def _since_midnight(name: str) -> Column:

@@ -110,6 +110,17 @@ def _all_free() -> Column:
     return (F.col("slots.taken_0") == 0) & (F.col("slots.taken_1") == 0)
 
 
+def has_free_slot(instant: Column | str) -> Column:
+    """Whether ``instant`` is one of a day row's slots and not taken; null without ``slots``."""
+    number = slot_number(instant)
+    return is_on_slot(instant) & number.between(F.col("slots.first"), F.col("slots.last")) & _is_free(number)
+
+
+def has_all_slots(first: Column, last: Column) -> Column:
+    """Whether none of a day row's slots is taken and they include the numbers from ``first`` to ``last``."""
+    return _all_free() & (F.col("slots.first") <= first) & (last <= F.col("slots.last"))
+
+
 def is_regular_day() -> Column:
     """Whether a day row's slots follow each other at even steps, on the wall clock too."""
     return _all_free() & F.col("slots.offset").isNotNull()

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queuecast.clock import RunClock
 from queuecast.operators import calendar, entities, events, hours
-from queuecast.operators.distribution import skew_join
+from queuecast.operators.distribution import keep_greatest
 from queuecast.plans.inputs import Inputs
 from queuecast.plans.warehouse import Warehouse, in_parallel
+from queuecast.schemas import PARK_HOURS
 from queuecast.sources import feeds
 from queuecast.sources.files import copy_files
 from queuecast.sources.published import PublishedTable
 from queuecast.sources.strict_csv import read_csv_files
+from queuecast.sources.tables import conform
 from queuecast.sources.workspace import materialize
 
 _DIMENSION_FILES = "dimension_files"
@@ -60,26 +64,42 @@ def load_hours_folder(landing_folder: str, warehouse: Warehouse) -> DataFrame:
     return warehouse.publish("landed_park_hours", feeds.hours_rows(files))
 
 
+def landed_park_hours(landing_folder: str, warehouse: Warehouse) -> DataFrame:
+    """The landed hours in the shape of ``park_hours``: per park and day, the last line of the last file by path."""
+    rows = load_hours_folder(landing_folder, warehouse).withColumnRenamed("park_date", "hours_date")
+    in_file_order = F.struct("file_path", "line_no")
+    latest = keep_greatest(rows.withColumn("park", F.upper("park_code")), ["park", "hours_date"], in_file_order)
+    return conform(latest.withColumn("row_no", F.col("line_no")), PARK_HOURS, "the landed hours")
+
+
+def landed_entities(landing_folder: str, warehouse: Warehouse) -> DataFrame:
+    """The landed entities in the shape of ``entities``: per code, the first line of the first file by path."""
+    rows = build_entity_dimension(landing_folder, warehouse)
+    first = rows.groupBy(F.upper("code")).agg(F.min(F.struct(*feeds.ENTITY_COLUMNS)).alias("first")).select("first.*")
+    return first.withColumnsRenamed({"name": "entity_name", "line_no": "row_no"})
+
+
 def with_landed_tables(inputs: Inputs, landing_folder: str, warehouse: Warehouse) -> Inputs:
     """Take the entity list and the opening hours from the landing folder, where the inputs lack them."""
+    landed = {
+        name: materialize(load(landing_folder, warehouse), name)
+        for name, load in {"entities": landed_entities, "park_hours": landed_park_hours}.items()
+        if not inputs.has(name)
+    }
+    return replace(inputs, overrides={**inputs.overrides, **landed})
+
 
-    def in_file_order(rows: DataFrame, feed: feeds.Feed) -> DataFrame:
-        listed = skew_join(rows, feed.files(inputs.spark, landing_folder).listing, "file_path")
-        return materialize(listed.withColumn("row_no", F.shiftleft("file_no", 32) + F.col("line_no")), feed.folder)
+def setup_label(clock: RunClock) -> str:
+    """The label under which the dimensions of a run date are committed."""
+    return f"setup-{clock.today}"
 
-    tables = dict(inputs.overrides)
-    if not inputs.has("entities"):
-        rows = build_entity_dimension(landing_folder, warehouse).select(feeds.ENTITY_COLUMNS)
-        tables["entities"] = in_file_order(rows.withColumnRenamed("name", "entity_name"), feeds.ENTITIES)
-    if not inputs.has("park_hours"):
-        rows = load_hours_folder(landing_folder, warehouse)
-        renamed = rows.withColumnsRenamed({"park_date": "hours_date", "park_code": "park"})
-        tables["park_hours"] = in_file_order(renamed, feeds.PARK_HOURS)
-    return replace(inputs, overrides=tables)
 
+def publish_dimensions(
+    inputs: Inputs, landing_folder: str | None, warehouse: Warehouse, only: Collection[str] | None = None
+) -> DataFrame:
+    """Publish the ten dimensions for the run date, or ``only`` some, and return each one's size and span of dates.
 
-def publish_dimensions(inputs: Inputs, landing_folder: str, warehouse: Warehouse) -> DataFrame:
-    """Publish all ten dimensions for the run date, and return each one's size and span of dates.
+    Only ``dim_entity`` and ``metatable_publish`` read the landing folder.
 
     Every table is committed under the run date. A call after a stop builds only those still missing,
     and a call after a complete one builds nothing.
@@ -97,7 +117,8 @@ def publish_dimensions(inputs: Inputs, landing_folder: str, warehouse: Warehouse
         "metatable_publish": lambda: republish_metatable(landing_folder, warehouse),
         "donor_park_hours": lambda: inputs.filled_hours.select(hours.FILLED_HOURS_COLUMNS),
     }
-    label = f"setup-{inputs.clock.today}"
+    builders = {name: build for name, build in builders.items() if only is None or name in only}
+    label = setup_label(inputs.clock)
     jobs = [partial(warehouse.publish_once, name, label, build) for name, build in builders.items()]
     return reduce(DataFrame.unionByName, map(_extent, builders, in_parallel(inputs.spark, *jobs)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
 from queuecast.functions.parsing import may_fall_within
-from queuecast.operators import calendar, entities, hours, observations
+from queuecast.operators import calendar, crowds, entities, hours, observations
 from queuecast.operators.features import FeatureSet, feature_park_days, observation_features
 from queuecast.parks import default_parks
 from queuecast.plans.warehouse import in_parallel
@@ -83,11 +83,19 @@ class Inputs:
         """The clean observations of all profiled entities."""
         return observations.clean_observations(self.facts, self.profiles)
 
-    def observations_around(self, table: DataFrame, date: Column) -> DataFrame:
-        """At least those :attr:`observations` that lie in the span of a table's dates; cheaper than all."""
+    def facts_around(self, table: DataFrame, date: Column) -> DataFrame:
+        """At least those :attr:`facts` that lie in the span of a table's dates; cheaper than all."""
         first, last = table.agg(F.min(date), F.max(date)).first()
-        in_span = F.lit(False) if first is None else may_fall_within(F.col("observed_at"), first, last)
-        return observations.clean_observations(self.facts.where(in_span), self.profiles)
+        return self.facts.where(F.lit(False) if first is None else may_fall_within(F.col("observed_at"), first, last))
+
+    def observations_around(self, table: DataFrame, date: Column) -> DataFrame:
+        """The observations among :meth:`facts_around`."""
+        return observations.clean_observations(self.facts_around(table, date), self.profiles)
+
+    def observed_daily_averages(self, facts: DataFrame | None = None) -> DataFrame:
+        """Each standby entity's midday average per day, in all readings or in the given ones."""
+        midday = crowds.midday_readings(self.facts if facts is None else facts, self.profiles)
+        return crowds.observed_daily_averages(observations.settle_repeats(midday))
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -119,6 +127,10 @@ class Inputs:
         """Opening hours for all :attr:`park_days`."""
         return hours.fill_hours(self.park_days, self.published_hours, self.calendar)
 
+    def hours_of(self, days: DataFrame, dates: DataFrame) -> DataFrame:
+        """The filled opening hours of some park days; ``dates`` is a stored copy of :attr:`calendar`."""
+        return hours.fill_hours(days, self.published_hours, dates)
+
     @cached_property
     def active_codes(self) -> DataFrame:
         """The codes that are still being observed, listed or not."""

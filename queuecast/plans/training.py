@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from queuecast.models import boosting, diagnostics, scoring
 from queuecast.models.backtests import holdout_start
 from queuecast.models.pooled import PooledModel
-from queuecast.models.tuning import best_settings, fit_tuned_models
-from queuecast.operators.encoding import encode, fit_feature_set_encoders
+from queuecast.models.tuning import DEFAULTS, best_settings, fit_tuned_models
+from queuecast.operators.distribution import lookup
+from queuecast.operators.encoding import attach_encoders, attached_encoders, encode, fit_feature_set_encoders
 from queuecast.operators.features import FeatureSet, training_rows
 from queuecast.plans.warehouse import Warehouse
-from queuecast.schemas import MODEL_SERIES
+from queuecast.schemas import MODEL_SERIES, SERIES
 from queuecast.sources.published import PublishedTable
 
 
@@ -36,7 +38,7 @@ class Training:
     @cached_property
     def encoders(self) -> DataFrame:
         """Each entity's codes for its text predictors."""
-        return self._step("encoders", lambda: fit_feature_set_encoders(self.features)).read()
+        return self._step("encoders", self._fit_encoders).read()
 
     @cached_property
     def encoded_features(self) -> FeatureSet:
@@ -46,8 +48,7 @@ class Training:
     @cached_property
     def rows(self) -> DataFrame:
         """The encoded training rows."""
-        rows = training_rows(self.features.observed)
-        return self._step("encoded_training_rows", lambda: encode(rows, self.encoders)).read()
+        return self._step("encoded_training_rows", lambda: encode(self._rows_to_learn(), self.encoders)).read()
 
     @cached_property
     def models(self) -> DataFrame:
@@ -57,8 +58,7 @@ class Training:
     @cached_property
     def trained_series(self) -> DataFrame:
         """The series whose model can be used."""
-        usable = boosting.usable_models(self.models)
-        return self._step("trained_series", usable.select(MODEL_SERIES).distinct).read()
+        return self._step("trained_series", lambda: boosting.usable_models(self.models).select(MODEL_SERIES)).read()
 
     def store_importance(self) -> PublishedTable:
         """Publish how much each model relies on each predictor."""
@@ -71,12 +71,76 @@ class Training:
     def _step(self, name: str, build: Callable[[], DataFrame]) -> PublishedTable:
         return self.tables.publish_once(name, self.label, build)
 
+    def _fit_encoders(self) -> DataFrame:
+        return fit_feature_set_encoders(self.features)
+
+    def _rows_to_learn(self) -> DataFrame:
+        return training_rows(self.features.observed)
+
     def _fit(self) -> DataFrame:
         if self.tuned_settings is None:
             return boosting.fit_models(self.rows)
         return fit_tuned_models(self.rows, self.tuned_settings)
 
 
+@dataclass
+class IncrementalTraining(Training):
+    """Fits only the series whose observations or tuned settings differ from those of their stored model.
+
+    :attr:`models` has the new and the kept models, told apart by ``is_reused``, each with its own encoder.
+
+    Attributes:
+        observations: The clean observations of the features' entities.
+        stored_models: The models of earlier runs.
+        history: The feature history, to learn from once it includes ``features``. Without it, they are all there is.
+    """
+
+    observations: DataFrame = field(kw_only=True)
+    stored_models: PublishedTable = field(kw_only=True)
+    history: PublishedTable | None = field(kw_only=True)
+
+    @cached_property
+    def worklist(self) -> DataFrame:
+        """Per observed series, an ``input_digest`` of what its model depends on, and whether that ``is_reused``."""
+        return self._step("worklist", self._compare_inputs).read()
+
+    def scored_days(self) -> DataFrame:
+        """The raw estimates for all future slots, packed by day."""
+        return scoring.score_days(self.models, encode(self.features.future, attached_encoders(self.models)))
+
+    def store_new_models(self) -> None:
+        """Put the models fitted here in place of their series' stored ones, unless that has been done."""
+        if not self.stored_models.has(self.label):
+            new = self.models.where(~F.col("is_reused")).drop("is_reused")
+            self.stored_models.upsert(new, new.select(MODEL_SERIES), self.label)
+
+    def _compare_inputs(self) -> DataFrame:
+        content = F.bit_xor(F.xxhash64("observed_at", "observed_wait_time"))
+        series = self.observations.groupBy(SERIES).agg(content).toDF(*MODEL_SERIES, "input_digest")
+        if self.tuned_settings is not None:
+            tuned = series.join(self.tuned_settings, MODEL_SERIES, "left")
+            series = tuned.select(*MODEL_SERIES, F.xxhash64("input_digest", *DEFAULTS).alias("input_digest"))
+        if not self.stored_models.exists():
+            return series.withColumn("is_reused", F.lit(False))
+        usable = boosting.usable_models(self.stored_models.read())
+        current = usable.select(*series.columns, F.lit(True).alias("is_reused"))
+        return series.join(current, series.columns, "left").fillna({"is_reused": False})
+
+    def _fit_encoders(self) -> DataFrame:
+        return fit_feature_set_encoders(self.features, *([self._rows_to_learn()] if self.history else []))
+
+    def _rows_to_learn(self) -> DataFrame:
+        rows = training_rows(self.history.read() if self.history else self.features.observed)
+        return lookup(rows, self.worklist.where(~F.col("is_reused")), MODEL_SERIES, "left_semi")
+
+    def _fit(self) -> DataFrame:
+        new = lookup(attach_encoders(super()._fit(), self.encoders), self.worklist, MODEL_SERIES)
+        if not self.stored_models.exists():
+            return new
+        kept = lookup(self.stored_models.read(), self.worklist.where("is_reused"), [*MODEL_SERIES, "input_digest"])
+        return new.unionByName(kept, allowMissingColumns=True)
+
+
 def tune_models(features: FeatureSet, warehouse: Warehouse) -> DataFrame:
     """Publish each series' best settings as ``tuned_settings``, where later nightly runs find them."""
     rows = Training(features, Warehouse.scratch(warehouse.spark)).rows

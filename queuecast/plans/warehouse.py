@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,9 +20,18 @@ _SLOTS = Layout(MODEL_SERIES, order_by=["-meta_observed_at"], bounded=True)
 _BY_DAY = Layout(order_by=["id_park_day_id", "entity_code"])
 _BY_MONTH_AND_DAY = Layout(month_of="id_park_day_id", order_by=["id_park_day_id", "entity_code"])
 
+# A batch of a live summary rewrites one folder per day and bucket of entities that it touches.
+LIVE_BUCKETS = 4
+
+
+def _live(day: str) -> Layout:
+    return Layout(day_of=day, bucket_of="entity_code", n_buckets=LIVE_BUCKETS)
+
+
 # Tables that are not listed are unpartitioned Parquet in no particular order.
 LAYOUTS = {
-    "wait_facts": Layout(month_of="observed_at"),
+    "wait_facts": Layout(month_of="observed_at", order_by=["entity_code"]),
+    "settled_observations": Layout(month_of="park_date", order_by=SERIES),
     "latest_observations": Layout(file_format="csv"),
     "entity_slices": Layout(["entity_code"]),
     "clean_timestamps": Layout(["status"]),
@@ -34,7 +43,8 @@ LAYOUTS = {
     "training_rows": _FEATURES,
     "scoring_rows": _SLOTS,
     "scores": _SLOTS,
-    "forecast_log": _SLOTS,
+    "forecast_log": replace(_SLOTS, year_of="id_park_day_id"),
+    "wait_models": Layout(bucket_of="id_entity_code"),
     "feature_importance": Layout(MODEL_SERIES, order_by=["-importance"], bounded=True),
     "forecast_daily_averages": _BY_DAY,
     "observed_daily_averages": _BY_MONTH_AND_DAY,
@@ -44,14 +54,15 @@ LAYOUTS = {
     "accuracy_log": Layout(["summary_date"], order_by=SERIES),
     "curve_points": Layout(order_by=["entity_code", "curve", "x", "wait_time_type", "point_at"]),
     "live_features": Layout(month_of="id_park_day_id"),
-    "live_crowd_levels": _BY_MONTH_AND_DAY,
-    "live_crowd_levels_readings": Layout(month_of="id_park_day_id"),
-    "live_accuracy": Layout(month_of="park_day_id"),
-    "live_accuracy_readings": Layout(month_of="park_day_id"),
-    "live_slots": Layout(month_of="utc_date"),
-    "live_slots_readings": Layout(month_of="utc_date"),
-    "sold_out_hours": Layout(month_of="utc_date"),
-    "sold_out_hours_readings": Layout(month_of="utc_date"),
+    "live_crowd_levels": _live("id_park_day_id"),
+    "live_crowd_levels_readings": _live("id_park_day_id"),
+    "live_accuracy": _live("park_day_id"),
+    "live_accuracy_readings": _live("park_day_id"),
+    "live_slots": _live("utc_date"),
+    "live_slots_readings": _live("utc_date"),
+    "sold_out_hours": Layout(bucket_of="entity_code"),
+    "sold_out_hours_readings": _live("utc_date"),
+    "sellout_episodes": Layout(bucket_of="entity_code"),
 }
 
 

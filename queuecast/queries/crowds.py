@@ -56,7 +56,7 @@ def calendar_point_in_time(spark: SparkSession, data_dir: str, clock: RunClock =
 
 def observed_daily_averages(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Each standby entity's mean observed posted wait over the middle of each operating day."""
-    averages = crowds.observed_daily_averages(Inputs(spark, data_dir, clock).observations)
+    averages = Inputs(spark, data_dir, clock).observed_daily_averages()
     return Warehouse.scratch(spark).publish("observed_daily_averages", averages)
 
 
@@ -64,28 +64,28 @@ def incremental_daily_averages(spark: SparkSession, data_dir: str, clock: RunClo
     """Store the observed averages, then bring only the days that the pending deliveries touch up to date."""
     inputs = Inputs(spark, data_dir, clock)
     averages = Warehouse.scratch(spark)["observed_daily_averages"]
-    averages.replace(crowds.observed_daily_averages(inputs.observations))
+    averages.replace(inputs.observed_daily_averages())
     return update_daily_averages(averages, inputs.facts, inputs.table("wait_arrivals"), inputs.profiles)
 
 
 def observed_crowd_levels(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Each observed day graded from 1 to 10 with the entity's latest published thresholds."""
     inputs = Inputs(spark, data_dir, clock)
-    averages = crowds.observed_daily_averages(inputs.observations)
+    averages = inputs.observed_daily_averages()
     levels = crowds.observed_crowd_levels(averages, crowds.latest_thresholds(inputs.state("stored_calendar")))
     return Warehouse.scratch(spark).publish("observed_crowd_levels", levels)
 
 
 def observed_crowd_thresholds(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Each entity's whole observed history clustered into ten levels, to compare with the forecast bands."""
-    return thresholds.crowd_bands(crowds.observed_daily_averages(Inputs(spark, data_dir, clock).observations))
+    return thresholds.crowd_bands(Inputs(spark, data_dir, clock).observed_daily_averages())
 
 
 def crowd_level_agreement(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Per park, the level published for each day against the level that was then observed."""
     inputs = Inputs(spark, data_dir, clock)
     calendar = inputs.table("stored_calendar")
-    averages = crowds.observed_daily_averages(inputs.observations_around(calendar, calendar["id_park_day_id"]))
+    averages = inputs.observed_daily_averages(inputs.facts_around(calendar, calendar["id_park_day_id"]))
     return crowds.level_agreement(calendar, averages, inputs.profiles)
 
 

@@ -12,7 +12,6 @@ from queuecast.functions.localtime import utc_date
 from queuecast.operators import accuracy, comparisons, curves, descriptives, sketches
 from queuecast.operators.calendar import date_dimension
 from queuecast.operators.columns import plain_names
-from queuecast.operators.crowds import observed_daily_averages
 from queuecast.operators.events import event_dimension
 from queuecast.operators.features import training_rows
 from queuecast.plans.charts import daily_curves
@@ -123,7 +122,7 @@ def season_wait_rollup(spark: SparkSession, data_dir: str, clock: RunClock = DEF
 def year_to_date_comparison(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Each entity's midday waits so far this year against the same stretch of earlier years."""
     inputs = Inputs(spark, data_dir, clock)
-    averages = observed_daily_averages(inputs.observations)
+    averages = inputs.observed_daily_averages()
     return comparisons.year_to_date(averages, date_dimension(inputs.dates, clock.today))
 
 
@@ -131,7 +130,7 @@ def event_day_effect(spark: SparkSession, data_dir: str, clock: RunClock = DEFAU
     """Each entity's midday waits on special-event days against ordinary days of the same season."""
     inputs = Inputs(spark, data_dir, clock)
     events = event_dimension(inputs.table("event_days"), inputs.table("park_events"), inputs.parks)
-    averages = observed_daily_averages(inputs.observations)
+    averages = inputs.observed_daily_averages()
     return comparisons.event_day_effect(averages, inputs.profiles, events, inputs.calendar)
 
 

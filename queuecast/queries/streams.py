@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def stream_feature_enrichment(spark: SparkSession, data_dir: str, clock: RunCloc
 def stream_daily_crowd_levels(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Each entity's midday average and crowd level per day, kept current as readings arrive."""
     inputs = Inputs(spark, data_dir, clock)
-    calendar = inputs.state("stored_calendar")
+    calendar = partial(inputs.state, "stored_calendar")
     return live.daily_crowd_levels(_stream(inputs), inputs.profiles, calendar, Warehouse.scratch(spark)).catch_up()
 
 
@@ -65,7 +67,7 @@ def stream_slot_averages(spark: SparkSession, data_dir: str, clock: RunClock = D
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """The stored forecasts' daily error, tracked against readings as they arrive."""
     inputs = Inputs(spark, data_dir, clock)
-    log = inputs.table("stored_forecasts")
+    log = partial(inputs.table, "stored_forecasts")
     return live.forecast_accuracy(_stream(inputs), inputs.profiles, log, Warehouse.scratch(spark)).catch_up()
 
 
@@ -73,7 +75,7 @@ def stream_forecast_log(spark: SparkSession, data_dir: str, clock: RunClock = DE
     """A copy of the forecast log into which scores are rounded and merged as the models deliver them."""
     inputs, warehouse = Inputs(spark, data_dir, clock), Warehouse.scratch(spark)
     warehouse["forecast_log"].replace(inputs.state("stored_forecasts"))
-    log = ingest.forecast_logging(_stream(inputs, "model_scores"), clock.today, warehouse).catch_up()
+    log = ingest.forecast_logging(_stream(inputs, "model_scores"), lambda: clock.today, warehouse).catch_up()
     return log.select(*FORECAST_COLUMNS, "model_run_date")
 
 

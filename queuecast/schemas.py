@@ -22,6 +22,7 @@ NO_THRESHOLD = 999.0
 SERIES = ["entity_code", "wait_time_type"]
 MODEL_SERIES = ["id_entity_code", "meta_wait_time_type"]
 MODEL_SLOT = [*MODEL_SERIES, "meta_observed_at"]
+SERIES_DAY = [*MODEL_SERIES, "id_park_day_id"]
 ENTITY_DAY = ["entity_code", "id_park_day_id"]
 PARK_DAY = ["park_code", "park_date"]
 

@@ -23,7 +23,8 @@ from queuecast.operators.distribution import spread
 from queuecast.sources.filesystem import Folder
 
 
-def _resolve(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def resolve_uri(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The PyArrow file system and path of a folder as Spark spells it."""
     if uri.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), uri.removeprefix("file:")
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
@@ -71,7 +72,7 @@ def write_text_files(pieces: DataFrame, folder: Folder, preamble: str = "") -> N
     uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
-        filesystem, root = _resolve(uri)
+        filesystem, root = resolve_uri(uri)
         for name, texts in itertools.groupby(_texts_by_file(batches), key=lambda piece: piece[0]):
             with _replacing(filesystem, root, name) as stream:
                 stream.write(preamble.encode())
@@ -88,7 +89,7 @@ def copy_files(files: DataFrame, source: Folder, target: Folder) -> None:
     source_uri, target_uri = source.uri, target.uri
 
     def copy(batches: Iterator[pa.RecordBatch]) -> None:
-        (reader, source_root), (writer, target_root) = _resolve(source_uri), _resolve(target_uri)
+        (reader, source_root), (writer, target_root) = resolve_uri(source_uri), resolve_uri(target_uri)
         for name in itertools.chain.from_iterable(batch["file_path"].to_pylist() for batch in batches):
             with (
                 reader.open_input_stream(f"{source_root}/{name}", compression=None) as original,

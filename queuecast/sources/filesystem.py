@@ -5,19 +5,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FileEntry(NamedTuple):
-    """A file's path relative to the folder that was listed, its size and its time in epoch milliseconds."""
-
-    file_path: str
-    n_bytes: int
-    modified_millis: int
-
-
 def escape_glob(path: str) -> str:
     """Protect a literal path from the pattern matching that Spark's readers apply."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -27,7 +18,8 @@ class Folder:
     """A folder named by a path or URI. Only metadata passes through it, never table data."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._path_of = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_of(str(path))
         self._fs = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(location).toString()
@@ -35,9 +27,6 @@ class Folder:
     def _child(self, name: str):
         return self._path_of(f"{self.uri}/{name}")
 
-    def _relative(self, status) -> str:
-        return status.getPath().toString()[len(self.uri) + 1 :]
-
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, exists."""
         return self._fs.exists(self._child(name))
@@ -51,22 +40,13 @@ class Folder:
         return self._fs.getFileStatus(self._child(name)).getLen()
 
     def glob(self, pattern: str) -> Iterator[str]:
-        """The relative paths that match ``pattern``, in descending order. Each is fetched when asked for."""
+        """The relative paths that match ``pattern``, in descending order. All are fetched in one call."""
         matches = self._fs.globStatus(self._path_of(f"{escape_glob(self.uri)}/{pattern}"))
-        return (self._relative(status) for status in reversed(matches or []))
-
-    def walk(self, name: str = "") -> Iterator[FileEntry]:
-        """All files at any depth, empty ones too. Like Spark, skip names that start with ``.`` or ``_``."""
-        if not self.exists(name):
-            return
-        for status in self._fs.listStatus(self._child(name)):
-            path = self._relative(status)
-            if path.rpartition("/")[2].startswith((".", "_")):
-                continue
-            if status.isDirectory():
-                yield from self.walk(path)
-            else:
-                yield FileEntry(path, status.getLen(), status.getModificationTime())
+        if not matches:
+            return iter(())
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        return iter(sorted((path[len(self.uri) + 1 :] for path in joined.split("\0")), reverse=True))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -78,12 +58,28 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears complete or not at all."""
-        parent = name.rpartition("/")[0]
-        draft = self._child(f"{parent}/.draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = self._draft_beside(name)
+        self._create(draft, text)
+        if self.exists(name) or not self._fs.rename(self._child(draft), self._child(name)):
+            raise FileExistsError(f"{self.uri}/{name}")
+
+    def claim(self, name: str, file_name: str, text: str = "") -> bool:
+        """Create the subfolder ``name`` with one small file. Of all who try, with different file names, one succeeds.
+
+        Renaming a file may overwrite another, but renaming a folder never replaces one that has content.
+        """
+        draft = self._draft_beside(name)
+        self._create(f"{draft}/{file_name}", text)
+        if not self.exists(name):
+            self._fs.rename(self._child(draft), self._child(name))
+        return self.exists(f"{name}/{file_name}")
+
+    def _draft_beside(self, name: str) -> str:
+        return f"{name.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+
+    def _create(self, name: str, text: str) -> None:
+        stream = self._fs.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.uri}/{name}")

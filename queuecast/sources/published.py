@@ -3,42 +3,55 @@
 Every write goes to a new ``table_version=N`` folder. It becomes visible when its marker appears in
 ``_commits``, naming the table's schema and the folders that now make up the table. A stopped job
 therefore leaves the earlier state readable, a job may replace the table it is reading, and nothing is
-ever deleted. A table has one writer at a time.
+ever deleted.
+
+Commits are numbered, and a write claims the number after that of the state it started from. Of two
+overlapping writes one is therefore refused, on any file system that renames folders atomically.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from queuecast.operators.distribution import lookup, spread
 from queuecast.sources.filesystem import Folder, escape_glob
 from queuecast.sources.tables import ZONED_TEXT_FORMAT, empty_table
+from queuecast.sources.workspace import materialize
 
 VERSION = "table_version"
-MONTH = "table_month"
+YEAR, MONTH, DAY, BUCKET = "table_year", "table_month", "table_day", "table_bucket"
 LISTED_PARTITIONS = 200
 
 _DIGITS = 9
+_EMPTY_KEY = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "escape": '"', "timestampFormat": ZONED_TEXT_FORMAT},
 }
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job committed first. Nothing of the refused write is visible, so it can simply be repeated."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are arranged in files.
 
     Attributes:
         partition_by: Key columns; each key has its own folder.
-        month_of: In place of keys, a date or ISO text column; each month has its own folder.
+        year_of, month_of, day_of: A date or ISO text column; below the keys, each such period has its own
+            folder. Text that does not start with a date shares one.
+        bucket_of: A column whose values are hashed into ``n_buckets`` folders, below the periods.
         order_by: Sort columns, descending where the name starts with a minus.
         bounded: The calendar limits the rows per key, so one task can write each key. Otherwise
             Spark splits a large key between tasks.
@@ -46,22 +59,33 @@ class Layout:
     """
 
     partition_by: Sequence[str] = ()
+    year_of: str | None = None
     month_of: str | None = None
+    day_of: str | None = None
+    bucket_of: str | None = None
+    n_buckets: int = 16
     order_by: Sequence[str] = ()
     bounded: bool = False
     file_format: str = "parquet"
 
+    @property
+    def derived_columns(self) -> list[str]:
+        """The folder columns that are not part of the table."""
+        sources = {YEAR: self.year_of, MONTH: self.month_of, DAY: self.day_of, BUCKET: self.bucket_of}
+        return [name for name, source in sources.items() if source]
+
     @property
     def folder_columns(self) -> list[str]:
         """The columns that name the partition folders."""
-        return [MONTH] if self.month_of else list(self.partition_by)
+        return [*self.partition_by, *self.derived_columns]
 
     def with_folder_columns(self, rows: DataFrame) -> DataFrame:
-        """Add the month, where that names the folders. Text that does not start with a date shares one folder."""
-        if not self.month_of:
-            return rows
-        prefix = F.substring(F.col(self.month_of).cast("string"), 1, 7)
-        return rows.withColumn(MONTH, F.when(prefix.rlike(r"\A\d{4}-(0[1-9]|1[0-2])\z"), prefix).otherwise("undated"))
+        """Add the :attr:`derived_columns`."""
+        periods = [(YEAR, self.year_of, 4), (MONTH, self.month_of, 7), (DAY, self.day_of, 10)]
+        derived = {name: _period(rows, source, length) for name, source, length in periods if source}
+        if self.bucket_of:
+            derived[BUCKET] = F.pmod(F.xxhash64(self.bucket_of), F.lit(self.n_buckets)).cast("string")
+        return rows.withColumns(derived)
 
     def arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
         """Shuffle and sort for writing; ``clustered`` rows are already together with their key."""
@@ -75,7 +99,18 @@ class Layout:
         return rows.sortWithinPartitions(*keys, *order)
 
 
-class _Contents(NamedTuple):
+def _period(rows: DataFrame, source: str, length: int) -> Column:
+    if (source, "date") in rows.dtypes:
+        text = F.year(source) if length == 4 else F.col(source)
+        return F.coalesce(F.substring(text.cast("string"), 1, length), F.lit("undated"))
+    text = F.col(source).cast("string")
+    return F.when(text.rlike(r"\A\d{4}-(0[1-9]|1[0-2])"), F.substring(text, 1, length)).otherwise("undated")
+
+
+class _State(NamedTuple):
+    """What the commit with this ``number`` made of the table."""
+
+    number: int
     schema: StructType
     folders: list[str]
 
@@ -85,16 +120,18 @@ class PublishedTable:
 
     Writes return the table itself, so ``table.replace(rows).read()`` continues from what was stored.
     A write's ``label`` is committed with it; after a restart :meth:`has` tells that it is done.
+    A write builds on the state that this object last read, or else on the one it finds when it starts.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.layout = layout or Layout()
         self.folder = Folder(spark, path)
+        self._last_read: _State | None = None
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._latest_marker())
+        return self._latest_commit() > 0
 
     def version(self) -> int:
         """The number of the latest complete write, 0 before the first."""
@@ -106,15 +143,15 @@ class PublishedTable:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
-        return any(self.folder.glob(f"_commits/{'?' * _DIGITS}-{escape_glob(label)}"))
+        return any(self.folder.glob(f"_commits/[0-9]*/{'?' * _DIGITS}-{escape_glob(label)}"))
 
     def read(self) -> DataFrame:
         """The current rows; later writes do not change the result. Fails if there is no table."""
-        return self._scan().drop(VERSION, MONTH)
+        return self.read_versioned().drop(VERSION)
 
     def read_versioned(self) -> DataFrame:
         """The current rows, each with the ``table_version`` that wrote it."""
-        return self._scan().drop(MONTH)
+        return self._scan().drop(*self.layout.derived_columns)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or none on a first run."""
@@ -128,34 +165,37 @@ class PublishedTable:
         keys = self.layout.folder_columns
         if not keys:
             return self.read()
-        touched, name = self.layout.with_folder_columns(rows).select(keys).distinct(), F.struct(*keys).cast("string")
-        few = [row[0] for row in touched.select(name).take(LISTED_PARTITIONS + 1)]
+        touched = self.layout.with_folder_columns(rows).select(keys).distinct()
+        key_texts = F.array(*(F.col(key).cast("string") for key in keys))
+        few = {tuple(row[0]) for row in touched.select(key_texts).take(LISTED_PARTITIONS + 1)}
         if len(few) <= LISTED_PARTITIONS:
-            return self._scan().where(name.isin(few)).drop(VERSION, MONTH)
-        return lookup(self._scan(), touched, keys, "left_semi").drop(VERSION, MONTH)
+            stored = self._scan(few).where(F.array_join(key_texts, "\0").isin(["\0".join(key) for key in few]))
+        else:
+            stored = lookup(self._scan(), materialize(touched, "touched-partitions"), keys, "left_semi")
+        return stored.drop(VERSION, *self.layout.derived_columns)
 
     def replace(self, rows: DataFrame, label: str = "", clustered: bool = False) -> PublishedTable:
         """Make ``rows`` the whole table."""
-        return self._commit(self._write(rows, clustered), label, rows.schema, kept=_Contents(StructType(), []))
+        nothing_kept = _State(self._starting_state().number, StructType(), [])
+        return self._commit(nothing_kept, self._write(rows, clustered), rows.schema, label)
 
     def append(self, rows: DataFrame, label: str = "", clustered: bool = False) -> PublishedTable:
         """Add rows without rewriting any. A column that only one side has is null on the other."""
-        return self._commit(self._write(rows, clustered), label, rows.schema, kept=self._contents())
+        return self._commit(self._starting_state(), self._write(rows, clustered), rows.schema, label)
 
     def replace_partitions(
         self, rows: DataFrame, label: str = "", clustered: bool = False, emptied: DataFrame | None = None
     ) -> PublishedTable:
         """Replace the partitions that ``rows`` fall into, and clear those whose keys ``emptied`` lists."""
-        written, keys = self._write(rows, clustered), self.layout.folder_columns
+        state, written, keys = self._starting_state(), self._write(rows, clustered), self.layout.folder_columns
         if emptied is not None:
             # Spark alone knows how it spells keys as folder names, so it is made to write them.
-            markers = emptied.select(*keys, F.lit(True).alias("emptied"))
+            markers = self.layout.with_folder_columns(emptied).select(*keys, F.lit(True).alias("emptied"))
             markers.write.partitionBy(*keys).parquet(f"{self.folder.uri}/{written}/_emptied")
         replaced = {self._key_of(path) for top in (written, f"{written}/_emptied") for path in self._partitions(top)}
-        schema, folders = self._contents()
-        kept = [path for folder in folders for path in ([folder] if "/" in folder else self._partitions(folder))]
+        kept = [path for folder in state.folders for path in ([folder] if "/" in folder else self._partitions(folder))]
         kept = [path for path in kept if self._key_of(path) not in replaced]
-        return self._commit(written, label, rows.schema, kept=_Contents(schema, kept))
+        return self._commit(state._replace(folders=kept), written, rows.schema, label)
 
     def upsert(self, rows: DataFrame, scope: DataFrame, label: str = "") -> PublishedTable:
         """Put ``rows`` in place of the stored rows that match a row of ``scope`` in all its columns.
@@ -172,51 +212,65 @@ class PublishedTable:
         """Rewrite the table as one version, after which no older folder is read any more."""
         return self.replace(self.read())
 
+    def _latest_commit(self) -> int:
+        return int(next(self.folder.glob("_commits/[0-9]*"), "0").removeprefix("_commits/"))
+
+    def _marker_of(self, number: int) -> str:
+        return next(self.folder.glob(f"_commits/{number:0{_DIGITS}d}/[0-9]*"), "")
+
     def _latest_marker(self) -> str:
-        return next(self.folder.glob("_commits/[0-9]*"), "").removeprefix("_commits/")
+        """The name ``<version>-<label>`` of the latest commit's marker; empty if there is none."""
+        return self._marker_of(self._latest_commit()).rpartition("/")[2]
+
+    def _current_state(self) -> _State:
+        if not (number := self._latest_commit()):
+            return _State(0, StructType(), [])
+        recorded = json.loads(self.folder.read_text(self._marker_of(number)))
+        return _State(number, StructType.fromJson(recorded["schema"]), recorded["folders"])
 
-    def _contents(self) -> _Contents:
-        marker = self._latest_marker()
-        if not marker:
-            return _Contents(StructType(), [])
-        recorded = json.loads(self.folder.read_text(f"_commits/{marker}"))
-        return _Contents(StructType.fromJson(recorded["schema"]), recorded["folders"])
+    def _starting_state(self) -> _State:
+        state, self._last_read = self._last_read or self._current_state(), None
+        return state
 
     def _write(self, rows: DataFrame, clustered: bool) -> str:
         """Write to a folder numbered after every earlier attempt, finished or not, and return its name."""
         last_attempt = next((int(name.partition("=")[2]) for name in self.folder.glob(f"{VERSION}=*")), 0)
         name = f"{VERSION}={last_attempt + 1:0{_DIGITS}d}"
-        started_from = self._latest_marker()
+        if not self.folder.claim(name, f"_writer-{uuid.uuid4().hex}"):
+            raise ConcurrentWriteError(f"another job has just begun to write to {self.folder.uri}")
         self.layout.arrange(rows, clustered).write.save(
             f"{self.folder.uri}/{name}",
             format=self.layout.file_format,
+            mode="append",
             partitionBy=self.layout.folder_columns or None,
             **_FORMAT_OPTIONS[self.layout.file_format],
         )
-        if self._latest_marker() != started_from:
-            raise RuntimeError(f"another job wrote to {self.folder.uri} meanwhile; this write is not committed")
         return name
 
-    def _commit(self, written: str, label: str, schema: StructType, kept: _Contents) -> PublishedTable:
+    def _commit(self, kept: _State, written: str, schema: StructType, label: str) -> PublishedTable:
         all_columns = StructType([*schema, *(field for field in kept.schema if field.name not in schema.names)])
-        recorded = {"schema": all_columns.jsonValue(), "folders": [*kept.folders, written]}
-        self.folder.write_text(f"_commits/{written[-_DIGITS:]}-{label}", json.dumps(recorded))
+        recorded = json.dumps({"schema": all_columns.jsonValue(), "folders": [*kept.folders, written]})
+        if not self.folder.claim(f"_commits/{kept.number + 1:0{_DIGITS}d}", f"{written[-_DIGITS:]}-{label}", recorded):
+            raise ConcurrentWriteError(f"another job wrote to {self.folder.uri} meanwhile; this write is not committed")
         return self
 
     def _partitions(self, parent: str) -> Iterator[str]:
         return self.folder.glob("/".join([parent, *(f"{name}=*" for name in self.layout.folder_columns)]))
 
     def _key_of(self, partition: str) -> tuple[str, ...]:
-        return tuple(partition.split("/")[-len(self.layout.folder_columns) :])
+        values = (name.partition("=")[2] for name in partition.split("/")[-len(self.layout.folder_columns) :])
+        return tuple("" if value == _EMPTY_KEY else unquote(value) for value in values)
 
-    def _scan(self) -> DataFrame:
-        columns, folders = self._contents()
-        if not folders:
+    def _scan(self, wanted_keys: set[tuple[str, ...]] | None = None) -> DataFrame:
+        """The rows with their folder columns. Partitions that are on record under other keys are not even listed."""
+        state = self._current_state()
+        if not state.folders:
             raise FileNotFoundError(f"no table has been published at {self.folder.uri}")
-        bookkeeping = [StructField(VERSION, IntegerType())]
-        if self.layout.month_of:
-            bookkeeping.append(StructField(MONTH, StringType()))
-        schema = StructType([*columns, *bookkeeping])
+        self._last_read, folders = state, state.folders
+        if wanted_keys is not None:
+            folders = [path for path in folders if "/" not in path or self._key_of(path) in wanted_keys]
+        derived = (StructField(name, StringType()) for name in self.layout.derived_columns)
+        schema = StructType([*state.schema, StructField(VERSION, IntegerType()), *derived])
         paths = [escape_glob(f"{self.folder.uri}/{name}") for name in folders]
         options = {"basePath": self.folder.uri, **_FORMAT_OPTIONS[self.layout.file_format]}
         rows = self.spark.read.load(paths, format=self.layout.file_format, schema=schema, **options)

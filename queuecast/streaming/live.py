@@ -2,8 +2,10 @@
 
 A reading may come a year late, be sent twice, or lower a wait that was already counted, and it must
 still be counted exactly once. A watermark would drop such rows, and stream state without one would
-grow for ever. So each summary keeps its readings in a table of its own, partitioned by month, and a
-batch recomputes only the summary rows that it touches.
+grow for ever. So each summary keeps its readings in a table of its own, partitioned by day and bucket
+of entities, and a batch recomputes only the summary rows that it touches.
+
+Tables that the nightly run renews are passed as functions, and are read again for every batch.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from queuecast.functions.localtime import MINUTE, elapsed, nearest_slot, utc_date
 from queuecast.operators import accuracy, crowds
-from queuecast.operators.distribution import narrow_to, skew_join
+from queuecast.operators.distribution import among_values_of, narrow_to, skew_join, within_ranges_of
 from queuecast.operators.observations import (
     OBSERVATION_KEY,
     PLACE,
@@ -24,9 +26,8 @@ from queuecast.operators.observations import (
     valid_readings,
     with_local_time,
 )
-from queuecast.plans.warehouse import Warehouse
+from queuecast.plans.warehouse import Warehouse, in_parallel
 from queuecast.schemas import ENTITY_DAY, MIDDAY_AVERAGE, MODEL_SLOT, PRIORITY, SERIES, SOLD_OUT
-from queuecast.sources.workspace import materialize
 from queuecast.streaming.jobs import StreamJob
 
 # Sold-out readings at most this far apart belong to one episode.
@@ -50,20 +51,23 @@ def _summary_job(
         if readings.exists():
             earlier = narrow_to(readings.read_partitions_of(batch), touched)
             affected = batch.unionByName(skew_join(earlier, touched, list(keys), "left_semi"))
-        readings.append(batch.distinct())
-        summary.upsert(summarise(affected), touched)
+        in_parallel(
+            batch.sparkSession,
+            lambda: readings.append(batch.distinct()),
+            lambda: summary.upsert(summarise(affected), touched),
+        )
 
     return StreamJob(name, warehouse, rows, update)
 
 
 def daily_crowd_levels(
-    arrivals: DataFrame, profiles: DataFrame, calendar: DataFrame, warehouse: Warehouse
+    arrivals: DataFrame, profiles: DataFrame, calendar: Callable[[], DataFrame], warehouse: Warehouse
 ) -> StreamJob:
     """Keep each entity's midday average and crowd level per day current in ``live_crowd_levels``."""
-    thresholds = materialize(crowds.latest_thresholds(calendar), "thresholds")
-    readings = with_local_time(valid_readings(arrivals, profiles)).where(crowds.counts_for_midday())
+    readings = crowds.midday_readings(arrivals, profiles)
 
     def summarise(rows: DataFrame) -> DataFrame:
+        thresholds = crowds.latest_thresholds(calendar().where(among_values_of(rows, "entity_code")))
         graded = crowds.grade_days(crowds.observed_daily_averages(settle_repeats(rows)), thresholds, "left")
         return graded.select(*ENTITY_DAY, "n_obs", MIDDAY_AVERAGE, "crowd_level")
 
@@ -89,14 +93,22 @@ def slot_averages(arrivals: DataFrame, profiles: DataFrame, warehouse: Warehouse
     return _summary_job("live_slots", warehouse, rows, keys, summarise)
 
 
-def forecast_accuracy(arrivals: DataFrame, profiles: DataFrame, log: DataFrame, warehouse: Warehouse) -> StreamJob:
+def forecasts_near(log: DataFrame, readings: DataFrame) -> DataFrame:
+    """At least the forecasts for the readings' nearest slots. The scan skips other entities and times."""
+    slots = readings.select(*SERIES, nearest_slot("observed_at")).toDF(*MODEL_SLOT)
+    nearby = log.where(among_values_of(slots, "id_entity_code") & within_ranges_of(slots, "meta_observed_at"))
+    return narrow_to(nearby, slots)
+
+
+def forecast_accuracy(
+    arrivals: DataFrame, profiles: DataFrame, log: Callable[[], DataFrame], warehouse: Warehouse
+) -> StreamJob:
     """Keep each series' daily error against the forecasts in ``log`` current in ``live_accuracy``."""
     keys = [*SERIES, "park_day_id"]
     readings = with_local_time(valid_readings(arrivals, profiles).where(is_real_wait()))
 
     def summarise(rows: DataFrame) -> DataFrame:
-        slots = rows.select(*SERIES, nearest_slot("observed_at")).toDF(*MODEL_SLOT)
-        return accuracy.daily_accuracy(accuracy.error_pairs(settle_repeats(rows), narrow_to(log, slots)))
+        return accuracy.daily_accuracy(accuracy.error_pairs(settle_repeats(rows), forecasts_near(log(), rows)))
 
     rows = readings.select(*_READING, *PLACE, F.col("park_date").alias("park_day_id"))
     return _summary_job("live_accuracy", warehouse, rows, keys, summarise)
@@ -125,7 +137,7 @@ def sellout_episodes(arrivals: DataFrame, profiles: DataFrame, warehouse: Wareho
     def write(batch: DataFrame) -> None:
         per_period.write_batch(batch)
         touched = batch.select("entity_code").distinct()
-        periods = warehouse["sold_out_hours"].read().join(touched, "entity_code", "left_semi")
+        periods = warehouse["sold_out_hours"].read_partitions_of(touched).join(touched, "entity_code", "left_semi")
         warehouse["sellout_episodes"].upsert(_join_into_episodes(periods), touched)
 
     return StreamJob("sellout_episodes", warehouse, rows, write)

@@ -47,6 +47,14 @@ def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
+def land(folder: Path, texts: dict[str, str]) -> str:
+    """Write files by their paths within ``folder``."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in sorted order, nulls first. Instants keep their zone, unlike with ``collect``."""
     arrow = (table.select(*columns) if columns else table).toArrow()

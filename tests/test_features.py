@@ -47,8 +47,8 @@ def test_history_keeps_what_it_has_and_gains_only_new_rows(spark, world, warehou
     stored = earlier.rows().withColumn("note", F.lit("kept"))
     history = warehouse["history"].replace(stored)
 
-    extend_history(history, tonight)
-    extend_history(history, tonight)
+    extend_history(warehouse, tonight)
+    extend_history(warehouse, tonight)
 
     key = F.struct(*MODEL_SLOT, "target").alias("key")
     added = tonight.rows().select("*", key).join(stored.select(key), "key", "left_anti").drop("key")

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -15,14 +16,7 @@ from queuecast.sources.landing import FeedFiles
 from queuecast.sources.published import PublishedTable
 from queuecast.sources.strict_csv import field, read_csv_files
 from tests.small_world import WAIT_HEADER, small_world
-from tests.support import day, rows_of, settings
-
-
-def land(folder: Path, texts: dict[str, str]) -> str:
-    for name, text in texts.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
-    return str(folder)
+from tests.support import day, land, rows_of
 
 
 @pytest.fixture
@@ -56,6 +50,43 @@ def test_every_wait_file_and_line_is_accounted_for(spark, landing, warehouse):
     ]
 
 
+def test_odd_names_stray_files_and_a_very_wide_header_stop_no_feed(world, tmp_path, warehouse):
+    names = ["_late.csv", ".hidden/a.csv", "2025-11-10T12:00.csv", "[a]*.csv"]
+    hours = next(text for path, _, text in small_world()["feed_files"] if path == "park_hours/aa.csv")
+    wide = ",".join(["code", *(f"c{n}" for n in range(1000))])
+    texts = {f"waits/{name}": f"{WAIT_HEADER}\nAA2,2025-11-11T12:00:00Z,{n}," for n, name in enumerate(names)}
+    texts |= {f"{feed}/{name}": hours for feed in ("park_hours", "metatable") for name in names}
+    texts |= {"entities/current_a:b_entities.csv": f"{wide}\n{wide}", "entities/current_c_entities.csv": "code\nAA1"}
+    garbled = {f"{feed}/b.csv.gz": "not gzip" for feed in ("waits", "park_hours", "metatable", "entities")}
+    landing = land(tmp_path / "landing", texts | garbled)
+
+    warehouse["wait_facts"].replace(world.facts.limit(0))
+    refresh.refresh_facts(landing, world.parks, warehouse)
+    assert rows_of(warehouse["wait_facts"].read(), "wait_time_minutes") == [(0,), (1,), (2,), (3,)]
+    loaded = rows_of(warehouse["loaded_files"].read(), "file_path", "status", "n_accepted")
+    assert loaded == sorted((f"waits/{name}", "ok", 1) for name in names)
+    assert dimensions.load_hours_folder(landing, warehouse).count() == 2 * len(names)
+    summary = dimensions.publish_dimensions(world, landing, warehouse, only=["dim_entity", "metatable_publish"])
+    assert rows_of(summary, "table_name", "n_rows") == [("dim_entity", 2), ("metatable_publish", len(names))]
+    assert set(rows_of(warehouse["metatable_publish"].read(), "file_text")) == {(hours,)}
+    widths = warehouse["dim_entity"].read().selectExpr("code", "size(other_columns)", "other_columns.c999")
+    assert rows_of(widths) == [("AA1", 0, None), ("code", 1000, "c999")]
+
+
+def test_a_file_that_cannot_be_read_or_decoded_is_quarantined_by_itself(spark, tmp_path, warehouse):
+    text = f"{WAIT_HEADER}\nAA2,2025-11-11T12:00:00Z,5,"
+    landing = land(tmp_path / "landing", {"waits/good.csv": text, "waits/gone.csv": text})
+    Path(landing, "waits/binary.csv").write_bytes(b"\xff\xfe\x00\n\x80")
+    found = feeds.WAITS.files(spark, landing)
+    Path(landing, "waits/gone.csv").unlink()
+    assert rows_of(refresh.validate_wait_files(found, warehouse).report) == [
+        ("waits/binary.csv", "bad_header", 1, 0, 0, 0),
+        ("waits/gone.csv", "unreadable", 0, 0, 0, 0),
+        ("waits/good.csv", "ok", 1, 0, 0, 1),
+    ]
+    assert ("waits/gone.csv", "unreadable") in rows_of(warehouse["wait_quarantine"].read(), "file_path", "reason")
+
+
 def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path):
     chance = random.Random(1)
     records = [(str(n), "".join(chance.choices('a,"é ', k=chance.randint(1, 30)))) for n in range(1, 2001)]
@@ -63,9 +94,9 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp
     text = io.StringIO()
     csv.writer(text).writerows([(), ("N", "Note"), *(row for record in records for row in (record, ()))])
     found = FeedFiles.find(spark, land(tmp_path, {"big/file.csv": text.getvalue()}), "big")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        assert found.raw_lines().select("split").distinct().count() > 5
-        lines = read_csv_files(found).lines
+    found = replace(found, split_bytes=997)
+    assert found.raw_lines().select("split").distinct().count() > 5
+    lines = read_csv_files(found).lines
     assert rows_of(lines.select("line_no", field("n"), field("note"))) == [(int(n), n, note) for n, note in records]
 
 
@@ -126,11 +157,11 @@ def test_setup_builds_only_what_is_missing(world, landing, warehouse, monkeypatc
     assert [warehouse[name].version() for name, *_ in summary] == [1] * 10
 
     entities = warehouse["dim_entity"].read()
-    assert entities.columns == [*feeds.ENTITY_COLUMNS, "feed_line_no", "min.height"]
-    assert rows_of(entities, "code", "name", "land", "fastpass_booth", "`min.height`") == [
-        (None, None, None, None, None),
-        ("AA1", " Loop, the ", None, True, "120"),
-        ("BB1", None, "007", None, None),
+    assert entities.columns == [*feeds.ENTITY_COLUMNS, "other_columns"]
+    assert rows_of(entities, "code", "name", "land", "fastpass_booth", "other_columns") == [
+        (None, None, None, None, [("min.height", None), ("line_no", None)]),
+        ("AA1", " Loop, the ", None, True, [("min.height", "120"), ("line_no", "x")]),
+        ("BB1", None, "007", None, []),
     ]
     assert rows_of(warehouse["entity_quarantine"].read(), "line") == [("AA2,short",)]
     assert rows_of(warehouse["entities_of_unknown_parks"].read(), "entity_code") == [("ZZ1",)]

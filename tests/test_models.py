@@ -1,11 +1,14 @@
 """The learning jobs, judged on days they have not seen and against the planted wait curve."""
 
+import dataclasses
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from queuecast.models import backtests, boosting, diagnostics, imputation, pooled, scoring, sellout, shapes, tuning
+from queuecast.operators import forecasts
 from queuecast.operators.features import training_rows
 from queuecast.plans.training import Training, load_pooled_model, store_pooled_model
 from queuecast.plans.warehouse import Warehouse
@@ -48,17 +51,25 @@ def test_a_model_depends_neither_on_partitioning_nor_on_other_entities(spark, tr
     assert alone == rows_of(training.models.where("id_entity_code = 'BB1'"))
 
 
-def test_a_large_series_is_fitted_in_bands_that_use_every_row_and_cover_the_day(training):
-    rows = training.rows.where("id_entity_code = 'AA1' AND meta_wait_time_type = 'POSTED'")
-    models = materialize(boosting.fit_models(rows, rows_per_band=500), "banded")
-    starts, ends, sizes, errors = zip(*rows_of(models, "from_minute", "to_minute", "n_train", "total_error"))
-    assert [*starts, 1440] == [0, *ends]
-    assert len(sizes) == 5 and max(sizes) < 520
+def test_a_series_spread_over_the_cluster_gets_the_same_trees_scores_and_importance(spark, training):
+    rows = training.rows.where("id_entity_code = 'AA1'")
+    brief = dataclasses.replace(boosting.DEFAULT_SETTINGS, max_rounds=4)
+    in_one_task = materialize(boosting.fit_models(rows, settings=brief), "models")
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "20k"}):
+        spread_out = materialize(boosting.fit_models(rows, settings=brief, rows_per_task=1000), "models")
+    assert rows_of(spread_out) == rows_of(in_one_task)
+    assert rows_of(spread_out, *MODEL_SERIES, "n_train") == rows_of(rows.groupBy(MODEL_SERIES).count())
+    assert [n_train > 2000 for *_, n_train in rows_of(spread_out, *MODEL_SERIES, "n_train")] == [False, True]
+    assert rows_of(diagnostics.feature_importance(spread_out, rows)) == rows_of(
+        diagnostics.feature_importance(in_one_task, rows)
+    )
 
-    scored = scoring.score_rows(models, rows).toPandas()
-    assert len(scored) == sum(sizes) == rows.count()
-    assert (abs(scored.predicted_wait_time - scored.target) * scored.wgt_geo_decay).sum() == pytest.approx(sum(errors))
-    assert (scored.predicted_wait_time - scored.target).abs().median() < 3
+    scored = scoring.score_rows(spread_out, rows, rows_per_group=300)
+    assert rows_of(scored) == rows_of(scoring.score_rows(in_one_task, rows))
+    errors = {row[:2]: row[2] for row in rows_of(spread_out, *MODEL_SERIES, "train_mae")}
+    for series, own in scored.toPandas().groupby(MODEL_SERIES):
+        error = np.average(abs(own.predicted_wait_time - own.target), weights=own.wgt_geo_decay)
+        assert error == pytest.approx(errors[series])
 
 
 def test_a_failing_series_does_not_stop_the_others(training):
@@ -81,6 +92,27 @@ def test_future_slots_follow_the_planted_curve_and_equal_scoring_row_by_row(trai
     assert np.median([abs(wait - planted_wait(6 + minute / 60, date)) for date, minute, wait in points]) < 2
 
 
+def test_packed_scores_merge_as_single_rows_do_but_are_never_shuffled_unpacked(world, training, capsys):
+    clock, series = world.clock, training.trained_series
+    future = materialize(training.encoded_features.future.where("id_park_day_id < '2025-11-18'"), "days")
+    logged = world.table("stored_forecasts")
+    between_slots = logged.withColumn("meta_observed_at", F.col("meta_observed_at") + F.expr("INTERVAL 1 MINUTE"))
+    stored = logged.union(between_slots.where("id_entity_code = 'BB2' AND id_park_day_id = '2025-11-14'"))
+    scored = materialize(scoring.score_days(training.models, future), "scores")
+
+    planned = forecasts.with_derived_series(future.join(series, MODEL_SERIES), series)
+    contested = materialize(forecasts.contested_days(stored, planned, clock), "contested")
+    packed = forecasts.merge_scored_days(stored, forecasts.with_derived_series(scored, series), contested, clock)
+    completed = forecasts.complete_forecasts(forecasts.unpack_scores(scored))
+    assert rows_of(packed) == rows_of(forecasts.merge_forecast_log(stored, completed, clock.today), *packed.columns)
+
+    packed.select("*").explain()
+    lines = capsys.readouterr().out.splitlines()
+    unpacking = next(number for number, line in enumerate(lines) if "posexplode(estimates" in line)
+    above = [line for line in lines[:unpacking] if not line.lstrip().startswith(":")]
+    assert any("Union" in line for line in above) and not any("Exchange" in line for line in above)
+
+
 def test_importance_is_shared_out_and_led_by_the_time_of_day(training):
     importance = training.store_importance().read().toPandas()
     assert set(importance.groupby(MODEL_SERIES).importance.sum().round(9)) <= {0, 1}
@@ -127,6 +159,18 @@ def test_tuned_settings_reproduce_their_error_and_never_lose_to_the_defaults(tra
         assert mean_error(rows, "predicted_wait_time") == pytest.approx(chosen.validation_mae[series])
 
 
+def test_few_held_out_rows_choose_settings_by_the_same_rule_as_many(training):
+    learning, held_out = backtests.split_at(training.rows.where("id_entity_code = 'BB1'"), CUTOFF)
+    # The fewer rounds, the further a model stays below the afternoon peak, and so the nearer to this wait.
+    quiet_peak = held_out.where("pred_mins_since_6am BETWEEN 450 AND 510").orderBy("meta_observed_at").limit(1)
+    sizes = F.explode(F.lit(["1", "19", "20"]))
+    repeated = quiet_peak.withColumn("target", F.lit(0)).withColumn("id_entity_code", sizes)
+    repeated = repeated.withColumn("copy", F.expr("explode(sequence(1, int(id_entity_code)))")).drop("copy")
+    rows = materialize(learning.withColumn("id_entity_code", sizes).union(repeated), "rows")
+    best = rows_of(tuning.best_settings(rows, CUTOFF), "n_validation", *tuning.DEFAULTS)
+    assert [row[:2] for row in best] == [(1, 15), (19, 15), (20, 15)] and len({row[1:] for row in best}) == 1
+
+
 def test_the_pooled_model_also_forecasts_a_queue_without_history(world, warehouse):
     learning, held_out = backtests.split_at(training_rows(world.observed_features), CUTOFF)
     store_pooled_model(pooled.PooledModel.fit(learning), warehouse)
@@ -167,7 +211,7 @@ def test_days_fall_into_six_shapes_each_nearest_to_its_own(world):
 
 
 def test_imputed_waits_beat_the_fixed_ratio_on_hidden_slots(world):
-    slots = materialize(imputation.slot_waits(world.observations, world.filled_hours), "slots")
+    slots = materialize(imputation.slot_waits(world.observations), "slots")
     guided = materialize(imputation.guided_slots(slots), "guided")
     relations = imputation.fit_relations(guided.where(F.col("park_date") < CUTOFF))
     hidden = imputation.impute(guided.where(F.col("park_date") >= CUTOFF), relations).toPandas().dropna(subset="wait")
@@ -176,7 +220,19 @@ def test_imputed_waits_beat_the_fixed_ratio_on_hidden_slots(world):
     assert mean_error(actual, "imputed_wait") < 0.5 * mean_error(actual, "fixed")
     assert mean_error(priority, "imputed_wait") < 0.5 * (priority.wait - priority.wait.median()).abs().mean()
 
-    filled = imputation.fill_gaps(guided)
+    filled = imputation.fill_gaps(guided, world.filled_hours)
     assert filled.join(slots, ["entity_code", "wait_time_type", "slot_at"]).isEmpty()
     never_timed = filled.where("entity_code = 'BB1'").toPandas()
     np.testing.assert_allclose(never_timed.imputed_wait + 1, 0.78 * (never_timed.guide_wait + 1))
+
+
+def test_a_wholly_missing_priority_day_and_a_park_without_hours_are_filled(world):
+    observations = world.observations.where("NOT (entity_code = 'BB2' AND park_date = '2025-11-04')")
+    guided = imputation.guided_slots(materialize(imputation.slot_waits(observations), "slots"))
+    filled = imputation.fill_gaps(materialize(guided, "guided"), world.filled_hours).toPandas()
+    hidden_day = filled[(filled.entity_code == "BB2") & (filled.park_date == day("2025-11-04"))]
+    assert len(hidden_day) >= 8
+    np.testing.assert_allclose(hidden_day.imputed_wait, hidden_day.guide_wait, rtol=0.25)
+    without_hours = filled[filled.entity_code == "CC1"]
+    assert len(without_hours) > 100 and without_hours.is_open.isna().all()
+    assert set(filled[(filled.entity_code == "AA1") & (filled.park_date >= CUTOFF)].is_open) == {True, False}

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from queuecast.plans.inputs import Inputs
 from queuecast.queries import DEFAULT_CLOCK
 from queuecast.sources import published
-from queuecast.sources.published import Layout, PublishedTable
+from queuecast.sources.filesystem import Folder
+from queuecast.sources.published import ConcurrentWriteError, Layout, PublishedTable
 from queuecast.sources.tables import MissingColumnsError
 from queuecast.sources.workspace import CHECKPOINT_SETTING, new_folder
 from tests.support import rows_of
@@ -66,6 +67,22 @@ def test_a_write_that_another_writer_overtook_is_refused(table, rows, monkeypatc
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_of_two_writers_that_read_the_same_state_the_second_is_refused_and_can_repeat(spark, table, rows):
+    rival = PublishedTable(spark, table.folder.uri, table.layout)
+    table.replace(rows(("a", 1)))
+    doubled, raised = table.read().withColumn("value", F.col("value") * 2), rival.read().union(rows(("b", 5)))
+    rival.replace(raised)
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(doubled)
+    assert rows_of(table.replace(table.read().withColumn("value", F.col("value") * 2)).read()) == [("a", 2), ("b", 10)]
+
+
+def test_of_claims_that_all_found_the_name_free_one_succeeds(spark, tmp_path, monkeypatch):
+    exists = Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda folder, name: name != "claims/1" and exists(folder, name))
+    assert [Folder(spark, str(tmp_path)).claim("claims/1", name) for name in "abc"] == [True, False, False]
+
+
 def test_partitions_are_replaced_appended_to_and_emptied_one_by_one(table, rows):
     snapshot = table.replace(rows(("a", 1), ("b", 1), ("c", 1))).read()
     table.append(rows(("a", 2), ("b", 2)))

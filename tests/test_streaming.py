@@ -1,5 +1,6 @@
 """Each stream ends with the batch result, across several batches, a restart and a replayed batch."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from queuecast.schemas import INPUT_TABLES
 from queuecast.streaming import ingest, live
 from queuecast.streaming.jobs import StreamJob, read_deliveries
 from tests.small_world import small_world, write_table
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, day, instant, rows_of, run_sql
 
 DEFINITIONS = load_definitions(SQL_FOLDER)
 
@@ -67,12 +68,14 @@ def test_enriched_readings_are_stored_once(run_with_a_crash, world, warehouse):
 
 def test_scores_are_merged_into_the_log(run_with_a_crash, world, warehouse):
     warehouse["forecast_log"].replace(world.table("stored_forecasts"))
-    log = run_with_a_crash(lambda scores: ingest.forecast_logging(scores, world.clock.today, warehouse), "model_scores")
+    log = run_with_a_crash(
+        lambda scores: ingest.forecast_logging(scores, lambda: world.clock.today, warehouse), "model_scores"
+    )
     assert_equals_definition(log, "stream_forecast_log", world)
 
 
 def test_late_and_smaller_readings_revise_their_day(run_with_a_crash, world, warehouse):
-    calendar = world.table("stored_calendar")
+    calendar = partial(world.table, "stored_calendar")
     levels = run_with_a_crash(lambda arrivals: live.daily_crowd_levels(arrivals, world.profiles, calendar, warehouse))
     assert_equals_definition(levels, "stream_daily_crowd_levels", world)
 
@@ -83,7 +86,7 @@ def test_slot_averages_count_resent_readings_once(run_with_a_crash, world, wareh
 
 
 def test_live_accuracy_counts_each_instant_once(run_with_a_crash, world, warehouse):
-    log = world.table("stored_forecasts")
+    log = partial(world.table, "stored_forecasts")
     errors = run_with_a_crash(lambda arrivals: live.forecast_accuracy(arrivals, world.profiles, log, warehouse))
     assert_equals_definition(errors, "stream_forecast_accuracy", world)
 
@@ -91,3 +94,36 @@ def test_live_accuracy_counts_each_instant_once(run_with_a_crash, world, warehou
 def test_late_readings_extend_and_unite_episodes(run_with_a_crash, world, warehouse):
     episodes = run_with_a_crash(lambda arrivals: live.sellout_episodes(arrivals, world.profiles, warehouse))
     assert_equals_definition(episodes, "stream_sellout_episodes", world)
+
+
+def test_a_running_stream_takes_the_next_nights_scores_and_leaves_other_years_alone(spark, tmp_path, warehouse):
+    def deliver(name, wait, *dates):
+        rows = [("AA1", day(date), "AA", instant(f"{date}T17:00:00Z"), "POSTED", wait, "model") for date in dates]
+        write_table(tmp_path / name, "model_scores", rows)
+        (tmp_path / name).rename(folder / name)
+        running.processAllAvailable()
+
+    folder, dates = tmp_path / "scores", iter([day("2025-11-12"), day("2025-11-13")])
+    folder.mkdir()
+    scores = read_deliveries(spark, str(folder), INPUT_TABLES["model_scores"])
+    running = ingest.forecast_logging(scores, partial(next, dates), warehouse).start("100 milliseconds")
+    try:
+        deliver("first.parquet", 10.0, "2025-12-01", "2026-12-01")
+        deliver("second.parquet", 50.0, "2026-12-01")
+    finally:
+        running.stop()
+    log = warehouse["forecast_log"].read_versioned()
+    assert rows_of(log, "predicted_wait_time", "model_run_date", "table_version") == [
+        (10, day("2025-11-12"), 1),
+        (50, day("2025-11-13"), 2),
+    ]
+
+
+def test_a_one_row_batch_rewrites_only_its_day_and_bucket(world, warehouse):
+    job = live.slot_averages(world.facts.where("observed_at LIKE '2025-11-1%'"), world.profiles, warehouse)
+    job.write_batch(job.rows)
+    before = set(warehouse["live_slots"].read().inputFiles())
+    job.write_batch(job.rows.where("observed_wait_time = 1500"))
+    after = set(warehouse["live_slots"].read().inputFiles())
+    assert len(before - after) == len(after - before) == 1
+    assert any("table_day=2025-11-10" in path for path in before & after)

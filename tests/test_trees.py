@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from queuecast.models import trees
 from queuecast.models.thresholds import cluster_sorted
+from queuecast.models.trees import predict
 
 DEFAULTS = trees.BoostingSettings()
 
@@ -21,10 +22,27 @@ def example(n, seed=0):
     return columns, truth, np.where(random.random(n) < 0.02, 5000, truth + random.normal(0, 4, n))
 
 
-def predict(ensemble, columns):
-    tables = (trees.leaf_masks(ensemble, feature) for feature in range(len(columns)))
-    open_leaves = [masks[np.searchsorted(cuts, column, side="right")] for (cuts, masks), column in zip(tables, columns)]
-    return trees.sum_leaves(ensemble, np.bitwise_and.reduce(open_leaves))
+def fit(columns, target, weight, boosting_settings):
+    return trees.boost(trees.Shard(columns, target, weight), boosting_settings)
+
+
+class ForgetfulShards:
+    """Rows that are divided anew, at random, for every question."""
+
+    def __init__(self, columns, target, weight):
+        self.table, self.random = np.array([*columns, target, weight]), np.random.default_rng(5)
+
+    def shards(self):
+        parts = np.array_split(self.random.permutation(self.table, axis=1), self.random.integers(2, 5), axis=1)
+        return [trees.Shard(list(part[:-2]), *part[-2:]) for part in parts]
+
+    def tally(self, question):
+        cells, amounts = map(np.concatenate, zip(*map(question, self.shards())))
+        distinct, positions = np.unique(cells, return_inverse=True)
+        return distinct, np.bincount(positions, amounts)
+
+    def total(self, question, size):
+        return sum(map(question, self.shards()))
 
 
 def walk(ensemble, row):
@@ -40,17 +58,25 @@ def walk(ensemble, row):
 @pytest.mark.parametrize("depth", [1, 3, 6])
 def test_scoring_by_masks_equals_walking_the_trees_and_the_fit(depth):
     columns, _, target = example(1500)
-    ensemble, _, residual = trees.fit(columns, target, np.ones(1500), dataclasses.replace(DEFAULTS, depth=depth))
-    np.testing.assert_allclose(predict(ensemble, columns), target - residual, atol=1e-8)
+    ensemble, _, mean_error = fit(columns, target, np.ones(1500), dataclasses.replace(DEFAULTS, depth=depth))
+    assert np.abs(target - [walk(ensemble, row) for row in zip(*columns)]).mean() == pytest.approx(mean_error)
     unseen = [np.append(column, [-np.inf, 1e9]) for column in example(100, seed=1)[0]]
     np.testing.assert_allclose(predict(ensemble, unseen), [walk(ensemble, row) for row in zip(*unseen)])
 
 
+def test_a_whole_fit_is_the_same_to_the_last_bit_however_the_rows_are_divided():
+    columns, _, target = example(1500)
+    weight = np.random.default_rng(1).integers(1, 4, 1500).astype(float)
+    np.testing.assert_equal(
+        trees.boost(ForgetfulShards(columns, target, weight), DEFAULTS), fit(columns, target, weight, DEFAULTS)
+    )
+
+
 def test_the_first_split_is_the_best_of_all_allowed_ones():
     columns, _, target = example(100)
     weight = np.random.default_rng(2).uniform(0.2, 1, 100)
     stump = dataclasses.replace(DEFAULTS, depth=1, max_rounds=1, subsample=1.0)
-    ensemble, gains, _ = trees.fit(columns, target, weight, stump)
+    ensemble, gains, _ = fit(columns, target, weight, stump)
 
     def score(rows):
         return (weight * np.sign(target - ensemble.base) / 2)[rows].sum() ** 2 / weight[rows].sum()
@@ -61,13 +87,14 @@ def test_the_first_split_is_the_best_of_all_allowed_ones():
         for cut in np.unique(column)
         if min(weight[column < cut].sum(), weight[column >= cut].sum()) >= DEFAULTS.min_leaf_weight
     )
-    assert (ensemble.split_features[0, 0], ensemble.split_thresholds[0, 0]) == (feature, threshold)
+    assert ensemble.split_features[0, 0] == feature
+    assert np.array_equal(columns[feature] < ensemble.split_thresholds[0, 0], columns[feature] < threshold)
     assert gains.sum() == pytest.approx(best_gain)
 
 
 def test_the_model_finds_the_curve_despite_outliers_and_stops_by_itself():
     columns, _, target = example(5000)
-    ensemble, gains, _ = trees.fit(columns, target, np.ones(5000), DEFAULTS)
+    ensemble, gains, _ = fit(columns, target, np.ones(5000), DEFAULTS)
     unseen, truth, _ = example(1000, seed=1)
     assert np.abs(predict(ensemble, unseen) - truth).mean() < 1.5
     assert len(ensemble.leaf_values) < DEFAULTS.max_rounds
@@ -77,7 +104,7 @@ def test_the_model_finds_the_curve_despite_outliers_and_stops_by_itself():
 @pytest.mark.parametrize("quantile", [0.1, 0.9])
 def test_other_quantiles_have_their_share_of_unseen_targets_below_them(quantile):
     columns, _, target = example(5000)
-    ensemble, _, _ = trees.fit(columns, target, np.ones(5000), dataclasses.replace(DEFAULTS, quantile=quantile))
+    ensemble, _, _ = fit(columns, target, np.ones(5000), dataclasses.replace(DEFAULTS, quantile=quantile))
     unseen, _, unseen_target = example(2000, seed=1)
     assert (unseen_target < predict(ensemble, unseen)).mean() == pytest.approx(quantile, abs=0.04)
 
@@ -85,7 +112,7 @@ def test_other_quantiles_have_their_share_of_unseen_targets_below_them(quantile)
 @pytest.mark.parametrize(("weight", "expected"), [([1, 1, 5], 90), ([0, 0, 0], 20)])
 def test_with_too_little_weight_to_split_the_model_is_near_the_weighted_median(weight, expected):
     columns = [np.array([1.0, 2.0, 3.0])]
-    ensemble, gains, _ = trees.fit(columns, np.array([10.0, 20.0, 90.0]), np.array(weight, float), DEFAULTS)
+    ensemble, gains, _ = fit(columns, np.array([10.0, 20.0, 90.0]), np.array(weight, float), DEFAULTS)
     assert ensemble.base == expected
     assert not gains.any()
     assert len(set(predict(ensemble, columns))) == 1
