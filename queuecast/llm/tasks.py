@@ -73,10 +73,3 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Ar
 def python_values(values: pa.Array) -> np.ndarray:
     """Strings or bytes as Python objects; several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False)
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A random-looking permutation of the unsigned 64-bit integers: the output function of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
