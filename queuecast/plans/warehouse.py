@@ -24,8 +24,8 @@ _BY_MONTH_AND_DAY = Layout(month_of="id_park_day_id", order_by=["id_park_day_id"
 LIVE_BUCKETS = 4
 
 
-def _live(day: str) -> Layout:
-    return Layout(day_of=day, bucket_of="entity_code", n_buckets=LIVE_BUCKETS)
+def _live(day: str, bounded: bool = False) -> Layout:
+    return Layout(day_of=day, bucket_of="entity_code", n_buckets=LIVE_BUCKETS, bounded=bounded)
 
 
 # Tables that are not listed are unpartitioned Parquet in no particular order.
@@ -54,11 +54,11 @@ LAYOUTS = {
     "accuracy_log": Layout(["summary_date"], order_by=SERIES),
     "curve_points": Layout(order_by=["entity_code", "curve", "x", "wait_time_type", "point_at"]),
     "live_features": Layout(month_of="id_park_day_id"),
-    "live_crowd_levels": _live("id_park_day_id"),
+    "live_crowd_levels": _live("id_park_day_id", bounded=True),
     "live_crowd_levels_readings": _live("id_park_day_id"),
-    "live_accuracy": _live("park_day_id"),
+    "live_accuracy": _live("park_day_id", bounded=True),
     "live_accuracy_readings": _live("park_day_id"),
-    "live_slots": _live("utc_date"),
+    "live_slots": _live("utc_date", bounded=True),
     "live_slots_readings": _live("utc_date"),
     "sold_out_hours": Layout(bucket_of="entity_code"),
     "sold_out_hours_readings": _live("utc_date"),

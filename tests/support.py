@@ -79,10 +79,10 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def run_sql(sql: str, folder: str, **tables: pa.Table) -> pa.Table:
-    """Run DuckDB SQL over the input tables in ``folder`` and any further named tables."""
+    """Run DuckDB SQL over the input tables in ``folder`` and any named tables, which take their place."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
+        for name in INPUT_TABLES.keys() - tables.keys():
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         for name, table in tables.items():
             connection.register(name, table)
