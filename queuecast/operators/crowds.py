@@ -10,9 +10,9 @@ from queuecast.functions.numeric import round_even
 from queuecast.functions.waits import crowd_level
 from queuecast.operators.distribution import compute_once, keep_greatest, lookup
 from queuecast.operators.entities import standby_entities
-from queuecast.operators.forecasts import posted_forecasts
+from queuecast.operators.forecasts import with_entity_place
 from queuecast.operators.observations import valid_readings, with_local_time
-from queuecast.schemas import CROWD_CALENDAR, ENTITY_DAY, MIDDAY_AVERAGE, POSTED, THRESHOLDS
+from queuecast.schemas import CROWD_CALENDAR, ENTITY_DAY, MIDDAY_AVERAGE, POSTED, SERIES_DAY, THRESHOLDS
 from queuecast.sources.tables import require_columns
 
 # The middle of the day is 11:00-17:59 for forecasts, and 11:00-17:00 for observations.
@@ -24,17 +24,35 @@ def forecast_daily_averages(
     log: DataFrame, profiles: DataFrame, hours: tuple[int, int] = FORECAST_MIDDAY_HOURS
 ) -> DataFrame:
     """Each standby entity's mean posted forecast from the first through the last of the clock ``hours``."""
+    posted = log.where(F.col("meta_wait_time_type") == POSTED)
+    return midday_averages(summarise_log_days(posted, standby_entities(profiles), hours))
+
+
+def summarise_log_days(
+    log: DataFrame, profiles: DataFrame, hours: tuple[int, int] = FORECAST_MIDDAY_HOURS
+) -> DataFrame:
+    """Per profiled series and day, its ``n_rows`` and its posted midday figures: all that one pass has to learn."""
+    hour = F.when(F.col("meta_wait_time_type") == POSTED, hour_of_day(wall_clock("meta_observed_at")))
+    is_midday = F.col("hour").between(*hours)
+    midday_wait = F.when(is_midday, F.col("predicted_wait_time"))
     return (
-        compute_once(posted_forecasts(log, profiles), hour=hour_of_day(wall_clock("meta_observed_at")))
-        .where(F.col("hour").between(*hours))
-        .groupBy(*ENTITY_DAY)
+        compute_once(with_entity_place(log, profiles), hour=hour)
+        .groupBy(SERIES_DAY)
         .agg(
-            F.count("predicted_wait_time").alias("n_slots"),
-            round_even(F.avg("predicted_wait_time"), 1).alias(MIDDAY_AVERAGE),
+            F.count("*").alias("n_rows"),
+            F.bool_or(is_midday).alias("has_midday"),
+            F.count(midday_wait).alias("n_slots"),
+            round_even(F.avg(midday_wait), 1).alias(MIDDAY_AVERAGE),
         )
     )
 
 
+def midday_averages(log_days: DataFrame) -> DataFrame:
+    """The daily averages among the rows of :func:`summarise_log_days`."""
+    with_midday = log_days.where("has_midday").withColumnRenamed("id_entity_code", "entity_code")
+    return with_midday.select(*ENTITY_DAY, "n_slots", MIDDAY_AVERAGE)
+
+
 def counts_for_midday(minutes: tuple[int, int] = OBSERVED_MIDDAY_MINUTES) -> Column:
     """Whether an observation is a posted wait from the middle of its day."""
     is_midday = F.col("mins_since_6am").between(*minutes)

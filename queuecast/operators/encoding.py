@@ -35,7 +35,7 @@ def fit_encoders(features: DataFrame) -> DataFrame:
 
 
 def fit_feature_set_encoders(features: FeatureSet, *more_rows: DataFrame) -> DataFrame:
-    """:func:`fit_encoders` over observations, placeholders and any ``more_rows``, without unpacking the placeholders."""
+    """:func:`fit_encoders` over observations, packed placeholders and any ``more_rows``."""
     rows = features.observed.select("id_entity_code", *_predictors_of_type(features.observed, "string"))
     for more in (features.future, *more_rows):
         rows = rows.unionByName(more, allowMissingColumns=True)

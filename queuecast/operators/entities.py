@@ -103,7 +103,7 @@ def active_codes(facts: DataFrame, parks: DataFrame, clock: RunClock) -> DataFra
 
 
 def readings_of(facts: DataFrame, entity_code: str) -> DataFrame:
-    """The raw readings of one upper-case code. A code has few spellings, and naming them lets the scan skip the rest."""
+    """The raw readings of one upper-case code. Naming its few spellings lets the scan skip the rest."""
     letters = [letter for letter in map(chr, range(sys.maxunicode + 1)) if letter.upper() in entity_code]
 
     def spellings(rest: str) -> Iterator[str]:

@@ -127,6 +127,10 @@ class Inputs:
         """Opening hours for all :attr:`park_days`."""
         return hours.fill_hours(self.park_days, self.published_hours, self.calendar)
 
+    def prepare_hours(self) -> DataFrame:
+        """Get ready the table that :meth:`hours_of` draws on, which can be done before the days are known."""
+        return self.published_hours
+
     def hours_of(self, days: DataFrame, dates: DataFrame) -> DataFrame:
         """The filled opening hours of some park days; ``dates`` is a stored copy of :attr:`calendar`."""
         return hours.fill_hours(days, self.published_hours, dates)
