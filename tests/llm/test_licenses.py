@@ -26,7 +26,8 @@ def test_notices_are_located_and_told_from_their_siblings(spark):
         2: "under the GNU Lesser General Public License, version 3. All rights reserved. All rights reserved.",
         3: "Licensed under CC BY-NC-SA 4.0, not by the general public.",
         4: "All rights and more are reserved by the MIT faculty.",
-        None: "GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+        None: "GNU General Public License as published by the Free Software Foundation;\n"
+        "either version 2 of the License",
     }
     found = all_rows(scan_licenses(documents(spark, [*texts.items(), *ODD_ROWS]), standard_templates()))
     assert [(doc_id, name, texts[doc_id][start:end]) for doc_id, name, _, _, start, end in found] == [

@@ -71,7 +71,8 @@ def test_scores_are_sums_over_all_tokens_however_many_words_are_broadcast(spark,
 def test_the_model_learns_from_training_rows_only(spark, vocabulary):
     def held_out_score(training_lang, others):
         rows = [(0, prose(999, 200, "bb")), *others, *((i, prose(i, 300, training_lang)) for i in range(1, 40))]
-        return score_documents(documents(spark, rows), F.col("doc_id") > 0, vocabulary).where("doc_id = 0").first().score
+        scored = score_documents(documents(spark, rows), F.col("doc_id") > 0, vocabulary)
+        return scored.where("doc_id = 0").first().score
 
     at_home = held_out_score("bb", [])
     assert at_home == pytest.approx(held_out_score("bb", [(-1, prose(5, 5000, "cc"))]), rel=1e-12)
