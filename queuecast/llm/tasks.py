@@ -11,8 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Text handled at once. Working arrays are up to twenty times as large, and a longer text is handled alone.
-SLICE_BYTES = 2 * 1024 * 1024
+# Text handled at once. Working arrays are up to forty times as large, and a longer text is handled alone.
+SLICE_BYTES = 1024 * 1024
 
 Built = TypeVar("Built")
 TextKernel = Callable[[pa.Array], pa.Array]

@@ -22,7 +22,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Ids are passed around as little-endian unsigned 32-bit integers in one binary value.
 ID_BYTES = 4
 # What a worker remembers of the words it has encoded: about 170 bytes for each.
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 550_000
 LONGEST_REMEMBERED_WORD = 40
 
 # Steps of a tokenizer definition that never look across the last white space in front of a word.
