@@ -3,6 +3,9 @@
 The packing is planned on the histogram of piece lengths, which has one entry per length however large the corpus
 is (Krell et al., "Efficient Sequence Packing without Cross-contamination", 2021). Pieces of equal length are
 interchangeable, so each finds its place in the plan by its rank among them.
+
+Some lengths do not combine: a million copies of a text just over half a sequence would leave a million sequences
+half empty. Then the emptiest packs are broken up, and their pieces cut to fill the widest gaps of the others.
 """
 
 from __future__ import annotations
@@ -15,15 +18,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from queuecast.llm.rows import ids_and_texts
+from queuecast.llm.rows import ROW_KEY, ids_and_texts, keep_rows, with_row_key
 from queuecast.llm.tasks import map_text
 from queuecast.llm.tokenizing import ID_BYTES, TokenizerFile
+from queuecast.operators.distribution import skew_join
 from queuecast.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
+# The share of all sequences that is rather left empty than filled by cutting documents.
+MAX_PADDING = 0.01
 
 
 class Pattern(NamedTuple):
@@ -34,54 +40,84 @@ class Pattern(NamedTuple):
     n_packs: int
 
 
-def pack_documents(
-    docs: DataFrame, tokenizer: TokenizerFile, end_id: int, capacity: int = SEQUENCE_TOKENS
-) -> DataFrame:
-    """The pieces of :func:`cut_documents` with the places that :func:`place_pieces` gives them."""
-    return place_pieces(cut_documents(docs, tokenizer, end_id, capacity), capacity)
+class Run(NamedTuple):
+    """Where some tokens of the pieces of one ``length`` go.
 
+    The ``width`` places from ``first_offset`` in the sequences from ``first_sequence`` on are numbered through as one
+    lane. The piece of rank r starts at ``r * length + shift``, and the run takes what lies from ``low`` up to ``high``.
+    """
 
-def cut_documents(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit).
+    length: int
+    shift: int
+    low: int
+    high: int
+    first_sequence: int
+    first_offset: int
+    width: int
 
-    A document is its ids and then ``end_id``, so a null or empty text is one token. Only documents longer than
-    ``capacity`` are cut: into full pieces and a rest.
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: TokenizerFile,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    max_padding: float = MAX_PADDING,
+) -> DataFrame:
+    """Per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids``, ``sequence_id`` and ``offset``.
+
+    A document is its ids (little-endian unsigned 32-bit) and then ``end_id``, so a null or empty text is one token.
+    One longer than ``capacity`` is cut into full pieces and a rest; :func:`place_pieces` says when others are cut.
     """
-    text_ids = map_text(docs.sparkSession, tokenizer.encoder, "binary")
-    ids = F.concat(text_ids, F.lit(end_id.to_bytes(ID_BYTES, "little")))
-    encoded = ids_and_texts(docs).select("doc_id", ids.alias("ids"))
-    encoded = encoded.withColumn("doc_tokens", (F.length("ids") / ID_BYTES).cast("long"))
-    starts = F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity))
-    return encoded.withColumn("start", F.explode(starts)).select(
-        "doc_id",
-        "start",
-        F.least(F.col("doc_tokens") - F.col("start"), F.lit(capacity)).alias("length"),
-        "doc_tokens",
-        F.substring("ids", (F.col("start") * ID_BYTES + 1).cast("int"), capacity * ID_BYTES).alias("ids"),
-    )
+    pieces = _fitting_pieces(_encoded(docs, tokenizer, end_id), capacity)
+    return place_pieces(pieces.drop("text_hash"), capacity, max_padding)
+
 
+def packing_manifest(
+    docs: DataFrame,
+    tokenizer: TokenizerFile,
+    end_id: int,
+    capacity: int = SEQUENCE_TOKENS,
+    max_padding: float = MAX_PADDING,
+) -> DataFrame:
+    """The rows of :func:`pack_documents` with ``ids_crc32`` in place of ``ids``, which are never stored.
 
-def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    Only the documents that are cut to fill gaps are tokenised a second time, for the checksums of their parts.
+    """
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    pieces = _fitting_pieces(_encoded(docs, tokenizer, end_id), capacity)
+    pieces = pieces.withColumns({"ids_crc32": F.crc32("ids"), "uncut_length": F.col("length")}).drop("ids")
+    placed = materialize(place_pieces(pieces, capacity, max_padding), "places")
+    is_whole = F.col("length") == F.col("uncut_length")
+    whole, parts = placed.where(is_whole).select(columns), placed.where(~is_whole)
+    if parts.isEmpty():
+        return whole
+    again, key = _encoded(keep_rows(ids_and_texts(docs), parts).distinct(), tokenizer, end_id), F.struct(*ROW_KEY)
+    parts = skew_join(parts.withColumn("key", key), again.select(key.alias("key"), "ids"), "key")
+    return whole.union(parts.withColumn("ids_crc32", F.crc32(_ids_at("ids", "start", "length"))).select(columns))
+
+
+def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_padding: float = MAX_PADDING) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``start`` and ``length``.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Every row gets a place of its own, also a
     repeated one. The places do not depend on how the rows are partitioned.
+
+    Whatever the lengths, the padding is less than one sequence plus ``max_padding`` of all sequences. A row that is
+    cut to achieve this comes back once per part, with ``start``, ``length`` and a binary ``ids`` narrowed to the part.
+    With a ``max_padding`` of 1 no row is cut.
     """
-    spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
     stored = materialize(pieces, "pieces").select(F.col("length").cast("long"), F.struct("*").alias("piece"))
     histogram = dict(stored.groupBy("length").count().collect())
     if not all(length is not None and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every piece must have from 1 to {capacity} tokens")
 
-    runs = F.broadcast(_runs(spark, shortest_pack_first(histogram, capacity)))
-    in_run = F.col("rank") - F.col("first_rank")
-    placed = _ranked(stored, histogram).join(runs, "length").where((in_run >= 0) & (in_run < F.col("n_pieces")))
-    return placed.select(
-        "piece.*",
-        (F.col("first_sequence") + in_run % F.col("n_packs")).alias("sequence_id"),
-        (F.col("first_offset") + F.floor(in_run / F.col("n_packs")) * F.col("length")).alias("offset"),
-    )
+    runs = _long_table(pieces.sparkSession, plan_runs(histogram, capacity, max_padding), list(Run._fields))
+    parts = _parts(_ranked(stored, histogram).join(F.broadcast(runs), "length"))
+    part = F.col("piece").withField("start", F.col("piece.start") + F.col("skipped")).withField("length", F.col("size"))
+    if ("ids", "binary") in pieces.dtypes:
+        part = part.withField("ids", _ids_at("piece.ids", "skipped", "size"))
+    return parts.withColumn("piece", part).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -118,18 +154,79 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return sorted(patterns, reverse=True)
 
 
-def _runs(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
-    """Per pattern and distinct length in it: the ranks it takes and where they go. The capacity bounds its size."""
-    rows, next_rank, first_sequence = [], Counter(), 0
-    for pattern in patterns:
+def plan_runs(histogram: Mapping[int, int], capacity: int, max_padding: float = MAX_PADDING) -> list[Run]:
+    """A run per pattern and distinct length in it, and those that fill gaps. The capacity bounds their number.
+
+    Of each length, the pieces of broken packs take the lowest ranks and the whole ones follow.
+    """
+    mean_fill = max(1, capacity - int(max_padding * capacity))
+    most_packs = -(-sum(length * count for length, count in histogram.items()) // mean_fill)
+    patterns, loose_tokens = _keep_fullest(shortest_pack_first(histogram, capacity), most_packs)
+    runs, first_sequence, next_token, waiting = [], 0, loose_tokens.copy(), sorted(loose_tokens.items())
+    for pattern in sorted(patterns):
         offset = 0
-        for length, run in itertools.groupby(pattern.lengths):
-            repeats = len(list(run))
-            rows.append((length, next_rank[length], repeats * pattern.n_packs, first_sequence, pattern.n_packs, offset))
-            next_rank[length] += repeats * pattern.n_packs
-            offset += repeats * length
+        for length, equal in itertools.groupby(pattern.lengths):
+            width = sum(equal)
+            runs.append(Run(length, -next_token[length], 0, width * pattern.n_packs, first_sequence, offset, width))
+            next_token[length] += width * pattern.n_packs
+            offset += width
+        gap, low = capacity - pattern.fill, 0
+        while waiting and low < gap * pattern.n_packs:
+            length, left = waiting.pop()
+            taken = min(left, gap * pattern.n_packs - low)
+            runs.append(Run(length, low + left - loose_tokens[length], low, low + taken, first_sequence, offset, gap))
+            if taken < left:
+                waiting.append((length, left - taken))
+            low += taken
         first_sequence += pattern.n_packs
-    return _long_table(spark, rows, ["length", "first_rank", "n_pieces", "first_sequence", "n_packs", "first_offset"])
+    return runs
+
+
+def _keep_fullest(patterns: list[Pattern], n_packs: int) -> tuple[list[Pattern], Counter]:
+    """The patterns of the ``n_packs`` fullest packs, and per length the tokens of all other packs."""
+    kept, loose_tokens = [], Counter()
+    for pattern in sorted(patterns, reverse=True):
+        if n_kept := min(pattern.n_packs, n_packs):
+            kept.append(pattern._replace(n_packs=n_kept))
+            n_packs -= n_kept
+        if n_broken := pattern.n_packs - n_kept:
+            for length in pattern.lengths:
+                loose_tokens[length] += length * n_broken
+    return kept, loose_tokens
+
+
+def _encoded(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) -> DataFrame:
+    text_ids = map_text(docs.sparkSession, tokenizer.encoder, "binary")
+    ids = F.concat(text_ids, F.lit(end_id.to_bytes(ID_BYTES, "little")))
+    return with_row_key(docs).select(*ROW_KEY, ids.alias("ids"))
+
+
+def _fitting_pieces(encoded: DataFrame, capacity: int) -> DataFrame:
+    counted = encoded.withColumn("doc_tokens", (F.length("ids") / ID_BYTES).cast("long"))
+    pieces = counted.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity))))
+    pieces = pieces.withColumn("length", F.least(F.col("doc_tokens") - F.col("start"), F.lit(capacity)))
+    return pieces.select(*ROW_KEY, "start", "length", "doc_tokens", _ids_at("ids", "start", "length").alias("ids"))
+
+
+def _ids_at(ids: str, start: str, length: str) -> Column:
+    return F.substring(ids, (F.col(start) * ID_BYTES + 1).cast("int"), (F.col(length) * ID_BYTES).cast("int"))
+
+
+def _parts(pieces_with_runs: DataFrame) -> DataFrame:
+    """A row for each sequence in which a run puts tokens of a piece: ``size`` of them, after the first ``skipped``."""
+    origin, width = F.col("rank") * F.col("length") + F.col("shift"), F.col("width")
+    bounds = {"origin": origin, "low": F.greatest("low", origin), "high": F.least("high", origin + F.col("length"))}
+    shares = pieces_with_runs.withColumns(bounds).where(F.col("low") < F.col("high"))
+    parts = shares.withColumn("pack", F.explode(F.expr("sequence(low div width, (high - 1) div width)")))
+    pack_start = F.col("pack") * width
+    first = F.greatest("low", pack_start)
+    return parts.select(
+        "piece",
+        (first - F.col("origin")).alias("skipped"),
+        (F.least("high", pack_start + width) - first).alias("size"),
+        (F.col("first_sequence") + F.col("pack")).alias("sequence_id"),
+        (F.col("first_offset") + first - pack_start).alias("offset"),
+    )
 
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:

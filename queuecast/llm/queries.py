@@ -16,7 +16,7 @@ from queuecast.llm.license_scan import scan_licenses
 from queuecast.llm.license_templates import standard_templates
 from queuecast.llm.lm_scoring import score_documents
 from queuecast.llm.neighbours import nearest_neighbours
-from queuecast.llm.packing import cut_documents, place_pieces
+from queuecast.llm.packing import packing_manifest
 from queuecast.llm.rows import fold
 from queuecast.llm.secret_model import fit_secret_model
 from queuecast.llm.secret_scan import LEARNED, RULE_KINDS, label_candidates, scan_secrets
@@ -51,8 +51,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with the CRC-32 of its ids."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = cut_documents(docs, TokenizerFile.load(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return packing_manifest(docs, TokenizerFile.load(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import functools
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,7 +15,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from queuecast.llm import tokenizing
-from queuecast.llm.packing import assemble_sequences, pack_documents, place_pieces, shortest_pack_first
+from queuecast.llm.packing import (
+    assemble_sequences,
+    pack_documents,
+    packing_manifest,
+    place_pieces,
+    plan_runs,
+    shortest_pack_first,
+)
 from queuecast.llm.token_counts import CountCache, count_tokens
 from queuecast.llm.tokenizing import TokenizerFile
 from tests.llm.corpus import ODD_ROWS, all_rows, documents, in_order, prose
@@ -127,3 +135,53 @@ def test_places_do_not_depend_on_partitioning(spark):
     assert all_rows(place_pieces(pieces.coalesce(1))) == all_rows(place_pieces(pieces.repartition(7)))
     with pytest.raises(ValueError, match="from 1 to 100"):
         place_pieces(pieces, capacity=100)
+
+
+@given(st.dictionaries(st.integers(1, 32), st.integers(1, 12), max_size=8), st.sampled_from([0, 0.1, 1]))
+def test_a_plan_gives_every_token_one_place_and_bounds_the_padding(histogram, max_padding):
+    runs = plan_runs(histogram, 32, max_padding)
+    lanes = [(run, position) for run in runs for position in range(run.low, run.high)]
+    tokens = sorted((run.length, position - run.shift) for run, position in lanes)
+    assert tokens == sorted((length, token) for length, n in histogram.items() for token in range(length * n))
+    places = sorted((run.first_sequence + at // run.width, run.first_offset + at % run.width) for run, at in lanes)
+    fills = Counter(sequence for sequence, _ in places)
+    assert places == [(sequence, offset) for sequence in range(len(fills)) for offset in range(fills[sequence])]
+    assert all(fill <= 32 for fill in fills.values())
+    assert 32 * len(fills) - len(places) < 32 + max_padding * 32 * len(fills)
+    if max_padding == 1:
+        assert all(run.width % run.length == run.shift % run.length == 0 for run in runs)
+
+
+def test_the_plan_for_a_trillion_pieces_is_small():
+    runs = plan_runs({length: 10**9 + length for length in range(1025, 2049)}, 2048)
+    assert len(runs) <= 2 * 2048
+
+
+def test_copies_just_over_half_a_sequence_are_cut_to_fill_the_gaps(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0L AS start", "if(id % 3 = 0, 1100, 1025) AS length")
+    n_sequences = F.count_distinct("sequence_id")
+    assert place_pieces(pieces, max_padding=1).agg(F.count("*"), n_sequences).first() == (3000, 3000)
+    assert place_pieces(pieces).agg(F.sum("length"), n_sequences).first() == (3_150_000, 1554)
+    assert place_pieces(pieces, max_padding=0).agg(F.sum("length"), n_sequences).first() == (3_150_000, 1539)
+
+
+def test_cut_documents_can_be_read_back_and_have_the_manifests_checksums(spark):
+    rows = [(i, " ".join(str(digit % 10) for digit in range(i, i + 66 + i % 9))) for i in range(60)]
+    rows += [(None, rows[0][1]), (70, rows[0][1])] * 20 + ODD_ROWS
+    docs, tokenizer = documents(spark, rows), TokenizerFile.load(WORD_LEVEL)
+    placed = pack_documents(docs, tokenizer, end_id=1, capacity=128)
+    pieces = placed.collect()
+    sequences = {row.sequence_id: unpacked(row.ids) for row in assemble_sequences(placed, 7, capacity=128).collect()}
+
+    streams = [(doc_id, library_encoder(WORD_LEVEL)(text or "") + [1]) for doc_id, text in rows]
+    expected = Counter((doc_id, len(ids), *token) for doc_id, ids in streams for token in enumerate(ids))
+    assert expected == Counter(
+        (p.doc_id, p.doc_tokens, p.start + i, sequences[p.sequence_id][p.offset + i])
+        for p in pieces
+        for i in range(p.length)
+    )
+    assert {None, 70} <= {p.doc_id for p in pieces if p.start % 128}
+    assert expected.total() > 0.99 * 128 * (len(sequences) - 1)
+    manifest = in_order((*p[:3], zlib.crc32(p.ids), p.doc_tokens, p.sequence_id, p.offset) for p in pieces)
+    assert all_rows(packing_manifest(docs, tokenizer, end_id=1, capacity=128)) == manifest
+    assert packing_manifest(documents(spark, []), tokenizer, end_id=1).count() == 0
