@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuecast.llm.rows import ids_and_texts
+from queuecast.llm.rows import BROADCAST_ROWS, ids_and_texts
 from queuecast.llm.tasks import TextKernel, map_text
 from queuecast.llm.tokenizing import ID_BYTES, TokenizerFile
 from queuecast.operators.distribution import compute_once, narrow_to, skew_join
@@ -49,20 +49,50 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_folder: str) -
     contents = compute_once(contents, digest=F.unhex(F.sha2("text", 256)))
 
     digests = materialize(contents.select("doc_id", "n_bytes", "digest"), "digests")
-    misses = materialize(digests.select("digest").distinct().join(cache.read(), "digest", "left_anti"), "misses")
-    if not misses.isEmpty():
-        cache.append(_encode_once(contents, misses, tokenizer))
-    counts = cache.read().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    lookups = materialize(_look_up(digests, cache), "cache-lookups")
+    counts = lookups.select("digest", "n_tokens").dropna()
+    if not lookups.where(F.isnull("n_tokens")).isEmpty():
+        new_counts = materialize(_encode(_missing_texts(contents, lookups), tokenizer), "new-counts")
+        cache.append(new_counts)
+        counts = counts.union(new_counts)
     return skew_join(digests, counts, "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
-def _encode_once(contents: DataFrame, misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """Copies collapse before the shuffle, and with few misses the cached texts do not enter it at all."""
+def _look_up(digests: DataFrame, cache: CountCache) -> DataFrame:
+    """Per distinct digest, its ``n_copies`` and the cached ``n_tokens``, null for a miss.
 
+    A cache that is larger than the batch is filtered where it lies.
+    """
+    stored = cache.read()
+    if stored.count() > digests.count():
+        stored = narrow_to(stored, digests.select("digest"))
+    known = stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    return digests.groupBy("digest").agg(F.count("*").alias("n_copies")).join(known, "digest", "left")
+
+
+def _missing_texts(contents: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``digest`` and ``text`` of each miss, once.
+
+    In a new corpus most texts are misses without a copy. If the digests of the others are few enough to broadcast,
+    such texts stay in the task that read them.
+    """
+    is_miss, is_repeated = F.isnull("n_tokens"), F.col("n_copies") > 1
+    misses, others = (lookups.where(chosen).select("digest") for chosen in (is_miss, ~is_miss | is_repeated))
+    if others.count() > min(BROADCAST_ROWS, misses.count()):
+        return _one_copy_each(contents, misses)
+    single = contents.join(F.broadcast(others), "digest", "left_anti").select("digest", "text")
+    return single.union(_one_copy_each(contents, lookups.where(is_miss & is_repeated).select("digest")))
+
+
+def _one_copy_each(contents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Copies collapse before the shuffle, and if few digests are ``wanted`` the other texts do not enter it at all."""
+    distinct = narrow_to(contents, wanted).groupBy("digest").agg(F.any_value("text").alias("text"))
+    return distinct.join(wanted.hint("shuffle_hash"), "digest")
+
+
+def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def counter() -> TextKernel:
         encode = tokenizer.encoder()
-        return lambda texts: pc.divide(pc.binary_length(encode(texts)), pa.scalar(ID_BYTES))
+        return lambda values: pc.divide(pc.binary_length(encode(values)), pa.scalar(ID_BYTES))
 
-    distinct = narrow_to(contents, misses).groupBy("digest").agg(F.any_value("text").alias("text"))
-    missing = distinct.join(misses.hint("shuffle_hash"), "digest")
-    return missing.select("digest", map_text(contents.sparkSession, counter, "long").alias("n_tokens"))
+    return texts.select("digest", map_text(texts.sparkSession, counter, "long").alias("n_tokens"))

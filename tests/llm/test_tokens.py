@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from queuecast.llm import tokenizing
+from queuecast.llm import token_counts, tokenizing
 from queuecast.llm.packing import (
     assemble_sequences,
     pack_documents,
@@ -91,6 +91,17 @@ def test_only_distinct_misses_are_encoded_and_stored(spark, tmp_path):
     assert CountCache(spark, folder, TokenizerFile.load(BYTE_LEVEL)).read().count() == 0
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_hits_copies_and_new_texts_count_alike_with_and_without_broadcast(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(token_counts, "BROADCAST_ROWS", broadcast_rows)
+    tokenizer, folder = TokenizerFile.load(BYTE_LEVEL), str(tmp_path)
+    count_tokens(documents(spark, [(i, prose(i, 5)) for i in range(20)]), tokenizer, folder)
+    rows = [(i, prose(seed, 5)) for i, seed in enumerate([0, 0, 1, 20, 20, 20, 21, 22, 23, 24])]
+    expected = [(i, len(text.encode()), len(library_encoder(BYTE_LEVEL)(text))) for i, text in rows]
+    assert all_rows(count_tokens(documents(spark, rows), tokenizer, folder)) == expected
+    assert CountCache(spark, folder, tokenizer).read().count() == 25
+
+
 @given(st.lists(st.integers(1, 32), max_size=80))
 def test_patterns_fill_packs_as_placing_one_piece_at_a_time_would(lengths):
     fills = []
