@@ -49,18 +49,22 @@ BYTE_CHARACTERS = [chr(256 + UNPRINTABLE_BYTES.index(b) if b in UNPRINTABLE_BYTE
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The content of a tokenizer file. It travels with the job, so executors need no copy of the file."""
+    """The content of a tokenizer file. It travels with the job, so executors need no copy of the file.
+
+    Fewer ``remembered_words`` than :data:`REMEMBERED_WORDS` save a worker memory and cost it time; no id changes.
+    """
 
     content: bytes
     is_sentencepiece: bool
+    remembered_words: int | None = None
 
     @classmethod
-    def load(cls, name: str, folder: str | None = None) -> TokenizerFile:
+    def load(cls, name: str, folder: str | None = None, remembered_words: int | None = None) -> TokenizerFile:
         """Read ``name`` from ``folder``, by default the one that the variable ``TOKENIZER_DIR`` names."""
         path = Path(folder or os.environ[FOLDER_VARIABLE], name)
         if path.suffix not in (".json", ".model"):
             raise ValueError(f"{name} is neither a .json nor a .model file")
-        return cls(path.read_bytes(), path.suffix == ".model")
+        return cls(path.read_bytes(), path.suffix == ".model", remembered_words)
 
     @property
     def version(self) -> str:
@@ -97,7 +101,7 @@ class TokenizerFile:
             piece = (word.lower() if lowers else word)[drops_space:]
             return [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
 
-        return _WordEncoder(encode_word)
+        return _WordEncoder(encode_word, self.remembered_words or REMEMBERED_WORDS)
 
     def _word_split(self) -> dict | None:
         """How the tokenizer splits words, if a text's ids are known to be those of its words in a row."""
@@ -142,18 +146,18 @@ class _WordEncoder(dict):
     Texts are cut before the space that leads a word, and before a comma or full stop that follows a small letter.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], list[int]], most_words: int):
         super().__init__()
-        self._encode = encode
+        self._encode, self._most_words = encode, most_words
         # A cut is safe only before the last white space of a run, and an added token ends a run by other rules.
         self._starts_word = np.arange(256) > ord(" ")
         white_space = (character for character in map(chr, range(0x3001)) if character.isspace())
         self._starts_word[[text.encode()[0] for text in (*white_space, "<")]] = False
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+        if len(self) >= self._most_words:
             # The words met first are mostly the frequent ones, so the latest make room.
-            for _ in range(REMEMBERED_WORDS // 4):
+            for _ in range(max(1, self._most_words // 4)):
                 self.popitem()
         ids = _packed(self._encode(word))
         if len(word) <= LONGEST_REMEMBERED_WORD:
