@@ -21,6 +21,9 @@ from queuecast.llm.simhash import SimHashSettings, drop_near_duplicates
 from queuecast.llm.tokenizing import TokenizerFile
 from queuecast.sources.workspace import materialize
 
+# Packing runs on executors that four stages have already grown, so it trades time for a smaller word memory.
+PACKING_REMEMBERED_WORDS = 80_000
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the languages that ``lang`` names, and those without letters."""
@@ -44,7 +47,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 2048 tokens."""
-    return pack_documents(docs, TokenizerFile.load(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    tokenizer = TokenizerFile.load(PACKING_TOKENIZER, remembered_words=PACKING_REMEMBERED_WORDS)
+    return pack_documents(docs, tokenizer, END_OF_DOCUMENT)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
