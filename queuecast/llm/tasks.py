@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 # Text handled at once. Working arrays are up to forty times as large, and a longer text is handled alone.
 SLICE_BYTES = 1024 * 1024
+# Text sent to a worker at once. By default a batch of documents reaches tens of megabytes, and both the executor,
+# outside its heap, and the worker hold several copies of it.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
 
 Built = TypeVar("Built")
 TextKernel = Callable[[pa.Array], pa.Array]
@@ -34,8 +37,11 @@ def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable
 def map_text(spark: SparkSession, build: Callable[[], TextKernel], returns: str, column: str = "text") -> Column:
     """A column of type ``returns``, computed from a text column by the kernel that ``build`` makes.
 
-    The kernel gets slices of the texts with nulls made empty, and returns one value for each.
+    The kernel gets slices of the texts with nulls made empty, and returns one value for each. A session that has no
+    limit of its own on the size of Arrow batches is given one, which changes no result.
     """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     kernel = once_per_worker(spark, build)
 
     @F.arrow_udf(returns)
