@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from queuecast.llm.lattice import Lattice, PieceModel
 from queuecast.llm.rows import ids_and_texts
-from queuecast.llm.tasks import TextKernel, map_text, once_per_worker, text_slices
+from queuecast.llm.tasks import TextKernel, gather_batches, map_text, once_per_worker, text_slices
 from queuecast.operators.distribution import skew_join
 from queuecast.sources.workspace import materialize
 
@@ -130,7 +130,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every word of a batch once, with the number of times its training texts have it."""
-    for batch in batches:
+    for batch in gather_batches(batches, COUNTING_BYTES):
         for rows, texts in text_slices(batch["text"], COUNTING_BYTES):
             tokens, offsets = _tokens(texts)
             in_training = np.repeat(batch["is_training"][rows].to_numpy(zero_copy_only=False), np.diff(offsets))
@@ -159,7 +159,7 @@ def _sum_terms(docs: DataFrame, words: DataFrame, settings: ScoringSettings) ->
     def sum_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = frequent.value
         terms = {name: np.append(table[name].to_numpy(), 0.0) for name in TERMS}
-        for batch in batches:
+        for batch in gather_batches(batches, LOOKUP_BYTES):
             for rows, texts in text_slices(batch["text"], LOOKUP_BYTES):
                 tokens, offsets = _tokens(texts)
                 found = pc.index_in(tokens.dictionary, table["word"].cast(texts.type)).fill_null(len(table))

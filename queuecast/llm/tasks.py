@@ -53,6 +53,19 @@ def map_text(spark: SparkSession, build: Callable[[], TextKernel], returns: str,
     return over_texts(F.col(column).cast("string"))
 
 
+def gather_batches(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches while they fit in ``n_bytes``, for work that is cheaper on more text at once."""
+    waiting, size = [], 0
+    for batch in batches:
+        if waiting and size + batch.nbytes > n_bytes:
+            joined, waiting, size = pa.concat_batches(waiting), [], 0
+            yield joined
+        waiting.append(batch)
+        size += batch.nbytes
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Consecutive runs of whole texts of about ``n_bytes``, with their rows. Nulls become empty."""
     texts = texts.cast(pa.large_string())

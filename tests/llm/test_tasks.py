@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from queuecast.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, map_text
+from queuecast.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, gather_batches, map_text
 
 
 def sizes_seen(session, n_texts, text_bytes):
@@ -30,3 +30,11 @@ def test_a_limit_that_the_session_has_is_kept(spark):
     session = spark.newSession()
     session.conf.set(BATCH_BYTES_SETTING, 8 * BATCH_BYTES)
     assert max(row.batch for row in sizes_seen(session, 200, 100_000)) > 4 * BATCH_BYTES
+
+
+def test_gathering_keeps_the_rows_in_order_and_a_large_batch_apart():
+    texts = ["a" * 100, None, "b" * 100, "c" * 100, "d" * 1000, "e" * 100]
+    batches = (pa.record_batch({"text": pa.array([text], pa.string())}) for text in texts)
+    gathered = [batch["text"].to_pylist() for batch in gather_batches(batches, 250)]
+    assert gathered == [texts[:3], texts[3:4], texts[4:5], texts[5:]]
+    assert not list(gather_batches(iter([]), 250))
