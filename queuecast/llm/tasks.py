@@ -34,14 +34,18 @@ def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable
     return built
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session that has no limit of its own on the size of Arrow batches one, which changes no result."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_text(spark: SparkSession, build: Callable[[], TextKernel], returns: str, column: str = "text") -> Column:
     """A column of type ``returns``, computed from a text column by the kernel that ``build`` makes.
 
-    The kernel gets slices of the texts with nulls made empty, and returns one value for each. A session that has no
-    limit of its own on the size of Arrow batches is given one, which changes no result.
+    The kernel gets slices of the texts with nulls made empty, and returns one value for each.
     """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    limit_batches(spark)
     kernel = once_per_worker(spark, build)
 
     @F.arrow_udf(returns)
