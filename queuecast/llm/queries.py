@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuecast.llm.collocations import mine_collocations
 from queuecast.llm.decontamination import benchmark_overlaps
+from queuecast.llm.fingerprints import fingerprint_documents
 from queuecast.llm.language import fit_dictionaries, identify_languages
 from queuecast.llm.lattice import PieceModel
 from queuecast.llm.license_scan import scan_licenses
@@ -21,6 +23,7 @@ from queuecast.llm.rows import fold
 from queuecast.llm.secret_model import fit_secret_model
 from queuecast.llm.secret_scan import LEARNED, RULE_KINDS, label_candidates, scan_secrets
 from queuecast.llm.simhash import near_duplicate_groups
+from queuecast.llm.spelling_variants import group_spelling_variants, word_occurrences
 from queuecast.llm.token_counts import count_tokens
 from queuecast.llm.tokenizing import TokenizerFile
 from queuecast.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_list
@@ -108,3 +111,18 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), fold(7) == 2
     scored = score_documents(docs, ~held_out, PieceModel.from_sentencepiece(TokenizerFile.load(SCORING_VOCABULARY)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases of two to four words that occur at least 30 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, how many others lie within three bits of it, and the group that these form."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repeated word of seven letters or more, with the ten times commoner word that it may misspell."""
+    return group_spelling_variants(word_occurrences(read_table(spark, data_dir, "documents")))
