@@ -2,19 +2,22 @@
 
 A seed is the hash of the tokens under the ones of a mask; tokens under its zeros are ignored (Ma, Tromp and Li,
 "PatternHunter", 2002). Equal seeds of a document and a benchmark item align the two, and the tokens around the
-hit decide whether they overlap.
+hit decide whether they overlap. A seed that many items share, such as a stock phrase, is not paired with them all: its
+hits are hashed again under further masks, which cover so much of the surroundings that equal hashes are overlaps.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
-import math
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from queuecast.llm.prefilter import possibly_among
 from queuecast.llm.rows import ROW_KEY, drop_rows, with_row_key
 from queuecast.operators.distribution import compute_once, lookup
 from queuecast.sources.workspace import materialize
@@ -22,42 +25,64 @@ from queuecast.sources.workspace import materialize
 # A run of letters, marks and digits; or one character of kana or Han, which are written without spaces.
 TOKEN = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9fff}]]+|[\x{3040}-\x{9fff}]"
 
+_VERIFIED = [*ROW_KEY, "position", "matched", "item_id"]
+
+
+def _ones(mask: str) -> list[int]:
+    return [offset for offset, bit in enumerate(mask) if bit == "1"]
+
 
 @dataclass(frozen=True)
 class OverlapSettings:
     """Texts overlap if they agree on ``window`` aligned tokens but for ``substitutions`` of them.
 
-    An item too short for that must occur whole and unchanged. One shorter than the shortest mask without zeros
-    says nothing about a leak and is ignored. The masks must hit every overlap, which is checked here.
-    At most about ``seeds_per_scan`` 8-byte seeds are broadcast together; more take further scans of the documents.
+    An item shorter than the window is compared whole, and the same share of its tokens may differ, rounded down: by
+    default none of up to 6 tokens and one of 7 to 12. The masks must hit every overlap of a full window, which is
+    checked here. A hit is compared with at most ``passages_per_seed`` passages before further masks take over, which
+    changes no result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("111111", "11001010011")
-    seeds_per_scan: int = 4_000_000
+    passages_per_seed: int = 256
 
     def __post_init__(self) -> None:
         if self.window > 32:
             raise ValueError("the tokens around a hit are compared in 64 bits, so a window has 32 tokens at most")
         if any(set(mask) - set("01") or mask[0] + mask[-1] != "11" or len(mask) > self.window for mask in self.masks):
             raise ValueError("a mask is zeros and ones, starts and ends with a one, and fits the window")
-        if all("0" in mask for mask in self.masks):
-            raise ValueError("short items need a mask without zeros")
-        placed = [int(mask, 2) << shift for mask in self.masks for shift in range(self.window - len(mask) + 1)]
-        for changed in itertools.combinations(range(self.window), self.substitutions):
-            if all(seed & sum(1 << position for position in changed) for seed in placed):
-                raise ValueError(f"the masks miss some windows with {self.substitutions} substitutions")
-
-    @property
-    def min_item_tokens(self) -> int:
-        """The length of the shortest item that is looked for."""
-        return min(len(mask) for mask in self.masks if "0" not in mask)
-
-    @property
+        if not self._hit_every_overlap(self.masks, self.window):
+            raise ValueError(f"the masks miss some windows with {self.substitutions} substitutions")
+
+    def tolerated(self, length: int) -> int:
+        """How many of ``length`` aligned tokens may differ."""
+        return length * self.substitutions // self.window
+
+    def masks_for(self, length: int) -> list[str]:
+        """Masks that hit every overlap of ``length`` tokens: the usual ones, or the longest run that must be intact."""
+        fitting = [mask for mask in self.masks if len(mask) <= length]
+        return fitting if self._hit_every_overlap(fitting, length) else ["1" * (length // (self.tolerated(length) + 1))]
+
+    @functools.cached_property
     def lead(self) -> int:
-        """How many tokens before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        """How many tokens before a seed an overlap that holds it can start."""
+        return max(length - len(mask) for length in range(1, self.window + 1) for mask in self.masks_for(length))
+
+    def further_masks(self, mask: str, length: int) -> Iterator[int]:
+        """Every set of tokens around a hit of ``mask`` on which an overlap of ``length`` can agree, as bits."""
+        earliest = 0 if length == self.window else self.lead + len(mask) - length
+        in_seed = {self.lead + offset for offset in _ones(mask)}
+        for start in range(earliest, self.lead + 1):
+            span = set(range(start, start + length))
+            for n_changed in range(self.tolerated(length) + 1):
+                for changed in itertools.combinations(span - in_seed, n_changed):
+                    yield sum(1 << position for position in span.difference(changed))
+
+    def _hit_every_overlap(self, masks: Sequence[str], length: int) -> bool:
+        placed = [{at + offset for offset in _ones(mask)} for mask in masks for at in range(length - len(mask) + 1)]
+        changes = itertools.combinations(range(length), self.tolerated(length))
+        return all(any(seed.isdisjoint(changed) for seed in placed) for changed in changes)
 
 
 def benchmark_overlaps(
@@ -80,54 +105,83 @@ def drop_contaminated(
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
-    index = materialize(_seed_index(benchmark, settings), "benchmark-seeds")
-    aligned = lookup(_seed_hits(with_row_key(docs), index, settings), index, "seed")
-    compared = compute_once(aligned, agreement=_agreement(settings))
-    verified = compute_once(compared, matched=_best_window(settings)).where(F.col("matched") >= F.col("needed"))
+    """The documents are tokenised once. Seeds without a partner, many times the text's size, never leave their task."""
+    items = _tokenised(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")), 1, settings)
+    items = materialize(items.withColumn("length", F.least("n_tokens", F.lit(settings.window))), "benchmark-tokens")
+    lengths = items.agg(F.collect_set("length")).first()[0] or [settings.window]
+    masks = sorted({mask for length in lengths for mask in settings.masks_for(length)})
+    shapes = [(masks.index(mask), length) for length in lengths for mask in settings.masks_for(length)]
+    index = materialize(_seed_index(_seeds(items, masks, settings), shapes, settings), "benchmark-seeds")
+
+    hits = possibly_among(_seeds(_tokenised(with_row_key(docs), 0, settings), masks, settings), index, "seed")
+    hits = hits.select(*ROW_KEY, "seed", "position", _surroundings(settings).alias("doc_tokens"))
+    crowded = index.groupBy("seed", "mask", "length").count().where(F.col("count") > settings.passages_per_seed)
+    crowded = materialize(crowded.drop("count"), "crowded-seeds")
+    if crowded.isEmpty():
+        verified = _verified_by_comparing(hits, index, settings)
+    else:
+        hits, others = materialize(hits, "seed-hits"), lookup(index, crowded, crowded.columns, "left_anti")
+        patterns = [(mask, n, bits) for mask, n in shapes for bits in settings.further_masks(masks[mask], n)]
+        sides = lookup(hits, crowded, "seed"), lookup(index, crowded, crowded.columns, "left_semi")
+        rehashed = _verified_by_hashing(*sides, patterns, settings)
+        verified = _verified_by_comparing(hits, others, settings).union(rehashed)
     return verified.groupBy(ROW_KEY).agg(
-        F.min_by("item_id", F.struct(-F.col("matched"), "item_id")).alias("item_id"),
+        F.min_by("item_id", F.struct(-F.col("matched"), F.isnull("item_id"), "item_id")).alias("item_id"),
         F.max("matched").alias("matched_tokens"),
         F.min("position").alias("first_token"),
         F.max("position").alias("last_token"),
     )
 
 
-def _seed_index(benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
-    """Each seed of the benchmark with its surroundings, once however many items share them."""
-    seeds = _seeds(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")), 1, settings)
-    needed = F.least("n_tokens", F.lit(settings.window - settings.substitutions))
-    passages = seeds.groupBy("seed", _surroundings(settings).alias("item_tokens"), needed.alias("needed"))
+def _seed_index(seeds: DataFrame, shapes: list[tuple[int, int]], settings: OverlapSettings) -> DataFrame:
+    """The seeds under the masks for each item's length, with their surroundings, once however many items share them."""
+    wanted = seeds.where(F.array("mask", "length").isin([F.lit(list(shape)) for shape in shapes]))
+    passages = wanted.groupBy("seed", "mask", "length", _surroundings(settings).alias("item_tokens"))
     return passages.agg(F.min("item_id").alias("item_id"))
 
 
-def _seed_hits(docs: DataFrame, index: DataFrame, settings: OverlapSettings) -> DataFrame:
-    """The documents' seeds that the index has. The others, many times the size of the text, never leave their task."""
-    n_scans = max(1, math.ceil(index.count() / settings.seeds_per_scan))
-    seeds = _seeds(docs, 0, settings)
-    shares = (index.select("seed").where(F.pmod("seed", F.lit(n_scans)) == scan) for scan in range(n_scans))
-    hits = (
-        seeds.join(F.broadcast(share), "seed", "left_semi").select(
-            *ROW_KEY, "seed", "position", _surroundings(settings).alias("doc_tokens")
-        )
-        for share in shares
-    )
-    return functools.reduce(lambda some, more: some.union(more), hits)
+def _verified_by_comparing(hits: DataFrame, passages: DataFrame, settings: OverlapSettings) -> DataFrame:
+    compared = compute_once(lookup(hits, passages, "seed"), agreement=_agreement(settings))
+    is_overlap = (F.col("length") - F.col("matched")) * settings.window <= F.col("length") * settings.substitutions
+    return compute_once(compared, matched=_best_window(settings)).where(is_overlap).select(_VERIFIED)
+
+
+def _verified_by_hashing(
+    hits: DataFrame, passages: DataFrame, patterns: list[tuple[int, int, int]], settings: OverlapSettings
+) -> DataFrame:
+    """Hash both sides under each pattern for their mask and length. Items with equal hashes share one row."""
+    listed = F.explode(F.from_json(F.lit(json.dumps(sorted(set(patterns)))), "array<array<long>>"))
+    table = hits.sparkSession.range(1, numPartitions=1).select(listed.alias("row"))
+    table = F.broadcast(table.selectExpr("int(row[0]) AS mask", "int(row[1]) AS length", "row[2] AS bits"))
 
+    def hashed(side: DataFrame, tokens: str) -> DataFrame:
+        kept = (f"if(bit_get(bits, {i}) = 1, {tokens}[{i}], NULL)" for i in range(settings.lead + settings.window))
+        overlap = F.expr(f"xxhash64(seed, length, bits, {', '.join(kept)})")
+        return compute_once(side.join(table, ["mask", "length"]), overlap=overlap)
 
-def _seeds(texts: DataFrame, padding: int, settings: OverlapSettings) -> DataFrame:
-    """A row per token ``position`` and mask. ``tokens`` are hashes between ``padding`` that matches nothing else."""
+    known = hashed(passages, "item_tokens").groupBy("overlap").agg(F.min("item_id").alias("item_id"))
+    known = materialize(known, "benchmark-overlaps")
+    offered = hashed(hits, "doc_tokens").select(*ROW_KEY, "position", F.bit_count("bits").alias("matched"), "overlap")
+    return lookup(possibly_among(offered, known, "overlap"), known, "overlap").select(_VERIFIED)
+
+
+def _tokenised(texts: DataFrame, padding: int, settings: OverlapSettings) -> DataFrame:
+    """The texts that have ``n_tokens``, as ``tokens``: hashes between ``padding`` that matches nothing else."""
     hashes = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0), lambda token: F.xxhash64(token))
     before, after = (F.array_repeat(F.lit(padding).cast("long"), n) for n in (settings.lead, settings.window))
     tokenised = compute_once(texts, tokens=F.concat(before, hashes, after)).drop("text")
-    counted = tokenised.withColumn("n_tokens", F.size("tokens") - settings.lead - settings.window)
-    long_enough = counted.where(F.col("n_tokens") >= settings.min_item_tokens)
-    positions = long_enough.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1)))
+    return tokenised.withColumn("n_tokens", F.size("tokens") - settings.lead - settings.window).where("n_tokens > 0")
+
+
+def _seeds(tokenised: DataFrame, masks: Sequence[str], settings: OverlapSettings) -> DataFrame:
+    """A row per token ``position`` and numbered ``mask``, with its ``seed``."""
 
     def seed(mask: str) -> Column:
-        offsets = (settings.lead + i for i, bit in enumerate(mask) if bit == "1")
-        return F.xxhash64(F.lit(int(mask, 2)), *(F.col("tokens")[F.col("position") + offset] for offset in offsets))
+        tokens = (F.col("tokens")[F.col("position") + settings.lead + offset] for offset in _ones(mask))
+        return F.xxhash64(F.lit(int(mask, 2)), *tokens)
 
-    return positions.withColumn("seed", F.explode(F.array(*map(seed, settings.masks))))
+    positions = tokenised.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1)))
+    return positions.select("*", F.posexplode(F.array(*map(seed, masks))).alias("mask", "seed"))
 
 
 def _surroundings(settings: OverlapSettings) -> Column:

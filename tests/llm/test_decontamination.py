@@ -7,10 +7,11 @@ import re
 import numpy as np
 import pytest
 
+from queuecast.llm import decontamination
 from queuecast.llm.decontamination import OverlapSettings, benchmark_overlaps, drop_contaminated
 from tests.llm.corpus import ODD_ROWS, all_rows, documents, in_order, prose, replace_words, with_clashing_columns
 
-LONG, SHORT, TINY = prose(1, 30, "bb"), prose(2, 8, "bb"), prose(3, 4, "bb")
+LONG, SHORT, TINY = prose(1, 30, "bb"), prose(2, 8, "bb"), prose(3, 5, "bb")
 ITEMS = [(5, LONG), (1, LONG), (2, SHORT), (3, TINY), (4, None), (6, ""), (None, prose(4, 20, "bb"))]
 
 
@@ -24,27 +25,59 @@ def embedded(passage, seed):
 
 def best_window(text, item):
     words, wanted = (np.array(re.findall(r"[^\W_]+", (each or "").lower()), object) for each in (text, item))
-    if len(wanted) < 6 or not set(words) & set(wanted):
+    if not set(words) & set(wanted):
         return 0
     equal = words[:, None] == wanted
     diagonals = (equal.diagonal(shift) for shift in range(1 - len(words), len(wanted)))
     best = max(np.convolve(diagonal, np.ones(13, int)).max() for diagonal in diagonals)
-    return best if best >= min(11, len(wanted)) else 0
+    return best if 13 * best >= 11 * min(13, len(wanted)) else 0
 
 
-@pytest.mark.parametrize("settings", [OverlapSettings(), OverlapSettings(seeds_per_scan=60)])
-def test_overlaps_are_those_of_all_alignments(spark, settings):
+def found_either_way(docs, items):
+    """The overlaps, which must be the same whether every hit is compared or hashed under further masks."""
+    compared = all_rows(benchmark_overlaps(docs, items, OverlapSettings(passages_per_seed=10**9)))
+    assert all_rows(benchmark_overlaps(docs, items, OverlapSettings(passages_per_seed=0))) == compared
+    return compared
+
+
+def test_overlaps_are_those_of_all_alignments(spark):
     rng, window = random.Random(5), " ".join(LONG.split()[9:22])
     passages = [replace_words(window, changed) for changed in itertools.combinations(range(13), 2)]
     passages += [replace_words(LONG, rng.sample(range(30), rng.randint(4, 12))) for _ in range(80)]
     passages += [LONG.upper().replace(" ", "!!\n"), SHORT, replace_words(SHORT, [7]), TINY, ITEMS[-1][1]]
     rows = [(i, embedded(passage, i)) for i, passage in enumerate(passages)] + [(None, LONG), (None, LONG), *ODD_ROWS]
     expected = [(doc_id, max(best_window(text, item) for _, item in ITEMS)) for doc_id, text in set(rows)]
-    found = all_rows(benchmark_overlaps(documents(spark, rows), benchmark(spark), settings))
+    found = found_either_way(documents(spark, rows), benchmark(spark))
     assert [(row[0], row[2]) for row in found] == in_order(row for row in expected if row[1])
     assert found[0] == (None, 1, 13, 0, 24) and 90 < len(found) < 150
 
 
+def test_one_rule_of_tolerance_holds_for_items_of_every_length(spark):
+    items = [(n, " ".join(f"item{n}word{i}" for i in range(n))) for n in range(1, 15)]
+    edits = [(n, changed) for n, _ in items for k in (0, 1, 2) for changed in itertools.combinations(range(n), k)]
+    rows = [(i, embedded(replace_words(items[n - 1][1], changed), i)) for i, (n, changed) in enumerate(edits)]
+    found = found_either_way(documents(spark, rows), benchmark(spark, items))
+    expected = [(i, n, best_window(text, items[n - 1][1])) for (i, text), (n, _) in zip(rows, edits)]
+    assert [row[:3] for row in found] == [row for row in expected if row[2]]
+    tolerated = {(n, n - matched) for _, n, matched, *_ in found}
+    assert {(1, 0), (5, 0), (7, 1), (8, 1), (11, 1), (13, 2)} < tolerated and not {(6, 1), (12, 2)} & tolerated
+
+
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    compare, n_pairs = decontamination._verified_by_comparing, []
+
+    def counted(hits, passages, settings):
+        n_pairs.append(hits.join(passages, "seed").count())
+        return compare(hits, passages, settings)
+
+    monkeypatch.setattr(decontamination, "_verified_by_comparing", counted)
+    stock = "which of the following is true"
+    items = [(n, f"{prose(n, 4, 'bb')} {stock} {prose(-n - 1, 9, 'cc')}") for n in range(2000)]
+    rows = [(n, embedded(replace_words(items[n][1], [1, 11, 15]) if n % 100 == 0 else stock, n)) for n in range(2000)]
+    found = benchmark_overlaps(documents(spark, rows), benchmark(spark, items))
+    assert [row[:2] for row in all_rows(found)] == [(n, n) for n in range(0, 2000, 100)] and n_pairs[0] < 2000
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     leaks = [(None, embedded(LONG, 1)), (904, LONG), (1, "前文。今天天气很好我们去公园散步吧！")]
     items = benchmark(spark, [*ITEMS, (9, "今天天气很好，我们去公园散步")])
