@@ -18,9 +18,7 @@ from queuecast.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# The word that every URL has, so that rules without a word can be mined like those with one.
-ANY_WORD = "word="
-MINED_COLUMNS = "tokens array<string>, verdict string, confidence double, n_urls long, rarest_token string"
+MINED_COLUMNS = "terms array<array<string>>, verdict string, confidence double, n_urls long, rarest_term array<string>"
 
 
 @dataclass(frozen=True)
@@ -75,35 +73,40 @@ def rule_list(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
 
 
 def mine_rules(labels: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
-    """Rules ``tokens`` => ``verdict`` that FP-growth finds in the distinct labelled URLs; null labels are ignored.
+    """Rules ``terms`` => ``verdict`` that FP-growth finds in the distinct labelled URLs; null labels are ignored.
 
-    A rule combines any of a URL's five fields with one of its words at most. A URL therefore enters as one short
-    basket per word, and however long it is, it cannot make the number of itemsets explode. Itemsets that hold
-    a word still count each URL once. A rule is dropped if it is no more confident than one with a token less.
+    A rule combines any number of a URL's fields and words, and is dropped if it is no more confident than one with a
+    term less. Three things keep the combinations few, and none of them loses a rule. Tokens without enough support
+    are left out. Tokens that occur in exactly the same URLs form one *term*, which any of them fulfils. And a term
+    that settles the verdict alone gets a basket to itself, since nothing added to it could raise its confidence.
     """
     labelled = labels.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("url").contains("://"))
-    words = F.array_append(_words(F.col("url")), ANY_WORD)
-    examples = labelled.distinct().select(_fields(F.col("url")).alias("fields"), words.alias("words"), "verdict")
-    examples = materialize(examples, "labelled-urls")
-    n_urls, n_baskets = examples.agg(F.count("*"), F.sum(F.size("words"))).first()
-    min_urls = max(settings.min_urls, math.ceil(settings.min_support * n_urls), 1)
-    if n_urls < min_urls:
+    examples = labelled.distinct().withColumn("example", F.monotonically_increasing_id())
+    examples = materialize(examples.withColumn("tokens", url_tokens(F.col("url"))).drop("url"), "labelled-urls")
+    min_urls = max(settings.min_urls, math.ceil(settings.min_support * examples.count()), 1)
+    occurrences = examples.select("example", "verdict", F.explode("tokens").alias("token"))
+    terms = materialize(_frequent_terms(occurrences, min_urls), "url-terms")
+
+    items = lookup(occurrences, terms.select("token", "is_decisive"), "token")
+    per_basket = items.groupBy("example", "verdict", F.when(F.col("is_decisive"), F.col("token")))
+    baskets = per_basket.agg(F.array_append(F.collect_list("token"), F.col("verdict")).alias("items"))
+    baskets = materialize(baskets.select("items"), "url-baskets")
+    if not (n_baskets := baskets.count()):
         return empty_table(labels.sparkSession, StructType.fromDDL(MINED_COLUMNS))
-
-    baskets = examples.withColumn("word", F.explode("words"))
-    baskets = baskets.select(F.concat("fields", F.array("word", "verdict")).alias("items"))
     model = FPGrowth(minSupport=(min_urls - 0.5) / n_baskets, minConfidence=settings.min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.exists("antecedent", lambda token: token.startswith(ANY_WORD))).select(
-        F.sort_array(F.array_remove("antecedent", ANY_WORD)).alias("tokens"),
+    rules = model.associationRules.select(
+        F.sort_array("antecedent").alias("tokens"),
         F.col("consequent")[0].alias("verdict"),
         "confidence",
         F.round(F.col("support") * n_baskets).cast("long").alias("n_urls"),
     )
-    rules = materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("tokens") > 0)), "url-rules")
-    frequencies = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    by_token = _without_redundant(rules).withColumn("token", F.explode("tokens")).join(frequencies, "token")
-    rarest = F.min_by("token", F.struct("freq", "token")).alias("rarest_token")
-    return materialize(by_token.groupBy(rules.columns).agg(rarest), "url-rule-index")
+    rules = materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK)), "url-rules")
+    by_term = lookup(_without_redundant(rules).withColumn("token", F.explode("tokens")), terms, "token")
+    spelled_out = by_term.groupBy(rules.columns).agg(
+        F.sort_array(F.collect_list("term")).alias("terms"),
+        F.min_by("term", F.struct("frequency", "token")).alias("rarest_term"),
+    )
+    return materialize(spelled_out.select(StructType.fromDDL(MINED_COLUMNS).names), "url-rule-index")
 
 
 def url_tokens(url: Column) -> Column:
@@ -139,7 +142,7 @@ def _fields(url: Column) -> Column:
 def _words(url: Column) -> Column:
     after_scheme = _ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), "(?s)://(.*)", 1))
     words = F.array_distinct(F.regexp_extract_all(after_scheme, F.lit(r"\p{L}+"), 0))
-    return F.transform(words, lambda word: F.concat(F.lit(ANY_WORD), word))
+    return F.transform(words, lambda word: F.concat(F.lit("word="), word))
 
 
 def _longest_listed(addresses: DataFrame, listed: DataFrame) -> DataFrame:
@@ -156,6 +159,17 @@ def _longest_listed(addresses: DataFrame, listed: DataFrame) -> DataFrame:
     return fitting.groupBy("row_id").agg(best).select("row_id", "best.rule", "best.verdict")
 
 
+def _frequent_terms(occurrences: DataFrame, min_urls: int) -> DataFrame:
+    """The supported tokens, merged by their sets of URLs into a ``term`` for which its first ``token`` stands."""
+    tokens = occurrences.groupBy("token").agg(
+        F.count("*").alias("frequency"),
+        F.bit_xor(F.xxhash64("example")).alias("urls_digest"),
+        (F.count_if(F.col("verdict") == BLOCK) % F.count("*") == 0).alias("is_decisive"),
+    )
+    alike = tokens.where(F.col("frequency") >= min_urls).groupBy("frequency", "urls_digest", "is_decisive")
+    return alike.agg(F.min("token").alias("token"), F.sort_array(F.collect_list("token")).alias("term"))
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     shortened = rules.withColumn("omitted", F.explode("tokens"))
     shortened = shortened.withColumn("rest", F.array_except("tokens", F.array("omitted")))
@@ -166,8 +180,11 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
 
 
 def _best_mined(addresses: DataFrame, mined: DataFrame) -> DataFrame:
-    """Look each token up in an index that files a rule under its rarest token, then check the rule's other tokens."""
+    """Look each token up in an index that files a rule under its rarest term, then check the rule's other terms."""
+    index = materialize(mined.withColumn("token", F.explode("rarest_term")).drop("rarest_term"), "url-rule-postings")
     tokenised = compute_once(addresses, present=url_tokens(F.col("url")))
-    probes = tokenised.select("row_id", "present", F.explode("present").alias("rarest_token"))
-    fitting = lookup(probes, mined, "rarest_token").where(F.size(F.array_except("tokens", "present")) == 0)
-    return fitting.groupBy("row_id").agg(F.max(F.struct("confidence", "n_urls", "verdict", "tokens")).alias("best"))
+    probes = tokenised.select("row_id", "present", F.explode("present").alias("token"))
+    fulfilling = F.transform("terms", lambda term: F.array_max(F.array_intersect(term, "present")))
+    fitting = compute_once(lookup(probes, index, "token"), tokens=F.sort_array(fulfilling))
+    best = F.max(F.struct("confidence", "n_urls", "verdict", "tokens")).alias("best")
+    return fitting.where(F.forall("tokens", lambda token: token.isNotNull())).groupBy("row_id").agg(best)

@@ -1,6 +1,7 @@
 """Listed and mined URL rules."""
 
 import itertools
+import random
 from collections import Counter
 
 import pytest
@@ -42,21 +43,61 @@ def test_the_longest_listed_rule_decides(spark):
     assert [row[:5] for row in all_rows(judged)] == in_order((case[0], *case[2:]) for case in cases)
 
 
-def test_mined_rules_are_those_of_counting_all_combinations(spark):
-    labels = spark.createDataFrame([*LABELS, LABELS[0], (None, "block"), ("http://a/", None)], ["url", "verdict"])
+def random_urls(seed, n_urls):
+    """Made-up addresses, mostly blocked where they hold both of two words, or all of three others."""
+    rng = random.Random(seed)
+    for number in range(n_urls):
+        words = rng.sample(["free", "casino", "cheap", "pills", "now", "hong-kong", "news"], rng.randint(1, 5))
+        is_spam = {"free", "casino"} <= {*words} or {"cheap", "pills", "now"} <= {*words}
+        verdict = "block" if is_spam != (rng.random() < 0.01) else "allow"
+        yield f"http://{rng.choice(['a.net', 'b.net', 'b.com'])}/{number}?{'+'.join(words)}", verdict
+
+
+def tokens_of(urls):
+    return urls.select(url_tokens(F.col("url")), *urls.columns).collect()
+
+
+def count_all_combinations(labels, min_confidence):
     seen, with_verdict = Counter(), Counter()
-    for tokens, verdict in labels.dropna().distinct().select(url_tokens(F.col("url")), "verdict").collect():
-        for combination in (c for n in range(1, 7) for c in itertools.combinations(sorted(tokens), n)):
-            if sum(token.startswith("word=") for token in combination) <= 1:
-                seen[combination] += 1
-                with_verdict[combination, verdict] += 1
-    sure = {key: n / seen[key[0]] for key, n in with_verdict.items() if n >= 5 and n / seen[key[0]] >= 0.6}
-    expected = [
-        (list(tokens), verdict, pytest.approx(confidence), with_verdict[tokens, verdict])
-        for (tokens, verdict), confidence in sorted(sure.items())
+    for tokens, _, verdict in tokens_of(labels.dropna().distinct()):
+        for combination in (c for n in range(len(tokens)) for c in itertools.combinations(sorted(tokens), n + 1)):
+            seen[combination] += 1
+            with_verdict[combination, verdict] += 1
+    sure = {key: n / seen[key[0]] for key, n in with_verdict.items() if n >= 5 and n / seen[key[0]] >= min_confidence}
+    return [
+        (confidence, with_verdict[tokens, verdict], verdict, list(tokens))
+        for (tokens, verdict), confidence in sure.items()
         if all(sure.get((rest, verdict), 0) < confidence for rest in itertools.combinations(tokens, len(tokens) - 1))
     ]
-    assert [row[:4] for row in all_rows(mine_rules(labels, MiningSettings(min_confidence=0.6)))] == expected
+
+
+@pytest.fixture(scope="module")
+def labels(spark):
+    odd = [LABELS[0], (None, "block"), ("http://a/", None)]
+    return spark.createDataFrame([*LABELS, *random_urls(1, 200), *odd], ["url", "verdict"])
+
+
+def test_mined_rules_are_those_of_counting_all_combinations(labels):
+    mined = [
+        (rule.confidence, rule.n_urls, rule.verdict, sorted(tokens))
+        for rule in mine_rules(labels, MiningSettings(min_confidence=0.6)).collect()
+        for tokens in itertools.product(*rule.terms)
+    ]
+    assert sorted(mined) == sorted(count_all_combinations(labels, 0.6))
+    blocked = [tokens for *_, verdict, tokens in mined if verdict == "block"]
+    assert ["word=casino", "word=free"] in blocked and ["word=cheap", "word=now", "word=pills"] in blocked
+
+
+def test_the_index_finds_the_rule_that_trying_every_rule_finds(spark, labels):
+    urls = ["http://new.test/free-casino", "http://new.test/free", *(url for url, _ in random_urls(2, 100))]
+    unlisted, rules = pages(spark, list(enumerate(urls))), count_all_combinations(labels, 0.9)
+    expected = [
+        max((rule for rule in rules if set(rule[3]) <= set(tokens)), default=(None, 0, "allow"))[2::-2]
+        for tokens, *_ in tokens_of(unlisted.select("url"))
+    ]
+    judged = filter_urls(unlisted, rule_list(spark, {}), labels, MiningSettings(min_confidence=0.9))
+    assert [(row[4], row[6]) for row in all_rows(judged)] == expected
+    assert [verdict for verdict, _ in expected[:2]] == ["block", "allow"]
 
 
 def test_mined_rules_judge_what_the_list_leaves_open_without_python(spark):
