@@ -17,17 +17,24 @@ from queuecast.llm.secret_network import Network, Snippet, sigmoid, train_networ
 from queuecast.llm.tasks import python_values
 from queuecast.sources.workspace import materialize
 
-# The alphabets that generated keys commonly use: hex in both cases, base 32, 36, 62, and both kinds of base 64.
+# The alphabets that generated keys commonly use: hex in both cases, base 32, 36, 52, 62, both kinds of base 64, and
+# that of password generators.
 KEY_ALPHABETS = [
     string.digits + "abcdef",
     string.digits + "ABCDEF",
     string.ascii_uppercase + "234567",
     string.ascii_lowercase + string.digits,
+    string.ascii_letters,
     string.ascii_letters + string.digits,
     string.ascii_letters + string.digits + "+/",
     string.ascii_letters + string.digits + "-_",
+    string.ascii_letters + string.digits + "!#$%&*+-=?@^_",
 ]
-FILLER_CHARACTERS = "-_xX0"
+# Generated keys have from this many to this many random bits.
+KEY_BITS = (64, 256)
+FILLER_CHARACTERS = "-_xX0*"
+# How code names a secret that is kept elsewhere.
+REFERENCES = ["${%s}", "{{%s}}", "<%s>", "os.environ[%s]", "config.%s", "read_%s()"]
 # One value in so many is held out for calibration.
 FOLDS = 4
 # Held-out log odds are counted in bins of this width, within these limits.
@@ -58,11 +65,11 @@ class SecretModel:
         return sigmoid(self.slope * self.network.logits(snippets).clip(-LOGIT_LIMIT, LOGIT_LIMIT) + self.intercept)
 
 
-def fit_secret_model(findings: DataFrame, settings: SecretTraining = SecretTraining()) -> SecretModel | None:
+def fit_secret_model(findings: DataFrame, settings: SecretTraining = SecretTraining()) -> SecretModel:
     """Learn from rows of ``before``, ``value``, ``after`` and ``is_secret``; copies count once.
 
     Findings are held out by their value, so no string is on both sides. Rows with a null value or label are ignored.
-    Without a harmless finding to learn from, there is no model.
+    Without a harmless finding to learn from, long words are invented for the purpose.
     """
     labelled = findings.select(*Snippet._fields, "is_secret").fillna("", ["before", "after"]).dropna()
     labelled = materialize(labelled.distinct(), "labelled-findings")
@@ -71,9 +78,8 @@ def fit_secret_model(findings: DataFrame, settings: SecretTraining = SecretTrain
         _sample(labelled.where(~held_out & (F.col("is_secret") == label)), settings.max_examples)
         for label in (True, False)
     )
-    if not harmless:
-        return None
     rng = np.random.default_rng(settings.seed)
+    harmless = harmless or [_invented_finding(rng) for _ in range(settings.max_examples)]
     network = train_network(*_augment(secrets, harmless, settings.max_examples, rng), settings.n_steps, rng)
     return calibrate(network, *_logit_histogram(labelled.where(held_out), network), settings.min_recall)
 
@@ -115,20 +121,32 @@ def _sample(findings: DataFrame, n_rows: int) -> list[Snippet]:
     return [Snippet(*row) for row in likely.orderBy(draw).limit(n_rows).select(*Snippet._fields).collect()]
 
 
+def _invented_finding(rng: np.random.Generator) -> Snippet:
+    """A long pronounceable word between short ones."""
+
+    def word(n_syllables: int) -> str:
+        onsets, vowels, codas = "bcdfghklmnprstvw", "aeiou", ["", "", "", *"lnrst"]
+        return "".join(part[rng.integers(len(part))] for part in (onsets, vowels, codas) * n_syllables)
+
+    before, after = (" ".join(word(rng.integers(1, 3)) for _ in range(n_words)) for n_words in (5, 2))
+    return Snippet(f"{before} ", word(rng.integers(6, 10)), f" {after}")
+
+
 def _augment(
     secrets: list[Snippet], harmless: list[Snippet], n_variants: int, rng: np.random.Generator
 ) -> tuple[list[Snippet], list[Snippet]]:
     """Vary the examples, so that the network learns more than the rules or habits behind the labels.
 
     Random keys in any context count as secret. Names built from the context's own words count as harmless, and so
-    do fillers such as rules and blanked-out keys.
+    do references to such names, and fillers such as rules and blanked-out keys.
     """
 
     def pick(options: Sequence):
         return options[rng.integers(len(options))]
 
     def with_key(snippet: Snippet) -> Snippet:
-        return snippet._replace(value="".join(rng.choice(list(pick(KEY_ALPHABETS)), rng.integers(20, 49))))
+        alphabet, n_bits = pick(KEY_ALPHABETS), np.exp(rng.uniform(*np.log(KEY_BITS)))
+        return snippet._replace(value="".join(rng.choice(list(alphabet), 1 + int(n_bits / np.log2(len(alphabet))))))
 
     def with_name(snippet: Snippet) -> Snippet:
         words = re.findall("[A-Za-z]+", f"{snippet.before} {snippet.after}") or [snippet.value]
@@ -138,6 +156,9 @@ def _augment(
             parts.insert(rng.integers(1, len(parts) + 1), str(rng.integers(10 ** rng.integers(1, 5))))
         return snippet._replace(value=separator.join(parts))
 
+    def with_reference(snippet: Snippet) -> Snippet:
+        return snippet._replace(value=pick(REFERENCES) % with_name(snippet).value)
+
     def with_filler(snippet: Snippet) -> Snippet:
         return snippet._replace(value=pick(pick([FILLER_CHARACTERS, KEY_ALPHABETS[-1]])) * rng.integers(16, 81))
 
@@ -145,7 +166,8 @@ def _augment(
     keys = [with_key(pick(contexts)) for _ in range(n_variants)]
     names = [with_name(pick(harmless)) for _ in range(n_variants // 2)]
     fillers = [with_filler(pick(contexts)) for _ in range(n_variants // 10)]
-    return secrets + keys, harmless + names + fillers
+    references = [with_reference(pick(harmless)) for _ in range(n_variants // 10)]
+    return secrets + keys, harmless + names + fillers + references
 
 
 def _logit_histogram(findings: DataFrame, network: Network) -> np.ndarray:

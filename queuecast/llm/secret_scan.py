@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from queuecast.llm.rows import ids_and_texts
 from queuecast.llm.secret_model import SecretModel
@@ -17,15 +18,15 @@ from queuecast.llm.tasks import map_text, python_values
 
 RULE_KINDS = ["assign", "access", "hex"]
 LEARNED = "learned"
-ASSIGNMENT = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
-)
+ASSIGNED = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+ASSIGNMENT = re.compile(ASSIGNED + "([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 MIN_ASSIGNED_CHARACTERS = 12
 ACCESS_KEY = re.compile("AKIA[A-Z0-9]{14,}")
 HEX_STRING = re.compile("[0-9a-f]{16,}")
-# What the classifier looks at. A run of letters alone is a candidate only if it is longer than most words.
+# The classifier looks at every run of twelve or more characters that keys are made of, and at every assigned value of
+# as many printable characters, up to a space or a quote and without the punctuation that closes a sentence.
 KEY_LIKE = re.compile("[A-Za-z0-9+/_-]{12,}={0,2}")
-MIN_LETTER_RUN = 16
+ANY_ASSIGNMENT = re.compile(ASSIGNED + "([!#-&(-~]{12,})(?<![.,;])", re.IGNORECASE | re.ASCII)
 CONTEXT_BEFORE, CONTEXT_AFTER = 24, 12
 REDACTION = "[SECRET]"
 
@@ -62,7 +63,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
 def redact_secrets(docs: DataFrame, model: SecretModel | None, replacement: str = REDACTION) -> DataFrame:
     """All rows of ``docs``, with each run of overlapping spans replaced in ``text``.
 
-    Where a text changes, ``n_chars`` is recounted if there is such a column. Other rows stay as they are.
+    Where a text changes, ``n_chars`` is recounted if there is such a column of whole numbers; one of any other type
+    is left alone. Both names may be in any letter case. Other rows stay as they are.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -71,23 +73,27 @@ def redact_secrets(docs: DataFrame, model: SecretModel | None, replacement: str
         return pa.array([_replace(text, spans, replacement) if spans else None for text, spans in found], pa.string())
 
     redacted = map_text(docs.sparkSession, lambda: redact, "string")
-    changes = {"text": redacted, "n_chars": F.length(redacted)}
-    present = {name: changes[name].cast(kind) for name, kind in docs.dtypes if name in changes}
-    return docs.withColumns({name: F.coalesce(change, name) for name, change in present.items()})
+    changes = {}
+    for field in docs.schema:
+        if field.name.lower() == "text":
+            changes[field.name] = F.coalesce(redacted.cast(field.dataType), field.name)
+        elif field.name.lower() == "n_chars" and isinstance(field.dataType, IntegralType):
+            changes[field.name] = F.coalesce(F.length(redacted).try_cast(field.dataType), field.name)
+    return docs.withColumns(changes)
 
 
 def label_candidates(docs: DataFrame) -> DataFrame:
-    """Every candidate of every text as a finding to train on, labelled ``is_secret`` where a rule vouches for it.
+    """Every key-like run of every text as a finding to train on, labelled ``is_secret`` where a rule vouches for it.
 
     These stand in for findings that people have checked. The hex rule vouches only for a mix of digits and letters,
     since it also matches any long number.
     """
 
     def findings(text: str) -> Iterator[tuple]:
-        candidates = _candidates(text)
-        spans = (span for span in _rule_spans(text, candidates) if not _is_number_or_word(text[span.start : span.end]))
+        runs = _key_like_runs(text)
+        spans = (span for span in _rule_spans(text, runs) if not _is_number_or_word(text[span.start : span.end]))
         vouched_for = _covered(text, list(spans))
-        for start, end in candidates:
+        for start, end in runs:
             yield *_snippet(text, start, end), all(vouched_for[start:end])
 
     def label(texts: pa.Array) -> pa.Array:
@@ -99,9 +105,10 @@ def label_candidates(docs: DataFrame) -> DataFrame:
 
 def find_spans(texts: Sequence[str], model: SecretModel | None) -> list[list[Span]]:
     """The spans of each text in order. The candidates of all texts go through the network together."""
-    candidates = [_candidates(text) for text in texts]
-    found = [_rule_spans(text, own) for text, own in zip(texts, candidates)]
+    runs = [_key_like_runs(text) for text in texts]
+    found = [_rule_spans(text, own) for text, own in zip(texts, runs)]
     if model:
+        candidates = [sorted({*own, *_assigned_values(text)}) for text, own in zip(texts, runs)]
         snippets = [_snippet(text, *bounds) for text, own in zip(texts, candidates) for bounds in own]
         probabilities = iter(model.probabilities(snippets).tolist())
         for text, own, spans in zip(texts, candidates, found):
@@ -112,16 +119,20 @@ def find_spans(texts: Sequence[str], model: SecretModel | None) -> list[list[Spa
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
-def _candidates(text: str) -> list[Bounds]:
-    return [run.span() for run in KEY_LIKE.finditer(text) if len(run[0]) >= MIN_LETTER_RUN or not run[0].isalpha()]
+def _key_like_runs(text: str) -> list[Bounds]:
+    return [run.span() for run in KEY_LIKE.finditer(text)]
 
 
-def _rule_spans(text: str, candidates: list[Bounds]) -> list[Span]:
-    """The matches of one rule after the other. Those of the last two can only lie within candidates."""
+def _assigned_values(text: str) -> list[Bounds]:
+    return [match.span(2) for match in ANY_ASSIGNMENT.finditer(text)] if "=" in text or ":" in text else []
+
+
+def _rule_spans(text: str, runs: list[Bounds]) -> list[Span]:
+    """The matches of one rule after the other. Those of the last two can only lie within key-like runs."""
     assignments = ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
     matches = [[match for match in assignments if len(match[2]) >= MIN_ASSIGNED_CHARACTERS]]
     for rule in (ACCESS_KEY, HEX_STRING):
-        matches.append([match for bounds in candidates for match in rule.finditer(text, *bounds)])
+        matches.append([match for bounds in runs for match in rule.finditer(text, *bounds)])
     return [Span(kind, *match.span()) for kind, of_kind in zip(RULE_KINDS, matches) for match in of_kind]
 
 
