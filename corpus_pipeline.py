@@ -26,7 +26,10 @@ PACKING_REMEMBERED_WORDS = 80_000
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not clearly in one of the languages that ``lang`` names, and those without letters."""
+    """Drop documents that are not clearly in one of the languages that ``lang`` names, and those without letters.
+
+    Two labels for one language cost it no documents. If every label is null, all documents stay, with a warning.
+    """
     return drop_unidentified(docs, fit_dictionaries(docs))
 
 
@@ -41,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts by a marker. Every document stays."""
+    """Replace credentials in the texts by a marker, and recount ``n_chars`` if it is a number. Every document stays."""
     return redact_secrets(docs, fit_secret_model(label_candidates(docs)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import logging
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 
 from queuecast.llm.rows import hash_fraction, ids_and_texts
 from queuecast.llm.tasks import map_text, python_values
+from queuecast.operators.distribution import lookup
+from queuecast.sources.workspace import materialize
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
 DICTIONARY_BYTES = 128 * 1024
 SAMPLE_TEXTS = 1000
-# Bounds what is collected and broadcast to this many dictionaries.
-MAX_LANGUAGES = 512
+# What all dictionaries together may take, since every worker holds them. Beyond 512 languages each gets less.
+TOTAL_DICTIONARY_BYTES = 512 * DICTIONARY_BYTES
 PASSAGE_CHARACTERS = 256
 COMPRESSION_LEVEL = 6
 # Texts are compressed in chunks. Otherwise a long one would serve as its own dictionary and lose its margin.
@@ -28,24 +31,28 @@ TAIL = bytes(48)
 ONLY_LETTERS = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
+logger = logging.getLogger(__name__)
+
 
 def fit_dictionaries(
-    labelled: DataFrame, dictionary_bytes: int = DICTIONARY_BYTES, sample_texts: int = SAMPLE_TEXTS
+    labelled: DataFrame,
+    dictionary_bytes: int = DICTIONARY_BYTES,
+    sample_texts: int = SAMPLE_TEXTS,
+    total_bytes: int = TOTAL_DICTIONARY_BYTES,
 ) -> dict[str, bytes]:
     """Per ``lang``, up to ``dictionary_bytes`` of passages from about ``sample_texts`` of its distinct texts.
 
-    Texts and passages are drawn by a hash of their content, so ids, order and copies have no effect. Rows with a
-    null ``lang`` or without a letter in ``text`` teach nothing.
+    Every language gets a dictionary, and no more than an equal share of ``total_bytes``. Texts and passages are drawn
+    by a hash of their content, so ids, order and copies have no effect. Rows with a null ``lang`` or without a letter
+    in ``text`` teach nothing.
     """
     usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    if not sizes:
+    sizes = materialize(usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts")), "languages")
+    if not (n_languages := sizes.count()):
         return {}
-    shares = F.create_map(*(F.lit(part) for lang, n_texts in sizes for part in (lang, sample_texts / n_texts)))
-    sample = usable.where(hash_fraction(F.xxhash64("text")) < shares[F.col("lang")])
+    dictionary_bytes = min(dictionary_bytes, max(1, total_bytes // n_languages))
+    sample = lookup(usable, sizes, "lang").where(hash_fraction(F.xxhash64("text")) * F.col("n_texts") < sample_texts)
 
     cut = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{PASSAGE_CHARACTERS - 1}}}"), 0)
     passages = sample.select("lang", F.explode(cut).alias("passage")).distinct()
@@ -59,16 +66,23 @@ def fit_dictionaries(
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred``, ``score`` and ``rejected``.
 
-    ``score`` is the margin, from 0 to 1: the share of bytes that the best dictionary saves over the second best
-    (over none, if there is only one). Below ``min_margin`` the prediction is ``rejected``. Ties go to the language
-    that sorts first. Without a letter in the text, or without dictionaries, it is ``und`` with score 0.
+    ``score`` is the margin, from 0 to 1: the share of bytes that the best dictionary saves over its best rival (over
+    no dictionary, if it has no rival). Labels whose own samples cannot be told apart, such as two spellings of one
+    language, are no rivals. Below ``min_margin`` the prediction is ``rejected``. Ties go to the language that sorts
+    first. Without a letter in the text, or without dictionaries, it is ``und`` with score 0.
     """
     predicted = ids_and_texts(docs).select("doc_id", _prediction(docs.sparkSession, dictionaries).alias("prediction"))
     return predicted.select("doc_id", "prediction.*", (F.col("prediction.score") < min_margin).alias("rejected"))
 
 
 def drop_unidentified(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
-    """The rows of ``docs`` that :func:`identify_languages` does not reject."""
+    """The rows of ``docs`` that :func:`identify_languages` does not reject.
+
+    Without dictionaries there is nothing to judge by, so all rows stay and a warning is logged.
+    """
+    if not dictionaries:
+        logger.warning("no language was learned, so no document is dropped for its language")
+        return docs
     return docs.where(_prediction(docs.sparkSession, dictionaries)["score"] >= min_margin)
 
 
@@ -81,6 +95,19 @@ def _letters(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(ONLY_LETTERS).split())
 
 
+def _chunks(letters: bytes) -> list[bytes]:
+    return [letters[start : start + CHUNK_BYTES] + TAIL for start in range(0, len(letters), CHUNK_BYTES)]
+
+
+def _are_alike(one: bytes, other: bytes) -> bool:
+    """Whether the end of either sample is compressed about as well by the other's beginning as by its own."""
+    half = min(len(one), len(other)) // 2
+    beginnings = _Compressor(one[:half]), _Compressor(other[:half])
+    ends = _chunks(one[-half:]), _chunks(other[-half:])
+    own, swapped = (sum(map(_Compressor.size_of, order, ends)) for order in (beginnings, beginnings[::-1]))
+    return own >= (1 - MIN_MARGIN) * swapped
+
+
 class _Compressor:
     def __init__(self, content: bytes):
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -96,6 +123,7 @@ class _Classifier:
     def __init__(self, dictionaries: dict[str, bytes]):
         self._compressors = {lang: _Compressor(content) for lang, content in dictionaries.items()}
         self._unaided = _Compressor(b"")
+        self._are_alike = functools.cache(lambda one, other: _are_alike(dictionaries[one], dictionaries[other]))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._predict(text) for text in python_values(texts)], PREDICTION)
@@ -103,8 +131,7 @@ class _Classifier:
     def _predict(self, text: str) -> tuple[str, float]:
         if not self._compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        letters = _letters(text)
-        chunks = [letters[start : start + CHUNK_BYTES] + TAIL for start in range(0, len(letters), CHUNK_BYTES)]
-        (size, lang), *rivals = sorted((each.size_of(chunks), lang) for lang, each in self._compressors.items())
-        rival_size = rivals[0][0] if rivals else self._unaided.size_of(chunks)
-        return lang, max(0.0, 1 - size / rival_size)
+        chunks = _chunks(_letters(text))
+        (size, lang), *others = sorted((each.size_of(chunks), lang) for lang, each in self._compressors.items())
+        rivals = (other_size for other_size, other in others if not self._are_alike(lang, other))
+        return lang, max(0.0, 1 - size / (next(rivals, None) or self._unaided.size_of(chunks)))

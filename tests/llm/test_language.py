@@ -1,6 +1,7 @@
 """Language identification on held-out texts of invented languages."""
 
 import pytest
+import zstandard
 
 from queuecast.llm.language import drop_unidentified, fit_dictionaries, identify_languages
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, all_rows, documents, prose
@@ -32,10 +33,38 @@ def test_texts_without_letters_or_in_no_known_language_are_rejected(spark, dicti
     assert [row[0] for row in all_rows(kept)] == [None, 904, 904, 905, 905, 907] and kept.columns == docs.columns
 
 
-def test_equal_dictionaries_tie_and_a_single_one_has_a_margin(spark, dictionaries):
+def test_the_prediction_is_the_dictionary_that_compresses_best(spark, dictionaries):
+    def compressed_size(text, sample):
+        dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=6)
+        compress = zstandard.ZstdCompressor(level=6, dict_data=dictionary, write_content_size=False).compress
+        chunks = (text.encode()[start : start + 2048] for start in range(0, len(text.encode()), 2048))
+        return sum(len(compress(chunk + bytes(48))) - len(compress(b"")) for chunk in chunks)
+
+    rows = [(n, f"{prose(n, 1 + n * n, 'aa')} {prose(n, 300, LANGUAGES[1 + n % 2])}") for n in range(40)]
+    expected = []
+    for doc_id, text in rows:
+        (best, lang), (second, _), _ = sorted((compressed_size(text, dictionaries[each]), each) for each in LANGUAGES)
+        expected.append((doc_id, lang, 1 - best / second, 1 - best / second < 0.02))
+    assert all_rows(identify_languages(documents(spark, rows), dictionaries)) == expected
+    assert {row[1] for row in expected} == set(LANGUAGES) and {row[3] for row in expected} == {True, False}
+
+
+def test_equal_dictionaries_tie_to_the_first_and_have_the_margin_of_a_single_one(spark, dictionaries):
     docs, sample = documents(spark, [(1, prose(5000, 100))]), dictionaries["aa"]
-    assert all_rows(identify_languages(docs, {"y": sample, "x": sample})) == [(1, "x", 0.0, True)]
-    assert not identify_languages(docs, {"x": sample}).first().rejected
+    alone = all_rows(identify_languages(docs, {"x": sample}))
+    assert all_rows(identify_languages(docs, {"y": sample, "x": sample})) == alone and not alone[0][3]
+
+
+def test_two_spellings_of_a_label_do_not_cost_the_language_its_documents(spark):
+    respelled = [(i, text, "aa-XX" if i % 6 == 0 else lang) for i, text, lang in TRAINING]
+    unseen = documents(spark, [(i, prose(2000 + i, 80, LANGUAGES[i % 3])) for i in range(60)])
+    assert drop_unidentified(unseen, fit_dictionaries(documents(spark, respelled))).count() == 60
+
+
+def test_any_number_of_languages_share_the_space_for_dictionaries(spark):
+    fitted = fit_dictionaries(documents(spark, [(i, prose(i, 60), f"l{i}") for i in range(600)]), total_bytes=60_000)
+    assert len(fitted) == 600 and {len(content) for content in fitted.values()} <= set(range(90, 101))
 
 
 def test_dictionaries_are_bounded_and_ignore_ids_order_and_copies(spark):
@@ -44,6 +73,8 @@ def test_dictionaries_are_bounded_and_ignore_ids_order_and_copies(spark):
     assert first == second and all(1500 < len(content) <= 2000 for content in first.values())
 
 
-def test_without_labels_nothing_is_identified(spark):
-    assert fit_dictionaries(documents(spark, [])) == {}
+def test_without_labels_nothing_is_identified_and_nothing_dropped(spark, caplog):
+    unlabelled = documents(spark, ODD_ROWS)
+    assert fit_dictionaries(documents(spark, [])) == fit_dictionaries(unlabelled) == {}
+    assert drop_unidentified(unlabelled, {}).count() == len(ODD_ROWS) and "no language was learned" in caplog.text
     assert all_rows(identify_languages(documents(spark, [(1, "text")]), {})) == [(1, "und", 0.0, True)]
