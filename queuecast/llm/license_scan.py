@@ -29,8 +29,6 @@ from queuecast.llm.tasks import map_text, python_values
 WORD = re.compile(r"[^\W_]+")
 # Bands get as many rows as a signature of this length allows.
 SIGNATURE_HASHES = 1024
-# Bounds the index that each task holds.
-MAX_TEMPLATE_CHARACTERS = 8_000_000
 MATCH_TYPE = pa.struct(
     {
         "license_id": pa.string(),
@@ -48,13 +46,15 @@ class LicenseSettings:
 
     The stretch may be ``stretch`` times as long as the template. Bands are sized so that even the weakest such match
     fails to be retrieved with a probability of ``miss_probability`` at most. Shingles have three words because
-    the shortest notices have no more.
+    the shortest notices have no more. Every task holds the whole index, so templates of more than
+    ``max_template_characters`` in all are refused; raise it where executors have the memory.
     """
 
     shingle_words: int = 3
     min_containment: float = 0.8
     stretch: float = 1.25
     miss_probability: float = 1e-5
+    max_template_characters: int = 64_000_000
 
 
 def scan_licenses(
@@ -63,11 +63,13 @@ def scan_licenses(
     """One row per notice: ``doc_id``, ``license_id``, ``category``, ``containment``, ``start`` and ``end``.
 
     Positions are code points, the end exclusive. Case, punctuation and line breaks are ignored. Of matches that share
-    a shingle, the one with the higher containment is reported, then the larger, the earlier, and the template that
-    sorts first. Texts without a notice, null ones included, give no row.
+    a shingle, the one with the most shingles found less those missing is reported, so a licence text counts and not
+    the licences that it mentions; then that with the higher containment, the earlier, and the template that sorts
+    first. A fallback wording is reported only for a text without any other notice. Texts without a notice, null ones
+    included, give no row.
     """
-    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARACTERS} characters of templates at a time")
+    if sum(len(template.text) for template in templates) > settings.max_template_characters:
+        raise ValueError(f"the templates exceed max_template_characters, {settings.max_template_characters}")
     if short := [each.text for each in templates if len(_words(each.text)) < settings.shingle_words]:
         raise ValueError(f"templates need {settings.shingle_words} words at least: {short}")
     returns = "array<struct<license_id: string, category: string, containment: double, start: long, end: long>>"
@@ -106,11 +108,19 @@ class _Target(NamedTuple):
 
 
 class _Match(NamedTuple):
-    containment: float
-    n_shingles: int
-    first: int
-    last: int
-    template: Template
+    """A stretch that holds ``n_found`` of a template's distinct shingles, at these ``positions``."""
+
+    target: _Target
+    n_found: int
+    positions: np.ndarray
+
+    @property
+    def containment(self) -> float:
+        return self.n_found / len(self.target.shingles)
+
+    def precedence(self) -> tuple:
+        n_missing = len(self.target.shingles) - self.n_found
+        return n_missing - self.n_found, -self.containment, self.positions[0], self.target.template
 
 
 class _BandTable:
@@ -119,6 +129,7 @@ class _BandTable:
     def __init__(self, targets: list[_Target], stride: int, miss_probability: float):
         self._targets, self._stride = targets, stride
         self._fewest_needed = min(target.needed for target in targets)
+        self._own_shingles = np.unique(np.concatenate([target.shingles for target in targets]))
         weakest = min(target.needed / (2 * stride + len(target.shingles) - target.needed) for target in targets)
         self._salts = np.random.default_rng(stride).integers(
             1 << 64, size=band_shape(weakest, miss_probability), dtype=np.uint64
@@ -131,8 +142,10 @@ class _BandTable:
     def retrieve(self, shingles: np.ndarray, known: np.ndarray) -> list[_Target]:
         """The templates that share a band with some window. ``known`` are the positions of any template's shingles.
 
-        A window with too few of those cannot pass verification, so its signature is not worth computing.
+        A window with too few of this table's shingles cannot pass verification, so it is not worth a signature.
         """
+        if len(known) < self._fewest_needed or not len(known := known[_is_among(shingles[known], self._own_shingles)]):
+            return []
         per_stride = np.bincount(known // self._stride)
         promising = np.flatnonzero(per_stride + np.append(per_stride[1:], 0) >= self._fewest_needed) * self._stride
         numbers: set[int] = set()
@@ -174,12 +187,15 @@ class LicenseIndex:
         if not self._tables or not len(known := np.flatnonzero(_is_among(shingles, self._known))):
             return []
         retrieved = (target for table in self._tables for target in table.retrieve(shingles, known))
-        matches = _best_apart([match for target in retrieved for match in _verify(target, shingles, known)])
-        words = [word.span() for word in WORD.finditer(text)] if matches else []
-        return [
-            (template.license_id, template.category, share, words[first][0], words[last + self._shingle_words - 1][1])
-            for share, _, first, last, template in matches
-        ]
+        chosen = _best_apart([match for target in retrieved for match in _verify(target, shingles, known)], shingles)
+        chosen = [(match, extent) for match, extent in chosen if not match.target.template.is_fallback] or chosen
+        words = [word.span() for word in WORD.finditer(text)] if chosen else []
+        notices = []
+        for match, extent in chosen:
+            template = match.target.template
+            (start, _), (_, end) = words[extent[0]], words[extent[-1] + self._shingle_words - 1]
+            notices.append((template.license_id, template.category, match.containment, start, end))
+        return notices
 
     def _shingles(self, text: str) -> np.ndarray:
         """Each shingle as a number whose digits are its words. Words that no template has are the digit zero."""
@@ -192,22 +208,35 @@ class LicenseIndex:
 
 
 def _verify(target: _Target, shingles: np.ndarray, known: np.ndarray) -> Iterator[_Match]:
-    """Count the template's distinct shingles in the stretch that starts at each of their occurrences."""
+    """Count the template's distinct shingles in the stretch that starts at each of their occurrences.
+
+    An occurrence counts for the stretches that reach it and start after the previous one of the same shingle. Those
+    are consecutive, so one running sum gives all counts, however long the template is.
+    """
     positions = known[_is_among(shingles[known], target.shingles)]
+    by_shingle = np.argsort(shingles[positions], kind="stable")
+    repeats = np.flatnonzero(np.diff(shingles[positions[by_shingle]]) == 0)
+    counts_from = np.searchsorted(positions, positions - target.reach, side="right")
+    np.maximum.at(counts_from, by_shingle[repeats + 1], by_shingle[repeats] + 1)
+    n_found = np.bincount(counts_from, minlength=len(positions)).cumsum() - np.arange(len(positions))
     stops = np.searchsorted(positions, positions + target.reach)
-    for start in np.flatnonzero(stops - np.arange(len(positions)) >= target.needed):
-        stretch = positions[start : stops[start]]
-        _, first_seen = np.unique(shingles[stretch], return_index=True)
-        if (found := len(first_seen)) >= target.needed:
-            yield _Match(found / len(target.shingles), found, stretch[0], stretch[first_seen.max()], target.template)
+    for start in np.flatnonzero(n_found >= target.needed):
+        yield _Match(target, int(n_found[start]), positions[start : stops[start]])
 
 
-def _best_apart(matches: list[_Match]) -> list[_Match]:
-    """The best matches that do not overlap, by position."""
+def _best_apart(matches: list[_Match], shingles: np.ndarray) -> list[tuple[_Match, range]]:
+    """The best matches that do not overlap, by position, each with its :func:`_extent`."""
     taken: set[int] = set()
     chosen = []
-    for match in sorted(matches, key=lambda each: (-each.containment, -each.n_shingles, each.first, each.template)):
-        if taken.isdisjoint(extent := range(match.first, match.last + 1)):
+    for match in (match for match in sorted(matches, key=_Match.precedence) if match.positions[0] not in taken):
+        if taken.isdisjoint(extent := _extent(match.positions, shingles)):
             taken.update(extent)
-            chosen.append(match)
-    return sorted(chosen, key=lambda match: match.first)
+            chosen.append((match, extent))
+    return sorted(chosen, key=lambda placed: placed[1].start)
+
+
+def _extent(positions: np.ndarray, shingles: np.ndarray) -> range:
+    """From a match's first shingle to the end of the unbroken run that holds its last new one."""
+    last_new = np.unique(shingles[positions], return_index=True)[1].max()
+    ends_run = np.diff(positions[last_new:], append=0) != 1
+    return range(positions[0], positions[last_new + ends_run.argmax()] + 1)

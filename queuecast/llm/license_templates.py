@@ -1,23 +1,34 @@
-"""The wordings by which common licences are announced, under their SPDX identifiers."""
+"""Common licences under their SPDX identifiers: their full texts, standard headers, and the names that announce them.
+
+The full texts are the files of the folder ``licenses``, each named by its identifier.
+"""
 
 from __future__ import annotations
 
+from importlib import resources
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence, and the ``category`` that says what the licence allows."""
+    """One wording of a licence, and the ``category`` that says what the licence allows.
+
+    A wording that ``is_fallback`` also stands beside other licences, so it counts only where there is none.
+    """
 
     license_id: str
     category: str
     text: str
+    is_fallback: bool = False
 
 
-# Per licence: its category, then its usual names and the distinctive sentences of its text.
+ALL_RIGHTS_RESERVED = Template("LicenseRef-Proprietary", "proprietary", "All rights reserved", is_fallback=True)
+
+# Per licence: its category, then its usual names, its standard header and the sentences by which it is quoted.
 NAMED_LICENSES = {
     "MIT": (
         "permissive",
         "the MIT License",
+        "MIT License Copyright",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
@@ -26,7 +37,11 @@ NAMED_LICENSES = {
         "Apache License, Version 2.0",
         "Apache License 2.0",
         "apache.org/licenses/LICENSE-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
     ),
+    "Artistic-1.0-Perl": ("permissive", "the Artistic License", "under the same terms as Perl itself"),
     "BSD-2-Clause": ("permissive", "BSD 2-Clause License"),
     "BSD-3-Clause": (
         "permissive",
@@ -40,17 +55,45 @@ NAMED_LICENSES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
-    "MPL-2.0": ("copyleft", "Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
+    "MPL-1.1": (
+        "copyleft",
+        "Mozilla Public License Version 1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License",
+    ),
+    "MPL-2.0": (
+        "copyleft",
+        "Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/",
+    ),
     "CC0-1.0": ("public_domain", "CC0 1.0"),
     "Unlicense": ("public_domain", "This is free and unencumbered software released into the public domain"),
-    "LicenseRef-Proprietary": ("proprietary", "All rights reserved"),
 }
-# The GNU licences by identifier: name and versions.
+# The GNU licences by identifier: name and version.
 GNU_LICENSES = {
-    "GPL": ("GNU General Public License", ["2", "3"]),
-    "LGPL": ("GNU Lesser General Public License", ["2.1", "3"]),
-    "AGPL": ("GNU Affero General Public License", ["3"]),
+    "GPL-1.0": ("General Public", "1"),
+    "GPL-2.0": ("General Public", "2"),
+    "GPL-3.0": ("General Public", "3"),
+    "LGPL-2.0": ("Library General Public", "2"),
+    "LGPL-2.1": ("Lesser General Public", "2.1"),
+    "LGPL-3.0": ("Lesser General Public", "3"),
+    "AGPL-3.0": ("Affero General Public", "3"),
+    "GFDL-1.2": ("Free Documentation", "1.2"),
+    "GFDL-1.3": ("Free Documentation", "1.3"),
 }
+# The standard headers of the GNU licences for programs and for documents.
+GNU_PROGRAM_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the {notice}, or (at your option) "
+    "any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+    "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for "
+    "more details"
+)
+GNU_DOCUMENT_HEADER = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the {name}, Version "
+    "{version} or any later version published by the Free Software Foundation"
+)
 # The Creative Commons licences by their terms: name and category.
 CREATIVE_COMMONS = {
     "BY": ("Attribution", "permissive"),
@@ -63,18 +106,28 @@ CREATIVE_COMMONS = {
 CREATIVE_COMMONS_VERSIONS = ["2.0", "3.0", "4.0"]
 
 
+def full_texts() -> dict[str, str]:
+    """The licence texts that come with the library, by identifier."""
+    files = sorted(resources.files(__package__).joinpath("licenses").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files}
+
+
 def standard_templates() -> list[Template]:
-    """The wordings above, and an SPDX tag line for each licence."""
+    """The wordings above, the full texts, and an SPDX tag line for each licence."""
     licenses = dict(NAMED_LICENSES)
-    for family, (name, versions) in GNU_LICENSES.items():
-        for version in versions:
-            notice = f"{name} as published by the Free Software Foundation, either version {version} of the License"
-            licenses[f"{family}-{float(version)}"] = ("copyleft", f"{name}, version {version}", notice)
+    for license_id, (kind, version) in GNU_LICENSES.items():
+        name = f"GNU {kind} License"
+        notice = f"{name} as published by the Free Software Foundation, either version {version} of the License"
+        header = GNU_DOCUMENT_HEADER if license_id.startswith("GFDL") else GNU_PROGRAM_HEADER
+        filled_in = header.format(name=name, version=version, notice=notice)
+        licenses[license_id] = ("copyleft", f"{name}, version {version}", notice, filled_in)
     for terms, (name, category) in CREATIVE_COMMONS.items():
         for version in CREATIVE_COMMONS_VERSIONS:
             wordings = f"CC {terms} {version}", f"Creative Commons {name} {version}"
             licenses[f"CC-{terms}-{version}"] = (category, *wordings)
-    return [
+    for license_id, text in full_texts().items():
+        licenses[license_id] += (text,)
+    return [ALL_RIGHTS_RESERVED] + [
         Template(license_id, category, text)
         for license_id, (category, *texts) in licenses.items()
         for text in (*texts, f"SPDX-License-Identifier: {license_id}")

@@ -2,11 +2,14 @@
 
 import math
 import random
+import re
+import textwrap
 
 import pytest
+from pyspark.sql import functions as F
 
 from queuecast.llm.license_scan import LicenseIndex, LicenseSettings, band_shape, scan_licenses
-from queuecast.llm.license_templates import Template, standard_templates
+from queuecast.llm.license_templates import Template, full_texts, standard_templates
 from tests.llm.corpus import ODD_ROWS, all_rows, documents, prose, replace_words
 
 
@@ -23,9 +26,11 @@ def best_containment(text, template):
 def test_notices_are_located_and_told_from_their_siblings(spark):
     texts = {
         1: f"İ 🙂 {prose(1, 20_000)}\nReleased under THE MIT\nlicense.",
-        2: "under the GNU Lesser General Public License, version 3. All rights reserved. All rights reserved.",
+        2: "under the GNU Lesser General Public License, version 3. All rights reserved.",
         3: "Licensed under CC BY-NC-SA 4.0, not by the general public.",
         4: "All rights and more are reserved by the MIT faculty.",
+        5: "Copyright 2020 Someone. All rights reserved. All rights reserved.",
+        6: "MIT License\n\nCopyright (c) 2020 Someone",
         None: "GNU General Public License as published by the Free Software Foundation;\n"
         "either version 2 of the License",
     }
@@ -34,9 +39,10 @@ def test_notices_are_located_and_told_from_their_siblings(spark):
         (None, "GPL-2.0", texts[None]),
         (1, "MIT", "THE MIT\nlicense"),
         (2, "LGPL-3.0", "GNU Lesser General Public License, version 3"),
-        (2, "LicenseRef-Proprietary", "All rights reserved"),
-        (2, "LicenseRef-Proprietary", "All rights reserved"),
         (3, "CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
+        (5, "LicenseRef-Proprietary", "All rights reserved"),
+        (5, "LicenseRef-Proprietary", "All rights reserved"),
+        (6, "MIT", "MIT License\n\nCopyright"),
     ]
 
 
@@ -47,6 +53,21 @@ def test_every_standard_wording_is_recognised_as_itself():
         assert [notice[:3] for notice in notices] == [(template.license_id, template.category, 1.0)]
 
 
+def test_whole_licences_are_found_edited_and_reflowed_inside_long_documents(spark):
+    rng, rows, expected = random.Random(7), [], []
+    for license_id, text in full_texts().items():
+        words = re.findall(r"[^\W_]+", text.lower())
+        for share_edited in (0, 0.02, 0.06):
+            edited = replace_words(" ".join(words), rng.sample(range(len(words)), int(share_edited * len(words))))
+            wanted, reflowed = set(shingles(" ".join(words))), "\n# ".join(textwrap.wrap(edited, 50))
+            expected.append((len(rows), license_id, len(wanted.intersection(shingles(edited))) / len(wanted)))
+            before = f"{prose(1, rng.randint(0, 9000))} All rights reserved."
+            rows.append((len(rows), f"{before}\n{reflowed} {prose(2, 999)}"))
+    found = scan_licenses(documents(spark, rows), standard_templates()).where(F.col("end") - F.col("start") > 400)
+    assert all_rows(found.select("doc_id", "license_id", "containment")) == expected
+    assert {"MPL-1.1", "BSD-3-Clause", "LGPL-2.0", "GFDL-1.3", "GPL-1.0"} < {row[1] for row in expected}
+
+
 def test_bands_retrieve_every_edited_template_that_containment_accepts():
     rng = random.Random(4)
     templates = [Template(str(n), "made up", prose(n, n, "bb")) for n in (3, 9, 17, 30, 55, 120, 400)]
