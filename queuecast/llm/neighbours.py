@@ -1,8 +1,9 @@
 """Nearest neighbours by inner product, as a block matrix join on 8-bit codes.
 
-Every block of queries meets every block of candidates in a tile. The product of their codes gives each score to
-within a known error, which rules out nearly all pairs for certain. The rest are scored on the original vectors,
-so the result is that of a brute-force search.
+Vectors are quantised once, and only their codes are copied to the tiles, in which a block of queries meets a block of
+candidates. The product of the codes gives each score to within a known error, which rules out nearly all pairs for
+certain. The survivors of all tiles go to the original vectors, which are shuffled once, and are scored on those. So
+the result is that of a brute-force search.
 """
 
 from __future__ import annotations
@@ -16,26 +17,49 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from queuecast.operators.distribution import spread
+from queuecast.llm.tasks import cut_bytes, offsets_and_bytes
+from queuecast.operators.distribution import never_broadcast, spread
 from queuecast.sources.workspace import materialize
 
-TILE = ["n_dimensions", "query_block", "candidate_block"]
+BLOCK = ["n_dimensions", "candidate_block"]
+TILE = [*BLOCK, "query_block"]
 LARGEST_CODE = 127
-# Values in one working array of a task.
-STRIP_VALUES = 1 << 20
+# The bytes that travel with a vector's codes: its id, scale, norm and error.
+CODE_OVERHEAD = 32
+# Values in one working array of a task, and the queries among them.
+STRIP_VALUES, STRIP_QUERIES = 1 << 20, 128
+# A tile names at most this many times k survivors of a query. If it has more, its whole block is scored exactly.
+LISTED_PER_NEIGHBOUR = 4
 # Widens the error bounds, relative to a vector's norm, by more than floating point can get them wrong.
 ROUNDING_ALLOWANCE = 1e-9
 
+_BOUNDS = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "candidate_block": pa.int32(),
+        "lower": pa.list_(pa.float64()),
+        "upper": pa.list_(pa.float64()),
+        "ids": pa.list_(pa.int64()),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many vectors of each side a task holds at once. The result does not depend on it."""
+    """The most bytes of codes of each side that a task holds at once. The result does not depend on it."""
+
+    query_bytes: int = 16 * 1024 * 1024
+    candidate_bytes: int = 32 * 1024 * 1024
 
-    queries: int = 4096
-    candidates: int = 16384
+    def blocks(self, query_bytes: int, candidate_bytes: int, n_tasks: int) -> tuple[int, int]:
+        """The numbers of query and candidate blocks: as few as fit the limits and still give each task a tile."""
+        n_candidate_blocks = max(math.ceil(candidate_bytes / self.candidate_bytes), math.isqrt(2 * n_tasks))
+        return max(math.ceil(query_bytes / self.query_bytes), n_tasks // n_candidate_blocks, 1), n_candidate_blocks
 
 
 class Quantised(NamedTuple):
@@ -46,6 +70,10 @@ class Quantised(NamedTuple):
     norm: np.ndarray
     error: np.ndarray
 
+    def rows(self, chosen: slice) -> Quantised:
+        """Some of the vectors."""
+        return Quantised(*(values[chosen] for values in self))
+
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
     """For each query its ``k`` nearest candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -56,25 +84,18 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, tiling
     vectors under one id, the greatest counts.
     """
     queries, candidates = materialize(_usable(queries), "queries"), materialize(_usable(candidates), "candidates")
-    n_query_blocks = max(1, math.ceil(queries.count() / tiling.queries))
-    n_candidate_blocks = max(1, math.ceil(candidates.count() / tiling.candidates))
-
-    def own_block(n_blocks: int) -> Column:
-        return F.pmod(F.hash("vec_id"), F.lit(n_blocks))
-
-    def every_block(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-    def by_tile(vectors: DataFrame, query_block: Column, candidate_block: Column) -> GroupedData:
-        tiled = vectors.select("*", F.size("embedding"), query_block, candidate_block).toDF(*vectors.columns, *TILE)
-        return spread(tiled, TILE).groupBy(TILE)
-
-    def search(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
-        return _search_tile(tile_queries, tile_candidates, k)
-
-    asked = by_tile(queries, own_block(n_query_blocks), every_block(n_candidate_blocks))
-    offered = by_tile(candidates, every_block(n_query_blocks), own_block(n_candidate_blocks))
-    shortlists = asked.cogroup(offered).applyInArrow(search, "query_id long, ids array<long>, scores array<double>")
+    sides = _coded(queries), _coded(candidates)
+    n_bytes = (side.agg(F.sum(F.col("n_dimensions") + CODE_OVERHEAD)).first()[0] or 0 for side in sides)
+    n_query_blocks, n_blocks = tiling.blocks(*n_bytes, queries.sparkSession.sparkContext.defaultParallelism)
+    survivors = _survivors(_bounded_tiles(*sides, n_query_blocks, n_blocks, k), k)
+
+    def rescore(requests: pa.Table, block: pa.Table) -> pa.Table:
+        return _score_exactly(requests, block, k)
+
+    query_vectors = never_broadcast(queries.withColumnRenamed("vec_id", "query_id"))
+    asked = _grouped(survivors.join(query_vectors, "query_id"), BLOCK)
+    offered = _grouped(candidates.withColumn("candidate_block", _own_block(n_blocks)), BLOCK)
+    shortlists = asked.cogroup(offered).applyInArrow(rescore, "query_id long, ids array<long>, scores array<double>")
     by_query = shortlists.repartition("query_id").sortWithinPartitions("query_id")
     merged = by_query.mapInArrow(lambda batches: _merge_shortlists(batches, k), shortlists.schema)
     ranked = merged.select("query_id", "scores", F.posexplode("ids").alias("position", "vec_id"))
@@ -104,7 +125,56 @@ def score_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarray,
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
+    distinct = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
+    return distinct.withColumn("n_dimensions", F.size("embedding"))
+
+
+def _coded(vectors: DataFrame) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(pa.table, batches):
+            for n_dimensions in table["n_dimensions"].unique():
+                alike = table.filter(pc.equal(table["n_dimensions"], n_dimensions))
+                codes, *measures = quantise(_ids_and_matrix(alike)[1])
+                packed = cut_bytes(codes.ravel(), np.arange(0, codes.size + 1, codes.shape[1]), pa.large_binary())
+                columns = [alike["vec_id"], alike["n_dimensions"], packed.cast(pa.binary()), *measures]
+                yield from pa.table(columns, ["vec_id", "n_dimensions", *Quantised._fields]).to_batches()
+
+    schema = "vec_id long, n_dimensions int, codes binary, scale double, norm double, error double"
+    return materialize(vectors.mapInArrow(encode, schema), "codes")
+
+
+def _own_block(n_blocks: int) -> Column:
+    return F.pmod(F.hash("vec_id"), F.lit(n_blocks))
+
+
+def _grouped(rows: DataFrame, keys: list[str]) -> GroupedData:
+    return spread(rows, keys).groupBy(keys)
+
+
+def _bounded_tiles(queries: DataFrame, candidates: DataFrame, n_query_blocks: int, n_blocks: int, k: int) -> DataFrame:
+    """Per query and candidate block, what :func:`_bound_tile` finds."""
+
+    def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        copied = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+        return _grouped(copied.withColumn(own, _own_block(n_own)), TILE)
+
+    def bound(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_bound_tile(tile_queries, tile_candidates, k), _BOUNDS)
+
+    asked = tiled(queries, "query_block", n_query_blocks, "candidate_block", n_blocks)
+    offered = tiled(candidates, "candidate_block", n_blocks, "query_block", n_query_blocks)
+    return materialize(asked.cogroup(offered).applyInArrow(bound, from_arrow_schema(_BOUNDS)), "score-bounds")
+
+
+def _survivors(tiles: DataFrame, k: int) -> DataFrame:
+    """Per query and block, the ``ids`` that can reach the k-th best lower bound of all blocks; null for every id."""
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("bar"))
+    bounds = tiles.select("query_id", F.explode("lower").alias("bar"))
+    placed = bounds.withColumn("place", F.row_number().over(best_first))
+    barred = tiles.join(never_broadcast(placed.where(F.col("place") == k)), "query_id", "left").fillna(-math.inf, "bar")
+    n_left = F.size(F.filter("upper", lambda upper: upper >= F.col("bar")))
+    ids = F.when(n_left < LISTED_PER_NEIGHBOUR * k, F.slice("ids", 1, n_left))
+    return barred.where(n_left > 0).select("query_id", "candidate_block", ids.alias("ids"))
 
 
 def _ids_and_matrix(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -112,28 +182,62 @@ def _ids_and_matrix(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return vectors["vec_id"].to_numpy(), components.reshape(len(vectors), -1)
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Per query, the tile's ``k`` nearest in order."""
+def _ids_and_codes(coded: pa.Table) -> tuple[np.ndarray, Quantised]:
+    _, codes = offsets_and_bytes(coded["codes"].combine_chunks().cast(pa.large_binary()))
+    measures = (coded[name].to_numpy() for name in Quantised._fields[1:])
+    return coded["vec_id"].to_numpy(), Quantised(codes.view(np.int8).reshape(len(coded), -1), *measures)
+
+
+def _bound_tile(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """Per query, the tile's ``k`` best ``lower`` bounds, and the ``ids`` they leave in, by falling ``upper`` bound."""
     if not len(queries) or not len(candidates):
+        return
+    (query_ids, asked), (ids, offered) = _ids_and_codes(queries), _ids_and_codes(candidates)
+    block = candidates["candidate_block"][0].as_py()
+    for strip in _slices(len(query_ids), STRIP_QUERIES):
+        rows, hopefuls = [], _most_hopeful(query_ids[strip], asked.rows(strip), ids, offered, LISTED_PER_NEIGHBOUR * k)
+        for query_id, lower, upper, own_ids in zip(query_ids[strip], *hopefuls):
+            best_lower = np.sort(lower)[-k:]
+            survives = (upper >= best_lower[0]) & (own_ids != query_id)
+            rows.append((query_id, block, best_lower, upper[survives], own_ids[survives]))
+        yield pa.record_batch([list(column) for column in zip(*rows)], schema=_BOUNDS)
+
+
+def _most_hopeful(
+    query_ids: np.ndarray, asked: Quantised, ids: np.ndarray, offered: Quantised, n_listed: int
+) -> list[np.ndarray]:
+    """By query, the lower bounds, upper bounds and ids of the candidates with the highest upper bounds, best first."""
+    parts = []
+    for chunk in _slices(len(ids), STRIP_VALUES // STRIP_QUERIES):
+        lower, upper = score_bounds(asked, offered.rows(chunk))
+        is_own = np.nonzero(query_ids[:, None] == ids[chunk])
+        lower[is_own] = upper[is_own] = -np.inf
+        best = upper.argpartition(max(0, upper.shape[1] - n_listed), axis=1)[:, -n_listed:]
+        parts.append((np.take_along_axis(lower, best, 1), np.take_along_axis(upper, best, 1), ids[chunk][best]))
+    joined = [np.hstack(columns) for columns in zip(*parts)]
+    best = np.argsort(-joined[1], axis=1)[:, :n_listed]
+    return [np.take_along_axis(values, best, 1) for values in joined]
+
+
+def _score_exactly(requests: pa.Table, block: pa.Table, k: int) -> pa.Table:
+    """Per query, the ``k`` nearest of the block's survivors in order."""
+    if not len(requests):
         return _shortlist_table([])
-    (query_ids, asked), (ids, offered) = _ids_and_matrix(queries), _ids_and_matrix(candidates)
-    coded, shortlists = quantise(offered), []
-    step, kth = max(1, STRIP_VALUES // len(ids)), max(0, len(ids) - k)
-    for strip in (slice(first, first + step) for first in range(0, len(asked), step)):
-        lower, upper = score_bounds(quantise(asked[strip]), coded)
-        is_own = query_ids[strip, None] == ids
-        lower[is_own] = -np.inf
-        lower.partition(kth, axis=1)
-        ruled_out = is_own | (upper < lower[:, kth, None])
-        for query_id, query, is_out in zip(query_ids[strip], asked[strip], ruled_out):
-            survivors = np.flatnonzero(~is_out)
-            # Summed row by row, so that equal vectors get equal scores wherever they lie.
-            scores = (offered[survivors] * query.astype(np.float64)).sum(axis=1)
-            best = np.lexsort((ids[survivors], -scores))[:k]
-            shortlists.append((query_id, ids[survivors[best]], scores[best]))
+    (ids, offered), shortlists = _ids_and_matrix(block.sort_by("vec_id")), []
+    for query_id, wanted, query in zip(requests["query_id"].to_numpy(), requests["ids"], requests["embedding"]):
+        rows = ids.searchsorted(np.sort(wanted.values)) if wanted.is_valid else np.flatnonzero(ids != query_id)
+        exact, parts = query.values.to_numpy().astype(np.float64), _slices(len(rows), STRIP_VALUES // len(query) + 1)
+        # Summed row by row, so that equal vectors get equal scores wherever they lie.
+        scores = np.concatenate([(offered[rows[part]] * exact).sum(axis=1) for part in parts])
+        best = np.argsort(-scores, kind="stable")[:k]
+        shortlists.append((query_id, ids[rows[best]], scores[best]))
     return _shortlist_table(shortlists)
 
 
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(first, first + step) for first in range(0, length, step))
+
+
 def _merge_shortlists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Stream each query's adjacent shortlists through a heap of size ``k``."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))

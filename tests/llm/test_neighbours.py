@@ -15,11 +15,11 @@ def table(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
 
 
-@pytest.mark.parametrize("tiling", [Tiling(), Tiling(queries=7, candidates=40)])
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(query_bytes=300, candidate_bytes=2000)])
 def test_neighbours_are_those_of_brute_force(spark, tiling):
     rng = np.random.default_rng(3)
     vectors = (rng.normal(size=(400, 16)) * rng.lognormal(size=(400, 1))).astype(np.float32)
-    vectors[::3] = vectors[0] * 4
+    vectors[np.arange(400) % 3 > 0] = vectors[0] * 4
     usable = list(enumerate(vectors.tolist()))
     odd = [(1000 + 20 * i, vector) for i, vector in enumerate(UNUSABLE)] + [(None, [9.0] * 16), usable[20]]
     everything = table(spark, usable + odd)
