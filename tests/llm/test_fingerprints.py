@@ -35,7 +35,8 @@ def test_every_row_gets_its_fingerprint_matches_and_group(spark):
     text = prose(1, 3000)
     rows = [(3, text), (1, replace_words(text, [5])), (2, text.upper().replace(" ", ", ")), *ODD_ROWS]
     ids, prints = [row[0] for row in rows], [plain_fingerprint(row[1]) for row in rows]
-    expected = [(i, f"{bits:016x}", *found, "extra") for i, bits, found in zip(ids, prints, plain_matches(ids, prints, 3))]
+    matches = plain_matches(ids, prints, 3)
+    expected = [(i, f"{bits:016x}", *found, "extra") for i, bits, found in zip(ids, prints, matches)]
     assert all_rows(fingerprint_documents(documents(spark, rows), kept=["label"])) == in_order(expected)
     assert [row[2:4] for row in expected[:3]] == [(2, 1)] * 3
 

@@ -109,7 +109,7 @@ def test_mined_rules_judge_what_the_list_leaves_open_without_python(spark):
     assert [row[4:6] for row in all_rows(judged)] == [
         ("block", "word=casino"),
         ("allow", None),
-        ("block", "suffix=net & word=ads"),
+        ("block", "word=ads & word=net"),
         ("allow", None),
     ]
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
