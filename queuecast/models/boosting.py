@@ -1,9 +1,9 @@
 """Training one boosted-tree wait model per series, on all of its rows.
 
 Rows that are equal in all predictors and in the target are first merged into one weighted row. Nearly every series
-then fits one task, and all of those train in one job. A series that is still too large stays spread over the
-cluster, and each sum that the learner asks for is a Spark aggregation. The sums are of whole numbers, so both
-routes give the same trees.
+then fits one task, and all of those train in one job. Series that are still too large stay spread over the
+cluster, and share the Spark aggregations that give the learner its sums (see :mod:`queuecast.models.large_series`).
+The sums are of whole numbers, so both routes give the same trees.
 
 The model table has one row per series, with the trees in plain array columns.
 """
@@ -11,20 +11,21 @@ The model table has one row per series, with the trees in plain array columns.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import math
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from queuecast.functions.waits import WEIGHT_DECIMALS
 from queuecast.models import trees
+from queuecast.models.large_series import FIT_NUMBER, as_blocks, fit_in_step
 from queuecast.models.trees import BoostingSettings
 from queuecast.operators.columns import predictors_of, weight_of
 from queuecast.operators.distribution import lookup, spread
@@ -34,7 +35,8 @@ from queuecast.sources.workspace import materialize
 DEFAULT_SETTINGS = BoostingSettings()
 # A merged row takes about 400 bytes while it is fitted.
 ROWS_PER_TASK = 1_000_000
-LARGE_FITS_AT_ONCE = 16
+# About this many large series share their jobs. The histograms of each take up to two megabytes where they are added.
+LARGE_FITS_AT_ONCE = 64
 TREE_ARRAYS = ["split_features", "split_thresholds", "leaf_values"]
 
 # Fits differ much in length, so there are several tasks per core to even them out.
@@ -63,31 +65,33 @@ def fit_models(
     merged = materialize(rows.groupBy(*keys, *predictors, "target").agg(*sums), "merged-rows")
     sizes = merged.groupBy(keys).agg(F.count("*").alias("n_merged"), F.sum("n_rows").alias("n_train"))
     large = sizes.where(F.col("n_merged") > rows_per_task)
-    large_keys = large.collect()
+    n_large = large.count()
     schema = result_schema(rows.select(keys), _FITTED_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_in_task(table: pa.Table) -> pa.Table:
         key = {name: table[name][0].as_py() for name in keys}
-        fitted = _fit(_as_shard(table, predictors), predictors, settings, key)
+        fitted = trees.carry_out(_fit(predictors, settings, key), _as_shard(table, predictors))
         return pa.Table.from_pylist([{**key, "n_train": pc.sum(table["n_rows"]).as_py(), **fitted}], arrow_schema)
 
-    def fit_on_cluster(size: Row) -> dict:
-        key = {name: size[name] for name in keys}
-        own = merged
-        for name, value in key.items():
-            own = own.where(F.col(name) == value)
-        fitted = _fit(_SpreadRows(materialize(own, "large-series"), predictors), predictors, settings, key)
-        return {**key, "n_train": size.n_train, **fitted}
-
-    small = lookup(merged, materialize(large, "large-keys"), keys, "left_anti") if large_keys else merged
+    def fit_on_cluster(wave: pa.Table) -> DataFrame:
+        numbered = spark.createDataFrame(wave.select(keys).append_column(FIT_NUMBER, pa.array(range(len(wave)))))
+        n_tasks = max(spark.sparkContext.defaultParallelism, pc.sum(wave["n_merged"]).as_py() // ROWS_PER_TASK)
+        blocks = as_blocks(merged.join(F.broadcast(numbered), keys), partial(_as_shard, predictors=predictors), n_tasks)
+        own_sizes = wave.to_pylist()
+        fitted = fit_in_step(blocks, {number: _fit(predictors, settings, key) for number, key in enumerate(own_sizes)})
+        finished = pa.Table.from_pylist([size | fitted[number] for number, size in enumerate(own_sizes)], arrow_schema)
+        return materialize(spark.createDataFrame(finished), "large-models")
+
+    large = materialize(large, "large-keys") if n_large else None
+    small = lookup(merged, large, keys, "left_anti") if n_large else merged
     tasks = spread(small, keys, min_tasks=_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     models = tasks.groupBy(keys).applyInArrow(fit_in_task, schema)
-    if not large_keys:
-        return models
-    with ThreadPoolExecutor(LARGE_FITS_AT_ONCE) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(fit_on_cluster), size) for size in large_keys]
-    return models.union(spark.createDataFrame(pa.Table.from_pylist([fit.result() for fit in fits], arrow_schema)))
+    n_waves = math.ceil(n_large / LARGE_FITS_AT_ONCE)
+    for number in range(n_waves):
+        if len(wave := large.where(F.pmod(F.xxhash64(*keys), F.lit(n_waves)) == number).toArrow()):
+            models = models.union(fit_on_cluster(wave))
+    return models
 
 
 def total_weight_units(rows: DataFrame) -> Column:
@@ -111,15 +115,16 @@ def usable_models(models: DataFrame) -> DataFrame:
 
 
 def _as_shard(rows: pa.Table | pa.RecordBatch, predictors: list[str]) -> trees.Shard:
-    *columns, target, weight_units = (as_numbers(rows[name]) for name in [*predictors, "target", "weight_units"])
-    return trees.Shard(columns, target, weight_units)
+    names = [*predictors, "target", "weight_units", "n_rows"]
+    *columns, target, weight_units, copies = (as_numbers(rows[name]) for name in names)
+    return trees.Shard(columns, target, weight_units, copies)
 
 
-def _fit(rows: trees.Rows, predictors: list[str], settings: BoostingSettings, key: dict) -> dict:
+def _fit(predictors: list[str], settings: BoostingSettings, key: dict) -> trees.Fit:
     try:
         settings = dataclasses.replace(settings, **{name: key[name] for name in key if hasattr(settings, name)})
         in_units = dataclasses.replace(settings, min_leaf_weight=settings.min_leaf_weight * _WEIGHT_UNITS)
-        ensemble, gains, mean_error = trees.boost(rows, in_units)
+        ensemble, gains, mean_error = yield from trees.learn(in_units)
     except (ArithmeticError, ValueError) as error:
         return {"failure": f"{type(error).__name__}: {error}"}
     return {
@@ -132,29 +137,3 @@ def _fit(rows: trees.Rows, predictors: list[str], settings: BoostingSettings, ke
         "split_thresholds": ensemble.split_thresholds.ravel(),
         "leaf_values": ensemble.leaf_values.ravel(),
     }
-
-
-@dataclasses.dataclass(frozen=True)
-class _SpreadRows:
-    """One series in a stored table. Tasks keep nothing between questions, so any of them can be lost and rerun."""
-
-    table: DataFrame
-    predictors: list[str]
-
-    def tally(self, question: Callable[[trees.Shard], trees.Tally]) -> trees.Tally:
-        predictors = self.predictors
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch(list(question(_as_shard(batch, predictors))), ["cell", "amount"])
-
-        answers = self.table.mapInArrow(answer, "cell long, amount double")
-        totals = answers.groupBy("cell").sum("amount").toArrow().sort_by("cell")
-        return totals[0].to_numpy(), totals[1].to_numpy()
-
-    def total(self, question: Callable[[trees.Shard], np.ndarray], size: int) -> np.ndarray:
-        def occupied(shard: trees.Shard) -> trees.Tally:
-            amounts = question(shard)
-            return np.flatnonzero(amounts), amounts[amounts != 0].astype(np.float64)
-
-        return np.bincount(*self.tally(occupied), size).astype(np.float64)

@@ -5,16 +5,17 @@ minimises absolute error (Friedman, "Greedy Function Approximation", 2001, and "
 Boosting", 2002). Trees are complete and stored level by level: node ``i`` has children ``2i + 1`` and
 ``2i + 2``, and a node that does not split has an infinite threshold, which sends every row left.
 
-The learner, :func:`boost`, never sees a row. It asks for histograms, which add up over any division of the rows
+The learner, :func:`learn`, never sees a row. It asks for histograms, which add up over any division of the rows
 into shards, and which are exact if the weights are whole numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from functools import partial, reduce
-from typing import NamedTuple, Protocol
+import pickle
+from collections.abc import Callable, Generator, Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 
@@ -89,7 +90,10 @@ class _Bins:
 
 @dataclass
 class _Progress:
-    """A fit so far: per finished tree its nodes' last left bins and its leaves, and the levels of the next tree."""
+    """A fit so far: per finished tree its nodes' last left bins and its leaves, and the levels of the next tree.
+
+    The first ``n_omitted`` trees are left out, for shards that have them in their estimates already.
+    """
 
     settings: BoostingSettings
     bins: _Bins
@@ -98,11 +102,43 @@ class _Progress:
     cuts: list[np.ndarray] = field(default_factory=list)
     leaves: list[np.ndarray] = field(default_factory=list)
     levels: list[np.ndarray] = field(default_factory=list)
+    n_omitted: int = 0
+
+    @property
+    def n_trees(self) -> int:
+        return self.n_omitted + len(self.leaves)
 
     def ensemble(self) -> Ensemble:
-        n_leaves = 2**self.settings.depth
-        cuts, leaves = np.array(self.cuts, np.intp).reshape(-1, n_leaves - 1), np.reshape(self.leaves, (-1, n_leaves))
-        return Ensemble(self.base, self.bins.feature[cuts], self.bins.upper_edge[cuts], leaves)
+        on_bins = self.trees_after(0)
+        return on_bins._replace(base=self.base, split_thresholds=self.bins.upper_edge[on_bins.split_thresholds - 1])
+
+    def trees_after(self, n_trees: int) -> Ensemble:
+        """The later trees, with bin numbers as thresholds."""
+        n_leaves, later = 2**self.settings.depth, slice(n_trees - self.n_omitted, None)
+        cuts = np.array(self.cuts[later], np.intp).reshape(-1, n_leaves - 1)
+        return Ensemble(0.0, self.bins.feature[cuts], cuts + 1, np.reshape(self.leaves[later], (-1, n_leaves)))
+
+
+class Question(NamedTuple):
+    """A method of :class:`Shard` whose answers are to be added up: flat arrays of ``size``, or else tallies."""
+
+    method: Callable[..., Tally | np.ndarray]
+    progress: _Progress | None = None
+    size: int | None = None
+
+    def put_to(self, shard: Shard) -> Tally | np.ndarray:
+        """The answer of one shard."""
+        return self.method(shard, self.progress) if self.progress else self.method(shard)
+
+    def with_last_trees(self, n_trees: int) -> Question:
+        """The same question, for shards that are at most so many trees behind."""
+        cuts, leaves = self.progress.cuts[-n_trees:], self.progress.leaves[-n_trees:]
+        n_omitted = self.progress.n_trees - len(leaves)
+        return self._replace(progress=replace(self.progress, cuts=cuts, leaves=leaves, n_omitted=n_omitted))
+
+
+# A fit yields its questions, is sent the sum of the answers to each, and returns its result.
+Fit = Generator[Question, Any, Any]
 
 
 class Rows(Protocol):
@@ -115,12 +151,41 @@ class Rows(Protocol):
         """For answers that are flat arrays of a known size."""
 
 
+@dataclass
+class _Growth:
+    """A shard's part in one tree: each row's sampled weight and node, and the sampled rows laid out for counting."""
+
+    sampled_weight: np.ndarray
+    sample: np.ndarray
+    sampled_bins: np.ndarray
+    amounts: list[np.ndarray]
+    node: np.ndarray
+    level: int = 0
+
+
 class Shard:
-    """Rows in memory. A shard can answer at any point of a fit, and reuses its work if it is asked in order."""
+    """Rows in memory, each of which may stand for several ``copies`` that share its ``weight``.
+
+    A shard can answer at any point of a fit, and reuses its work if it is asked in order.
+    """
 
-    def __init__(self, columns: Sequence[np.ndarray], target: np.ndarray, weight: np.ndarray):
-        self._columns, self._target, self._weight = columns, target, weight
+    def __init__(
+        self, columns: Sequence[np.ndarray], target: np.ndarray, weight: np.ndarray, copies: np.ndarray | int = 1
+    ):
+        self._columns, self._target, self._weight, self._copies = columns, target, weight, copies
         self._n_trees: int | None = None
+        self._growth: _Growth | None = None
+
+    def to_bytes(self) -> bytes:
+        """The rows and their estimates, to be stored between two trees."""
+        return pickle.dumps(vars(self) | {"_growth": None})
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> Shard:
+        """The reverse of :meth:`to_bytes`."""
+        shard = cls.__new__(cls)
+        vars(shard).update(pickle.loads(stored))
+        return shard
 
     def tally(self, question: Callable[[Shard], Tally]) -> Tally:
         """The answer of this shard alone."""
@@ -135,50 +200,64 @@ class Shard:
         tallied = enumerate([*self._columns, self._target, self._target])
         cells = np.concatenate([(values + 0.0).view(np.int64) & ~_TALLY_BITS | number for number, values in tallied])
         distinct, positions = np.unique(cells, return_inverse=True)
-        return distinct, np.bincount(positions, np.append(np.ones(len(cells) - len(self._weight)), self._weight))
+        copies = np.resize(self._copies, len(cells) - len(self._weight))
+        return distinct, np.bincount(positions, np.append(copies, self._weight))
 
     def split_histograms(self, progress: _Progress) -> np.ndarray:
-        """By node and bin, the weight of the sampled rows; then the same with the signs of their residuals."""
-        self._follow(progress)
-        n_bins = len(progress.bins.feature)
-        cells = (self._sampled_bins + self._node[self._sample] * n_bins).ravel()
-        return np.concatenate([np.bincount(cells, amounts, n_bins << self._level) for amounts in self._sampled_amounts])
+        """By node and bin, the sampled weight; then the same with the signs of the residuals."""
+        growth, n_bins = self._follow(progress), len(progress.bins.feature)
+        cells = (growth.sampled_bins + growth.node[growth.sample] * n_bins).ravel()
+        return np.concatenate([np.bincount(cells, amounts, n_bins << growth.level) for amounts in growth.amounts])
 
     def residual_histograms(self, progress: _Progress) -> np.ndarray:
-        """By leaf and residual cell, the weight of the rows left out; then that of the sampled rows."""
-        self._follow(progress)
-        n_leaves, n_cells = 1 << self._level, 2 * RESIDUAL_CELLS + 1
+        """By leaf and residual cell, the weight left out; then the sampled weight."""
+        growth, n_cells = self._follow(progress), 2 * RESIDUAL_CELLS + 1
         scaled = ((self._target - self._estimate) / progress.longest_step).clip(-1, 1)
-        cells = np.rint((scaled + 1) * RESIDUAL_CELLS).astype(np.intp) + self._node * n_cells
-        cells[self._sample] += n_leaves * n_cells
-        return np.bincount(cells, self._weight, 2 * n_leaves * n_cells)
+        cells = np.rint((scaled + 1) * RESIDUAL_CELLS).astype(np.intp) + growth.node * n_cells
+        weights = self._weight - growth.sampled_weight, growth.sampled_weight
+        return np.concatenate([np.bincount(cells, weight, n_cells << growth.level) for weight in weights])
 
-    def error_sums(self, ensemble: Ensemble) -> np.ndarray:
+    def error_sums(self, progress: _Progress) -> np.ndarray:
         """The weighted absolute error as its whole part and the rest, each of which adds up exactly."""
-        rest, whole = np.modf(_quantised(self._weight * np.abs(self._target - predict(ensemble, self._columns))))
+        rest, whole = np.modf(_quantised(self._weight * np.abs(self._target - self.caught_up(progress)._estimate)))
         return np.array([whole.sum(), rest.sum()])
 
-    def _follow(self, progress: _Progress) -> None:
-        """Bring each row's estimate, its being sampled, and its node in the growing tree up to date."""
-        n_rows, n_trees = len(self._target), len(progress.leaves)
+    def caught_up(self, progress: _Progress) -> Shard:
+        """Exchange the predictors for their bins, and add the trees finished since the last call to the estimates."""
         if self._n_trees is None:
-            self._bins, self._hash = progress.bins.of_rows(self._columns), np.ones(n_rows, np.uint64)
+            self._bins = progress.bins.of_rows(self._columns).astype(np.min_scalar_type(len(progress.bins.feature)))
+            self._hash = np.ones(len(self._target), np.uint64)
             for values in [*self._columns, self._target]:
                 self._hash = scramble(self._hash ^ (values + 0.0).view(np.uint64))
-        if self._n_trees != n_trees:
-            if self._n_trees == n_trees - 1 and self._level == progress.settings.depth:
-                self._estimate += progress.leaves[-1][self._node]
+            self._columns, self._estimate, self._n_trees = (), np.full(len(self._target), progress.base), 0
+        if self._n_trees != progress.n_trees:
+            is_at_leaves = self._growth is not None and self._growth.level == progress.settings.depth
+            if is_at_leaves and self._n_trees == progress.n_trees - 1:
+                self._estimate += progress.leaves[-1][self._growth.node]
             else:
-                self._estimate = predict(progress.ensemble(), self._columns)
-            draw = (scramble(self._hash + np.uint64(n_trees)) >> 11) / 2.0**53
-            sample = self._sample = np.flatnonzero(draw < progress.settings.subsample)
-            signed = self._weight[sample] * np.sign(self._target[sample] - self._estimate[sample])
-            self._sampled_amounts = [np.tile(amounts, len(self._columns)) for amounts in (self._weight[sample], signed)]
-            self._sampled_bins = self._bins.take(sample, axis=1)
-            self._n_trees, self._level, self._node = n_trees, 0, np.zeros(n_rows, np.intp)
-        for cuts in progress.levels[self._level :]:
-            own_bin = self._bins.take((progress.bins.feature[cuts] * n_rows)[self._node] + np.arange(n_rows))
-            self._node, self._level = 2 * self._node + (own_bin > cuts[self._node]), self._level + 1
+                self._estimate += predict(progress.trees_after(self._n_trees), self._bins)
+            self._n_trees, self._growth = progress.n_trees, None
+        return self
+
+    def _follow(self, progress: _Progress) -> _Growth:
+        """Bring each row's estimate, its sampled weight, and its node in the growing tree up to date."""
+        growth = self._growth = self.caught_up(progress)._growth or self._draw(progress.settings.subsample)
+        n_rows = len(self._target)
+        for cuts in progress.levels[growth.level :]:
+            own_bin = self._bins.take((progress.bins.feature[cuts] * n_rows)[growth.node] + np.arange(n_rows))
+            growth.node, growth.level = 2 * growth.node + (own_bin > cuts[growth.node]), growth.level + 1
+        return growth
+
+    def _draw(self, share: float) -> _Growth:
+        """Sample that share of each row's copies, rounded up or down by a hash of the row and the tree."""
+        chance = (scramble(self._hash + np.uint64(self._n_trees)) >> 11) / 2.0**53
+        drawn = np.ceil(self._copies * share - chance)
+        weight = np.where(drawn == self._copies, self._weight, np.floor(self._weight * drawn / self._copies))
+        sample = np.flatnonzero(drawn > 0)
+        signed = weight[sample] * np.sign(self._target[sample] - self._estimate[sample])
+        amounts = [np.tile(each, len(self._bins)) for each in (weight[sample], signed)]
+        sampled_bins = self._bins.take(sample, axis=1).astype(np.intp)
+        return _Growth(weight, sample, sampled_bins, amounts, np.zeros(len(weight), np.intp))
 
 
 def _quantised(values: np.ndarray) -> np.ndarray:
@@ -191,9 +270,9 @@ def _quantile(ascending: np.ndarray, amounts: np.ndarray, share: float | np.ndar
     return ascending[np.searchsorted(running, share * running[-1])]
 
 
-def _start(rows: Rows, settings: BoostingSettings) -> tuple[_Progress, float]:
-    """The bins and the best constant, and the rows' total weight."""
-    cells, amounts = rows.tally(Shard.value_counts)
+def _start(settings: BoostingSettings) -> Fit:
+    """Returns the bins and the best constant, and the rows' total weight."""
+    cells, amounts = yield Question(Shard.value_counts)
     values, numbers = (cells & ~_TALLY_BITS).view(np.float64), cells & _TALLY_BITS
     if not np.isfinite([values, amounts]).all():
         raise ValueError("a predictor, target or weight is not a finite number")
@@ -225,11 +304,11 @@ def _best_splits(
     return gain.argmax(axis=1), gain.max(axis=1) * total_weight[:, 0]
 
 
-def _grow(rows: Rows, progress: _Progress) -> np.ndarray:
+def _grow(progress: _Progress) -> Fit:
     """Choose the splits of the next tree level by level. Returns the gain of each node."""
     settings, feature, gains = progress.settings, progress.bins.feature, []
     for level in range(settings.depth):
-        histograms = rows.total(partial(Shard.split_histograms, progress=progress), 2 * len(feature) << level)
+        histograms = yield Question(Shard.split_histograms, progress, 2 * len(feature) << level)
         weight, signed_weight = histograms.reshape(2, -1, len(feature))
         # The gradient is half the residual's sign, plus a constant that changes no gain.
         cut, gain = _best_splits(weight, signed_weight / 2, feature, settings.min_leaf_weight)
@@ -239,11 +318,11 @@ def _grow(rows: Rows, progress: _Progress) -> np.ndarray:
     return np.concatenate(gains)
 
 
-def _finish_tree(rows: Rows, progress: _Progress) -> float:
+def _finish_tree(progress: _Progress) -> Fit:
     """Give the grown tree its leaf values. Returns how much it lowers the loss of the rows that it has not seen."""
     q, residuals = progress.settings.quantile, np.linspace(-1, 1, 2 * RESIDUAL_CELLS + 1) * progress.longest_step
     size = 2 * len(residuals) << progress.settings.depth
-    histograms = rows.total(partial(Shard.residual_histograms, progress=progress), size)
+    histograms = yield Question(Shard.residual_histograms, progress, size)
     left_out, sampled = histograms.reshape(2, -1, len(residuals))
     filled, leaves = sampled.any(axis=1), np.zeros(len(sampled))
     running = sampled[filled].cumsum(axis=1)
@@ -256,22 +335,38 @@ def _finish_tree(rows: Rows, progress: _Progress) -> float:
     return (left_out[filled] * (residuals * (q - (residuals < 0)) - after * (q - (after < 0)))).sum()
 
 
-def boost(rows: Rows, settings: BoostingSettings) -> tuple[Ensemble, np.ndarray, float | None]:
+def learn(settings: BoostingSettings) -> Fit:
     """Fit an ensemble. Returns it, each predictor's total gain, and its weighted mean absolute error, if any."""
-    progress, total_weight = _start(rows, settings)
+    progress, total_weight = yield from _start(settings)
     gains, improvements = [], []
     for _ in range(settings.max_rounds):
-        gains.append(_grow(rows, progress))
-        improvements.append(_finish_tree(rows, progress))
+        gains.append((yield from _grow(progress)))
+        improvements.append((yield from _finish_tree(progress)))
         lately = sum(improvements[-settings.patience :])
         if len(improvements) >= settings.patience and lately <= settings.tolerance * sum(improvements):
             break
     ensemble = progress.ensemble()
     feature_gains = np.bincount(ensemble.split_features.ravel(), np.ravel(gains), progress.bins.feature[-1] + 1)
-    error = rows.total(partial(Shard.error_sums, ensemble=ensemble), 2).sum()
+    error = (yield Question(Shard.error_sums, progress, 2)).sum()
     return ensemble, feature_gains, error / total_weight if total_weight else None
 
 
+def carry_out(fit: Fit, rows: Rows) -> Any:
+    """Answer a fit's questions from ``rows``, and return its result."""
+    answer = None
+    while True:
+        try:
+            question = fit.send(answer)
+        except StopIteration as finished:
+            return finished.value
+        answer = rows.total(question.put_to, question.size) if question.size else rows.tally(question.put_to)
+
+
+def boost(rows: Rows, settings: BoostingSettings) -> tuple[Ensemble, np.ndarray, float | None]:
+    """What :func:`learn` makes of these rows."""
+    return carry_out(learn(settings), rows)
+
+
 def predict(ensemble: Ensemble, columns: Sequence[np.ndarray]) -> np.ndarray:
     """The estimate for each row."""
     return combine(ensemble, [open_leaves(ensemble, feature, column) for feature, column in enumerate(columns)])

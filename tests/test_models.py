@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuecast.models import backtests, boosting, diagnostics, imputation, pooled, scoring, sellout, shapes, tuning
+from queuecast.models import large_series as large
 from queuecast.operators import forecasts
 from queuecast.operators.features import training_rows
 from queuecast.plans.training import Training, load_pooled_model, store_pooled_model
@@ -72,6 +73,16 @@ def test_a_series_spread_over_the_cluster_gets_the_same_trees_scores_and_importa
         assert error == pytest.approx(errors[series])
 
 
+def test_large_series_share_their_jobs_and_one_that_fails_stops_no_other(training, monkeypatch):
+    rows = training.rows.withColumn("pred_season", F.when(F.col("id_entity_code") != "BB1", F.col("pred_season")))
+    brief, answers, sharing = dataclasses.replace(boosting.DEFAULT_SETTINGS, max_rounds=5, depth=2), large._answers, []
+    monkeypatch.setattr(large, "TREES_BETWEEN_STORES", 2)
+    monkeypatch.setattr(large, "_answers", lambda blocks, asked: sharing.append(len(asked)) or answers(blocks, asked))
+    spread_out = boosting.fit_models(rows, settings=brief, rows_per_task=1)
+    assert rows_of(spread_out) == rows_of(boosting.fit_models(rows, settings=brief))
+    assert sharing == [5] + [4] * (5 * 3 + 1)
+
+
 def test_a_failing_series_does_not_stop_the_others(training):
     broken = F.when(F.col("id_entity_code") != "BB1", F.col("pred_season"))
     models = materialize(boosting.fit_models(training.rows.withColumn("pred_season", broken)), "models")

@@ -1,5 +1,6 @@
 """The arithmetic inside a training or clustering task, against slow and obvious versions of it."""
 
+import copy
 import dataclasses
 
 import numpy as np
@@ -72,6 +73,30 @@ def test_a_whole_fit_is_the_same_to_the_last_bit_however_the_rows_are_divided():
     )
 
 
+def test_repeated_rows_fit_as_well_as_distinct_ones():
+    hours = np.arange(24.0)
+    target, copies = np.rint(50 + 40 * np.sin(hours / 4)), np.full(24, 1000.0)
+    *_, merged_error = trees.boost(trees.Shard([hours], target, copies, copies), DEFAULTS)
+    jittered = np.repeat(target, 1000) + np.random.default_rng(0).normal(0, 0.001, 24_000)
+    *_, distinct_error = fit([np.repeat(hours, 1000)], jittered, np.ones(24_000), DEFAULTS)
+    baseline = np.abs(target - np.median(target)).mean()
+    assert merged_error < 0.05 * baseline and merged_error < distinct_error + 0.01 * baseline
+
+
+def test_a_stored_shard_needs_only_the_last_few_trees_to_give_the_same_fit():
+    columns, _, target = example(1500)
+    whole = fit(columns, target, np.ones(1500), DEFAULTS)
+    stored, fitting = trees.Shard(columns, target, np.ones(1500)), trees.learn(DEFAULTS)
+    question = next(fitting)
+    with pytest.raises(StopIteration) as finished:
+        while True:
+            question = fitting.send(question.put_to(copy.deepcopy(stored))).with_last_trees(4)
+            if question.progress.n_trees % 4 == 0:
+                stored.caught_up(question.progress)
+    np.testing.assert_equal(finished.value.value, whole)
+    assert len(whole[0].leaf_values) > 30
+
+
 def test_the_first_split_is_the_best_of_all_allowed_ones():
     columns, _, target = example(100)
     weight = np.random.default_rng(2).uniform(0.2, 1, 100)
