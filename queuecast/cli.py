@@ -15,6 +15,7 @@ from queuecast.plans.master import run_from_landing
 from queuecast.plans.nightly import STAGES, NightlyRun, import_state
 from queuecast.plans.published_inputs import PublishedInputs
 from queuecast.plans.refresh import refresh_facts
+from queuecast.plans.series_reports import update_series_reports
 from queuecast.plans.training import tune_models
 from queuecast.plans.warehouse import Warehouse
 from queuecast.schemas import MODEL_SCORES, WAIT_ARRIVALS
@@ -40,7 +41,7 @@ def _refresh(inputs: Inputs, warehouse: Warehouse, options: argparse.Namespace)
 
 
 def _setup(inputs: Inputs, warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Build and publish the dimensions."""
+    """Log newly landed opening hours, then build and publish the dimensions."""
     publish_dimensions(inputs, options.landing, warehouse).show(truncate=False)
 
 
@@ -66,6 +67,11 @@ def _rescore(inputs: Inputs, warehouse: Warehouse, _options: argparse.Namespace)
     forecast_from_history(warehouse["history"].read(), inputs.clock.today, warehouse)
 
 
+def _report(inputs: Inputs, warehouse: Warehouse, _options: argparse.Namespace) -> None:
+    """Bring the descriptive and accuracy reports up to date with the readings loaded since."""
+    update_series_reports(inputs, warehouse)
+
+
 def _tune(inputs: Inputs, warehouse: Warehouse, _options: argparse.Namespace) -> None:
     """Choose each series' model settings for later runs."""
     tune_models(inputs.features, warehouse)
@@ -121,7 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True)
     needs_landing = (_refresh, _setup, _master, _restate)
     commands = {}
-    for action in (_init, _refresh, _setup, _run, _master, _restate, _rescore, _tune, _export, _stream, _compact):
+    jobs = (_init, _refresh, _setup, _run, _master, _restate, _rescore, _report, _tune, _export, _stream, _compact)
+    for action in jobs:
         command = commands[action] = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("--data", required=True, help="folder of input tables")

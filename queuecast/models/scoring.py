@@ -32,17 +32,17 @@ def score_future(models: DataFrame, future_days: DataFrame) -> DataFrame:
     return unpack_scores(score_days(models, future_days))
 
 
-def score_days(models: DataFrame, future_days: DataFrame) -> DataFrame:
-    """Per modelled series and future day, its free slots as ``points`` and their ``estimates``.
+def score_days(models: DataFrame, future_days: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """Per modelled series and future day, its free slots as ``points``, their ``estimates``, and the ``kept`` columns.
 
     Slots are laid out only once a day has reached its model, and the calendar bounds the days of a series.
     """
-    n_tasks, carried = tasks_for(models), [*MODEL_SERIES, "id_park_day_id", "meta_park_code"]
+    n_tasks, carried = tasks_for(models), [*MODEL_SERIES, "id_park_day_id", "meta_park_code", *kept]
     points = (array.alias(name) for name, array in future_points().items())
     days = (
         spread(future_days, MODEL_SERIES, n_tasks)
         .sortWithinPartitions(*MODEL_SERIES, F.desc("id_park_day_id"))
-        .select(*carried, *predictors_of(future_days), *points)
+        .select(*(name for name in carried if name in future_days.columns), *predictors_of(future_days), *points)
     )
     schema = result_schema(days.select(carried), "points array<int>, estimates array<double>")
     arrow_schema = to_arrow_schema(schema)

@@ -31,13 +31,13 @@ def forecast_daily_averages(
 def summarise_log_days(
     log: DataFrame, profiles: DataFrame, hours: tuple[int, int] = FORECAST_MIDDAY_HOURS
 ) -> DataFrame:
-    """Per profiled series and day, its ``n_rows`` and its posted midday figures: all that one pass has to learn."""
+    """Per series and day, its ``n_rows``, and its posted midday figures in its profile's ``time_zone``, if any."""
     hour = F.when(F.col("meta_wait_time_type") == POSTED, hour_of_day(wall_clock("meta_observed_at")))
     is_midday = F.col("hour").between(*hours)
     midday_wait = F.when(is_midday, F.col("predicted_wait_time"))
     return (
-        compute_once(with_entity_place(log, profiles), hour=hour)
-        .groupBy(SERIES_DAY)
+        compute_once(with_entity_place(log, profiles, "left"), hour=hour)
+        .groupBy(*SERIES_DAY, "time_zone")
         .agg(
             F.count("*").alias("n_rows"),
             F.bool_or(is_midday).alias("has_midday"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from queuecast.clock import RunClock
 from queuecast.functions.localtime import local_date, wall_clock
 from queuecast.functions.parsing import may_fall_within, zoned_instant
 from queuecast.operators.distribution import FILTER_TERMS, keep_greatest, lookup
-from queuecast.schemas import ACTUAL, POSTED, PRIORITY, PRIORITY_QUEUE, STANDBY_QUEUE
+from queuecast.schemas import PRIORITY_QUEUE, STANDBY_QUEUE, USUAL_WAIT_TYPES
+
+WaitTypes = Mapping[str, Sequence[str]]
 
 
 def park_of(entity_code: Column | str) -> Column:
@@ -22,15 +24,23 @@ def park_of(entity_code: Column | str) -> Column:
 
 
 def type_fits_queue() -> Column:
-    """Whether a row's ``wait_time_type`` is exactly one of those that its ``queue_type`` has."""
-    wait_type = F.col("wait_time_type")
-    return F.when(F.col("queue_type") == PRIORITY_QUEUE, wait_type == PRIORITY).otherwise(
-        wait_type.isin(POSTED, ACTUAL)
-    )
+    """Whether a row's ``wait_time_type`` is exactly one of its entity's ``wait_time_types``."""
+    return F.find_in_set("wait_time_type", "wait_time_types") > 0
+
+
+def listed_wait_types(wait_types: WaitTypes) -> dict[str, str]:
+    """Each queue type's wait types, joined by commas. A queue type that is not named keeps its usual ones."""
+    for queue_type, names in wait_types.items():
+        if queue_type not in USUAL_WAIT_TYPES:
+            raise ValueError(f"{queue_type!r} is no queue type; there are {', '.join(USUAL_WAIT_TYPES)}")
+        if isinstance(names, str) or not names or not all(name and "," not in name for name in names):
+            raise ValueError(f"{queue_type} queues need a list of wait types without commas, not {names!r}")
+    return {queue: ",".join(dict.fromkeys(names)) for queue, names in {**USUAL_WAIT_TYPES, **wait_types}.items()}
 
 
-def entity_profiles(entities: DataFrame, parks: DataFrame) -> DataFrame:
-    """One row per entity of a known park, with its property, zone, queue type and wait types."""
+def entity_profiles(entities: DataFrame, parks: DataFrame, wait_types: WaitTypes = USUAL_WAIT_TYPES) -> DataFrame:
+    """One row per entity of a known park, with its property, zone, queue type and that type's ``wait_types``."""
+    listed = listed_wait_types(wait_types)
     is_priority = F.col("fastpass_booth")
     return lookup(_first_listings(entities), parks, "park_code").select(
         "entity_code",
@@ -39,7 +49,7 @@ def entity_profiles(entities: DataFrame, parks: DataFrame) -> DataFrame:
         "property_code",
         "time_zone",
         F.when(is_priority, PRIORITY_QUEUE).otherwise(STANDBY_QUEUE).alias("queue_type"),
-        F.when(is_priority, PRIORITY).otherwise(f"{POSTED},{ACTUAL}").alias("wait_time_types"),
+        F.when(is_priority, listed[PRIORITY_QUEUE]).otherwise(listed[STANDBY_QUEUE]).alias("wait_time_types"),
         "extinct_on",
         F.coalesce(F.col("crowd_calendar_group") > 0, F.lit(False)).alias("is_in_calendar"),
         F.coalesce("single_rider", F.lit(False)).alias("is_single_rider"),

@@ -15,7 +15,7 @@ from queuecast.clock import RunClock
 from queuecast.functions.localtime import DAY, MINUTE, SLOT_MINUTES, elapsed, mins_since_6am, slot_start, wall_clock
 from queuecast.functions.waits import recency_weight
 from queuecast.operators.columns import predictors_of
-from queuecast.operators.distribution import skew_join, spread
+from queuecast.operators.distribution import skew_join
 from queuecast.operators.entities import entity_series
 from queuecast.operators.observations import OBSERVATION_KEY
 from queuecast.operators.slots import (
@@ -25,12 +25,13 @@ from queuecast.operators.slots import (
     horizon,
     is_regular_day,
     is_slot_of_day,
+    n_slots,
     slot_wall_clock,
-    tasks_for,
     unpack_slots,
     without_slots,
 )
 from queuecast.schemas import MODEL_SERIES, PARK_DAY, PREDICTORS, SERIES
+from queuecast.sources.layout import STANDS_FOR, Layout
 
 FEATURE_COLUMNS = [
     "id_park_day_id",
@@ -163,9 +164,14 @@ def has_all_predictors(features: DataFrame) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in predictors_of(features)))
 
 
+def is_training_row(features: DataFrame) -> Column:
+    """Whether a model learns from a feature row: it has a target in range and every predictor."""
+    return F.col("target").between(LOWEST_TARGET, HIGHEST_TARGET) & has_all_predictors(features)
+
+
 def training_rows(features: DataFrame) -> DataFrame:
-    """The feature rows that a model learns from: a target in range and every predictor present."""
-    return features.where(F.col("target").between(LOWEST_TARGET, HIGHEST_TARGET) & has_all_predictors(features))
+    """The feature rows that a model learns from."""
+    return features.where(is_training_row(features))
 
 
 @dataclass(frozen=True)
@@ -197,14 +203,15 @@ class FeatureSet:
         """Apply a step that involves only the series, the day and the day's predictors."""
         return replace(self, observed=step(self.observed), future=step(self.future))
 
-    def clustered(self) -> FeatureSet:
-        """Bring each series' rows together for writing. Placeholders move while they are still packed."""
-        by_series = spread(self.future, MODEL_SERIES, tasks_for(self.series))
-        return replace(
-            self,
-            observed=self.observed.hint("rebalance", *MODEL_SERIES),
-            future=by_series.sortWithinPartitions(*MODEL_SERIES, F.desc("id_park_day_id")),
-        )
+    def day_sizes(self) -> DataFrame:
+        """The dates of all rows, for sizing a layout without unpacking them."""
+        observed = self.observed.select("id_park_day_id", F.lit(1).alias(STANDS_FOR))
+        return observed.union(self.future.select("id_park_day_id", n_slots()))
+
+    def clustered(self, layout: Layout = Layout()) -> FeatureSet:
+        """Bring the rows of each folder of a sized layout together. Placeholders move while they are still packed."""
+        future = layout.cluster_packed(self.future).sortWithinPartitions(*MODEL_SERIES, F.desc("id_park_day_id"))
+        return replace(self, observed=layout.cluster(self.observed), future=future)
 
     def placeholders(self) -> DataFrame:
         """One feature row, with a null target, per slot to forecast."""

@@ -14,6 +14,7 @@ from queuecast.operators.distribution import compute_once, lookup, never_broadca
 from queuecast.operators.entities import standby_entities
 from queuecast.operators.slots import has_all_slots, has_free_slot, is_slot_of_day, slot_bounds, without_slots
 from queuecast.schemas import ACTUAL, ENTITY_DAY, MODEL_SERIES, MODEL_SLOT, POSTED, PRIORITY, SERIES_DAY
+from queuecast.sources.layout import Layout
 from queuecast.sources.tables import require_columns
 
 # Guests typically wait this share of the time on the sign.
@@ -32,13 +33,16 @@ def complete_forecasts(scores: DataFrame, scored_series: DataFrame | None = None
 
     Args:
         scores: Raw scores per series and slot.
-        scored_series: The series that ``scores`` holds. Passing them saves a pass over the scores.
+        scored_series: The series that ``scores`` holds, of whatever wait types. Without them, scores of other than
+            the three usual types are dropped, and finding the series takes a pass of its own.
     """
-    return _round_completed(with_derived_series(scores, scores if scored_series is None else scored_series))
+    if scored_series is None:
+        scores = scored_series = scores.where(F.col("meta_wait_time_type").isin(POSTED, ACTUAL, PRIORITY))
+    return _round_completed(with_derived_series(scores, scored_series))
 
 
 def with_derived_series(rows: DataFrame, scored_series: DataFrame) -> DataFrame:
-    """Copy the rows of a standby series under the other wait type, as ``is_derived``, where that one is not scored."""
+    """Copy a POSTED series' rows as ACTUAL, or the reverse, where the other is not scored; a copy ``is_derived``."""
     wait_type = F.col("meta_wait_time_type")
     lone_series = (
         scored_series.where(wait_type.isin(POSTED, ACTUAL))
@@ -46,9 +50,9 @@ def with_derived_series(rows: DataFrame, scored_series: DataFrame) -> DataFrame:
         .agg((F.bool_or(wait_type == POSTED) != F.bool_or(wait_type == ACTUAL)).alias("is_lone"))
         .where("is_lone")
     )
-    needs_copy = F.col("is_lone") & (wait_type != PRIORITY)
+    needs_copy = F.col("is_lone") & wait_type.isin(POSTED, ACTUAL)
     return (
-        lookup(rows.where(wait_type.isin(POSTED, ACTUAL, PRIORITY)), lone_series, "id_entity_code", "left")
+        lookup(rows, lone_series, "id_entity_code", "left")
         .withColumn("is_derived", F.explode(F.when(needs_copy, F.lit([False, True])).otherwise(F.lit([False]))))
         .withColumn("meta_wait_time_type", F.when(F.col("is_derived"), _other_type()).otherwise(wait_type))
         .drop("is_lone")
@@ -69,10 +73,15 @@ def _round_completed(scores: DataFrame) -> DataFrame:
 
 
 def unpack_scores(scored_days: DataFrame) -> DataFrame:
-    """One row per slot, from day rows with the parallel arrays ``points`` (slot numbers) and ``estimates``."""
+    """One row per slot, from day rows with the parallel arrays ``points`` (slot numbers) and ``estimates``.
+
+    A predictor may be such an array too.
+    """
+    per_slot = [name for name, kind in scored_days.dtypes if name.startswith("pred_") and kind.startswith("array")]
     slots = scored_days.select("*", F.posexplode("estimates").alias("position", "predicted_wait_time"))
     stamped = slots.withColumn("meta_observed_at", slot_start(F.get("points", "position")))
-    return stamped.drop("points", "estimates", "position")
+    unpacked = stamped.withColumns({name: F.get(name, "position") for name in per_slot})
+    return unpacked.drop("points", "estimates", "position")
 
 
 def contested_days(stored: DataFrame, planned_days: DataFrame, clock: RunClock) -> DataFrame:
@@ -94,13 +103,15 @@ def contested_days(stored: DataFrame, planned_days: DataFrame, clock: RunClock)
 
 
 def merge_scored_days(
-    stored: DataFrame, scored_days: DataFrame, contested: DataFrame, clock: RunClock, min_tasks: int = 1
+    stored: DataFrame, scored_days: DataFrame, contested: DataFrame, clock: RunClock, layout: Layout = Layout()
 ) -> DataFrame:
     """What :func:`merge_forecast_log` gives, for packed scores that went through :func:`with_derived_series`.
 
     The new slots are unpacked and rounded after the last shuffle. Of the stored rows, only those that stay move.
+    The result is clustered for the sized ``layout``.
     """
-    days = spread(lookup(scored_days, contested, SERIES_DAY, "left"), MODEL_SERIES, min_tasks)
+    dated = scored_days.withColumn("meta_observed_at", slot_start(F.array_min("points")))
+    days = layout.cluster_packed(lookup(dated, contested, SERIES_DAY, "left"))
     slots = unpack_scores(days.sortWithinPartitions(*MODEL_SERIES, F.desc("id_park_day_id")))
     new = _round_completed(slots.where(F.isnull("slots") | has_free_slot("meta_observed_at")))
     new = new.drop("slots", "is_derived").withColumn("model_run_date", F.lit(clock.today))
@@ -108,15 +119,14 @@ def merge_scored_days(
     is_past = F.col("meta_observed_at") <= clock.instant
     in_doubt = lookup(stored.where(~is_past & within_ranges_of(contested, "id_park_day_id")), contested, SERIES_DAY)
     outlasting = in_doubt.where(~has_free_slot("meta_observed_at").eqNullSafe(True)).drop("slots")
-    kept = spread(stored.where(is_past).unionByName(outlasting), MODEL_SERIES, min_tasks)
+    kept = layout.cluster(stored.where(is_past).unionByName(outlasting))
     return kept.unionByName(new, allowMissingColumns=True)
 
 
 def merge_forecast_log(stored: DataFrame, forecasts: DataFrame, run_date: dt.date) -> DataFrame:
     """Stamp ``forecasts`` with the run date and keep the newest run of each slot; on a tie, the stored row.
 
-    A series has at most 96 slots a day, so one task can sort it. The result is clustered by series
-    with the latest slot first, as the log is stored, so merging and writing share one shuffle and sort.
+    A series has at most 96 slots a day, so one task can sort it.
     """
     new = forecasts.drop("is_derived").withColumns({"model_run_date": F.lit(run_date), "is_new": F.lit(True)})
     both = stored.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
@@ -145,11 +155,11 @@ def forecast_revisions(stored: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
-def with_entity_place(log: DataFrame, profiles: DataFrame) -> DataFrame:
+def with_entity_place(log: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
     """The log rows of the entities in ``profiles``, with the entity's ``park_code`` and ``time_zone``."""
     require_columns(log, [*MODEL_SLOT, "id_park_day_id", "predicted_wait_time"], "the forecast log")
     places = profiles.select(F.col("entity_code").alias("id_entity_code"), "park_code", "time_zone")
-    return lookup(log, places, "id_entity_code")
+    return lookup(log, places, "id_entity_code", how)
 
 
 def posted_forecasts(log: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from queuecast.sources.tables import require_columns
 
 HOURS_COLUMNS = [*PARK_DAY, *HOURS_TIMES, *HOURS_FLAGS, "opening_hour", "closing_hour", "hours_open"]
 FILLED_HOURS_COLUMNS = [*HOURS_COLUMNS, "is_valid_donor"]
+REVISION = "revision"
 
 # Hours of a day that has no donor.
 DEFAULT_OPENING_HOUR, DEFAULT_CLOSING_HOUR = 9, 21
@@ -41,14 +42,25 @@ EARLIEST_DONOR_OPENING_HOUR = 8
 EARLY_CLOSING_HOURS = (14, 17)
 
 
-def published_hours(park_hours: DataFrame, parks: DataFrame) -> DataFrame:
-    """The latest complete and readable row of each known park and day, with the park's zone."""
+def usable_hours(park_hours: DataFrame) -> DataFrame:
+    """The latest complete and readable row of each park and day, with its times as instants."""
     require_columns(park_hours, PARK_HOURS.names, "park_hours")
     rows = park_hours.select(
         F.upper("park").alias("park_code"), F.col("hours_date").alias("park_date"), "row_no", *HOURS_TIMES, *HOURS_FLAGS
     )
     usable = compute_once(rows, **{name: zoned_instant(F.col(name)) for name in HOURS_TIMES}).dropna()
-    latest = keep_greatest(usable, PARK_DAY, F.col("row_no"))
+    return keep_greatest(usable, PARK_DAY, F.col("row_no"))
+
+
+def published_hours(park_hours: DataFrame, parks: DataFrame, revisions: DataFrame | None = None) -> DataFrame:
+    """The usable hours of each known park and day, with the park's zone.
+
+    ``revisions`` are usable hours with a positive ``revision`` number. A day's highest takes the place of its row.
+    """
+    latest = usable_hours(park_hours)
+    if revisions is not None:
+        unrevised = latest.drop("row_no").withColumn(REVISION, F.lit(0))
+        latest = keep_greatest(unrevised.union(revisions.select(unrevised.columns)), PARK_DAY, F.col(REVISION))
     zoned = lookup(latest, parks.select("park_code", "time_zone"), "park_code")
     return _with_metrics(zoned).select(*HOURS_COLUMNS, "time_zone")
 

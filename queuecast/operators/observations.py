@@ -23,14 +23,14 @@ def resolve_readings(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     readings = facts.withColumn("entity_code", F.upper("entity_code")).withColumnRenamed(
         "wait_time_minutes", "observed_wait_time"
     )
-    resolved = lookup(readings, profiles.select("entity_code", "queue_type", *PLACE), "entity_code")
+    resolved = lookup(readings, profiles.select("entity_code", "wait_time_types", *PLACE), "entity_code")
     return compute_once(resolved, observed_at=zoned_instant(F.col("observed_at")))
 
 
 def valid_readings(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     """The readings with a known entity, a readable time and a fitting type. Also works on a stream."""
     is_valid = F.col("observed_at").isNotNull() & type_fits_queue()
-    return resolve_readings(facts, profiles).where(is_valid).drop("queue_type")
+    return resolve_readings(facts, profiles).where(is_valid).drop("wait_time_types")
 
 
 def with_local_time(readings: DataFrame) -> DataFrame:

@@ -89,12 +89,20 @@ def without_slots(days: DataFrame, taken: DataFrame, keys: Sequence[str], instan
 
     The taken slots are folded into their day's bits before they are shuffled.
     """
+    return without_taken(days, taken.where(is_on_slot(instant)).groupBy(*keys).agg(*taken_bits(instant)), keys)
+
+
+def taken_bits(instant: Column | str) -> list[Column]:
+    """Aggregates: the bits of a day's slots at ``instant``, which is on a slot or null."""
     number = slot_number(instant)
-    words = [F.bit_or(F.when(_word_of(number) == i, single_bit(number))).alias(word) for i, word in enumerate(_TAKEN)]
-    taken_per_day = taken.where(is_on_slot(instant)).groupBy(*keys).agg(*words)
+    return [F.bit_or(F.when(_word_of(number) == i, single_bit(number))).alias(word) for i, word in enumerate(_TAKEN)]
+
+
+def without_taken(days: DataFrame, taken_per_day: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out of the day rows the slots that a table of :func:`taken_bits` per day has."""
     merged = (F.col(f"slots.{word}").bitwiseOR(F.zeroifnull(word)).alias(word) for word in _TAKEN)
     slots = F.struct("slots.first", "slots.last", "slots.offset", *merged)
-    return days.join(taken_per_day, list(keys), "left").withColumn("slots", slots).drop(*_TAKEN)
+    return days.join(taken_per_day.select(*keys, *_TAKEN), list(keys), "left").withColumn("slots", slots).drop(*_TAKEN)
 
 
 def _word_of(slot: Column) -> Column:
@@ -126,6 +134,11 @@ def is_regular_day() -> Column:
     return _all_free() & F.col("slots.offset").isNotNull()
 
 
+def n_slots() -> Column:
+    """How many slots a day row has, taken or not."""
+    return F.col("slots.last") - F.col("slots.first") + 1
+
+
 def free_slots() -> Column:
     """The numbers of a day row's slots that are not taken, latest first."""
     numbers = F.sequence("slots.last", "slots.first")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
 from queuecast.operators import calendar, entities, events, hours
-from queuecast.operators.distribution import keep_greatest
+from queuecast.operators.distribution import keep_greatest, lookup
+from queuecast.plans.hours_revisions import record_hours, with_recorded_hours
 from queuecast.plans.inputs import Inputs
 from queuecast.plans.warehouse import Warehouse, in_parallel
 from queuecast.schemas import PARK_HOURS
@@ -23,13 +24,22 @@ from queuecast.sources.tables import conform
 from queuecast.sources.workspace import materialize
 
 _DIMENSION_FILES = "dimension_files"
+_HOURS_DIMENSIONS = {"dim_park_hours", "donor_park_hours"}
+_LANDING = "landing"
 
 
 def build_entity_dimension(landing_folder: str, warehouse: Warehouse) -> DataFrame:
-    """Combine the entity files, whose columns differ, and quarantine their malformed lines."""
+    """Combine the entity files, whose columns differ, and quarantine their malformed lines.
+
+    A file that cannot be read is quarantined as a whole, and keeps the rows that ``dim_entity`` last had from it.
+    """
     files = read_csv_files(feeds.ENTITIES.files(warehouse.spark, landing_folder))
-    warehouse["entity_quarantine"].replace(feeds.malformed_lines(files))
-    return feeds.entity_rows(files)
+    unreadable = files.headers.where("is_unreadable").select("file_path", F.lit(feeds.UNREADABLE).alias("reason"))
+    refused = feeds.malformed_lines(files).unionByName(unreadable, allowMissingColumns=True)
+    unreadable = warehouse.publish("entity_quarantine", refused).where(F.col("reason") == feeds.UNREADABLE)
+    rows = feeds.entity_rows(files)
+    earlier = warehouse["dim_entity"].read_or_empty(rows.schema)
+    return rows.unionByName(lookup(earlier, unreadable, "file_path", "left_semi"))
 
 
 def build_entity_profiles(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -72,6 +82,17 @@ def landed_park_hours(landing_folder: str, warehouse: Warehouse) -> DataFrame:
     return conform(latest.withColumn("row_no", F.col("line_no")), PARK_HOURS, "the landed hours")
 
 
+def record_landed_hours(landing_folder: str, warehouse: Warehouse) -> None:
+    """Log the landed hours as revisions. If there are no files, or the same as last time, none is opened."""
+    listing = feeds.PARK_HOURS.files(warehouse.spark, landing_folder).listing
+    digest = listing.agg(F.bit_xor(F.xxhash64(*listing.columns))).first()[0]
+    label = f"{_LANDING}_{digest}"
+    if digest is not None and warehouse["hours_revisions"].last_label(_LANDING) != label:
+        landed = landed_park_hours(landing_folder, warehouse)
+        all_were_read = warehouse["refused_hours_files"].read().where(F.col("reason") == feeds.UNREADABLE).isEmpty()
+        record_hours(landed, _LANDING, warehouse, label if all_were_read else "")
+
+
 def landed_entities(landing_folder: str, warehouse: Warehouse) -> DataFrame:
     """The landed entities in the shape of ``entities``: per code, the first line of the first file by path."""
     rows = build_entity_dimension(landing_folder, warehouse)
@@ -89,9 +110,10 @@ def with_landed_tables(inputs: Inputs, landing_folder: str, warehouse: Warehouse
     return replace(inputs, overrides={**inputs.overrides, **landed})
 
 
-def setup_label(clock: RunClock) -> str:
-    """The label under which the dimensions of a run date are committed."""
-    return f"setup-{clock.today}"
+def setup_label(dimension: str, clock: RunClock, warehouse: Warehouse) -> str:
+    """The label of a dimension that is current: for the run date, and for the logged revisions if it holds hours."""
+    revision = warehouse["hours_revisions"].version() if dimension in _HOURS_DIMENSIONS else 0
+    return f"setup-{clock.today}-{revision}"
 
 
 def publish_dimensions(
@@ -99,11 +121,16 @@ def publish_dimensions(
 ) -> DataFrame:
     """Publish the ten dimensions for the run date, or ``only`` some, and return each one's size and span of dates.
 
-    Only ``dim_entity`` and ``metatable_publish`` read the landing folder.
+    ``dim_entity`` and ``metatable_publish`` come from the landing folder. Opening hours that have landed there are
+    logged as revisions first, and all logged revisions count for the two hours dimensions.
 
     Every table is committed under the run date. A call after a stop builds only those still missing,
-    and a call after a complete one builds nothing.
+    and a call after a complete one builds nothing, unless the hours have been revised since.
     """
+    if landing_folder and (only is None or set(only) & _HOURS_DIMENSIONS):
+        record_landed_hours(landing_folder, warehouse)
+    labels = {name: setup_label(name, inputs.clock, warehouse) for name in ["dim_date", *_HOURS_DIMENSIONS]}
+    inputs = with_recorded_hours(inputs, warehouse)
     classified = inputs.calendar
     builders = {
         "dim_date": lambda: calendar.date_dimension(inputs.dates, inputs.clock.today),
@@ -118,8 +145,10 @@ def publish_dimensions(
         "donor_park_hours": lambda: inputs.filled_hours.select(hours.FILLED_HOURS_COLUMNS),
     }
     builders = {name: build for name, build in builders.items() if only is None or name in only}
-    label = setup_label(inputs.clock)
-    jobs = [partial(warehouse.publish_once, name, label, build) for name, build in builders.items()]
+    jobs = [
+        partial(warehouse.publish_once, name, labels.get(name, labels["dim_date"]), build)
+        for name, build in builders.items()
+    ]
     return reduce(DataFrame.unionByName, map(_extent, builders, in_parallel(inputs.spark, *jobs)))
 
 

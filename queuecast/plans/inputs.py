@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -20,6 +21,8 @@ from queuecast.sources.filesystem import Folder, escape_glob
 from queuecast.sources.tables import conform, empty_table, read_csv, read_parquet
 from queuecast.sources.workspace import materialize
 
+WAIT_TYPES_FILE = "wait_types.json"
+
 
 @dataclass
 class Inputs:
@@ -29,12 +32,15 @@ class Inputs:
 
     Attributes:
         overrides: Tables by name that come from elsewhere than the folder.
+        wait_types: The wait types of each queue type. By default those that the folder's ``wait_types.json`` gives,
+            such as ``{"standby": ["POSTED", "ACTUAL", "ESTIMATED"]}``, and otherwise the usual ones.
     """
 
     spark: SparkSession
     folder: str
     clock: RunClock
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    wait_types: entities.WaitTypes | None = None
 
     def _files_of(self, name: str) -> list[str]:
         folder = Folder(self.spark, self.folder)
@@ -76,7 +82,10 @@ class Inputs:
     @cached_property
     def profiles(self) -> DataFrame:
         """The profile of every listed entity of a known park."""
-        return entities.entity_profiles(self.table("entities"), self.parks)
+        folder, wait_types = Folder(self.spark, self.folder), self.wait_types
+        if wait_types is None:
+            wait_types = json.loads(folder.read_text(WAIT_TYPES_FILE)) if folder.exists(WAIT_TYPES_FILE) else {}
+        return entities.entity_profiles(self.table("entities"), self.parks, wait_types)
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -112,10 +121,17 @@ class Inputs:
         """:attr:`calendar`, computed once for jobs that join it repeatedly."""
         return materialize(self.calendar, "calendar")
 
+    @cached_property
+    def hours_revisions(self) -> DataFrame | None:
+        """Numbered revisions of the input's opening hours, if there are any."""
+        return self.overrides.get("hours_revisions")
+
     @cached_property
     def published_hours(self) -> DataFrame:
-        """The opening hours that the parks have published; computed once."""
-        return materialize(hours.published_hours(self.table("park_hours"), self.parks), "published-hours")
+        """The opening hours that the parks have published, as last revised; computed once."""
+        revisions = self.hours_revisions
+        given = self.table("park_hours") if revisions is None else self.state("park_hours")
+        return materialize(hours.published_hours(given, self.parks, revisions), "published-hours")
 
     @cached_property
     def park_days(self) -> DataFrame:

@@ -2,92 +2,43 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuecast.clock import RunClock
 from queuecast.functions.localtime import dates_between
 from queuecast.functions.parsing import ZONE_SLACK_DAYS
 from queuecast.operators import crowds
-from queuecast.operators.columns import order_by_role
-from queuecast.operators.distribution import keep_greatest, lookup, narrow_to, rows_not_in, within_ranges_of
-from queuecast.operators.features import FeatureSet
-from queuecast.operators.forecasts import contested_days, merge_forecast_log, merge_scored_days, with_derived_series
-from queuecast.operators.history import day_digests, missing_from_history
+from queuecast.operators.distribution import keep_greatest, lookup, narrow_to, rows_not_in
 from queuecast.operators.observations import settle_repeats
-from queuecast.operators.slots import tasks_for
-from queuecast.plans.warehouse import Warehouse, in_parallel
-from queuecast.schemas import ENTITY_DAY, FORECAST_LOG, MIDDAY_AVERAGE, MODEL_SERIES, SERIES, SERIES_DAY, WAIT_FACTS
-from queuecast.sources.published import PublishedTable
-from queuecast.sources.tables import empty_table
+from queuecast.schemas import ENTITY_DAY, MIDDAY_AVERAGE, SERIES, WAIT_FACTS
+from queuecast.sources.published import PublishedTable, retry_on_conflict
 from queuecast.sources.workspace import materialize
 
 
 def insert_new_rows(table: PublishedTable, rows: DataFrame) -> None:
-    """Append, once each, the rows that the table lacks. ``rows`` is read several times.
+    """Append, once each, the rows that the table lacks, even while others do the same. ``rows`` is read several times.
 
     Only the partitions that the rows fall into are searched.
     """
-    stored = narrow_to(table.read_partitions_of(rows), rows) if table.exists() else rows.limit(0)
-    table.append(rows_not_in(rows, stored))
 
+    def insert() -> None:
+        nearby = table.read_partitions_of(rows, rows.schema)
+        table.append(rows_not_in(rows, narrow_to(nearby, rows) if table.exists() else nearby))
 
-def advance_latest_observations(report: PublishedTable, latest: DataFrame, label: str = "") -> None:
-    """Merge the latest observations of further readings into the report. No entity ever moves back."""
-    both = report.read_or_empty(latest.schema).unionByName(latest)
-    report.replace(keep_greatest(both, ["entity_code"], F.col("latest_observed_at")), label)
+    retry_on_conflict(insert)
 
 
-def extend_history(warehouse: Warehouse, features: FeatureSet, label: str = "") -> None:
-    """Add the feature rows that ``history`` lacks. What is stored is neither changed nor rewritten.
+def advance_latest_observations(report: PublishedTable, latest: DataFrame, label: str | None = None) -> None:
+    """Merge the latest observations of further readings into the report. No entity ever moves back.
 
-    ``history_digests`` remembers what was merged last time, so only the days that have changed since are compared.
-    It is labelled with the history's version; after any other write to the history, all days are compared.
+    Without a ``label`` the report keeps its own, which says how much of the fact it covers.
     """
-    history, digests = warehouse["history"], warehouse["history_digests"]
-    missing, tonight = features, day_digests(features)
-    if history.exists():
-        stored = history.read_partitions_of(features.series)
-        if digests.last_label() == str(history.version()):
-            tonight = materialize(tonight, "day-digests")
-            unseen = tonight.join(digests.read(), tonight.columns, "left_anti")
-            changed = materialize(unseen.select(SERIES_DAY).distinct(), "changed-days")
-
-            def on_changed_days(rows: DataFrame) -> DataFrame:
-                return lookup(rows, changed, SERIES_DAY, "left_semi").select(rows.columns)
-
-            missing = features.transform(on_changed_days)
-            stored = on_changed_days(stored.where(within_ranges_of(changed, "id_park_day_id")))
-        missing = missing_from_history(missing, stored)
-    _, tonight = in_parallel(
-        warehouse.spark,
-        lambda: history.append(order_by_role(missing.clustered().rows()), label, clustered=True),
-        lambda: materialize(tonight, "day-digests"),
-    )
-    digests.replace(tonight, str(history.version()))
-
-
-def upsert_forecasts(log: PublishedTable, forecasts: DataFrame, run_date: dt.date) -> None:
-    """Merge rounded forecasts into the log, rewriting only the series and years that they belong to."""
-    log.replace_partitions(merge_forecast_log(_logged_beside(log, forecasts), forecasts, run_date), clustered=True)
-
-
-def log_scored_days(
-    log: PublishedTable, scored_days: DataFrame, future_days: DataFrame, series: DataFrame, clock: RunClock, label: str
-) -> None:
-    """Round, complete and merge the packed scores that ``series`` have for all their ``future_days``."""
-    planned = with_derived_series(lookup(future_days, series, MODEL_SERIES, "left_semi"), series)
-    planned = materialize(planned.select(*SERIES_DAY, "slots"), "planned-days")
-    stored = _logged_beside(log, planned)
-    contested = materialize(contested_days(stored, planned, clock), "contested-days")
-    merged = merge_scored_days(stored, with_derived_series(scored_days, series), contested, clock, tasks_for(series))
-    log.replace_partitions(merged, label, clustered=True)
 
+    def merge() -> None:
+        both = report.read_or_empty(latest.schema).unionByName(latest)
+        report.replace(keep_greatest(both, ["entity_code"], F.col("latest_observed_at")), label or report.last_label())
 
-def _logged_beside(log: PublishedTable, rows: DataFrame) -> DataFrame:
-    return log.read_partitions_of(rows) if log.exists() else empty_table(log.spark, FORECAST_LOG)
+    retry_on_conflict(merge)
 
 
 def log_report(log: PublishedTable, report: DataFrame, label: str = "") -> None:

@@ -14,12 +14,16 @@ from queuecast.models import boosting, diagnostics, scoring
 from queuecast.models.backtests import holdout_start
 from queuecast.models.pooled import PooledModel
 from queuecast.models.tuning import DEFAULTS, best_settings, fit_tuned_models
+from queuecast.operators.columns import predictors_of
 from queuecast.operators.distribution import lookup
 from queuecast.operators.encoding import attach_encoders, attached_encoders, encode, fit_feature_set_encoders
 from queuecast.operators.features import FeatureSet, training_rows
+from queuecast.operators.history import summarise_history
+from queuecast.plans.feature_history import FeatureHistory
 from queuecast.plans.warehouse import Warehouse
-from queuecast.schemas import MODEL_SERIES, SERIES
+from queuecast.schemas import CLOCK_PREDICTORS, MODEL_SERIES, SERIES
 from queuecast.sources.published import PublishedTable
+from queuecast.sources.workspace import materialize
 
 
 @dataclass
@@ -62,7 +66,8 @@ class Training:
 
     def store_importance(self) -> PublishedTable:
         """Publish how much each model relies on each predictor."""
-        return self._step("feature_importance", lambda: diagnostics.feature_importance(self.models, self.rows))
+        importance = diagnostics.feature_importance(self.models, self.rows)
+        return self._step("feature_importance", lambda: materialize(importance, "importance"))
 
     def scores(self) -> DataFrame:
         """The stored models' raw estimates for all future slots."""
@@ -85,28 +90,34 @@ class Training:
 
 @dataclass
 class IncrementalTraining(Training):
-    """Fits only the series whose observations or tuned settings differ from those of their stored model.
+    """Fits only the series whose stored model came from other observations, training rows, predictors or settings.
 
     :attr:`models` has the new and the kept models, told apart by ``is_reused``, each with its own encoder.
 
     Attributes:
-        observations: The clean observations of the features' entities.
+        observed_days: The summary by day of all observations of the features' entities.
         stored_models: The models of earlier runs.
         history: The feature history, to learn from once it includes ``features``. Without it, they are all there is.
     """
 
-    observations: DataFrame = field(kw_only=True)
+    observed_days: DataFrame = field(kw_only=True)
     stored_models: PublishedTable = field(kw_only=True)
-    history: PublishedTable | None = field(kw_only=True)
+    history: FeatureHistory | None = field(kw_only=True)
 
     @cached_property
     def worklist(self) -> DataFrame:
-        """Per observed series, an ``input_digest`` of what its model depends on, and whether that ``is_reused``."""
+        """Per series with training rows, an ``input_digest`` of what its model depends on, and if that ``is_reused``.
+
+        It is made from the summaries by day alone.
+        """
         return self._step("worklist", self._compare_inputs).read()
 
     def scored_days(self) -> DataFrame:
-        """The raw estimates for all future slots, packed by day."""
-        return scoring.score_days(self.models, encode(self.features.future, attached_encoders(self.models)))
+        """The raw estimates for all future slots, packed by day, with the predictors as they were before encoding."""
+        future = self.features.future
+        encoded = encode(future.withColumn("plain", F.struct(*predictors_of(future))), attached_encoders(self.models))
+        scored = scoring.score_days(self.models, encoded, kept=["plain", *CLOCK_PREDICTORS])
+        return scored.select("*", "plain.*").drop("plain")
 
     def store_new_models(self) -> None:
         """Put the models fitted here in place of their series' stored ones, unless that has been done."""
@@ -115,8 +126,13 @@ class IncrementalTraining(Training):
             self.stored_models.upsert(new, new.select(MODEL_SERIES), self.label)
 
     def _compare_inputs(self) -> DataFrame:
-        content = F.bit_xor(F.xxhash64("observed_at", "observed_wait_time"))
-        series = self.observations.groupBy(SERIES).agg(content).toDF(*MODEL_SERIES, "input_digest")
+        days = self.history.days() if self.history else summarise_history(self.features.observed)
+        learned = days.where(F.col("n_train") > 0).groupBy(MODEL_SERIES).agg(F.bit_xor("train_digest").alias("learned"))
+        observed = self.observed_days.groupBy(SERIES).agg(F.bit_xor("digest")).toDF(*MODEL_SERIES, "observed")
+        predictors = sorted(predictors_of(self.history.table.read() if self.history else self.features.observed))
+        content = F.xxhash64("learned", "observed", F.lit(",".join(predictors))).alias("input_digest")
+        series = learned.join(self.features.series, MODEL_SERIES, "left_semi").join(observed, MODEL_SERIES, "left")
+        series = series.select(*MODEL_SERIES, content)
         if self.tuned_settings is not None:
             tuned = series.join(self.tuned_settings, MODEL_SERIES, "left")
             series = tuned.select(*MODEL_SERIES, F.xxhash64("input_digest", *DEFAULTS).alias("input_digest"))
@@ -130,8 +146,14 @@ class IncrementalTraining(Training):
         return fit_feature_set_encoders(self.features, *([self._rows_to_learn()] if self.history else []))
 
     def _rows_to_learn(self) -> DataFrame:
-        rows = training_rows(self.history.read() if self.history else self.features.observed)
-        return lookup(rows, self.worklist.where(~F.col("is_reused")), MODEL_SERIES, "left_semi")
+        due = self.worklist.where(~F.col("is_reused"))
+        rows = self.history.table.read_partitions_of(self._days_to_learn) if self.history else self.features.observed
+        return lookup(training_rows(rows), due, MODEL_SERIES, "left_semi")
+
+    @cached_property
+    def _days_to_learn(self) -> DataFrame:
+        due = self.worklist.where(~F.col("is_reused"))
+        return lookup(self.history.days().where(F.col("n_train") > 0), due, MODEL_SERIES, "left_semi")
 
     def _fit(self) -> DataFrame:
         new = lookup(attach_encoders(super()._fit(), self.encoders), self.worklist, MODEL_SERIES)

@@ -12,57 +12,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from queuecast.schemas import MODEL_SERIES, SERIES
 from queuecast.sources.filesystem import Folder
-from queuecast.sources.published import Layout, PublishedTable
+from queuecast.sources.layout import Layout
+from queuecast.sources.published import PublishedTable
 from queuecast.sources.workspace import new_folder
 
-_FEATURES = Layout(MODEL_SERIES, order_by=["-meta_observed_at"])
-_SLOTS = Layout(MODEL_SERIES, order_by=["-meta_observed_at"], bounded=True)
+_PER_SERIES = Layout(bucket_of="id_entity_code", order_by=[*MODEL_SERIES, "-meta_observed_at"])
+_PER_SERIES_AND_MONTH = replace(_PER_SERIES, dated_by="id_park_day_id")
+_PER_ENTITY = Layout(bucket_of="entity_code", order_by=["entity_code"])
+_SERIES_DAYS = Layout(dated_by="id_park_day_id", order_by=MODEL_SERIES)
+_REPORTS = Layout(dated_by="summary_date", order_by=SERIES)
 _BY_DAY = Layout(order_by=["id_park_day_id", "entity_code"])
-_BY_MONTH_AND_DAY = Layout(month_of="id_park_day_id", order_by=["id_park_day_id", "entity_code"])
 
-# A batch of a live summary rewrites one folder per day and bucket of entities that it touches.
-LIVE_BUCKETS = 4
 
-
-def _live(day: str, bounded: bool = False) -> Layout:
-    return Layout(day_of=day, bucket_of="entity_code", n_buckets=LIVE_BUCKETS, bounded=bounded)
+def _changing_daily(day: str) -> Layout:
+    """For tables whose rows of a day change together: what one update rewrites stays small however large they get."""
+    return replace(_PER_ENTITY, dated_by=day, busy_day_rows=50_000, rows_per_bucket=500_000)
 
 
 # Tables that are not listed are unpartitioned Parquet in no particular order.
 LAYOUTS = {
-    "wait_facts": Layout(month_of="observed_at", order_by=["entity_code"]),
-    "settled_observations": Layout(month_of="park_date", order_by=SERIES),
+    "wait_facts": Layout(dated_by="observed_at", order_by=["entity_code"]),
+    "settled_observations": replace(_changing_daily("park_date"), order_by=SERIES),
+    "observed_days": Layout(dated_by="park_date", order_by=SERIES),
+    "wait_histograms": _PER_ENTITY,
+    "error_histograms": _PER_ENTITY,
     "latest_observations": Layout(file_format="csv"),
-    "entity_slices": Layout(["entity_code"]),
+    "entity_slices": _PER_ENTITY,
     "clean_timestamps": Layout(["status"]),
     "clean_clock_times": Layout(["status"]),
-    "plausible_history": Layout(SERIES, order_by=["-observed_at"]),
-    "features": _FEATURES,
-    "history": _FEATURES,
-    "model_input": _FEATURES,
-    "training_rows": _FEATURES,
-    "scoring_rows": _SLOTS,
-    "scores": _SLOTS,
-    "forecast_log": replace(_SLOTS, year_of="id_park_day_id"),
-    "wait_models": Layout(bucket_of="id_entity_code"),
-    "feature_importance": Layout(MODEL_SERIES, order_by=["-importance"], bounded=True),
+    "plausible_history": replace(_PER_ENTITY, order_by=[*SERIES, "-observed_at"]),
+    "features": _PER_SERIES,
+    "history": _PER_SERIES_AND_MONTH,
+    "history_days": _SERIES_DAYS,
+    "model_input": _PER_SERIES,
+    "training_rows": _PER_SERIES,
+    "scoring_rows": _PER_SERIES,
+    "scores": _PER_SERIES,
+    "forecast_log": _PER_SERIES_AND_MONTH,
+    "log_days": _SERIES_DAYS,
+    "wait_models": Layout(bucket_of="id_entity_code", rows_per_bucket=16, order_by=MODEL_SERIES),
+    "feature_importance": replace(_PER_SERIES, order_by=[*MODEL_SERIES, "-importance"]),
     "forecast_daily_averages": _BY_DAY,
-    "observed_daily_averages": _BY_MONTH_AND_DAY,
+    "observed_daily_averages": replace(_BY_DAY, dated_by="id_park_day_id"),
     "crowd_thresholds": Layout(order_by=["entity_code"]),
-    "crowd_calendar": Layout(["entity_code"], order_by=["id_park_day_id"], bounded=True),
-    "descriptive_log": Layout(["summary_date"], order_by=SERIES),
-    "accuracy_log": Layout(["summary_date"], order_by=SERIES),
+    "crowd_calendar": replace(_PER_ENTITY, order_by=["entity_code", "id_park_day_id"]),
+    "descriptive_log": _REPORTS,
+    "accuracy_log": _REPORTS,
     "curve_points": Layout(order_by=["entity_code", "curve", "x", "wait_time_type", "point_at"]),
-    "live_features": Layout(month_of="id_park_day_id"),
-    "live_crowd_levels": _live("id_park_day_id", bounded=True),
-    "live_crowd_levels_readings": _live("id_park_day_id"),
-    "live_accuracy": _live("park_day_id", bounded=True),
-    "live_accuracy_readings": _live("park_day_id"),
-    "live_slots": _live("utc_date", bounded=True),
-    "live_slots_readings": _live("utc_date"),
-    "sold_out_hours": Layout(bucket_of="entity_code"),
-    "sold_out_hours_readings": _live("utc_date"),
-    "sellout_episodes": Layout(bucket_of="entity_code"),
+    "live_features": Layout(dated_by="id_park_day_id"),
+    "live_crowd_levels": _changing_daily("id_park_day_id"),
+    "live_crowd_levels_readings": _changing_daily("id_park_day_id"),
+    "live_accuracy": _changing_daily("park_day_id"),
+    "live_accuracy_readings": _changing_daily("park_day_id"),
+    "live_slots": _changing_daily("utc_date"),
+    "live_slots_readings": _changing_daily("utc_date"),
+    "sold_out_hours": _changing_daily("utc_date"),
+    "sold_out_hours_readings": _changing_daily("utc_date"),
+    "sellout_episodes": _changing_daily("utc_date"),
 }
 
 
@@ -85,9 +91,11 @@ class Warehouse:
         """A subfolder for files that are not a table."""
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def publish(self, name: str, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        """Replace a table and return its rows as stored."""
-        return self[name].replace(rows, clustered=clustered).read()
+    def publish(self, name: str, rows: DataFrame, clustered: bool = False, like: DataFrame | None = None) -> DataFrame:
+        """Replace a table and return its rows as stored. ``like`` is counted in place of rows that are costly."""
+        table = self[name]
+        layout = table.layout.sized_for(rows if like is None else like)
+        return table.replace(rows, clustered=clustered, layout=layout).read()
 
     def publish_once(self, name: str, label: str, build: Callable[[], DataFrame]) -> PublishedTable:
         """Build and replace a table, unless a write with this label has already completed."""

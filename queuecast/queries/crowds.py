@@ -45,8 +45,9 @@ def forecast_crowd_levels(spark: SparkSession, data_dir: str, clock: RunClock =
 def crowd_calendar_refresh(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Make today's edition from the forecast log and merge it into the calendar, freezing days that have arrived."""
     inputs, warehouse = Inputs(spark, data_dir, clock), Warehouse.scratch(spark)
-    edition = crowds.grade_days(*_publish_averages_and_thresholds(inputs, warehouse))
-    return warehouse.publish("crowd_calendar", crowds.merge_calendar(inputs.state("stored_calendar"), edition))
+    stored, (averages, bounds) = inputs.state("stored_calendar"), _publish_averages_and_thresholds(inputs, warehouse)
+    merged = crowds.merge_calendar(stored, crowds.grade_days(averages, bounds))
+    return warehouse.publish("crowd_calendar", merged, like=stored.unionByName(averages, allowMissingColumns=True))
 
 
 def calendar_point_in_time(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from queuecast.clock import RunClock
 from queuecast.operators import forecasts
 from queuecast.operators.hours import fill_hours
+from queuecast.plans.forecast_log import start_log, upsert_forecasts
 from queuecast.plans.inputs import Inputs
-from queuecast.plans.state import upsert_forecasts
 from queuecast.plans.warehouse import Warehouse
 from queuecast.queries import DEFAULT_CLOCK
 from queuecast.schemas import MODEL_SLOT
@@ -30,7 +30,7 @@ def completed_forecasts(spark: SparkSession, data_dir: str, clock: RunClock = DE
 def forecast_log_merge(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """A copy of the forecast log after tonight's forecasts are merged in; each slot keeps its newest run."""
     inputs = Inputs(spark, data_dir, clock)
-    log = Warehouse.scratch(spark)["forecast_log"].replace(inputs.state("stored_forecasts"))
+    log = start_log(Warehouse.scratch(spark)["forecast_log"], inputs.state("stored_forecasts"), clock)
     upsert_forecasts(log, _completed(inputs), clock.today)
     return log.read().select(*FORECAST_COLUMNS, "model_run_date")
 

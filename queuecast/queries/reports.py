@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,15 @@ from queuecast.operators.columns import plain_names
 from queuecast.operators.events import event_dimension
 from queuecast.operators.features import training_rows
 from queuecast.plans.charts import daily_curves
+from queuecast.plans.forecast_log import start_log
 from queuecast.plans.inputs import Inputs
-from queuecast.plans.state import log_report
-from queuecast.plans.warehouse import Warehouse
+from queuecast.plans.observed import ObservationStore
+from queuecast.plans.published_inputs import PublishedInputs
+from queuecast.plans.series_reports import update_series_reports
+from queuecast.plans.state import insert_new_rows, log_report
+from queuecast.plans.warehouse import Warehouse, in_parallel
 from queuecast.queries import DEFAULT_CLOCK
-from queuecast.schemas import MODEL_SERIES, SERIES
+from queuecast.schemas import MODEL_SERIES, SERIES, WAIT_FACTS
 from queuecast.sources.workspace import materialize
 
 
@@ -63,6 +68,30 @@ def accuracy_log_append(
     return log.read().select(*SERIES, "summary_date", "n_obs", "mean_abs_error")
 
 
+def incremental_series_reports(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
+    """Store the descriptive and the accuracy report, then update both for just what the pending deliveries change.
+
+    Gives both as stored, one below the other, with the number of each series' days that the deliveries changed.
+    """
+    inputs, warehouse = Inputs(spark, data_dir, clock), Warehouse.scratch(spark)
+    facts, log, store = warehouse["wait_facts"], warehouse["forecast_log"], ObservationStore(warehouse)
+    forecasts = inputs.state("stored_forecasts")
+    in_parallel(spark, lambda: facts.replace(inputs.facts), lambda: start_log(log, forecasts, clock))
+    update_series_reports(PublishedInputs.over(inputs, warehouse), warehouse)
+    version_before = store.version()
+    insert_new_rows(facts, inputs.table("wait_arrivals").select(WAIT_FACTS.names))
+    update_series_reports(PublishedInputs.over(inputs, warehouse), warehouse)
+
+    def stored(report: str, measure: str) -> DataFrame:
+        rows = warehouse[f"{report}_report"].read().drop("missing_pct", "summary_date")
+        renamed = rows.toDF(*(re.sub(f"_{measure}$", "_value", name) for name in rows.columns))
+        return renamed.select(F.lit(report).alias("report"), "*")
+
+    both = stored("descriptive", "wait").unionByName(stored("accuracy", "abs_error"), allowMissingColumns=True)
+    changed = store.changed_days(version_before).groupBy(SERIES).count()
+    return both.join(changed, SERIES, "left").select(*both.columns, F.zeroifnull("count").alias("n_changed_days"))
+
+
 def error_summary(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Each series' mean observed wait, mean forecast, and mean absolute and relative error."""
     return accuracy.error_summary(_pairs(spark, data_dir, clock))

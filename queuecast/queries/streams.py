@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
 from queuecast.operators import entities
+from queuecast.plans.forecast_log import start_log
 from queuecast.plans.inputs import Inputs
 from queuecast.plans.warehouse import Warehouse
 from queuecast.queries import DEFAULT_CLOCK
 from queuecast.queries.forecasts import FORECAST_COLUMNS
 from queuecast.schemas import INPUT_TABLES
-from queuecast.sources.published import VERSION
 from queuecast.streaming import ingest, live
 from queuecast.streaming.jobs import read_deliveries
 
@@ -29,7 +29,7 @@ def stream_fact_ingest(spark: SparkSession, data_dir: str, clock: RunClock = DEF
     facts = warehouse["wait_facts"].replace(inputs.facts)
     version_before = facts.version()
     ingest.fact_ingest(_stream(inputs), warehouse).catch_up()
-    return facts.read_versioned().where(F.col(VERSION) > version_before).drop(VERSION)
+    return facts.read_since(version_before)
 
 
 def stream_latest_observations(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
@@ -74,7 +74,7 @@ def stream_forecast_accuracy(spark: SparkSession, data_dir: str, clock: RunClock
 def stream_forecast_log(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """A copy of the forecast log into which scores are rounded and merged as the models deliver them."""
     inputs, warehouse = Inputs(spark, data_dir, clock), Warehouse.scratch(spark)
-    warehouse["forecast_log"].replace(inputs.state("stored_forecasts"))
+    start_log(warehouse["forecast_log"], inputs.state("stored_forecasts"), clock)
     log = ingest.forecast_logging(_stream(inputs, "model_scores"), lambda: clock.today, warehouse).catch_up()
     return log.select(*FORECAST_COLUMNS, "model_run_date")
 
@@ -82,4 +82,4 @@ def stream_forecast_log(spark: SparkSession, data_dir: str, clock: RunClock = DE
 def stream_sellout_episodes(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """The stretches during which a priority queue keeps reporting sold out."""
     inputs = Inputs(spark, data_dir, clock)
-    return live.sellout_episodes(_stream(inputs), inputs.profiles, Warehouse.scratch(spark)).catch_up()
+    return live.sellout_episodes(_stream(inputs), inputs.profiles, Warehouse.scratch(spark)).catch_up().drop("utc_date")

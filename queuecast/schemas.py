@@ -13,6 +13,7 @@ def _schema(**columns: T.DataType) -> T.StructType:
 # Wait types: the sign's figure, a guest's timing, and the minutes until a priority return time.
 POSTED, ACTUAL, PRIORITY = "POSTED", "ACTUAL", "PRIORITY"
 STANDBY_QUEUE, PRIORITY_QUEUE = "standby", "priority"
+USUAL_WAIT_TYPES = {STANDBY_QUEUE: (POSTED, ACTUAL), PRIORITY_QUEUE: (PRIORITY,)}
 
 # Sentinels: a priority queue with no return times left, and an entity too new to have thresholds.
 SOLD_OUT = 8888
@@ -24,8 +25,12 @@ MODEL_SERIES = ["id_entity_code", "meta_wait_time_type"]
 MODEL_SLOT = [*MODEL_SERIES, "meta_observed_at"]
 SERIES_DAY = [*MODEL_SERIES, "id_park_day_id"]
 ENTITY_DAY = ["entity_code", "id_park_day_id"]
+OBSERVED_DAY = [*SERIES, "park_date"]
 PARK_DAY = ["park_code", "park_date"]
 
+# In a table of changes, 1 on a row that is added and -1 on one that is withdrawn.
+SIGN = "sign"
+
 MIDDAY_AVERAGE = "avg_posted_11am_to_5pm"
 THRESHOLDS = [f"cl{level}_max" for level in range(1, 10)]
 HOURS_TIMES = ["opening_time", "opening_time_with_emh", "closing_time", "closing_time_with_emh_or_party"]

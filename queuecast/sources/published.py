@@ -12,107 +12,68 @@ overlapping writes one is therefore refused, on any file system that renames fol
 from __future__ import annotations
 
 import json
+import logging
+import random
+import re
+import time
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import unquote
+from collections.abc import Callable
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from queuecast.operators.distribution import lookup, spread
+from queuecast.operators.distribution import lookup
 from queuecast.sources.filesystem import Folder, escape_glob
+from queuecast.sources.layout import Layout
 from queuecast.sources.tables import ZONED_TEXT_FORMAT, empty_table
-from queuecast.sources.workspace import materialize
 
 VERSION = "table_version"
-YEAR, MONTH, DAY, BUCKET = "table_year", "table_month", "table_day", "table_bucket"
-LISTED_PARTITIONS = 200
+COMMIT_ATTEMPTS, FIRST_PAUSE_SECONDS = 8, 0.25
 
+# In compacted files, the version that first wrote each row.
+_ROW_VERSION = "table_row_version"
 _DIGITS = 9
-_EMPTY_KEY = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "escape": '"', "timestampFormat": ZONED_TEXT_FORMAT},
 }
 
+Result = TypeVar("Result")
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job committed first. Nothing of the refused write is visible, so it can simply be repeated."""
+logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are arranged in files.
+class ConcurrentWriteError(RuntimeError):
+    """Another job committed first. Nothing of the refused write is visible, so it can simply be repeated."""
 
-    Attributes:
-        partition_by: Key columns; each key has its own folder.
-        year_of, month_of, day_of: A date or ISO text column; below the keys, each such period has its own
-            folder. Text that does not start with a date shares one.
-        bucket_of: A column whose values are hashed into ``n_buckets`` folders, below the periods.
-        order_by: Sort columns, descending where the name starts with a minus.
-        bounded: The calendar limits the rows per key, so one task can write each key. Otherwise
-            Spark splits a large key between tasks.
-        file_format: ``parquet`` or ``csv``.
-    """
 
-    partition_by: Sequence[str] = ()
-    year_of: str | None = None
-    month_of: str | None = None
-    day_of: str | None = None
-    bucket_of: str | None = None
-    n_buckets: int = 16
-    order_by: Sequence[str] = ()
-    bounded: bool = False
-    file_format: str = "parquet"
-
-    @property
-    def derived_columns(self) -> list[str]:
-        """The folder columns that are not part of the table."""
-        sources = {YEAR: self.year_of, MONTH: self.month_of, DAY: self.day_of, BUCKET: self.bucket_of}
-        return [name for name, source in sources.items() if source]
-
-    @property
-    def folder_columns(self) -> list[str]:
-        """The columns that name the partition folders."""
-        return [*self.partition_by, *self.derived_columns]
-
-    def with_folder_columns(self, rows: DataFrame) -> DataFrame:
-        """Add the :attr:`derived_columns`."""
-        periods = [(YEAR, self.year_of, 4), (MONTH, self.month_of, 7), (DAY, self.day_of, 10)]
-        derived = {name: _period(rows, source, length) for name, source, length in periods if source}
-        if self.bucket_of:
-            derived[BUCKET] = F.pmod(F.xxhash64(self.bucket_of), F.lit(self.n_buckets)).cast("string")
-        return rows.withColumns(derived)
-
-    def arrange(self, rows: DataFrame, clustered: bool) -> DataFrame:
-        """Shuffle and sort for writing; ``clustered`` rows are already together with their key."""
-        order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.order_by]
-        keys = self.folder_columns
-        if not keys:
-            return rows.orderBy(*order) if order else rows
-        rows = self.with_folder_columns(rows)
-        if not clustered:
-            rows = spread(rows, keys) if self.bounded else rows.hint("rebalance", *keys)
-        return rows.sortWithinPartitions(*keys, *order)
-
-
-def _period(rows: DataFrame, source: str, length: int) -> Column:
-    if (source, "date") in rows.dtypes:
-        text = F.year(source) if length == 4 else F.col(source)
-        return F.coalesce(F.substring(text.cast("string"), 1, length), F.lit("undated"))
-    text = F.col(source).cast("string")
-    return F.when(text.rlike(r"\A\d{4}-(0[1-9]|1[0-2])"), F.substring(text, 1, length)).otherwise("undated")
+def retry_on_conflict(update: Callable[[], Result]) -> Result:
+    """Run an update that reads what it builds on, again after a random pause whenever another job commits first."""
+    for attempt in range(COMMIT_ATTEMPTS - 1):
+        try:
+            return update()
+        except ConcurrentWriteError as refusal:
+            logger.info("%s; trying again", refusal)
+            time.sleep(random.uniform(0, FIRST_PAUSE_SECONDS * 2**attempt))
+    return update()
 
 
 class _State(NamedTuple):
-    """What the commit with this ``number`` made of the table."""
+    """What the commit with this ``number`` made of the table, which version ``base`` last replaced as a whole."""
 
     number: int
     schema: StructType
     folders: list[str]
+    base: int = 0
+
+
+class Part(NamedTuple):
+    """All ``rows`` of some of a table's folders, and the ``rest`` of the table."""
+
+    rows: DataFrame
+    rest: _State
 
 
 class PublishedTable:
@@ -121,6 +82,9 @@ class PublishedTable:
     Writes return the table itself, so ``table.replace(rows).read()`` continues from what was stored.
     A write's ``label`` is committed with it; after a restart :meth:`has` tells that it is done.
     A write builds on the state that this object last read, or else on the one it finds when it starts.
+
+    Where the folders follow the size, a write first counts its rows, unless it is given a ``layout`` that is already
+    sized for them. ``clustered`` rows are written without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
@@ -137,80 +101,96 @@ class PublishedTable:
         """The number of the latest complete write, 0 before the first."""
         return int(self._latest_marker().partition("-")[0] or 0)
 
-    def last_label(self) -> str:
-        """The label of the latest complete write; empty if there is none."""
-        return self._latest_marker().partition("-")[2]
+    def base_version(self) -> int:
+        """The version that last wrote the table as a whole. What was derived from earlier ones is void."""
+        return self._current_state().base
+
+    def last_label(self, prefix: str = "") -> str:
+        """The label of the latest complete write, or the latest label with a ``prefix``; empty if there is none."""
+        marker = self._marker_labelled(f"{escape_glob(prefix)}*") if prefix else self._latest_marker()
+        return marker.partition("-")[2]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
-        return any(self.folder.glob(f"_commits/[0-9]*/{'?' * _DIGITS}-{escape_glob(label)}"))
+        return bool(self._marker_labelled(escape_glob(label)))
 
     def read(self) -> DataFrame:
         """The current rows; later writes do not change the result. Fails if there is no table."""
         return self.read_versioned().drop(VERSION)
 
-    def read_versioned(self) -> DataFrame:
-        """The current rows, each with the ``table_version`` that wrote it."""
-        return self._scan().drop(*self.layout.derived_columns)
+    def read_versioned(self, since: int = 0) -> DataFrame:
+        """The current rows that versions after ``since`` wrote, each with that ``table_version``."""
+        state = self._state_to_read()
+        rows = self._scan(state, [folder for folder in state.folders if _numbers_of(folder)[VERSION] > since])
+        if _ROW_VERSION in rows.columns:
+            rows = rows.where(F.isnull(_ROW_VERSION) | (F.col(_ROW_VERSION) > since))
+            rows = rows.withColumn(VERSION, F.coalesce(_ROW_VERSION, VERSION))
+        return rows.drop(_ROW_VERSION, *self.layout.derived_columns)
+
+    def read_since(self, version: int) -> DataFrame:
+        """The current rows that later versions wrote. No earlier folder is opened."""
+        return self.read_versioned(version).drop(VERSION)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or none on a first run."""
-        return self.read() if self.exists() else empty_table(self.spark, schema)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into.
-
-        A few partitions are named in a filter, so that no other file is opened. Many are found by a join.
-        """
-        keys = self.layout.folder_columns
-        if not keys:
-            return self.read()
-        touched = self.layout.with_folder_columns(rows).select(keys).distinct()
-        key_texts = F.array(*(F.col(key).cast("string") for key in keys))
-        few = {tuple(row[0]) for row in touched.select(key_texts).take(LISTED_PARTITIONS + 1)}
-        if len(few) <= LISTED_PARTITIONS:
-            stored = self._scan(few).where(F.array_join(key_texts, "\0").isin(["\0".join(key) for key in few]))
-        else:
-            stored = lookup(self._scan(), materialize(touched, "touched-partitions"), keys, "left_semi")
-        return stored.drop(VERSION, *self.layout.derived_columns)
-
-    def replace(self, rows: DataFrame, label: str = "", clustered: bool = False) -> PublishedTable:
+        state = self._state_to_read(schema)
+        return self._rows(state, state.folders)
+
+    def read_partitions_of(self, rows: DataFrame, or_empty: StructType | None = None) -> DataFrame:
+        """At least the stored rows with the dates and entities of ``rows``. Folders without those are not opened."""
+        state = self._state_to_read(or_empty)
+        return self._rows(state, self._folders_for(state, rows))
+
+    def part_holding(self, scope: DataFrame, or_empty: StructType | None = None) -> Part:
+        """The folders that have a row which equals a row of ``scope`` in all its columns."""
+        state, places = self._state_to_read(or_empty), [VERSION, *self.layout.derived_columns]
+        if folders := self._folders_for(state, scope):
+            located = self._scan(state, folders).select(*scope.columns, *places).distinct()
+            holding = set(lookup(located, scope, scope.columns, "left_semi").select(places).distinct().collect())
+            folders = [folder for folder in folders if tuple(_numbers_of(folder).values()) in holding]
+        return Part(self._rows(state, folders), state._replace(folders=sorted(set(state.folders) - set(folders))))
+
+    def replace(
+        self, rows: DataFrame, label: str = "", clustered: bool = False, layout: Layout | None = None
+    ) -> PublishedTable:
         """Make ``rows`` the whole table."""
-        nothing_kept = _State(self._starting_state().number, StructType(), [])
-        return self._commit(nothing_kept, self._write(rows, clustered), rows.schema, label)
+        return self._add(_State(self._starting_state().number, StructType(), []), rows, label, clustered, layout)
 
-    def append(self, rows: DataFrame, label: str = "", clustered: bool = False) -> PublishedTable:
+    def append(
+        self, rows: DataFrame, label: str = "", clustered: bool = False, layout: Layout | None = None
+    ) -> PublishedTable:
         """Add rows without rewriting any. A column that only one side has is null on the other."""
-        return self._commit(self._starting_state(), self._write(rows, clustered), rows.schema, label)
+        return self._add(self._starting_state(), rows, label, clustered, layout)
+
+    def replace_part(
+        self, part: Part, rows: DataFrame, label: str = "", clustered: bool = False, layout: Layout | None = None
+    ) -> PublishedTable:
+        """Put ``rows`` in place of all rows of the part."""
+        return self._add(part.rest, rows, label, clustered, layout)
 
-    def replace_partitions(
-        self, rows: DataFrame, label: str = "", clustered: bool = False, emptied: DataFrame | None = None
+    def upsert(
+        self, rows: DataFrame, scope: DataFrame, label: str = "", like: DataFrame | None = None
     ) -> PublishedTable:
-        """Replace the partitions that ``rows`` fall into, and clear those whose keys ``emptied`` lists."""
-        state, written, keys = self._starting_state(), self._write(rows, clustered), self.layout.folder_columns
-        if emptied is not None:
-            # Spark alone knows how it spells keys as folder names, so it is made to write them.
-            markers = self.layout.with_folder_columns(emptied).select(*keys, F.lit(True).alias("emptied"))
-            markers.write.partitionBy(*keys).parquet(f"{self.folder.uri}/{written}/_emptied")
-        replaced = {self._key_of(path) for top in (written, f"{written}/_emptied") for path in self._partitions(top)}
-        kept = [path for folder in state.folders for path in ([folder] if "/" in folder else self._partitions(folder))]
-        kept = [path for path in kept if self._key_of(path) not in replaced]
-        return self._commit(state._replace(folders=kept), written, rows.schema, label)
-
-    def upsert(self, rows: DataFrame, scope: DataFrame, label: str = "") -> PublishedTable:
         """Put ``rows`` in place of the stored rows that match a row of ``scope`` in all its columns.
 
-        Only the partitions in scope are rewritten; each of them must keep or get a row.
+        Only the folders that have such a row are rewritten. ``like`` is counted in place of ``rows``.
         """
-        if not self.exists():
-            return self.replace(rows, label)
-        kept = lookup(self.read_partitions_of(scope), scope, scope.columns, "left_anti")
-        write = self.replace_partitions if self.layout.folder_columns else self.replace
-        return write(rows.unionByName(kept, allowMissingColumns=True), label)
+        part = self.part_holding(scope, rows.schema)
+        kept = lookup(part.rows, scope, scope.columns, "left_anti")
+        layout = self.layout.sized_for(part.rows.unionByName(rows if like is None else like, allowMissingColumns=True))
+        return self.replace_part(part, rows.unionByName(kept, allowMissingColumns=True), label, layout=layout)
 
     def compact(self) -> PublishedTable:
-        """Rewrite the table as one version, after which no older folder is read any more."""
-        return self.replace(self.read())
+        """Rewrite the table into few folders. Its version, its label and the version of each row stay as they are."""
+
+        def rewrite() -> PublishedTable:
+            rows = self.read_versioned().withColumnRenamed(VERSION, _ROW_VERSION)
+            state = self._starting_state()
+            _, folders = self._write(rows, False, None)
+            marker = self._marker_of(state.number).rpartition("/")[2]
+            return self._commit(state._replace(schema=rows.schema, folders=folders), marker)
+
+        return retry_on_conflict(rewrite)
 
     def _latest_commit(self) -> int:
         return int(next(self.folder.glob("_commits/[0-9]*"), "0").removeprefix("_commits/"))
@@ -222,62 +202,74 @@ class PublishedTable:
         """The name ``<version>-<label>`` of the latest commit's marker; empty if there is none."""
         return self._marker_of(self._latest_commit()).rpartition("/")[2]
 
+    def _marker_labelled(self, pattern: str) -> str:
+        return next(self.folder.glob(f"_commits/[0-9]*/{'?' * _DIGITS}-{pattern}"), "").rpartition("/")[2]
+
     def _current_state(self) -> _State:
         if not (number := self._latest_commit()):
             return _State(0, StructType(), [])
         recorded = json.loads(self.folder.read_text(self._marker_of(number)))
-        return _State(number, StructType.fromJson(recorded["schema"]), recorded["folders"])
+        return _State(number, StructType.fromJson(recorded["schema"]), recorded["folders"], recorded["base"])
 
-    def _starting_state(self) -> _State:
-        state, self._last_read = self._last_read or self._current_state(), None
-        return state
+    def _state_to_read(self, or_empty: StructType | None = None) -> _State:
+        state = self._current_state()
+        if not state.number and or_empty is None:
+            raise FileNotFoundError(f"no table has been published at {self.folder.uri}")
+        self._last_read = state
+        return state if state.number else state._replace(schema=or_empty)
 
-    def _write(self, rows: DataFrame, clustered: bool) -> str:
-        """Write to a folder numbered after every earlier attempt, finished or not, and return its name."""
-        last_attempt = next((int(name.partition("=")[2]) for name in self.folder.glob(f"{VERSION}=*")), 0)
-        name = f"{VERSION}={last_attempt + 1:0{_DIGITS}d}"
+    def _starting_state(self) -> _State:
+        return self._last_read or self._current_state()
+
+    def _add(self, kept: _State, rows: DataFrame, label: str, clustered: bool, layout: Layout | None) -> PublishedTable:
+        version, folders = self._write(rows, clustered, layout)
+        schema = StructType([*rows.schema, *(field for field in kept.schema if field.name not in rows.columns)])
+        state = _State(kept.number, schema, [*kept.folders, *folders], kept.base or version)
+        return self._commit(state, f"{version:0{_DIGITS}d}-{label}")
+
+    def _write(self, rows: DataFrame, clustered: bool, layout: Layout | None) -> tuple[int, list[str]]:
+        """Write under a version after every earlier attempt, finished or not. Returns it and its partition folders."""
+        self._last_read, layout = None, layout or self.layout.sized_for(rows)
+        version = 1 + next((int(name.partition("=")[2]) for name in self.folder.glob(f"{VERSION}=*")), 0)
+        name = f"{VERSION}={version:0{_DIGITS}d}"
         if not self.folder.claim(name, f"_writer-{uuid.uuid4().hex}"):
             raise ConcurrentWriteError(f"another job has just begun to write to {self.folder.uri}")
-        self.layout.arrange(rows, clustered).write.save(
+        layout.arrange(rows, clustered).write.save(
             f"{self.folder.uri}/{name}",
-            format=self.layout.file_format,
+            format=layout.file_format,
             mode="append",
-            partitionBy=self.layout.folder_columns or None,
-            **_FORMAT_OPTIONS[self.layout.file_format],
+            partitionBy=layout.folder_columns or None,
+            **_FORMAT_OPTIONS[layout.file_format],
         )
-        return name
+        return version, list(self.folder.glob("/".join([name, *(f"{key}=*" for key in layout.folder_columns)])))
 
-    def _commit(self, kept: _State, written: str, schema: StructType, label: str) -> PublishedTable:
-        all_columns = StructType([*schema, *(field for field in kept.schema if field.name not in schema.names)])
-        recorded = json.dumps({"schema": all_columns.jsonValue(), "folders": [*kept.folders, written]})
-        if not self.folder.claim(f"_commits/{kept.number + 1:0{_DIGITS}d}", f"{written[-_DIGITS:]}-{label}", recorded):
+    def _commit(self, state: _State, marker: str) -> PublishedTable:
+        recorded = json.dumps({"schema": state.schema.jsonValue(), "folders": state.folders, "base": state.base})
+        if not self.folder.claim(f"_commits/{state.number + 1:0{_DIGITS}d}", marker, recorded):
             raise ConcurrentWriteError(f"another job wrote to {self.folder.uri} meanwhile; this write is not committed")
         return self
 
-    def _partitions(self, parent: str) -> Iterator[str]:
-        return self.folder.glob("/".join([parent, *(f"{name}=*" for name in self.layout.folder_columns)]))
-
-    def _key_of(self, partition: str) -> tuple[str, ...]:
-        values = (name.partition("=")[2] for name in partition.split("/")[-len(self.layout.folder_columns) :])
-        return tuple("" if value == _EMPTY_KEY else unquote(value) for value in values)
-
-    def _scan(self, wanted_keys: set[tuple[str, ...]] | None = None) -> DataFrame:
-        """The rows with their folder columns. Partitions that are on record under other keys are not even listed."""
-        state = self._current_state()
+    def _folders_for(self, state: _State, rows: DataFrame) -> list[str]:
         if not state.folders:
-            raise FileNotFoundError(f"no table has been published at {self.folder.uri}")
-        self._last_read, folders = state, state.folders
-        if wanted_keys is not None:
-            folders = [path for path in folders if "/" not in path or self._key_of(path) in wanted_keys]
-        derived = (StructField(name, StringType()) for name in self.layout.derived_columns)
-        schema = StructType([*state.schema, StructField(VERSION, IntegerType()), *derived])
+            return []
+        may_hold = self.layout.folders_for(rows)
+        return [folder for folder in state.folders if may_hold(_numbers_of(folder))]
+
+    def _rows(self, state: _State, folders: list[str]) -> DataFrame:
+        return self._scan(state, folders).drop(VERSION, _ROW_VERSION, *self.layout.derived_columns)
+
+    def _scan(self, state: _State, folders: list[str]) -> DataFrame:
+        """The rows of some folders, with their folder columns."""
+        numbers = (StructField(name, IntegerType()) for name in [VERSION, *self.layout.derived_columns])
+        schema = StructType([*state.schema, *numbers])
+        if not folders:
+            return empty_table(self.spark, schema)
         paths = [escape_glob(f"{self.folder.uri}/{name}") for name in folders]
         options = {"basePath": self.folder.uri, **_FORMAT_OPTIONS[self.layout.file_format]}
         rows = self.spark.read.load(paths, format=self.layout.file_format, schema=schema, **options)
-        return rows.selectExpr(*(self._restored(field) for field in schema))
+        return rows.select(schema.names) if self.layout.partition_by else rows
+
 
-    def _restored(self, field: StructField) -> str:
-        quoted = "`" + field.name.replace("`", "``") + "`"
-        # Keys are never null, but Spark reads the folder of an empty key back as null.
-        is_text_key = field.name in self.layout.partition_by and field.dataType == StringType()
-        return f"coalesce({quoted}, '') AS {quoted}" if is_text_key else quoted
+def _numbers_of(folder: str) -> dict[str, int]:
+    """A partition folder's version, and its period and bucket if it has them."""
+    return {name: int(number) for name, number in re.findall(r"(?:\A|/)(table_\w+)=(-?\d+)", folder)}

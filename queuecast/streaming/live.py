@@ -2,7 +2,7 @@
 
 A reading may come a year late, be sent twice, or lower a wait that was already counted, and it must
 still be counted exactly once. A watermark would drop such rows, and stream state without one would
-grow for ever. So each summary keeps its readings in a table of its own, partitioned by day and bucket
+grow for ever. So each summary keeps its readings in a table of its own, partitioned by time and bucket
 of entities, and a batch recomputes only the summary rows that it touches.
 
 Tables that the nightly run renews are passed as functions, and are read again for every batch.
@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queuecast.functions.localtime import MINUTE, elapsed, nearest_slot, utc_date
 from queuecast.operators import accuracy, crowds
@@ -28,12 +29,16 @@ from queuecast.operators.observations import (
 )
 from queuecast.plans.warehouse import Warehouse, in_parallel
 from queuecast.schemas import ENTITY_DAY, MIDDAY_AVERAGE, MODEL_SLOT, PRIORITY, SERIES, SOLD_OUT
+from queuecast.sources.workspace import materialize
 from queuecast.streaming.jobs import StreamJob
 
 # Sold-out readings at most this far apart belong to one episode.
 EPISODE_GAP_MINUTES = 60
 
 _READING = [*OBSERVATION_KEY, "observed_wait_time"]
+_GAP = EPISODE_GAP_MINUTES * MINUTE
+_ENTITY_PERIOD = ["entity_code", "period"]
+_EPISODE_COLUMNS = "entity_code string, started_at timestamp, ended_at timestamp, n_readings long, utc_date date"
 
 
 def _summary_job(
@@ -53,8 +58,8 @@ def _summary_job(
             affected = batch.unionByName(skew_join(earlier, touched, list(keys), "left_semi"))
         in_parallel(
             batch.sparkSession,
-            lambda: readings.append(batch.distinct()),
-            lambda: summary.upsert(summarise(affected), touched),
+            lambda: readings.append(batch.distinct(), layout=readings.layout.sized_for(batch)),
+            lambda: summary.upsert(summarise(affected), touched, like=touched),
         )
 
     return StreamJob(name, warehouse, rows, update)
@@ -118,10 +123,11 @@ def sellout_episodes(arrivals: DataFrame, profiles: DataFrame, warehouse: Wareho
     """Keep the stretches during which priority queues report sold out current in ``sellout_episodes``.
 
     Readings within one period as long as the gap always share an episode, so they are first reduced to
-    one row per period. An entity's episodes are then found among at most 24 rows a day.
+    one row per period. An entity's episodes are then found among at most 24 rows a day. A batch can change only
+    the episodes that reach one of its periods or a neighbouring one, so only those are put together again.
+    An episode is filed under the ``utc_date`` of its end.
     """
-    period = F.floor(F.unix_micros("observed_at") / (EPISODE_GAP_MINUTES * MINUTE))
-    keys = ["entity_code", "period", "utc_date"]
+    period, keys = _period_of("observed_at"), ["entity_code", "period", "utc_date"]
     rows = (
         valid_readings(arrivals, profiles)
         .where((F.col("wait_time_type") == PRIORITY) & (F.col("observed_wait_time") == SOLD_OUT))
@@ -136,13 +142,31 @@ def sellout_episodes(arrivals: DataFrame, profiles: DataFrame, warehouse: Wareho
 
     def write(batch: DataFrame) -> None:
         per_period.write_batch(batch)
-        touched = batch.select("entity_code").distinct()
-        periods = warehouse["sold_out_hours"].read_partitions_of(touched).join(touched, "entity_code", "left_semi")
-        warehouse["sellout_episodes"].upsert(_join_into_episodes(periods), touched)
+        table, touched = warehouse["sellout_episodes"], batch.select(_ENTITY_PERIOD).distinct()
+        stored = table.read_partitions_of(touched, StructType.fromDDL(_EPISODE_COLUMNS))
+        reopened = materialize(_periods_of_episodes_beside(stored, touched), "reopened-episodes")
+        wanted = reopened.select(_ENTITY_PERIOD).union(touched)
+        wanted = wanted.withColumn("utc_date", utc_date(F.timestamp_micros(F.col("period") * _GAP)))
+        periods = warehouse["sold_out_hours"].read_partitions_of(wanted).join(wanted, keys, "left_semi")
+        replaced = reopened.select("entity_code", "started_at", "utc_date").distinct()
+        table.upsert(_join_into_episodes(periods), replaced, like=wanted)
 
     return StreamJob("sellout_episodes", warehouse, rows, write)
 
 
+def _period_of(instant: str) -> Column:
+    return F.floor(F.unix_micros(instant) / _GAP)
+
+
+def _periods_of_episodes_beside(episodes: DataFrame, touched: DataFrame) -> DataFrame:
+    """A row per ``period`` of each episode that has a period in or next to the ``touched`` ones."""
+    periods = F.explode(F.sequence(_period_of("started_at"), _period_of("ended_at")))
+    beside = touched.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
+    earliest = F.timestamp_micros(F.lit(beside.agg(F.min("period")).first()[0]).cast("long") * _GAP)
+    recent = episodes.where(F.col("utc_date") >= utc_date(earliest)).withColumn("period", periods)
+    return recent.join(beside, _ENTITY_PERIOD, "left_semi").drop("period").distinct().withColumn("period", periods)
+
+
 def _join_into_episodes(periods: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("entity_code").orderBy("started_at")
     starts_anew = elapsed(F.lag("ended_at").over(in_order), "started_at", MINUTE) > EPISODE_GAP_MINUTES
@@ -156,4 +180,5 @@ def _join_into_episodes(periods: DataFrame) -> DataFrame:
             F.sum("n_readings").alias("n_readings"),
         )
         .drop("episode")
+        .withColumn("utc_date", utc_date("ended_at"))
     )

@@ -78,6 +78,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextlib.contextmanager
+def unreadable(folder: str | Path, *patterns: str) -> Iterator[None]:
+    """Damage on purpose the data files in the subfolders that match, so that a job which opens one of them fails."""
+    matches = [list(Path(folder).glob(f"{pattern}/**/part-*")) for pattern in patterns]
+    assert all(matches), f"no files for some of {patterns}"
+    contents = {file: file.read_bytes() for files in matches for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def run_sql(sql: str, folder: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the input tables in ``folder`` and any named tables, which take their place."""
     with duckdb.connect() as connection:

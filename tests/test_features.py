@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from queuecast.functions.parsing import zoned_instant
 from queuecast.operators.columns import order_by_role, plain_names
 from queuecast.operators.encoding import encode, fit_encoders
+from queuecast.plans.feature_history import FeatureHistory
 from queuecast.plans.inputs import Inputs
-from queuecast.plans.state import extend_history
 from queuecast.schemas import MODEL_SLOT
 from tests.support import assert_same_rows, day, instant, rows_of
 
@@ -47,8 +47,8 @@ def test_history_keeps_what_it_has_and_gains_only_new_rows(spark, world, warehou
     stored = earlier.rows().withColumn("note", F.lit("kept"))
     history = warehouse["history"].replace(stored)
 
-    extend_history(warehouse, tonight)
-    extend_history(warehouse, tonight)
+    FeatureHistory(warehouse).extend(tonight)
+    FeatureHistory(warehouse).extend(tonight)
 
     key = F.struct(*MODEL_SLOT, "target").alias("key")
     added = tonight.rows().select("*", key).join(stored.select(key), "key", "left_anti").drop("key")

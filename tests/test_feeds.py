@@ -6,15 +6,18 @@ import random
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from queuecast.plans import dimensions, refresh
 from queuecast.plans.inputs import Inputs
 from queuecast.sources import exports, feeds
+from queuecast.sources import landing as landing_files
 from queuecast.sources.files import write_text_files
 from queuecast.sources.landing import FeedFiles
 from queuecast.sources.published import PublishedTable
 from queuecast.sources.strict_csv import field, read_csv_files
+from queuecast.sources.workspace import materialize
 from tests.small_world import WAIT_HEADER, small_world
 from tests.support import day, land, rows_of
 
@@ -87,6 +90,34 @@ def test_a_file_that_cannot_be_read_or_decoded_is_quarantined_by_itself(spark, t
     assert ("waits/gone.csv", "unreadable") in rows_of(warehouse["wait_quarantine"].read(), "file_path", "reason")
 
 
+def test_a_read_that_fails_for_a_moment_is_tried_again(tmp_path, monkeypatch):
+    text = f"{WAIT_HEADER}\nAA2,2025-11-11T12:00:00Z,5,"
+    monkeypatch.setattr(landing_files.time, "sleep", lambda _: land(tmp_path, {"late.csv": text}))
+    wanted = pa.record_batch({"file_path": ["late.csv"], "split": [0]})
+    (lines,) = landing_files._read_splits(iter([wanted]), f"file:{tmp_path}", 1000)
+    assert lines["line"].to_pylist() == text.split("\n")
+
+
+def test_an_unreadable_entity_file_is_quarantined_and_keeps_its_entities(landing, warehouse, monkeypatch):
+    before = warehouse.publish("dim_entity", dimensions.build_entity_dimension(landing, warehouse))
+    lost, listed = before.where("code = 'BB1'").first().file_path, feeds.ENTITIES.files(warehouse.spark, landing)
+    monkeypatch.setattr(FeedFiles, "find", lambda *_: listed)
+    Path(landing, lost).unlink()
+    after = dimensions.build_entity_dimension(landing, warehouse)
+    assert rows_of(after) == rows_of(before)
+    assert (lost, "unreadable") in rows_of(warehouse["entity_quarantine"].read(), "file_path", "reason")
+
+
+def test_a_deep_folder_tree_is_listed_by_several_tasks(spark, tmp_path):
+    names = [f"waits/2025/{month}/{date}/a.csv" for month in range(4) for date in range(6)]
+    levels = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(landing_files, "materialize", lambda *given: levels.append(materialize(*given)) or levels[-1])
+        found = feeds.WAITS.files(spark, land(tmp_path, dict.fromkeys(names, "")))
+    assert rows_of(found.listing, "file_path") == [(name,) for name in names]
+    assert [level.count() for level in levels[:-1]] == [1, 4, 24, 24] and len(levels[3].inputFiles()) > 1
+
+
 def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path):
     chance = random.Random(1)
     records = [(str(n), "".join(chance.choices('a,"é ', k=chance.randint(1, 30)))) for n in range(1, 2001)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from queuecast.operators.features import with_minutes_to_close
 from queuecast.plans.history import forecast_from_history, restate_hours
+from queuecast.plans.hours_revisions import record_hours, with_recorded_hours
 from queuecast.schemas import MODEL_SLOT, PARK_HOURS, PREDICTORS
 from queuecast.sources.workspace import materialize
 from tests.support import assert_same_rows, day, land, rows_of
@@ -44,7 +45,7 @@ def test_added_predictors_are_learned_scored_with_and_kept_in_the_log(world, his
     assert rows_of(noon, "pred_mins_to_close") == [(540,)]
 
 
-def test_landed_hours_replace_borrowed_ones_and_leave_other_series_alone(world, history, warehouse, tmp_path):
+def test_landed_hours_replace_borrowed_ones_and_leave_other_months_alone(world, history, warehouse, tmp_path):
     files = {
         "park_hours/b.csv": [hours_row("aa", "2026-01-05", "10:00:30", "20:00:00", "-05:00")],
         "park_hours/a.csv": [
@@ -72,5 +73,19 @@ def test_landed_hours_replace_borrowed_ones_and_leave_other_series_alone(world,
     assert set(rows_of(changed.where("id_entity_code = 'CC1'"), "old_source")) == {(None,)}
 
     assert restate_hours(world, landing, warehouse).isEmpty()
-    versions = warehouse["history"].read_versioned().select("meta_park_code", "table_version").distinct()
-    assert rows_of(versions) == [("AA", 2), ("BB", 1), ("CC", 2)]
+    rewritten = warehouse["history"].read_since(1).select(F.trunc("id_park_day_id", "month")).distinct()
+    assert rows_of(rewritten) == rows_of(changed.select(F.trunc("id_park_day_id", "month")).distinct())
+    assert warehouse["history"].version() == 2 and history.count() > warehouse["history"].read_since(1).count()
+
+
+def test_a_revision_is_logged_once_and_resending_it_undoes_no_later_one(world, warehouse):
+    def opening_hour_after(source, opens):
+        rows = [(1, *hours_row("aa", "2025-11-11", f"{opens:02}:00:00", "21:00:00", "-05:00"))]
+        record_hours(world.spark.createDataFrame(rows, PARK_HOURS), source, warehouse)
+        revised = with_recorded_hours(world, warehouse).published_hours
+        assert revised.count() == world.published_hours.count()
+        return revised.where("park_code = 'AA' AND park_date = '2025-11-11'").first().opening_hour
+
+    sent = [("feed", 10), ("desk", 11), ("feed", 10), ("feed", 8), ("feed", 10)]
+    assert [opening_hour_after(*each) for each in sent] == [10, 11, 11, 8, 10]
+    assert warehouse["hours_revisions"].read().count() == 4

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from queuecast.plans.inputs import Inputs
+from queuecast.plans.state import insert_new_rows
 from queuecast.queries import DEFAULT_CLOCK
-from queuecast.sources import published
+from queuecast.sources import layout
 from queuecast.sources.filesystem import Folder
-from queuecast.sources.published import ConcurrentWriteError, Layout, PublishedTable
+from queuecast.sources.layout import Layout
+from queuecast.sources.published import ConcurrentWriteError, PublishedTable
 from queuecast.sources.tables import MissingColumnsError
 from queuecast.sources.workspace import CHECKPOINT_SETTING, new_folder
-from tests.support import rows_of
+from tests.support import rows_of, unreadable
 
 
 @pytest.fixture
@@ -26,7 +28,11 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return PublishedTable(spark, str(tmp_path / "a table"), Layout(["key"], order_by=["-value"]))
+    return PublishedTable(spark, str(tmp_path / "a table"), Layout(bucket_of="key", order_by=["key", "-value"]))
+
+
+def folders_of(rows):
+    return {"/".join(path.split("table_version=")[1].split("/")[1:-1]) for path in rows.inputFiles()}
 
 
 def test_an_absent_table_is_a_first_run_or_an_error(table, rows):
@@ -37,7 +43,7 @@ def test_an_absent_table_is_a_first_run_or_an_error(table, rows):
 
 def test_odd_keys_and_empty_tables_read_back_exactly(table, rows):
     odd = [("", 1), ("007", 2), ("a/b=c*", 3), ("x ", None)]
-    assert rows_of(table.replace(rows(*odd)).replace_partitions(rows(odd[1])).read()) == odd
+    assert rows_of(table.replace(rows(*odd)).upsert(rows(odd[1]), rows(odd[1]).select("key")).read()) == odd
     assert table.replace(rows()).read().dtypes == [("key", "string"), ("value", "int")]
 
 
@@ -83,42 +89,75 @@ def test_of_claims_that_all_found_the_name_free_one_succeeds(spark, tmp_path, mo
     assert [Folder(spark, str(tmp_path)).claim("claims/1", name) for name in "abc"] == [True, False, False]
 
 
-def test_partitions_are_replaced_appended_to_and_emptied_one_by_one(table, rows):
+def test_an_insert_that_is_overtaken_starts_again_from_what_the_other_wrote(spark, table, rows, monkeypatch):
+    save, rival = DataFrameWriter.save, PublishedTable(spark, table.folder.uri, table.layout)
+
+    def save_while_another_job_inserts(*arguments, **options):
+        monkeypatch.undo()
+        save(*arguments, **options)
+        insert_new_rows(rival, rows(("a", 1), ("b", 2)))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_while_another_job_inserts)
+    insert_new_rows(table, rows(("b", 2), ("c", 3)))
+    assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_keys_are_replaced_appended_to_and_emptied_one_by_one(table, rows):
     snapshot = table.replace(rows(("a", 1), ("b", 1), ("c", 1))).read()
     table.append(rows(("a", 2), ("b", 2)))
-    table.replace_partitions(rows(("a", 3)), emptied=rows(("c", None)))
+    table.upsert(rows(("a", 3)), rows(("a", None), ("c", None)).select("key"))
     table.append(rows(("a", 4)))
-
-    expected = [("a", 3), ("a", 4), ("b", 1), ("b", 2)]
-    assert rows_of(table.read()) == expected
+    assert rows_of(table.read()) == [("a", 3), ("a", 4), ("b", 1), ("b", 2)]
     assert rows_of(snapshot) == [("a", 1), ("b", 1), ("c", 1)]
-    assert rows_of(table.compact().read()) == expected
-    assert all("table_version=000000005" in path for path in table.read().inputFiles())
 
 
-def test_an_upsert_rewrites_only_the_months_in_scope(spark, tmp_path, rows):
-    table = PublishedTable(spark, str(tmp_path), Layout(month_of="key"))
-    table.replace(rows(("2025-01-01", 1), ("2025-02-01", 1), ("2025-02-02", 1), (None, 1)))
+def test_compaction_keeps_the_version_of_the_table_and_of_each_row(table, rows):
+    table.replace(rows(("a", 1))).append(rows(("b", 2)), "second").compact().compact()
+    assert (table.version(), table.base_version(), table.last_label()) == (2, 1, "second")
+    assert len(table.read().inputFiles()) == 1 and table.read_since(2).isEmpty()
+    table.append(rows(("c", 3)))
+    assert rows_of(table.read_versioned()) == [("a", 1, 1), ("b", 2, 2), ("c", 3, 5)]
+    assert rows_of(table.read_since(1)) == [("b", 2), ("c", 3)]
+
+
+def test_an_upsert_rewrites_only_the_folders_that_hold_a_row_in_scope(spark, tmp_path, rows):
+    table = PublishedTable(spark, str(tmp_path), Layout(dated_by="key"))
+    table.replace(rows(("2025-01-01", 1), ("2025-02-01", 1), ("2025-02-02", 1), ("2025-03-02", 1), (None, 1)))
     change = rows(("2025-02-02", 2), ("2025-03-01", 2))
-    assert rows_of(table.upsert(change, change.select("key")).read_versioned()) == [
+    with unreadable(tmp_path, "*/table_period=202501", "*/table_period=0"):
+        table.upsert(change, change.select("key"))
+    assert rows_of(table.read_versioned()) == [
         (None, 1, 1),
         ("2025-01-01", 1, 1),
         ("2025-02-01", 1, 2),
         ("2025-02-02", 2, 2),
         ("2025-03-01", 2, 2),
+        ("2025-03-02", 1, 1),
     ]
 
 
-def test_few_partitions_are_read_without_opening_others_and_many_by_a_join(table, rows, tmp_path, monkeypatch):
-    wanted = [("", 1), ("a", 1)]
-    table.replace(rows(*wanted, ("b", 1)))
-    with monkeypatch.context() as patch:
-        patch.setattr(published, "LISTED_PARTITIONS", 1)
-        assert rows_of(table.read_partitions_of(rows(*wanted))) == wanted
-
-    # Damaged on purpose: opening this file would fail the read.
-    next(tmp_path.rglob("key=b/part-*")).write_bytes(b"not parquet")
-    assert rows_of(table.read_partitions_of(rows(*wanted))) == wanted
+def test_folders_follow_the_size_up_to_a_bound_and_one_key_is_read_from_one_per_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_BUCKETS", 16)
+    table = PublishedTable(spark, str(tmp_path), Layout(bucket_of="key", rows_per_bucket=100, order_by=["key"]))
+    for version, (n_keys, n_folders) in enumerate([(50, 1), (350, 4), (20_000, 16)]):
+        table.append(spark.range(n_keys).selectExpr("string(id) AS key"))
+        assert len(folders_of(table.read_since(version))) == n_folders
+    nearby = table.read_partitions_of(spark.range(7, 8).selectExpr("string(id) AS key"))
+    assert len(nearby.inputFiles()) == nearby.where("key = '7'").count() == 3
+
+
+def test_a_busy_day_has_folders_of_its_own_and_quiet_days_share_their_months(spark, tmp_path):
+    daily = Layout(dated_by="date", busy_day_rows=100, bucket_of="id", rows_per_bucket=150)
+    dated = spark.range(240).selectExpr("id", "DATE '2025-11-11' - int(greatest(id - 199, 0)) AS date")
+    table = PublishedTable(spark, str(tmp_path), daily).replace(dated)
+    assert {name.replace("table_", "") for name in folders_of(table.read())} == {
+        "period=202510/bucket=1",
+        "period=202511/bucket=1",
+        "period=20251111/bucket=2",
+        "period=20251111/bucket=3",
+    }
+    for wanted in (dated.where("id = 5"), dated.where("id = 205")):
+        assert set(rows_of(wanted)) < set(rows_of(table.read_partitions_of(wanted))) < set(rows_of(dated))
 
 
 def test_files_hold_their_rows_in_the_declared_order(table, rows, tmp_path):

@@ -5,14 +5,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from queuecast.operators.entities import latest_observations
+from queuecast.plans.refresh import refresh_facts
 from queuecast.queries.definitions import SQL_FOLDER, load_definitions
 from queuecast.schemas import INPUT_TABLES
 from queuecast.streaming import ingest, live
 from queuecast.streaming.jobs import StreamJob, read_deliveries
-from tests.small_world import small_world, write_table
-from tests.support import assert_same_rows, day, instant, rows_of, run_sql
+from tests.small_world import WAIT_HEADER, small_world, write_table
+from tests.support import assert_same_rows, day, instant, land, rows_of, run_sql
 
 DEFINITIONS = load_definitions(SQL_FOLDER)
 
@@ -56,9 +58,10 @@ def test_readings_are_inserted_and_quarantined_exactly_once(run_with_a_crash, wo
 
 
 def test_latest_observations_only_move_forward(run_with_a_crash, world, warehouse):
-    warehouse["latest_observations"].replace(latest_observations(world.facts, world.parks))
+    warehouse["latest_observations"].replace(latest_observations(world.facts, world.parks), "7")
     report = run_with_a_crash(lambda arrivals: ingest.latest_observations(arrivals, world.parks, warehouse))
     assert_equals_definition(report, "stream_latest_observations", world)
+    assert warehouse["latest_observations"].last_label() == "7"
 
 
 def test_enriched_readings_are_stored_once(run_with_a_crash, world, warehouse):
@@ -96,7 +99,7 @@ def test_late_readings_extend_and_unite_episodes(run_with_a_crash, world, wareho
     assert_equals_definition(episodes, "stream_sellout_episodes", world)
 
 
-def test_a_running_stream_takes_the_next_nights_scores_and_leaves_other_years_alone(spark, tmp_path, warehouse):
+def test_a_running_stream_takes_the_next_nights_scores_and_leaves_other_months_alone(spark, tmp_path, warehouse):
     def deliver(name, wait, *dates):
         rows = [("AA1", day(date), "AA", instant(f"{date}T17:00:00Z"), "POSTED", wait, "model") for date in dates]
         write_table(tmp_path / name, "model_scores", rows)
@@ -119,11 +122,40 @@ def test_a_running_stream_takes_the_next_nights_scores_and_leaves_other_years_al
     ]
 
 
-def test_a_one_row_batch_rewrites_only_its_day_and_bucket(world, warehouse):
-    job = live.slot_averages(world.facts.where("observed_at LIKE '2025-11-1%'"), world.profiles, warehouse)
+def test_a_one_row_batch_rewrites_only_the_folder_of_its_slot(world, warehouse):
+    job = live.slot_averages(world.facts.where("observed_at LIKE '2025-1%'"), world.profiles, warehouse)
     job.write_batch(job.rows)
     before = set(warehouse["live_slots"].read().inputFiles())
     job.write_batch(job.rows.where("observed_wait_time = 1500"))
     after = set(warehouse["live_slots"].read().inputFiles())
     assert len(before - after) == len(after - before) == 1
-    assert any("table_day=2025-11-10" in path for path in before & after)
+    assert any("table_period=202510" in path for path in before & after)
+
+
+def test_a_days_batch_leaves_older_episode_files_alone(world, warehouse):
+    job, episodes = live.sellout_episodes(world.facts, world.profiles, warehouse), warehouse["sellout_episodes"]
+    job.write_batch(job.rows)
+    before = episodes.read()
+    job.write_batch(job.rows.where("utc_date = '2025-11-10'"))
+    assert rows_of(episodes.read()) == rows_of(before)
+    (rewritten,) = set(before.inputFiles()) - set(episodes.read().inputFiles())
+    assert "table_period=202511" in rewritten and len(before.inputFiles()) > 5
+
+
+def test_a_stream_survives_a_refresh_that_commits_during_its_batch(world, warehouse, tmp_path, monkeypatch):
+    # Made up: one reading that the stream also brings, and one that it does not.
+    lines = [WAIT_HEADER, "AA2,2025-11-11T12:00:00-05:00,30,POSTED", "AA2,2025-11-11T13:00:00Z,7,POSTED"]
+    landing, save = land(tmp_path / "landing", {"waits/a.csv": "\n".join(lines)}), DataFrameWriter.save
+
+    def save_and_refresh(writer, path, **options):
+        save(writer, path, **options)
+        if "wait_facts" in path:
+            monkeypatch.undo()
+            refresh_facts(landing, world.parks, warehouse)
+
+    warehouse["wait_facts"].replace(world.facts)
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_refresh)
+    arrivals = read_deliveries(world.spark, world.path("wait_arrivals"), INPUT_TABLES["wait_arrivals"])
+    added = ingest.fact_ingest(arrivals, warehouse).catch_up().exceptAll(world.facts)
+    assert added.where("observed_at = '2025-11-11T13:00:00Z'").count() == 1
+    assert_equals_definition(added.where("observed_at != '2025-11-11T13:00:00Z'"), "stream_fact_ingest", world)
