@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A small shuffle often feeds many output folders, which a single task would write one after the other.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A table of a few years has a folder per month, which is listed sooner than a job to list them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows plan building severalfold.
