@@ -46,15 +46,15 @@ class LicenseSettings:
 
     The stretch may be ``stretch`` times as long as the template. Bands are sized so that even the weakest such match
     fails to be retrieved with a probability of ``miss_probability`` at most. Shingles have three words because
-    the shortest notices have no more. Every task holds the whole index, so templates of more than
-    ``max_template_characters`` in all are refused; raise it where executors have the memory.
+    the shortest notices have no more. Every worker holds the whole index, at about 22 bytes a character, so templates
+    of more than ``max_template_characters`` in all are refused; raise it where executors have the memory.
     """
 
     shingle_words: int = 3
     min_containment: float = 0.8
     stretch: float = 1.25
     miss_probability: float = 1e-5
-    max_template_characters: int = 64_000_000
+    max_template_characters: int = 8_000_000
 
 
 def scan_licenses(
