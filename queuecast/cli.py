@@ -114,8 +114,8 @@ def _stream_job(
 
 
 def _compact(_inputs: Inputs, warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Rewrite a table that has had many appends as one version."""
-    warehouse[options.table].compact()
+    """Gather the folders of a table's months that have had several writes. Streams may keep running."""
+    warehouse[options.table].compact(options.min_writes)
 
 
 def _now() -> RunClock:
@@ -141,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     commands[_stream].add_argument("--deliveries", required=True, help="folder in which Parquet deliveries appear")
     commands[_stream].add_argument("--every", help="polling interval such as '1 minute'; default: catch up and stop")
     commands[_compact].add_argument("table")
+    commands[_compact].add_argument("--min-writes", type=int, default=2, help="leave months with fewer writes alone")
     return parser
 
 

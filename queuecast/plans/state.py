@@ -23,7 +23,7 @@ def insert_new_rows(table: PublishedTable, rows: DataFrame) -> None:
 
     def insert() -> None:
         nearby = table.read_partitions_of(rows, rows.schema)
-        table.append(rows_not_in(rows, narrow_to(nearby, rows) if table.exists() else nearby))
+        table.append_new(rows_not_in(rows, narrow_to(nearby, rows) if table.exists() else nearby))
 
     retry_on_conflict(insert)
 

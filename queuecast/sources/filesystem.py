@@ -74,6 +74,11 @@ class Folder:
             self._fs.rename(self._child(draft), self._child(name))
         return self.exists(f"{name}/{file_name}")
 
+    def move(self, name: str, into: str) -> None:
+        """Move an entry into another subfolder that exists."""
+        if not self._fs.rename(self._child(name), self._child(f"{into}/{name.rpartition('/')[2]}")):
+            raise OSError(f"{self.uri}/{name} could not be moved into {into}")
+
     def _draft_beside(self, name: str) -> str:
         return f"{name.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
 

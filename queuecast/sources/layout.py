@@ -71,7 +71,7 @@ class Layout:
             return self
         total, sizes = F.sum(STANDS_FOR) if STANDS_FOR in rows.columns else F.count("*"), Counter()
         for period, n_rows in rows.groupBy(self._period(rows, F.lit(True))).agg(total).collect():
-            is_quiet_day = self.busy_day_rows and n_rows < self.busy_day_rows and period % 100 != _OPEN_DAY
+            is_quiet_day = self.busy_day_rows and n_rows < self.busy_day_rows and not is_open_period(period)
             sizes[period // 100 if is_quiet_day else period] += n_rows
         return replace(self, sizes=dict(sizes))
 
@@ -156,6 +156,11 @@ class Layout:
         return F.coalesce(F.year(date) % 10_000 * 10_000 + F.month(date) * 100 + day, F.lit(_UNDATED))
 
 
+def is_open_period(period: int) -> bool:
+    """Whether a period holds rows that are expected to be replaced."""
+    return period % 100 == _OPEN_DAY
+
+
 def _power_of_two(n_rows: int, rows_each: int) -> int:
     """The least power of two of shares that hold so many rows."""
     return 1 << (max(n_rows - 1, 0) // rows_each).bit_length()

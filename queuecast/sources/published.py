@@ -6,7 +6,8 @@ therefore leaves the earlier state readable, a job may replace the table it is r
 ever deleted.
 
 Commits are numbered, and a write claims the number after that of the state it started from. Of two
-overlapping writes one is therefore refused, on any file system that renames folders atomically.
+overlapping writes one is therefore refused, on any file system that renames folders atomically. Inserts
+and compactions are refused only if they really clash, so a frequent stream cannot starve a long one.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import random
 import re
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
 from typing import NamedTuple, TypeVar
 
@@ -24,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from queuecast.operators.distribution import lookup
+from queuecast.operators.distribution import lookup, narrow_to
 from queuecast.sources.filesystem import Folder, escape_glob
-from queuecast.sources.layout import Layout
+from queuecast.sources.layout import PERIOD, Layout, is_open_period
 from queuecast.sources.tables import ZONED_TEXT_FORMAT, empty_table
 
 VERSION = "table_version"
@@ -68,6 +70,13 @@ class _State(NamedTuple):
     folders: list[str]
     base: int = 0
 
+    def without(self, folders: list[str]) -> _State:
+        return self._replace(folders=sorted(set(self.folders) - set(folders)))
+
+    def extended(self, schema: StructType, version: int, folders: list[str]) -> _State:
+        widened = StructType([*schema, *(field for field in self.schema if field.name not in schema.names)])
+        return _State(self.number, widened, [*self.folders, *folders], self.base or version)
+
 
 class Part(NamedTuple):
     """All ``rows`` of some of a table's folders, and the ``rest`` of the table."""
@@ -99,7 +108,7 @@ class PublishedTable:
 
     def version(self) -> int:
         """The number of the latest complete write, 0 before the first."""
-        return int(self._latest_marker().partition("-")[0] or 0)
+        return self._version_of(self._latest_commit())
 
     def base_version(self) -> int:
         """The version that last wrote the table as a whole. What was derived from earlier ones is void."""
@@ -118,18 +127,17 @@ class PublishedTable:
         """The current rows; later writes do not change the result. Fails if there is no table."""
         return self.read_versioned().drop(VERSION)
 
-    def read_versioned(self, since: int = 0) -> DataFrame:
-        """The current rows that versions after ``since`` wrote, each with that ``table_version``."""
-        state = self._state_to_read()
-        rows = self._scan(state, [folder for folder in state.folders if _numbers_of(folder)[VERSION] > since])
-        if _ROW_VERSION in rows.columns:
-            rows = rows.where(F.isnull(_ROW_VERSION) | (F.col(_ROW_VERSION) > since))
-            rows = rows.withColumn(VERSION, F.coalesce(_ROW_VERSION, VERSION))
-        return rows.drop(_ROW_VERSION, *self.layout.derived_columns)
+    def read_versioned(self, since: int = 0, up_to: int | None = None) -> DataFrame:
+        """The current rows that versions after ``since`` wrote, each with that ``table_version``.
+
+        A reader that must see each row once passes the version that it will record as covered as ``up_to``.
+        """
+        rows = self._written_since(self._state_to_read(), since)
+        return rows if up_to is None else rows.where(F.col(VERSION) <= up_to)
 
-    def read_since(self, version: int) -> DataFrame:
+    def read_since(self, version: int, up_to: int | None = None) -> DataFrame:
         """The current rows that later versions wrote. No earlier folder is opened."""
-        return self.read_versioned(version).drop(VERSION)
+        return self.read_versioned(version, up_to).drop(VERSION)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or none on a first run."""
@@ -148,7 +156,7 @@ class PublishedTable:
             located = self._scan(state, folders).select(*scope.columns, *places).distinct()
             holding = set(lookup(located, scope, scope.columns, "left_semi").select(places).distinct().collect())
             folders = [folder for folder in folders if tuple(_numbers_of(folder).values()) in holding]
-        return Part(self._rows(state, folders), state._replace(folders=sorted(set(state.folders) - set(folders))))
+        return Part(self._rows(state, folders), state.without(folders))
 
     def replace(
         self, rows: DataFrame, label: str = "", clustered: bool = False, layout: Layout | None = None
@@ -162,6 +170,23 @@ class PublishedTable:
         """Add rows without rewriting any. A column that only one side has is null on the other."""
         return self._add(self._starting_state(), rows, label, clustered, layout)
 
+    def append_new(self, rows: DataFrame) -> PublishedTable:
+        """Add rows that an insert-only table lacked when it was last read.
+
+        If other jobs commit first, only what they wrote is compared with the finished files. Unless a row is in both,
+        those files are committed after them, under a later version so that no reader of changes passes over them.
+        """
+        state = self._starting_state()
+        version, folders = self._write(rows, False, None)
+        for _ in range(COMMIT_ATTEMPTS):
+            latest = self._current_state()
+            if latest.number == state.number or latest.base != state.base:
+                break
+            if self._share_a_row(_State(0, rows.schema, folders), latest, self._version_of(state.number)):
+                break
+            state, (version, folders) = latest, self._renumber(version)
+        return self._commit(state.extended(rows.schema, version, folders), f"{version:0{_DIGITS}d}-")
+
     def replace_part(
         self, part: Part, rows: DataFrame, label: str = "", clustered: bool = False, layout: Layout | None = None
     ) -> PublishedTable:
@@ -180,15 +205,24 @@ class PublishedTable:
         layout = self.layout.sized_for(part.rows.unionByName(rows if like is None else like, allowMissingColumns=True))
         return self.replace_part(part, rows.unionByName(kept, allowMissingColumns=True), label, layout=layout)
 
-    def compact(self) -> PublishedTable:
-        """Rewrite the table into few folders. Its version, its label and the version of each row stay as they are."""
+    def compact(self, min_writes: int = 1) -> PublishedTable:
+        """Rewrite into few folders each period that ``min_writes`` writes have a share in, unless it is still open.
+
+        The table's version, its label and the version of each row stay as they are. Other jobs may write meanwhile;
+        the compaction starts again only if they replace a folder that it has read.
+        """
 
         def rewrite() -> PublishedTable:
-            rows = self.read_versioned().withColumnRenamed(VERSION, _ROW_VERSION)
-            state = self._starting_state()
-            _, folders = self._write(rows, False, None)
+            state, self._last_read = self._state_to_read(), None
+            if not (scattered := _scattered(state.folders, min_writes)):
+                return self
+            rows = self._written_since(state._replace(folders=scattered), 0).withColumnRenamed(VERSION, _ROW_VERSION)
+            version, folders = self._write(rows, False, None)
+            latest = self._current_state()
+            if set(scattered) <= set(latest.folders):
+                state = latest
             marker = self._marker_of(state.number).rpartition("/")[2]
-            return self._commit(state._replace(schema=rows.schema, folders=folders), marker)
+            return self._commit(state.without(scattered).extended(rows.schema, version, folders), marker)
 
         return retry_on_conflict(rewrite)
 
@@ -198,6 +232,9 @@ class PublishedTable:
     def _marker_of(self, number: int) -> str:
         return next(self.folder.glob(f"_commits/{number:0{_DIGITS}d}/[0-9]*"), "")
 
+    def _version_of(self, number: int) -> int:
+        return int(self._marker_of(number).rpartition("/")[2].partition("-")[0] or 0)
+
     def _latest_marker(self) -> str:
         """The name ``<version>-<label>`` of the latest commit's marker; empty if there is none."""
         return self._marker_of(self._latest_commit()).rpartition("/")[2]
@@ -223,25 +260,42 @@ class PublishedTable:
 
     def _add(self, kept: _State, rows: DataFrame, label: str, clustered: bool, layout: Layout | None) -> PublishedTable:
         version, folders = self._write(rows, clustered, layout)
-        schema = StructType([*rows.schema, *(field for field in kept.schema if field.name not in rows.columns)])
-        state = _State(kept.number, schema, [*kept.folders, *folders], kept.base or version)
-        return self._commit(state, f"{version:0{_DIGITS}d}-{label}")
+        return self._commit(kept.extended(rows.schema, version, folders), f"{version:0{_DIGITS}d}-{label}")
 
     def _write(self, rows: DataFrame, clustered: bool, layout: Layout | None) -> tuple[int, list[str]]:
-        """Write under a version after every earlier attempt, finished or not. Returns it and its partition folders."""
+        """Write under a new version. Returns it and its partition folders."""
         self._last_read, layout = None, layout or self.layout.sized_for(rows)
-        version = 1 + next((int(name.partition("=")[2]) for name in self.folder.glob(f"{VERSION}=*")), 0)
-        name = f"{VERSION}={version:0{_DIGITS}d}"
-        if not self.folder.claim(name, f"_writer-{uuid.uuid4().hex}"):
-            raise ConcurrentWriteError(f"another job has just begun to write to {self.folder.uri}")
+        version = retry_on_conflict(self._claim_version)
         layout.arrange(rows, clustered).write.save(
-            f"{self.folder.uri}/{name}",
+            f"{self.folder.uri}/{_folder_of(version)}",
             format=layout.file_format,
             mode="append",
             partitionBy=layout.folder_columns or None,
             **_FORMAT_OPTIONS[layout.file_format],
         )
-        return version, list(self.folder.glob("/".join([name, *(f"{key}=*" for key in layout.folder_columns)])))
+        return version, self._partitions_of(version)
+
+    def _claim_version(self) -> int:
+        """A version after every earlier attempt, finished or not."""
+        version = 1 + next((int(name.partition("=")[2]) for name in self.folder.glob(f"{VERSION}=*")), 0)
+        if not self.folder.claim(_folder_of(version), f"_writer-{uuid.uuid4().hex}"):
+            raise ConcurrentWriteError(f"another job has just begun to write to {self.folder.uri}")
+        return version
+
+    def _renumber(self, uncommitted: int) -> tuple[int, list[str]]:
+        """Move what :meth:`_write` has just written to a new version."""
+        version = retry_on_conflict(self._claim_version)
+        for name in self.folder.glob(f"{_folder_of(uncommitted)}/[^_.]*"):
+            self.folder.move(name, _folder_of(version))
+        return version, self._partitions_of(version)
+
+    def _partitions_of(self, version: int) -> list[str]:
+        levels = (f"{key}=*" for key in self.layout.folder_columns)
+        return list(self.folder.glob("/".join([_folder_of(version), *levels])))
+
+    def _share_a_row(self, own: _State, others: _State, since: int) -> bool:
+        theirs = self._written_since(others.extended(own.schema, 0, []), since).select(own.schema.names)
+        return not narrow_to(self._rows(own, self._folders_for(own, theirs)), theirs).intersect(theirs).isEmpty()
 
     def _commit(self, state: _State, marker: str) -> PublishedTable:
         recorded = json.dumps({"schema": state.schema.jsonValue(), "folders": state.folders, "base": state.base})
@@ -255,6 +309,13 @@ class PublishedTable:
         may_hold = self.layout.folders_for(rows)
         return [folder for folder in state.folders if may_hold(_numbers_of(folder))]
 
+    def _written_since(self, state: _State, since: int) -> DataFrame:
+        rows = self._scan(state, [folder for folder in state.folders if _numbers_of(folder)[VERSION] > since])
+        if _ROW_VERSION in rows.columns:
+            rows = rows.where(F.isnull(_ROW_VERSION) | (F.col(_ROW_VERSION) > since))
+            rows = rows.withColumn(VERSION, F.coalesce(_ROW_VERSION, VERSION))
+        return rows.drop(_ROW_VERSION, *self.layout.derived_columns)
+
     def _rows(self, state: _State, folders: list[str]) -> DataFrame:
         return self._scan(state, folders).drop(VERSION, _ROW_VERSION, *self.layout.derived_columns)
 
@@ -270,6 +331,19 @@ class PublishedTable:
         return rows.select(schema.names) if self.layout.partition_by else rows
 
 
+def _folder_of(version: int) -> str:
+    return f"{VERSION}={version:0{_DIGITS}d}"
+
+
+def _scattered(folders: list[str], min_writes: int) -> list[str]:
+    """The folders of the periods, open ones aside, that at least so many versions have a share in."""
+    periods, versions = {folder: _numbers_of(folder).get(PERIOD, 0) for folder in folders}, defaultdict(set)
+    for folder, period in periods.items():
+        versions[period].add(_numbers_of(folder)[VERSION])
+    due = {period for period, own in versions.items() if len(own) >= min_writes and not is_open_period(period)}
+    return [folder for folder in folders if periods[folder] in due]
+
+
 def _numbers_of(folder: str) -> dict[str, int]:
     """A partition folder's version, and its period and bucket if it has them."""
     return {name: int(number) for name, number in re.findall(r"(?:\A|/)(table_\w+)=(-?\d+)", folder)}

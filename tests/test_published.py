@@ -31,6 +31,25 @@ def table(spark, tmp_path):
     return PublishedTable(spark, str(tmp_path / "a table"), Layout(bucket_of="key", order_by=["key", "-value"]))
 
 
+@pytest.fixture
+def overtaken(monkeypatch):
+    def after_every_write(rival_job):
+        """Let another job commit whenever files have been written. Returns the paths of the writes that it overtook."""
+        save, paths = DataFrameWriter.save, []
+
+        def save_and_fall_behind(writer, path, **options):
+            save(writer, path, **options)
+            paths.append(path)
+            with monkeypatch.context() as patch:
+                patch.setattr(DataFrameWriter, "save", save)
+                rival_job(len(paths))
+
+        monkeypatch.setattr(DataFrameWriter, "save", save_and_fall_behind)
+        return paths
+
+    return after_every_write
+
+
 def folders_of(rows):
     return {"/".join(path.split("table_version=")[1].split("/")[1:-1]) for path in rows.inputFiles()}
 
@@ -102,6 +121,30 @@ def test_an_insert_that_is_overtaken_starts_again_from_what_the_other_wrote(spar
     assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+@pytest.mark.parametrize("arranged", [Layout(), Layout(dated_by="key", bucket_of="key")], ids=["flat", "partitioned"])
+def test_a_stream_cannot_starve_an_insert_of_other_rows(spark, tmp_path, rows, overtaken, arranged):
+    table, stream = (PublishedTable(spark, str(tmp_path), arranged) for _ in range(2))
+    table.replace(rows(("2025-01-01", 0)))
+    writes = overtaken(lambda n: insert_new_rows(stream, rows(("2025-02-01", n))))
+    insert_new_rows(table, rows(("2025-01-01", 0), ("2025-02-01", None), (None, 7)))
+    assert len(writes) == 1 and table.version() == 4
+    expected = [(None, 7, 4), ("2025-01-01", 0, 1), ("2025-02-01", None, 4), ("2025-02-01", 1, 3)]
+    assert rows_of(table.read_versioned()) == expected
+
+
+@pytest.mark.parametrize(
+    "rival_write",
+    [PublishedTable.append, PublishedTable.replace, lambda rival, rows: rival.append(rows).compact()],
+    ids=["appended", "replaced", "compacted"],
+)
+def test_a_row_that_another_job_wrote_meanwhile_is_not_inserted_twice(spark, table, rows, overtaken, rival_write):
+    rival = PublishedTable(spark, table.folder.uri, table.layout)
+    table.replace(rows())
+    overtaken(lambda n: n == 1 and rival_write(rival, rows(("b", None))))
+    insert_new_rows(table, rows(("b", None), ("c", 3)))
+    assert rows_of(table.read()) == [("b", None), ("c", 3)]
+
+
 def test_keys_are_replaced_appended_to_and_emptied_one_by_one(table, rows):
     snapshot = table.replace(rows(("a", 1), ("b", 1), ("c", 1))).read()
     table.append(rows(("a", 2), ("b", 2)))
@@ -120,6 +163,35 @@ def test_compaction_keeps_the_version_of_the_table_and_of_each_row(table, rows):
     assert rows_of(table.read_since(1)) == [("b", 2), ("c", 3)]
 
 
+def test_compaction_leaves_whole_months_and_open_rows_alone(spark, tmp_path, rows):
+    table = PublishedTable(spark, str(tmp_path), Layout(dated_by="key"))
+    negatives_open = Layout(dated_by="key", is_open=F.col("value") < 0)
+    table.replace(rows(("2025-01-01", 1), ("2025-02-01", 1), ("2025-02-09", -1)), layout=negatives_open)
+    before = rows_of(table.append(rows(("2025-02-02", 2), ("2025-02-09", -2)), layout=negatives_open).read_versioned())
+    with unreadable(tmp_path, "*/table_period=202501", "*/table_period=20250299"):
+        table.compact(min_writes=2)
+    with unreadable(tmp_path, "*"):
+        table.compact(min_writes=2)
+    assert rows_of(table.read_versioned()) == before and len(table.read().inputFiles()) == 4
+    assert rows_of(table.read_since(0, up_to=1)) == [row[:2] for row in before if row[2] == 1]
+
+
+def test_a_stream_cannot_starve_a_compaction(spark, table, rows, overtaken):
+    stream = PublishedTable(spark, table.folder.uri, table.layout)
+    table.replace(rows(("a", 1))).append(rows(("b", 2)))
+    writes = overtaken(lambda n: stream.append(rows(("c", n)), "batch"))
+    table.compact()
+    assert (len(writes), table.version(), table.last_label(), len(table.read().inputFiles())) == (1, 4, "batch", 2)
+    assert rows_of(table.read_versioned()) == [("a", 1, 1), ("b", 2, 2), ("c", 1, 4)]
+
+
+def test_a_compaction_does_not_bring_back_rows_replaced_meanwhile(spark, table, rows, overtaken):
+    rival = PublishedTable(spark, table.folder.uri, table.layout)
+    table.replace(rows(("a", 1))).append(rows(("b", 2)))
+    overtaken(lambda n: n == 1 and rival.upsert(rows(("a", 5)), rows(("a", 5)).select("key")))
+    assert rows_of(table.compact().read()) == [("a", 5), ("b", 2)]
+
+
 def test_an_upsert_rewrites_only_the_folders_that_hold_a_row_in_scope(spark, tmp_path, rows):
     table = PublishedTable(spark, str(tmp_path), Layout(dated_by="key"))
     table.replace(rows(("2025-01-01", 1), ("2025-02-01", 1), ("2025-02-02", 1), ("2025-03-02", 1), (None, 1)))
