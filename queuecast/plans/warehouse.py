@@ -36,6 +36,7 @@ LAYOUTS = {
     "observed_days": Layout(dated_by="park_date", order_by=SERIES),
     "wait_histograms": _PER_ENTITY,
     "error_histograms": _PER_ENTITY,
+    "all_error_histograms": _PER_ENTITY,
     "latest_observations": Layout(file_format="csv"),
     "entity_slices": _PER_ENTITY,
     "clean_timestamps": Layout(["status"]),

@@ -149,9 +149,14 @@ class PublishedTable:
         state = self._state_to_read(or_empty)
         return self._rows(state, self._folders_for(state, rows))
 
-    def part_holding(self, scope: DataFrame, or_empty: StructType | None = None) -> Part:
-        """The folders that have a row which equals a row of ``scope`` in all its columns."""
+    def part_holding(self, scope: DataFrame, or_empty: StructType | None = None, follows: str | None = None) -> Part:
+        """The folders that have a row which equals a row of ``scope`` in all its columns.
+
+        An update that must not be made twice names the label that it ``follows``, and is refused after any other.
+        """
         state, places = self._state_to_read(or_empty), [VERSION, *self.layout.derived_columns]
+        if follows is not None and self.last_label() != follows:
+            raise ConcurrentWriteError(f"another job has updated {self.folder.uri} meanwhile")
         if folders := self._folders_for(state, scope):
             located = self._scan(state, folders).select(*scope.columns, *places).distinct()
             holding = set(lookup(located, scope, scope.columns, "left_semi").select(places).distinct().collect())
@@ -194,13 +199,18 @@ class PublishedTable:
         return self._add(part.rest, rows, label, clustered, layout)
 
     def upsert(
-        self, rows: DataFrame, scope: DataFrame, label: str = "", like: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        scope: DataFrame,
+        label: str = "",
+        like: DataFrame | None = None,
+        follows: str | None = None,
     ) -> PublishedTable:
         """Put ``rows`` in place of the stored rows that match a row of ``scope`` in all its columns.
 
         Only the folders that have such a row are rewritten. ``like`` is counted in place of ``rows``.
         """
-        part = self.part_holding(scope, rows.schema)
+        part = self.part_holding(scope, rows.schema, follows)
         kept = lookup(part.rows, scope, scope.columns, "left_anti")
         layout = self.layout.sized_for(part.rows.unionByName(rows if like is None else like, allowMissingColumns=True))
         return self.replace_part(part, rows.unionByName(kept, allowMissingColumns=True), label, layout=layout)
