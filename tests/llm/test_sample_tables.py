@@ -1,12 +1,14 @@
-"""Recall and accuracy of the ready-made queries on the sample tables."""
+"""Recall, accuracy and exact results of the ready-made queries on the sample tables."""
 
 import re
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+import pytest
 
-from queuecast.llm import queries
-from tests.support import data_dir
+from queuecast.llm import definitions, queries
+from tests.support import assert_same_rows, data_dir, run_sql
 
 SCALE = "sf0.01"
 
@@ -15,6 +17,14 @@ def table(name):
     return pd.read_parquet(f"{data_dir(SCALE)}/{name}.parquet")
 
 
+@pytest.mark.parametrize("name", ["phrase_collocations", "spelling_variants"])
+def test_query_matches_its_sql(spark, name):
+    documents = pq.read_table(f"{data_dir(SCALE)}/documents.parquet")
+    expected = run_sql(getattr(definitions, name.upper()), data_dir(SCALE), documents=documents)
+    assert expected.num_rows > 0
+    assert_same_rows(getattr(queries, name)(spark, data_dir(SCALE)).toArrow(), expected)
+
+
 def test_the_search_has_full_recall(spark):
     vectors = table("embeddings").set_index("vec_id").embedding
     matrix = np.stack(vectors).astype(np.float64)
