@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
@@ -13,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from queuecast.schemas import MODEL_SERIES, SERIES
 from queuecast.sources.filesystem import Folder
 from queuecast.sources.layout import Layout
-from queuecast.sources.published import PublishedTable
+from queuecast.sources.published import ConcurrentWriteError, PublishedTable
 from queuecast.sources.workspace import new_folder
 
+# So many small writes may pile up in a period before the job that made the last of them gathers them.
+SMALL_WRITES = 8
+
+logger = logging.getLogger(__name__)
+
 _PER_SERIES = Layout(bucket_of="id_entity_code", order_by=[*MODEL_SERIES, "-meta_observed_at"])
 _PER_SERIES_AND_MONTH = replace(_PER_SERIES, dated_by="id_park_day_id")
 _PER_ENTITY = Layout(bucket_of="entity_code", order_by=["entity_code"])
@@ -103,6 +109,17 @@ class Warehouse:
         table = self[name]
         return table if table.has(label) else table.replace(build(), label)
 
+    def keep_compact(self, *names: str) -> None:
+        """Gather the small writes of those of these tables that exist. Jobs call this for the tables that they add to.
+
+        No row, version or label changes. So a table that others keep too busy is simply left for the next call.
+        """
+        for table in filter(PublishedTable.exists, (self[name] for name in names)):
+            try:
+                table.compact_small_writes(SMALL_WRITES)
+            except ConcurrentWriteError as refusal:
+                logger.warning("%s; its small writes stay apart for now", refusal)
+
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs together, so that small ones fill the cores that others leave idle."""

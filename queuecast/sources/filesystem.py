@@ -39,6 +39,10 @@ class Folder:
         """The size of a file in bytes."""
         return self._fs.getFileStatus(self._child(name)).getLen()
 
+    def bytes_in(self, name: str) -> int:
+        """The size of all files below a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def glob(self, pattern: str) -> Iterator[str]:
         """The relative paths that match ``pattern``, in descending order. All are fetched in one call."""
         matches = self._fs.globStatus(self._path_of(f"{escape_glob(self.uri)}/{pattern}"))

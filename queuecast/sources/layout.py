@@ -11,6 +11,7 @@ A folder holds one *period* and one *bucket* of entities, sorted so that a scan
 from __future__ import annotations
 
 import itertools
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -156,6 +157,11 @@ class Layout:
         return F.coalesce(F.year(date) % 10_000 * 10_000 + F.month(date) * 100 + day, F.lit(_UNDATED))
 
 
+def folder_numbers(folder: str) -> dict[str, int]:
+    """A partition folder's version, and its period and bucket if it has them."""
+    return {name: int(number) for name, number in re.findall(r"(?:\A|/)(table_\w+)=(-?\d+)", folder)}
+
+
 def is_open_period(period: int) -> bool:
     """Whether a period holds rows that are expected to be replaced."""
     return period % 100 == _OPEN_DAY

@@ -12,13 +12,12 @@ and compactions are refused only if they really clash, so a frequent stream cann
 
 from __future__ import annotations
 
+import bisect
 import json
 import logging
 import random
-import re
 import time
 import uuid
-from collections import defaultdict
 from collections.abc import Callable
 from typing import NamedTuple, TypeVar
 
@@ -27,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from queuecast.operators.distribution import lookup, narrow_to
+from queuecast.sources.compaction import scattered_folders, small_folders
 from queuecast.sources.filesystem import Folder, escape_glob
-from queuecast.sources.layout import PERIOD, Layout, is_open_period
+from queuecast.sources.layout import Layout, folder_numbers
 from queuecast.sources.tables import ZONED_TEXT_FORMAT, empty_table
 
 VERSION = "table_version"
@@ -160,7 +160,7 @@ class PublishedTable:
         if folders := self._folders_for(state, scope):
             located = self._scan(state, folders).select(*scope.columns, *places).distinct()
             holding = set(lookup(located, scope, scope.columns, "left_semi").select(places).distinct().collect())
-            folders = [folder for folder in folders if tuple(_numbers_of(folder).values()) in holding]
+            folders = [folder for folder in folders if tuple(folder_numbers(folder).values()) in holding]
         return Part(self._rows(state, folders), state.without(folders))
 
     def replace(
@@ -221,13 +221,19 @@ class PublishedTable:
         The table's version, its label and the version of each row stay as they are. Other jobs may write meanwhile;
         the compaction starts again only if they replace a folder that it has read.
         """
+        return self._rewrite(lambda folders: scattered_folders(folders, min_writes))
 
+    def compact_small_writes(self, min_writes: int) -> PublishedTable:
+        """Like :meth:`compact`, but cheap enough to follow every write: what is already large stays where it is."""
+        return self._rewrite(lambda folders: small_folders(folders, min_writes, self.folder.bytes_in))
+
+    def _rewrite(self, choose: Callable[[list[str]], list[str]]) -> PublishedTable:
         def rewrite() -> PublishedTable:
             state, self._last_read = self._state_to_read(), None
-            if not (scattered := _scattered(state.folders, min_writes)):
+            if not (scattered := choose(state.folders)):
                 return self
             rows = self._written_since(state._replace(folders=scattered), 0).withColumnRenamed(VERSION, _ROW_VERSION)
-            version, folders = self._write(rows, False, None)
+            version, folders = self._write(rows if self.layout.folder_columns else rows.hint("rebalance"), False, None)
             latest = self._current_state()
             if set(scattered) <= set(latest.folders):
                 state = latest
@@ -237,10 +243,18 @@ class PublishedTable:
         return retry_on_conflict(rewrite)
 
     def _latest_commit(self) -> int:
-        return int(next(self.folder.glob("_commits/[0-9]*"), "0").removeprefix("_commits/"))
+        """Commits are numbered without gaps, so the last of a stream's millions is found without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(_commit_folder(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect.bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def _marker_of(self, number: int) -> str:
-        return next(self.folder.glob(f"_commits/{number:0{_DIGITS}d}/[0-9]*"), "")
+        return next(self.folder.glob(f"{_commit_folder(number)}/[0-9]*"), "")
 
     def _version_of(self, number: int) -> int:
         return int(self._marker_of(number).rpartition("/")[2].partition("-")[0] or 0)
@@ -309,7 +323,7 @@ class PublishedTable:
 
     def _commit(self, state: _State, marker: str) -> PublishedTable:
         recorded = json.dumps({"schema": state.schema.jsonValue(), "folders": state.folders, "base": state.base})
-        if not self.folder.claim(f"_commits/{state.number + 1:0{_DIGITS}d}", marker, recorded):
+        if not self.folder.claim(_commit_folder(state.number + 1), marker, recorded):
             raise ConcurrentWriteError(f"another job wrote to {self.folder.uri} meanwhile; this write is not committed")
         return self
 
@@ -317,10 +331,10 @@ class PublishedTable:
         if not state.folders:
             return []
         may_hold = self.layout.folders_for(rows)
-        return [folder for folder in state.folders if may_hold(_numbers_of(folder))]
+        return [folder for folder in state.folders if may_hold(folder_numbers(folder))]
 
     def _written_since(self, state: _State, since: int) -> DataFrame:
-        rows = self._scan(state, [folder for folder in state.folders if _numbers_of(folder)[VERSION] > since])
+        rows = self._scan(state, [folder for folder in state.folders if folder_numbers(folder)[VERSION] > since])
         if _ROW_VERSION in rows.columns:
             rows = rows.where(F.isnull(_ROW_VERSION) | (F.col(_ROW_VERSION) > since))
             rows = rows.withColumn(VERSION, F.coalesce(_ROW_VERSION, VERSION))
@@ -341,19 +355,9 @@ class PublishedTable:
         return rows.select(schema.names) if self.layout.partition_by else rows
 
 
-def _folder_of(version: int) -> str:
-    return f"{VERSION}={version:0{_DIGITS}d}"
+def _commit_folder(number: int) -> str:
+    return f"_commits/{number:0{_DIGITS}d}"
 
 
-def _scattered(folders: list[str], min_writes: int) -> list[str]:
-    """The folders of the periods, open ones aside, that at least so many versions have a share in."""
-    periods, versions = {folder: _numbers_of(folder).get(PERIOD, 0) for folder in folders}, defaultdict(set)
-    for folder, period in periods.items():
-        versions[period].add(_numbers_of(folder)[VERSION])
-    due = {period for period, own in versions.items() if len(own) >= min_writes and not is_open_period(period)}
-    return [folder for folder in folders if periods[folder] in due]
-
-
-def _numbers_of(folder: str) -> dict[str, int]:
-    """A partition folder's version, and its period and bucket if it has them."""
-    return {name: int(number) for name, number in re.findall(r"(?:\A|/)(table_\w+)=(-?\d+)", folder)}
+def _folder_of(version: int) -> str:
+    return f"{VERSION}={version:0{_DIGITS}d}"

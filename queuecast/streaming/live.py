@@ -62,7 +62,7 @@ def _summary_job(
             lambda: summary.upsert(summarise(affected), touched, like=touched),
         )
 
-    return StreamJob(name, warehouse, rows, update)
+    return StreamJob(name, warehouse, rows, update, side_tables=[f"{name}_readings"])
 
 
 def daily_crowd_levels(
@@ -151,7 +151,7 @@ def sellout_episodes(arrivals: DataFrame, profiles: DataFrame, warehouse: Wareho
         replaced = reopened.select("entity_code", "started_at", "utc_date").distinct()
         table.upsert(_join_into_episodes(periods), replaced, like=wanted)
 
-    return StreamJob("sellout_episodes", warehouse, rows, write)
+    return StreamJob("sellout_episodes", warehouse, rows, write, side_tables=[per_period.table, *per_period.side_tables])
 
 
 def _period_of(instant: str) -> Column:
