@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from queuecast.clock import RunClock
 from queuecast.plans.dimensions import publish_dimensions, with_landed_tables
 from queuecast.plans.history import forecast_from_history, restate_hours
+from queuecast.plans.hours_revisions import report_revisions
 from queuecast.plans.inputs import Inputs
 from queuecast.plans.master import run_from_landing
 from queuecast.plans.nightly import STAGES, NightlyRun, import_state
@@ -62,6 +63,12 @@ def _restate(inputs: Inputs, warehouse: Warehouse, options: argparse.Namespace)
     restate_hours(inputs, options.landing, warehouse).groupBy("old_source", "new_source").count().show()
 
 
+def _revisions(inputs: Inputs, warehouse: Warehouse, _options: argparse.Namespace) -> None:
+    """Report the park days whose opening hours have been revised, and the observations that this touches."""
+    totals = {"park_date": "count", "n_observations": "sum"}
+    report_revisions(inputs, warehouse).groupBy("park_code").agg(totals).orderBy("park_code").show()
+
+
 def _rescore(inputs: Inputs, warehouse: Warehouse, _options: argparse.Namespace) -> None:
     """Train on the stored history alone, and forecast all its empty slots again, past ones too."""
     forecast_from_history(warehouse["history"].read(), inputs.clock.today, warehouse)
@@ -127,8 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True)
     needs_landing = (_refresh, _setup, _master, _restate)
     commands = {}
-    jobs = (_init, _refresh, _setup, _run, _master, _restate, _rescore, _report, _tune, _export, _stream, _compact)
-    for action in jobs:
+    nightly = (_init, _refresh, _setup, _run, _master)
+    for action in (*nightly, _restate, _revisions, _rescore, _report, _tune, _export, _stream, _compact):
         command = commands[action] = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("--data", required=True, help="folder of input tables")

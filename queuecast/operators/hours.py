@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from queuecast.functions.localtime import (
     DAY,
     HOUR,
+    MINUTE,
     MINUTES_PER_DAY,
     dates_between,
     decimal_hour,
@@ -44,12 +45,15 @@ EARLY_CLOSING_HOURS = (14, 17)
 
 def usable_hours(park_hours: DataFrame) -> DataFrame:
     """The latest complete and readable row of each park and day, with its times as instants."""
+    return keep_greatest(_usable_rows(park_hours), PARK_DAY, F.col("row_no"))
+
+
+def _usable_rows(park_hours: DataFrame) -> DataFrame:
     require_columns(park_hours, PARK_HOURS.names, "park_hours")
     rows = park_hours.select(
         F.upper("park").alias("park_code"), F.col("hours_date").alias("park_date"), "row_no", *HOURS_TIMES, *HOURS_FLAGS
     )
-    usable = compute_once(rows, **{name: zoned_instant(F.col(name)) for name in HOURS_TIMES}).dropna()
-    return keep_greatest(usable, PARK_DAY, F.col("row_no"))
+    return compute_once(rows, **{name: zoned_instant(F.col(name)) for name in HOURS_TIMES}).dropna()
 
 
 def published_hours(park_hours: DataFrame, parks: DataFrame, revisions: DataFrame | None = None) -> DataFrame:
@@ -65,6 +69,32 @@ def published_hours(park_hours: DataFrame, parks: DataFrame, revisions: DataFram
     return _with_metrics(zoned).select(*HOURS_COLUMNS, "time_zone")
 
 
+def revised_days(park_hours: DataFrame, parks: DataFrame, revisions: DataFrame | None = None) -> DataFrame:
+    """The park days whose :func:`published_hours` are not those first given, and by how many minutes they have moved.
+
+    ``n_versions`` counts a day's usable rows and revisions. A day that was changed and changed back is not listed.
+    """
+    versions = _usable_rows(park_hours).withColumn(REVISION, F.lit(0))
+    if revisions is not None:
+        versions = versions.union(revisions.withColumn("row_no", F.lit(0)).select(versions.columns))
+    regular = ["opening_time", "closing_time"]
+    extended = F.struct(*(name for name in [*HOURS_TIMES, *HOURS_FLAGS] if name not in regular)).alias("extended")
+    given, order = F.struct(*regular, extended), F.struct(REVISION, "row_no")
+    days = versions.groupBy(PARK_DAY).agg(
+        F.count("*").alias("n_versions"), F.min_by(given, order).alias("first"), F.max_by(given, order).alias("latest")
+    )
+    changed = lookup(days.where(F.col("first") != F.col("latest")), parks.select("park_code"), "park_code", "left_semi")
+    return changed.select(
+        *PARK_DAY,
+        "n_versions",
+        "latest.opening_time",
+        "latest.closing_time",
+        elapsed("first.opening_time", "latest.opening_time", MINUTE).alias("opening_shift_minutes"),
+        elapsed("first.closing_time", "latest.closing_time", MINUTE).alias("closing_shift_minutes"),
+        (F.col("first.extended") != F.col("latest.extended")).alias("extended_hours_changed"),
+    )
+
+
 def every_park_day(published: DataFrame, dates: DateRange) -> DataFrame:
     """Each of ``dates`` for every park that publishes hours."""
     every_date = F.explode(dates_between(F.lit(dates.first), F.lit(dates.last)))

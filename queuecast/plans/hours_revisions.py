@@ -11,9 +11,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queuecast.operators.changes import with_learnable_counts
 from queuecast.operators.distribution import keep_greatest, rows_not_in
-from queuecast.operators.hours import REVISION, usable_hours
+from queuecast.operators.hours import REVISION, revised_days, usable_hours
 from queuecast.plans.inputs import Inputs
+from queuecast.plans.observed import ObservationStore
 from queuecast.plans.warehouse import Warehouse
 from queuecast.schemas import PARK_DAY
 from queuecast.sources.published import VERSION, retry_on_conflict
@@ -37,6 +39,7 @@ def record_hours(park_hours: DataFrame, source: str, warehouse: Warehouse, label
             log.append(new, label)
 
     retry_on_conflict(add)
+    warehouse.keep_compact("hours_revisions")
 
 
 def recorded_hours(warehouse: Warehouse) -> DataFrame | None:
@@ -51,3 +54,14 @@ def with_recorded_hours(inputs: Inputs, warehouse: Warehouse) -> Inputs:
     if revisions is None:
         return inputs
     return replace(inputs, overrides={**inputs.overrides, "hours_revisions": revisions})
+
+
+def report_revisions(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Publish ``hours_revision_report``: each park day whose hours have moved, and how much was observed on it.
+
+    Both later rows of the input and logged revisions count. The observations are taken from their summary by day.
+    """
+    store = ObservationStore(warehouse)
+    store.advance("wait_facts", inputs.profiles)
+    revised = revised_days(inputs.state("park_hours"), inputs.parks, recorded_hours(warehouse))
+    return warehouse.publish("hours_revision_report", with_learnable_counts(revised, store.days()))

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from queuecast.clock import RunClock
 from queuecast.functions.localtime import utc_date
-from queuecast.operators import calendar, hours
+from queuecast.operators import calendar, changes, hours
+from queuecast.operators.distribution import lookup
+from queuecast.operators.observations import settle_repeats, valid_readings, with_local_time
 from queuecast.plans.dimensions import build_entity_profiles, build_event_dimension
 from queuecast.plans.inputs import Inputs
 from queuecast.plans.warehouse import Warehouse
 from queuecast.queries import DEFAULT_CLOCK
+from queuecast.schemas import PARK_DAY
+from queuecast.sources.workspace import materialize
 
 
 def _latest_delivery_date(inputs: Inputs) -> dt.date:
@@ -81,6 +85,15 @@ def hours_provenance(spark: SparkSession, data_dir: str, clock: RunClock = DEFAU
     return Warehouse.scratch(spark).publish("hours_provenance", sources)
 
 
+def hours_revision_report(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
+    """The park days whose hours were revised: how far they moved, and how many series and observations that touches."""
+    inputs = Inputs(spark, data_dir, clock)
+    revised = materialize(hours.revised_days(inputs.table("park_hours"), inputs.parks), "revised-days")
+    readings = with_local_time(valid_readings(inputs.facts, inputs.profiles))
+    touched = settle_repeats(lookup(readings, revised.select(PARK_DAY), PARK_DAY, "left_semi"))
+    return changes.with_learnable_counts(revised, changes.summarise_observed_days(touched))
+
+
 def donor_hours_backtest(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Per park and year, how well borrowing would have guessed the hours that were published."""
     inputs = Inputs(spark, data_dir, clock)

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from queuecast.clock import RunClock
 from queuecast.operators import audits, cleaning, entities, observations, sketches
 from queuecast.plans.inputs import Inputs
+from queuecast.plans.observed import ObservationStore
+from queuecast.plans.state import insert_new_rows
 from queuecast.plans.warehouse import Warehouse
 from queuecast.queries import DEFAULT_CLOCK
+from queuecast.schemas import SIGN, WAIT_FACTS
 from queuecast.sources import feeds
 from queuecast.sources.workspace import materialize
 
@@ -52,6 +55,21 @@ def retrain_worklist(spark: SparkSession, data_dir: str, clock: RunClock = DEFAU
     return observations.delivery_changes(inputs.facts, inputs.table("wait_arrivals"), inputs.profiles)
 
 
+def observation_change_feed(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
+    """Settle the fact and then the pending deliveries, and give what the stored change feed has recorded of those.
+
+    An added observation has ``sign`` 1. A lowered one has two rows: the new wait with 1, and the old with -1.
+    """
+    inputs, warehouse = Inputs(spark, data_dir, clock), Warehouse.scratch(spark)
+    facts, store = warehouse["wait_facts"].replace(inputs.facts), ObservationStore(warehouse)
+    store.advance("wait_facts", inputs.profiles)
+    version_before = store.version()
+    insert_new_rows(facts, inputs.table("wait_arrivals").select(WAIT_FACTS.names))
+    store.advance("wait_facts", inputs.profiles)
+    changes = store.changes_since(version_before)
+    return changes.select(*observations.OBSERVATION_KEY, "park_date", "observed_wait_time", SIGN)
+
+
 def clean_timestamps(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
     """Every reading's time text as an instant; readable and unreadable rows are stored apart."""
     cleaned = cleaning.clean_timestamps(Inputs(spark, data_dir, clock).facts)
