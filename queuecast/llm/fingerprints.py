@@ -9,6 +9,7 @@ and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007).
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator, Sequence
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from queuecast.llm.components import connected_components, merge_sets
 from queuecast.llm.tasks import limit_batches, text_slices
-from queuecast.llm.words import hash_strings, split_words
+from queuecast.llm.words import Words, hash_strings, word_windows
 from queuecast.operators.distribution import compute_once, lookup, never_broadcast, skew_join, spread
 from queuecast.sources.workspace import materialize
 
@@ -37,6 +38,8 @@ CHANCE_NEIGHBOURS = 64
 # The vote of each byte value on each of its bits.
 _SIGNS = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) - 1
 
+_TERM = ["row", "hash", "length"]
+
 # The leading blocks of a permuted table, each a range of bit positions.
 Table = tuple[range, ...]
 
@@ -118,12 +121,10 @@ def match_fingerprints(rows: DataFrame, settings: SearchSettings = SearchSetting
 
 def simhashes(texts: pa.Array) -> np.ndarray:
     """The signed fingerprint of each text. Votes are tallied per byte of the hashes, then spread over its bits."""
-    words = split_words(texts, SEPARATORS)
-    coded = words.values.dictionary_encode()
-    in_text, counts = np.unique(words.row << 32 | coded.indices.to_numpy(), return_counts=True)
-    row, term = in_text >> 32, in_text & 0xFFFFFFFF
-    weights = np.minimum(pc.binary_length(coded.dictionary).to_numpy(), HEAVIEST_WORD)[term] * np.frexp(counts)[1]
-    hash_bytes = hash_strings(coded.dictionary)[term].view(np.uint8).reshape(-1, 8)
+    terms = functools.reduce(_added, (_term_counts(words) for words, _ in word_windows(texts, SEPARATORS)))
+    row, hashes, lengths, counts = (column.to_numpy() for column in terms.columns)
+    weights = np.minimum(lengths, HEAVIEST_WORD) * np.frexp(counts)[1]
+    hash_bytes = hashes.view(np.uint8).reshape(-1, 8)
     tallies = (np.bincount(row * 256 + byte, weights, 256 * len(texts)).reshape(-1, 256) for byte in hash_bytes.T)
     votes = np.hstack([np.einsum("tv,vb->tb", tally, _SIGNS) for tally in tallies])
     return np.packbits(votes > 0).view(np.int64)
@@ -137,6 +138,20 @@ def permuted_tables(n_fingerprints: int, radius: int) -> list[Table]:
     return list(itertools.combinations(blocks, n_blocks - radius))
 
 
+def _term_counts(words: Words) -> pa.Table:
+    coded = words.values.dictionary_encode()
+    in_text, counts = np.unique(words.row << 32 | coded.indices.to_numpy(), return_counts=True)
+    row, term = in_text >> 32, in_text & 0xFFFFFFFF
+    hashes, lengths = hash_strings(coded.dictionary), pc.binary_length(coded.dictionary).to_numpy()
+    return pa.table([row, hashes[term], lengths[term], counts], [*_TERM, "n"])
+
+
+def _added(counts: pa.Table, more: pa.Table) -> pa.Table:
+    """The term counts of two windows together. So a very long text takes room only for its distinct words."""
+    summed = pa.concat_tables([counts, more]).group_by(_TERM, use_threads=False).aggregate([("n", "sum")])
+    return summed.select([*_TERM, "n_sum"]).rename_columns(counts.column_names)
+
+
 def _fingerprinted(rows: DataFrame) -> DataFrame:
     """Replace all columns but the first by their fingerprints, in one Python worker."""
     limit_batches(rows.sparkSession)

@@ -2,6 +2,7 @@
 
 Texts are lower-cased in A-Z and split at stops into pieces, and those at spaces and tabs into words. A phrase is a run
 of words within a piece, joined by single spaces. Tasks count where the texts lie, so only counts are shuffled.
+A very long text is counted in overlapping windows, each phrase in the one that first has its last word.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from queuecast.functions.hashing import scramble
 from queuecast.llm.prefilter import filter_array, may_hold
 from queuecast.llm.tasks import limit_batches, text_slices
-from queuecast.llm.words import Words, hash_strings, split_words
+from queuecast.llm.words import Words, hash_strings, split_words, word_windows
 from queuecast.sources.workspace import materialize
 
 SPACES, STOPS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -45,7 +46,7 @@ class PhraseCounter:
         def everywhere(_langs: pa.Array, words: Words) -> Iterator[tuple[int, np.ndarray]]:
             return ((n_words, np.arange(len(words.row))) for n_words in (0, 1))
 
-        return self._count(everywhere)
+        return self._count(everywhere, 1)
 
     def extensions(self, lengths: Sequence[int], stems: Broadcast, parts: Broadcast, part_words: int) -> DataFrame:
         """At least the phrases of these ``lengths`` that are one of ``stems`` with a word before or after it.
@@ -67,15 +68,13 @@ class PhraseCounter:
                     before, after = (may_hold(stems.value, keys[n_words - 1][starts + skip]) for skip in (0, 1))
                     yield n_words, starts[before | after]
 
-        return self._count(beside_stems)
+        return self._count(beside_stems, max(lengths))
 
-    def _count(self, select: Selection) -> DataFrame:
+    def _count(self, select: Selection, max_words: int) -> DataFrame:
         def count(batches: Batches) -> Batches:
             for batch in batches:
                 for rows, texts in text_slices(batch["text"]):
-                    langs, words = batch["lang"][rows], split_words(texts, SPACES, STOPS)
-                    for n_words, starts in select(langs, words):
-                        yield from _tally(langs, words, starts, n_words).to_batches()
+                    yield from _count_slice(batch["lang"][rows], texts, select, max_words)
                 pa.default_memory_pool().release_unused()
 
         partial = self._texts.mapInArrow(count, "lang string, phrase string, f long")
@@ -98,6 +97,12 @@ def phrase_filter(phrases: DataFrame) -> Broadcast:
     return phrases.sparkSession.sparkContext.broadcast(words)
 
 
+def _count_slice(langs: pa.Array, texts: pa.Array, select: Selection, max_words: int) -> Batches:
+    for words, n_repeated in word_windows(texts, SPACES, STOPS, overlap=max_words - 1):
+        for n_words, starts in select(langs, words):
+            yield from _tally(langs, words, starts[starts + max(n_words, 1) > n_repeated], n_words).to_batches()
+
+
 def _tally(langs: pa.Array, words: Words, starts: np.ndarray, n_words: int) -> pa.Table:
     parts = [words.values.take(starts + skip).cast(pa.string()) for skip in range(n_words)]
     phrases = pc.binary_join_element_wise(*parts, " ") if parts else pa.repeat("", len(starts))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from queuecast.llm.tasks import cut_bytes, offsets_and_bytes, python_values
+from queuecast.llm.tasks import SLICE_BYTES, cut_bytes, offsets_and_bytes, python_values
+
+# Text split into words at once. A slice of ordinary texts fits, so only very long ones are cut.
+WINDOW_BYTES = 2 * SLICE_BYTES
 
 
 class Words(NamedTuple):
@@ -34,6 +39,24 @@ def split_words(texts: pa.Array, spaces: bytes, stops: bytes = b"") -> Words:
     return Words(values, rows, rows + stops_before)
 
 
+def word_windows(texts: pa.Array, spaces: bytes, stops: bytes = b"", overlap: int = 0) -> Iterator[tuple[Words, int]]:
+    """The result of :func:`split_words` in one or more parts, each from :data:`WINDOW_BYTES` and the rest of a word.
+
+    A part begins with the last ``overlap`` words before it, or as many as there are, and comes with their number.
+    """
+    offsets, data = offsets_and_bytes(texts.cast(pa.large_string()))
+    separator = re.compile(b"[%s]" % re.escape(spaces + stops))
+    start, n_stops, words = 0, 0, None
+    while words is None or start < len(data):
+        stop = found.end() if (found := separator.search(data, start + WINDOW_BYTES)) else len(data)
+        window = data[start:stop]
+        new = split_words(cut_bytes(window, offsets.clip(start, stop) - start, pa.large_string()), spaces, stops)
+        words = new if words is None else _continued(words, overlap, new._replace(piece=new.piece + n_stops))
+        yield words, len(words.row) - len(new.row)
+        if (start := stop) < len(data):
+            n_stops += np.count_nonzero(_is_one_of(window, stops))
+
+
 def hash_strings(values: pa.Array) -> np.ndarray:
     """The unsigned XXH64 of each string. Repeated strings are hashed once."""
     coded = values.cast(pa.large_binary()).dictionary_encode()
@@ -41,6 +64,11 @@ def hash_strings(values: pa.Array) -> np.ndarray:
     return hashes[coded.indices.to_numpy()]
 
 
+def _continued(earlier: Words, n_kept: int, later: Words) -> Words:
+    values, row, piece = (column[max(0, len(column) - n_kept) :] for column in earlier)
+    return Words(pa.concat_arrays([values, later.values]), np.append(row, later.row), np.append(piece, later.piece))
+
+
 def _is_one_of(data: np.ndarray, members: bytes) -> np.ndarray:
     table = np.zeros(256, bool)
     table[list(members)] = True

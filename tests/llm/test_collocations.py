@@ -9,6 +9,7 @@ import pytest
 from queuecast.llm import collocations, prefilter
 from queuecast.llm.collocations import CollocationSettings, cut_score, mine_collocations
 from queuecast.llm.phrase_counts import PhraseCounter
+from queuecast.llm.words import WINDOW_BYTES
 from tests.llm.corpus import ODD_ROWS, all_rows, documents
 
 
@@ -97,6 +98,12 @@ def test_phrases_whose_bound_is_below_the_bar_are_not_grown(spark, monkeypatch):
     assert [row.phrase for table in counted[1:] for row in table.collect()] == ["rio de janeiro"]
 
 
+def test_phrases_across_the_windows_of_a_very_long_text_count_once(spark):
+    refrain = "".join(f"{letter * 30} " for letter in "abcde")
+    rows, settings = [(1, refrain * (5 * WINDOW_BYTES // 2 // len(refrain)), "aa")], CollocationSettings()
+    assert all_rows(mine_collocations(documents(spark, rows), settings)) == plain_collocations(rows, settings)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 2**62 + 1, 2**63 - 1, 2**62 + 3
     counts = spark.createDataFrame([(a, left, right), (a, a, a + 1)], "a long, l long, r long")

@@ -6,10 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from queuecast.llm import fingerprints
+from queuecast.llm import fingerprints, words
 from queuecast.llm.fingerprints import SearchSettings, fingerprint_documents, match_fingerprints, permuted_tables
 from tests.llm.corpus import ODD_ROWS, all_rows, documents, in_order, prose, replace_words
 
@@ -75,5 +76,13 @@ def test_likeness_falls_with_the_share_of_the_text_that_is_replaced(spark):
     assert likeness.tolist() == pytest.approx([1, 0.91, 0.7, 0.5], abs=0.04)
 
 
+@pytest.mark.parametrize("window_bytes", [1, 50, 4000])
+def test_a_text_that_spans_many_windows_keeps_its_fingerprint(monkeypatch, window_bytes):
+    monkeypatch.setattr(words, "WINDOW_BYTES", window_bytes)
+    texts = [prose(1, 800), *(text or "" for doc_id, text in ODD_ROWS if doc_id != 907)]
+    assert fingerprints.simhashes(pa.array(texts)).view(np.uint64).tolist() == list(map(plain_fingerprint, texts))
+    assert fingerprints.simhashes(pa.array(["", ""])).tolist() == [0, 0]
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert fingerprint_documents(documents(spark, [])).count() == 0
