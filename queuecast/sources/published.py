@@ -132,7 +132,11 @@ class PublishedTable:
 
         A reader that must see each row once passes the version that it will record as covered as ``up_to``.
         """
-        rows = self._written_since(self._state_to_read(), since)
+        state = self._state_to_read()
+        if since and since >= self._version_of(state.number):
+            # Any later folders are those of compactions, which hold no new row.
+            state = state._replace(folders=[])
+        rows = self._written_since(state, since)
         return rows if up_to is None else rows.where(F.col(VERSION) <= up_to)
 
     def read_since(self, version: int, up_to: int | None = None) -> DataFrame:
