@@ -154,3 +154,22 @@ def test_crowd_levels_are_filled_and_no_value_is_nearer_to_another_level(tenths)
     assert all(lower[-1] < upper[0] for lower, upper in zip(runs, runs[1:]))
     for run, mean in zip(runs, means):
         assert (np.abs(run - mean) <= np.abs(run[:, None] - means).min(axis=1) + 1e-9).all()
+
+
+def test_light_nodes_are_not_searched_and_larger_siblings_not_counted(monkeypatch):
+    columns, _, target = example(400)
+    best_splits, count, searched, shares = trees._best_splits, trees._Growth.count, [], []
+
+    def search(weight, *rest):
+        searched.extend(weight.sum(axis=1) / len(columns))
+        return best_splits(weight, *rest)
+
+    def count_share(growth, rows, *rest):
+        shares.append((growth.level, len(rows) / len(growth.sample)))
+        return count(growth, rows, *rest)
+
+    monkeypatch.setattr(trees, "_best_splits", search)
+    monkeypatch.setattr(trees._Growth, "count", count_share)
+    fit(columns, target, np.ones(400), DEFAULTS)
+    assert min(searched) >= 2 * DEFAULTS.min_leaf_weight
+    assert max(share for level, share in shares if level) <= 0.5
