@@ -8,6 +8,7 @@ those few and a tree costs the same however many came before. Tasks keep nothing
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -21,19 +22,22 @@ from queuecast.sources.workspace import materialize
 
 FIT_NUMBER = "fit_number"
 TREES_BETWEEN_STORES = 16
+# Every block replays the latest trees and fills histograms of its own, which many rows should share.
+ROWS_PER_BLOCK = 100_000
+# If all tasks together answer with no more cells than this, the driver adds them up and the job needs no shuffle.
+CELLS_ADDED_ON_DRIVER = 2_000_000
 
 _BLOCKS = f"{FIT_NUMBER} long, shard binary"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def as_blocks(rows: DataFrame, to_shard: Callable[[pa.RecordBatch], Shard], n_tasks: int) -> DataFrame:
+def as_blocks(rows: DataFrame, to_shard: Callable[[pa.Table], Shard], n_tasks: int) -> DataFrame:
     """Store rows that have a :data:`FIT_NUMBER` in blocks of one fit each, every fit spread over all tasks."""
 
     def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            for number in batch[FIT_NUMBER].unique():
-                yield _block(number.as_py(), to_shard(batch.filter(pc.equal(batch[FIT_NUMBER], number))))
+        for run in _runs_of_one_fit(batches):
+            yield _block(run[FIT_NUMBER][0].as_py(), to_shard(run))
 
     return materialize(rows.repartition(n_tasks).sortWithinPartitions(FIT_NUMBER).mapInArrow(pack, _BLOCKS), "blocks")
 
@@ -54,6 +58,20 @@ def fit_in_step(blocks: DataFrame, fits: Mapping[int, Fit]) -> dict[int, Any]:
     return results
 
 
+def _runs_of_one_fit(batches: Batches) -> Iterator[pa.Table]:
+    """Batches sorted by fit, regrouped into tables of one fit and about :data:`ROWS_PER_BLOCK` rows at most."""
+    parts = (batch.filter(pc.equal(batch[FIT_NUMBER], fit)) for batch in batches for fit in batch[FIT_NUMBER].unique())
+    for _, own_parts in itertools.groupby(parts, key=lambda part: part[FIT_NUMBER][0].as_py()):
+        held, n_rows = [], 0
+        for part in own_parts:
+            if n_rows >= ROWS_PER_BLOCK:
+                yield pa.Table.from_batches(held)
+                held, n_rows = [], 0
+            held.append(part)
+            n_rows += len(part)
+        yield pa.Table.from_batches(held)
+
+
 def _block(number: int, shard: Shard) -> pa.RecordBatch:
     return pa.record_batch({FIT_NUMBER: [number], "shard": [shard.to_bytes()]})
 
@@ -88,7 +106,11 @@ def _answers(blocks: DataFrame, questions: Mapping[int, Question]) -> dict[int,
                 yield pa.record_batch([np.full(len(cells), number), cells, amounts], [FIT_NUMBER, "cell", "amount"])
 
     partial = blocks.mapInArrow(answer, f"{FIT_NUMBER} long, cell long, amount double")
-    totals = partial.groupBy(FIT_NUMBER, "cell").sum("amount").toArrow().sort_by("cell")
+    cells_per_file = sum(question.size or math.inf for question in questions.values())
+    if len(blocks.inputFiles()) * cells_per_file <= CELLS_ADDED_ON_DRIVER:
+        totals = partial.toArrow()
+    else:
+        totals = partial.groupBy(FIT_NUMBER, "cell").sum("amount").toArrow().sort_by("cell")
     numbers, cells, amounts = (column.to_numpy() for column in totals.columns)
     answers = {}
     for number, question in questions.items():
