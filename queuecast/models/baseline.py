@@ -6,37 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.functions.localtime import clock_hour, hour_of_day
-from queuecast.operators.distribution import spread
+from queuecast.operators.distribution import compute_once, never_broadcast, spread
 from queuecast.operators.features import FeatureSet, training_rows
+from queuecast.operators.quantiles import medians_of
 from queuecast.operators.slots import unpack_slots
 from queuecast.schemas import MODEL_SERIES, MODEL_SLOT
+from queuecast.sources.workspace import materialize
+
+_HOURS = 24
 
 
 def median_forecast(features: FeatureSet) -> DataFrame:
     """Give every future slot its series' median wait for that weekday and hour, else the series' median.
 
-    Medians come from counts per distinct wait, and are joined to the future days before these are unpacked.
+    Medians come from counts per distinct wait. They travel once per series, to the task that already holds its future
+    days, and those are put in order and unpacked after the join.
     """
     weekday = F.weekday("id_park_day_id").alias("weekday")
-    hour = clock_hour(F.col("pred_mins_since_6am")).alias("hour")
-    median = F.percentile("target", 0.5, F.col("count"))
-    counts = training_rows(features.observed).groupBy(*MODEL_SERIES, weekday, hour, "target").count()
+    hour_of_week = F.weekday("id_park_day_id") * _HOURS + clock_hour(F.col("pred_mins_since_6am"))
+    counts = training_rows(features.observed).groupBy(*MODEL_SERIES, hour_of_week.alias("hour_of_week"), "target")
+    counts = materialize(counts.count(), "wait-counts")
     by_hour = (
-        counts.groupBy(*MODEL_SERIES, "weekday", "hour")
-        .agg(median.alias("median"))
-        .groupBy(*MODEL_SERIES, "weekday")
-        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "median"))).alias("hourly_medians"))
+        medians_of(counts, [*MODEL_SERIES, "hour_of_week"], "target", "median")
+        .groupBy(*MODEL_SERIES)
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour_of_week", "median"))).alias("medians"))
     )
-    overall = counts.groupBy(*MODEL_SERIES).agg(median.alias("series_median"))
+    # Spark searches a map entry by entry, so the slots look their median up in an array.
+    whole_week = F.transform(F.sequence(F.lit(0), F.lit(7 * _HOURS - 1)), lambda at: F.try_element_at("medians", at))
+    series_counts = counts.groupBy(*MODEL_SERIES, "target").agg(F.sum("count").alias("count"))
+    overall = medians_of(series_counts, MODEL_SERIES, "target", "series_median")
+    medians = overall.join(by_hour.withColumn("medians", whole_week), MODEL_SERIES)
     days = (
-        features.future.select(*MODEL_SERIES, "id_park_day_id", weekday, "slots", "time_zone")
-        .join(by_hour, [*MODEL_SERIES, "weekday"], "left")
-        .join(overall, MODEL_SERIES)
+        spread(features.future.select(*MODEL_SERIES, "id_park_day_id", weekday, "slots", "time_zone"), MODEL_SERIES)
+        .join(never_broadcast(medians), MODEL_SERIES)
+        .withColumn("medians", F.slice("medians", F.col("weekday") * _HOURS + 1, _HOURS))
+        .sortWithinPartitions(*MODEL_SERIES, F.desc("id_park_day_id"))
     )
-    hourly_median = F.try_element_at("hourly_medians", hour_of_day(F.col("wall_clock")))
-    return unpack_slots(spread(days, MODEL_SERIES), "meta_observed_at").select(
+    hourly_median = F.get("medians", hour_of_day(F.col("wall_clock")))
+    slots = compute_once(unpack_slots(days, "meta_observed_at"), hourly_median=hourly_median)
+    return slots.select(
         *MODEL_SLOT,
         "id_park_day_id",
-        F.coalesce(hourly_median, "series_median").alias("predicted_wait_time"),
-        F.when(hourly_median.isNotNull(), "weekday_hour").otherwise("series").alias("basis"),
+        F.coalesce("hourly_median", "series_median").alias("predicted_wait_time"),
+        F.when(F.isnotnull("hourly_median"), "weekday_hour").otherwise("series").alias("basis"),
     )
