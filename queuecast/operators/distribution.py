@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuecast.functions.localtime import DAY
@@ -20,6 +21,11 @@ BROADCAST_FILES = 64
 BROADCAST_FINGERPRINTS = 2_000_000
 # Values or ranges up to which a filter names them, so that a scan can skip files and pages.
 FILTER_TERMS = 100
+# Compressed bytes on disk, about half a million readings, whose rows one task can hold in memory.
+FILE_BYTES_PER_TASK = 4 * 1024 * 1024
+
+# So many files are asked for their size to estimate that of a table.
+_FILES_MEASURED = 64
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -73,6 +79,16 @@ def spread(rows: DataFrame, keys: Sequence[str], min_tasks: int = 1) -> DataFram
     return rows.repartition(max(configured, min_tasks), *keys)
 
 
+def spread_by_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash rows over as many tasks as the size of their files calls for, so that no task's share grows with them."""
+    spark, files = rows.sparkSession, sorted(rows.inputFiles())
+    if not files:
+        return spread(rows, keys)
+    measured = files[:: math.ceil(len(files) / _FILES_MEASURED)]
+    n_tasks = math.ceil(_bytes_in(spark, measured) * len(files) / len(measured) / FILE_BYTES_PER_TASK)
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def keep_greatest(rows: DataFrame, keys: Sequence[str], rank: Column, *aggregates: Column) -> DataFrame:
     """Per key, the row with the greatest ``rank``. Each task discards its losers before the shuffle."""
     values = F.struct(*(name for name in rows.columns if name not in keys))
@@ -125,8 +141,11 @@ def _fits_broadcast(dimension: DataFrame) -> bool:
     spark = dimension.sparkSession
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    files = [unquote(uri).rpartition("/") for uri in dimension.inputFiles()]
-    if not 0 < len(files) <= BROADCAST_FILES:
-        return False
+    files = dimension.inputFiles()
+    return 0 < len(files) <= BROADCAST_FILES and _bytes_in(spark, files) <= BROADCAST_FILE_BYTES
+
+
+def _bytes_in(spark: SparkSession, uris: Sequence[str]) -> int:
+    files = [unquote(uri).rpartition("/") for uri in uris]
     folders = {parent: Folder(spark, parent) for parent in {parent for parent, _, _ in files}}
-    return sum(folders[parent].size_of(name) for parent, _, name in files) <= BROADCAST_FILE_BYTES
+    return sum(folders[parent].size_of(name) for parent, _, name in files)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuecast.functions.localtime import local_time, mins_since_6am, operating_day, wall_clock
+from queuecast.functions.localtime import DAY, local_time, mins_since_6am, operating_day, wall_clock
 from queuecast.functions.parsing import zoned_instant
-from queuecast.operators.distribution import compute_once, lookup
+from queuecast.operators.distribution import compute_once, lookup, spread_by_size
 from queuecast.operators.entities import type_fits_queue
 from queuecast.schemas import SERIES, SOLD_OUT, WAIT_FACTS
 
@@ -17,6 +17,8 @@ PLACE = ["park_code", "property_code", "time_zone"]
 # Waits outside these bounds are outliers.
 LOWEST_PLAUSIBLE_WAIT, HIGHEST_PLAUSIBLE_WAIT = -100, 1000
 
+_WEEK = "observed_at_week"
+
 
 def resolve_readings(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     """The readings of profiled entities, with the entity's place and the time as an instant or null."""
@@ -44,10 +46,14 @@ def with_local_time(readings: DataFrame) -> DataFrame:
 def settle_repeats(readings: DataFrame, *aggregates: Column) -> DataFrame:
     """One observation per series and instant; of several waits the smallest counts.
 
-    The instant is part of the shuffle key, so the busiest queue is spread as evenly as any other.
+    Few readings are repeats, so they are shuffled before they are grouped; otherwise a scanning task would hold nearly
+    all that it reads. The shuffle is by entity and the instant's week. That spreads the busiest queue over the tasks,
+    and keeps neighbouring readings together, which later groupings reduce early and files and shuffles compress well.
     """
     smallest = F.min("observed_wait_time").alias("observed_wait_time")
-    return with_local_time(readings.groupBy(*OBSERVATION_KEY, *PLACE).agg(smallest, *aggregates))
+    weekly = readings.withColumn(_WEEK, F.floor(F.unix_micros("observed_at") / (7 * DAY)))
+    repeats = spread_by_size(weekly, ["entity_code", _WEEK]).groupBy(*OBSERVATION_KEY, *PLACE, _WEEK)
+    return with_local_time(repeats.agg(smallest, *aggregates).drop(_WEEK))
 
 
 def clean_observations(facts: DataFrame, profiles: DataFrame) -> DataFrame:
