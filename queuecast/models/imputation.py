@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.functions.localtime import nearest_slot, operating_day, wall_clock
-from queuecast.operators.distribution import lookup, skew_join
+from queuecast.operators.distribution import lookup, skew_join, spread_by_size
 from queuecast.operators.forecasts import ACTUAL_PER_POSTED
 from queuecast.operators.observations import is_ordinary_wait
 from queuecast.schemas import ACTUAL, PARK_DAY, POSTED, PRIORITY, SERIES
@@ -21,6 +21,8 @@ from queuecast.schemas import ACTUAL, PARK_DAY, POSTED, PRIORITY, SERIES
 # The fixed ratio counts as much as this many slots with both waits.
 PRIOR_SLOTS = 5
 
+_ENTITY_DAY = ["entity_code", "park_date"]
+
 
 def slot_waits(observations: DataFrame) -> DataFrame:
     """Each series' mean plausible ``wait`` per slot; null where it only reported a code.
@@ -28,12 +30,14 @@ def slot_waits(observations: DataFrame) -> DataFrame:
     A slot belongs to the operating day in which it starts, whichever day its readings were taken on.
     """
     wait = F.col("observed_wait_time")
-    slots = (
-        observations.where(wait.isNotNull())
-        .groupBy(*SERIES, "park_code", "time_zone", nearest_slot("observed_at").alias("slot_at"))
-        .agg(F.avg(F.when(is_ordinary_wait(), wait)).alias("wait"))
+    slotted = observations.where(wait.isNotNull()).select(
+        *SERIES, "park_code", "time_zone", wait, nearest_slot("observed_at").alias("slot_at")
     )
-    return slots.withColumn("park_date", operating_day(wall_clock("slot_at"))).drop("time_zone")
+    # A day's slots stay side by side, so they take few bytes in this shuffle and in all that follow.
+    dated = slotted.withColumn("park_date", operating_day(wall_clock("slot_at")))
+    slots = spread_by_size(dated, _ENTITY_DAY).groupBy(*SERIES, *PARK_DAY, "slot_at")
+    means = slots.agg(F.avg(F.when(is_ordinary_wait(), wait)).alias("wait"))
+    return means.select(*SERIES, "park_code", "slot_at", "wait", "park_date")
 
 
 def guided_slots(slots: DataFrame) -> DataFrame:
@@ -43,14 +47,6 @@ def guided_slots(slots: DataFrame) -> DataFrame:
     """
     wait_type = F.col("wait_time_type")
     measured = slots.where(F.col("wait").isNotNull())
-    by_sibling = measured.where(wait_type != PRIORITY).select(
-        "entity_code",
-        F.when(wait_type == POSTED, ACTUAL).otherwise(POSTED).alias("wait_time_type"),
-        *PARK_DAY,
-        "slot_at",
-        wait_type.alias("guide"),
-        F.col("wait").alias("guide_wait"),
-    )
     park_curves = (
         measured.where(wait_type == POSTED)
         .groupBy(*PARK_DAY, "slot_at")
@@ -68,8 +64,29 @@ def guided_slots(slots: DataFrame) -> DataFrame:
         .where(F.col("park_date").between(F.col("first_day"), F.col("last_day")))
         .select(*SERIES, *PARK_DAY, F.inline("curve"), F.lit(f"PARK_{POSTED}").alias("guide"))
     )
-    own = slots.withColumn("is_gap", F.lit(False))
-    return by_sibling.unionByName(by_park).join(own, [*SERIES, *PARK_DAY, "slot_at"], "left").fillna({"is_gap": True})
+    own, keys = slots.where(wait_type == PRIORITY).withColumn("is_gap", F.lit(False)), [*SERIES, *PARK_DAY, "slot_at"]
+    return _guided_by_sibling(slots).unionByName(by_park.join(own, keys, "left").fillna({"is_gap": True}))
+
+
+def _guided_by_sibling(slots: DataFrame) -> DataFrame:
+    """The standby part of :func:`guided_slots`. Both waits belong to one entity and slot, so one shuffle pairs them."""
+    wait_type, same_slot = F.col("wait_time_type"), Window.partitionBy("slot_at", *_ENTITY_DAY, "park_code")
+
+    def of_guided(value: Column) -> Column:
+        actual, posted = (F.max(F.when(wait_type == kind, value)).over(same_slot) for kind in (ACTUAL, POSTED))
+        return F.when(wait_type == POSTED, actual).otherwise(posted)
+
+    paired = spread_by_size(slots.where(wait_type != PRIORITY), _ENTITY_DAY).select(
+        "entity_code",
+        F.when(wait_type == POSTED, ACTUAL).otherwise(POSTED).alias("wait_time_type"),
+        *PARK_DAY,
+        "slot_at",
+        wait_type.alias("guide"),
+        F.col("wait").alias("guide_wait"),
+        of_guided(F.col("wait")).alias("wait"),
+        of_guided(F.lit(True)).isNull().alias("is_gap"),
+    )
+    return paired.where(F.col("guide_wait").isNotNull()).sortWithinPartitions(*SERIES, "slot_at")
 
 
 def fit_relations(guided: DataFrame) -> DataFrame:
