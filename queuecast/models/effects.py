@@ -25,8 +25,27 @@ _EFFECT_DECIMALS = 6
 
 def conditions(prefix: Column | None = None) -> Column:
     """The conditions that a feature row meets, from its predictors; each starts with ``prefix`` if given."""
+    return _named(_condition_values(), prefix)
+
+
+def condition_keys() -> list[Column]:
+    """Short columns that determine a feature row's :func:`conditions`, and are far cheaper to group by."""
+    return [value.alias(name) for name, value in _condition_values().items()]
+
+
+def condition_key_names() -> list[str]:
+    """The names of the :func:`condition_keys`."""
+    return list(_condition_values())
+
+
+def conditions_from_keys(prefix: Column | None = None) -> Column:
+    """The :func:`conditions` of a row that has the :func:`condition_keys`."""
+    return _named({name: F.col(name) for name in condition_key_names()}, prefix)
+
+
+def _condition_values() -> dict[str, Column]:
     weekday = F.regexp_extract("pred_dategroupid", "_(MON|TUE|WED|THU|FRI|SAT|SUN)$", 1)
-    values = {
+    return {
         "day": F.when(weekday != "", weekday).otherwise("HOLIDAY"),
         "season": F.col("pred_season"),
         "hours_since_6am": F.floor(F.col("pred_mins_since_6am") / 60),
@@ -35,6 +54,9 @@ def conditions(prefix: Column | None = None) -> Column:
         "early_entry": F.col("pred_emh_morning") != 0,
         "late_evening": F.col("pred_emh_evening") != 0,
     }
+
+
+def _named(values: dict[str, Column], prefix: Column | None) -> Column:
     prefixes = [] if prefix is None else [prefix, F.lit(":")]
     return F.array(*(F.concat(*prefixes, F.lit(f"{name}="), value.cast("string")) for name, value in values.items()))
 

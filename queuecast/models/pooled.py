@@ -12,9 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from queuecast.functions.numeric import reproducible_mean
-from queuecast.models.effects import conditions, fit_effects, total_effect
+from queuecast.models.effects import (
+    condition_key_names,
+    condition_keys,
+    conditions,
+    conditions_from_keys,
+    fit_effects,
+    total_effect,
+)
 from queuecast.operators.columns import plain_names
 from queuecast.operators.distribution import lookup
+from queuecast.operators.quantiles import medians_of
 from queuecast.schemas import MODEL_SERIES, MODEL_SLOT
 from queuecast.sources.workspace import materialize
 
@@ -46,7 +54,7 @@ class PooledModel:
     def fit(cls, rows: DataFrame) -> PooledModel:
         """Learn from the unencoded training rows of all series together."""
         log_wait = F.rint(F.log1p(F.greatest("target", F.lit(0))) * _UNITS).cast("long")
-        cells = rows.groupBy(*MODEL_SERIES, _hour(), conditions(F.col(_WAIT_TYPE)).alias("conditions")).agg(
+        cells = rows.groupBy(*MODEL_SERIES, _hour(), *condition_keys()).agg(
             F.count("*").alias("n"), F.sum(log_wait).alias("total")
         )
         cells = materialize(cells, "pooled-cells")
@@ -55,8 +63,9 @@ class PooledModel:
         explained = F.rint(F.try_element_at("hourly_levels", F.col("hour")) * _UNITS).cast("long") * F.col("n")
         residuals = (
             lookup(cells, levels, MODEL_SERIES)
-            .groupBy("conditions")
+            .groupBy(_WAIT_TYPE, *condition_key_names())
             .agg((F.sum(F.col("total") - explained) / F.sum("n") / _UNITS).alias("label"), F.sum("n").alias("weight"))
+            .select(conditions_from_keys(F.col(_WAIT_TYPE)).alias("conditions"), "label", "weight")
             .withColumn("offset", F.lit(0.0))
         )
         return cls(levels, fit_effects(residuals, "gaussian"))
@@ -105,10 +114,10 @@ def _series_levels(cells: DataFrame) -> DataFrame:
 
 def compare_with_medians(model: PooledModel, learning: DataFrame, held_out: DataFrame) -> DataFrame:
     """Each held-out row's estimate beside the median of its series, or of its wait type if the series is new."""
-    median = F.percentile("target", 0.5, F.col("count"))
     counts = learning.groupBy(*MODEL_SERIES, "target").count()
-    of_series = counts.groupBy(*MODEL_SERIES).agg(median.alias("series_median"))
-    of_type = counts.groupBy(_WAIT_TYPE).agg(median.alias("type_median"))
+    of_series = medians_of(counts, MODEL_SERIES, "target", "series_median")
+    type_counts = counts.groupBy(_WAIT_TYPE, "target").agg(F.sum("count").alias("count"))
+    of_type = medians_of(type_counts, [_WAIT_TYPE], "target", "type_median")
     compared = lookup(model.predict(held_out), of_series, MODEL_SERIES, "left").join(F.broadcast(of_type), _WAIT_TYPE)
     baseline = F.coalesce("series_median", "type_median").alias("baseline_wait")
     return plain_names(compared.select(*MODEL_SLOT, "target", "is_new_series", baseline, "predicted_wait"))
