@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuecast.models.backtests import split_at
-from queuecast.models.effects import conditions, fit_effects, total_effect
+from queuecast.models.effects import condition_keys, conditions, conditions_from_keys, fit_effects, total_effect
 from queuecast.operators.columns import plain_names
 from queuecast.operators.distribution import lookup
 from queuecast.operators.features import has_all_predictors
@@ -42,10 +42,11 @@ def sellout_probabilities(examples: DataFrame, cutoff: dt.date) -> DataFrame:
 
     own_share = (F.count_if("is_sold_out") + PRIOR_ROWS * overall) / (F.count("*") + PRIOR_ROWS)
     offsets = learning.groupBy("id_entity_code").agg(_log_odds(own_share).alias("offset"))
-    cells = learning.groupBy("id_entity_code", conditions().alias("conditions")).agg(
+    cells = learning.groupBy("id_entity_code", *condition_keys()).agg(
         sold_out_share.alias("label"), F.count("*").alias("weight")
     )
-    effects = fit_effects(lookup(cells, offsets, "id_entity_code"), "binomial")
+    named = lookup(cells, offsets, "id_entity_code").withColumn("conditions", conditions_from_keys())
+    effects = fit_effects(named.select("conditions", "label", "weight", "offset"), "binomial")
 
     log_odds = F.coalesce("offset", _log_odds(overall)) + total_effect(conditions(), effects)
     scored = lookup(later.where(overall.isNotNull()), offsets, "id_entity_code", "left").select(
