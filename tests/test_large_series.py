@@ -1,8 +1,10 @@
 """What a fit costs when its rows stay spread over the cluster."""
 
 from functools import partial
+from unittest import mock
 
 import numpy as np
+import pytest
 
 from queuecast.models import boosting, large_series, trees
 from tests.support import rows_of, settings
@@ -25,3 +27,37 @@ def test_answers_added_on_the_driver_equal_those_added_by_a_shuffle(spark, monke
     direct = large_series.fit_in_step(blocks, {number: trees.learn(stump) for number in (0, 1)})
     monkeypatch.setattr(large_series, "CELLS_ADDED_ON_DRIVER", 0)
     np.testing.assert_equal(direct, large_series.fit_in_step(blocks, {number: trees.learn(stump) for number in (0, 1)}))
+
+
+def often_read_series(spark):
+    """3,000 readings at only 60 combinations of predictors, and how to make a shard of them."""
+    rows = spark.range(3000).selectExpr(
+        "0L AS fit_number",
+        "id % 5 AS pred_day",
+        "id % 12 AS pred_x",
+        "id % 5 * 9 + id % 12 + id % 7 AS target",
+        "1 + id % 3 AS weight_units",
+        "1 AS n_rows",
+    )
+    return rows, partial(boosting._as_shard, predictors=["pred_day", "pred_x"])
+
+
+def test_pooling_the_rows_of_a_shard_changes_no_tree(spark, monkeypatch):
+    rows, to_shard = often_read_series(spark)
+    row_by_row = trees.boost(to_shard(rows.toArrow()), trees.BoostingSettings())
+    monkeypatch.setattr(trees, "POOLED_FROM_ROWS", 1)
+    pooled = to_shard(rows.toArrow())
+    np.testing.assert_equal(trees.boost(pooled, trees.BoostingSettings()), row_by_row)
+    assert pooled.n_pools == 60
+
+
+@pytest.mark.parametrize(("pools_per_task", "passes_per_tree"), [(3000, 2), (10, 4)])
+def test_a_tree_takes_two_passes_unless_the_pools_are_too_many(spark, monkeypatch, pools_per_task, passes_per_tree):
+    (rows, to_shard), two_trees = often_read_series(spark), trees.BoostingSettings(max_rounds=2, depth=3)
+    passes = mock.Mock(wraps=large_series._next_answers)
+    monkeypatch.setattr(large_series, "_next_answers", passes)
+    monkeypatch.setattr(large_series, "POOLS_PER_TASK", pools_per_task)
+    blocks = large_series.as_blocks(rows, to_shard, n_tasks=2, alike_in=["pred_day"])
+    fitted = large_series.fit_in_step(blocks, {0: trees.learn(two_trees)})
+    np.testing.assert_equal(fitted[0], trees.boost(to_shard(rows.toArrow()), two_trees))
+    assert passes.call_count == 2 + 2 * passes_per_tree
