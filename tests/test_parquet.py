@@ -29,3 +29,12 @@ def test_the_setting_comes_back_after_the_last_overlapping_write_even_if_it_fail
             assert spark.conf.get(INSTANT_TYPE) == "TIMESTAMP_MICROS"
             raise OSError
         assert spark.conf.get(INSTANT_TYPE) == "INT96"
+
+
+def test_only_columns_that_scans_search_have_statistics(spark, warehouse):
+    rows = spark.range(0, 100, numPartitions=1).selectExpr("id", "nullif(id % 5, 0) AS pred_x", "id / 7 AS wgt_age")
+    stored = warehouse.publish("rows", rows)
+    group = pq.read_metadata(stored.inputFiles()[0]).row_group(0)
+    assert [group.column(number).is_stats_set for number in range(3)] == [True, False, False]
+    for condition in ("pred_x IS NULL", "pred_x IS NOT NULL", "pred_x = 3", "wgt_age > 5"):
+        assert rows_of(stored.where(condition)) == rows_of(rows.where(condition))
