@@ -1,10 +1,12 @@
 """How training and scoring are divided between jobs and tasks."""
 
+import datetime as dt
 from unittest import mock
 
+import numpy as np
 import pytest
 
-from queuecast.models import boosting
+from queuecast.models import backtests, boosting
 from tests.support import rows_of
 
 
@@ -27,3 +29,14 @@ def test_a_series_that_fits_one_task_is_merged_there_and_gets_the_same_model(row
         merged_in_task = rows_of(boosting.fit_models(rows))
     assert "merged-rows" not in [call.args[1] for call in store.call_args_list]
     assert merged_in_task == rows_of(boosting.fit_models(rows, rows_per_task=200))
+
+
+def test_baseline_bands_come_from_counted_targets(rows, capsys):
+    cutoff = dt.date(2025, 1, 9)
+    bands = backtests.forecast_bands(rows, cutoff)
+    bands.explain()
+    quantiles = [line for line in capsys.readouterr().out.splitlines() if "partial_percentile" in line]
+    assert quantiles and all("count#" in line for line in quantiles)
+    learned = rows_of(backtests.split_at(rows, cutoff)[0].where("id_entity_code = 'AA1'"), "target")
+    (ends,) = set(rows_of(bands.where("entity_code = 'AA1'"), "baseline_low", "baseline_high"))
+    assert ends == pytest.approx(np.quantile(learned, backtests.BAND_QUANTILES))
