@@ -5,8 +5,10 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from queuecast.models import backtests, boosting
+from queuecast.models import backtests, boosting, scoring
+from queuecast.sources.workspace import materialize
 from tests.support import rows_of
 
 
@@ -40,3 +42,12 @@ def test_baseline_bands_come_from_counted_targets(rows, capsys):
     learned = rows_of(backtests.split_at(rows, cutoff)[0].where("id_entity_code = 'AA1'"), "target")
     (ends,) = set(rows_of(bands.where("entity_code = 'AA1'"), "baseline_low", "baseline_high"))
     assert ends == pytest.approx(np.quantile(learned, backtests.BAND_QUANTILES))
+
+
+def test_many_models_with_few_rows_each_share_their_scoring_tasks(spark, rows):
+    origin, keys = F.explode(F.lit(list(range(100)))), ["id_entity_code", "meta_wait_time_type", "origin"]
+    models = materialize(boosting.fit_models(rows).withColumn("origin", origin), "models")
+    tested = rows.where("pred_x = 0").withColumn("origin", origin)
+    scored = scoring.score_rows(models, tested, keys)
+    assert scored.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert scored.count() == tested.count()
