@@ -61,3 +61,14 @@ def test_a_tree_takes_two_passes_unless_the_pools_are_too_many(spark, monkeypatc
     fitted = large_series.fit_in_step(blocks, {0: trees.learn(two_trees)})
     np.testing.assert_equal(fitted[0], trees.boost(to_shard(rows.toArrow()), two_trees))
     assert passes.call_count == 2 + 2 * passes_per_tree
+
+
+def test_a_shallow_fit_that_runs_ahead_of_a_deep_one_loses_no_tree(spark, monkeypatch):
+    monkeypatch.setattr(large_series, "TREES_BETWEEN_STORES", 1)
+    monkeypatch.setattr(large_series, "POOLS_PER_TASK", 0)
+    rows, to_shard = often_read_series(spark)
+    deep, shallow = trees.BoostingSettings(max_rounds=2, depth=4), trees.BoostingSettings(max_rounds=4, depth=1)
+    both = rows.union(rows.selectExpr("1L AS fit_number", "* EXCEPT (fit_number)"))
+    fits = {0: trees.learn(deep), 1: trees.learn(shallow)}
+    fitted = large_series.fit_in_step(large_series.as_blocks(both, to_shard, n_tasks=1), fits)
+    np.testing.assert_equal(fitted[1], trees.boost(to_shard(rows.toArrow()), shallow))

@@ -51,3 +51,12 @@ def test_many_models_with_few_rows_each_share_their_scoring_tasks(spark, rows):
     scored = scoring.score_rows(models, tested, keys)
     assert scored.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert scored.count() == tested.count()
+
+
+def test_one_model_gives_the_estimates_of_those_with_fewer_rounds(rows):
+    def estimates(models, **options):
+        scored = scoring.score_rows(models, rows, **options)
+        return [estimate for _, estimate in rows_of(scored, "meta_observed_at", "predicted_wait_time")]
+
+    whole, short = (boosting.fit_models(rows, settings=boosting.BoostingSettings(max_rounds=n)) for n in (2000, 3))
+    assert estimates(whole, rounds=[2000, 3]) == [list(pair) for pair in zip(estimates(whole), estimates(short))]
