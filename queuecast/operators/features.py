@@ -19,16 +19,15 @@ from queuecast.operators.distribution import skew_join
 from queuecast.operators.entities import entity_series
 from queuecast.operators.observations import OBSERVATION_KEY
 from queuecast.operators.slots import (
+    free_future_days,
     free_slots,
     future_dates,
-    future_days,
     horizon,
     is_regular_day,
     is_slot_of_day,
     n_slots,
     slot_wall_clock,
     unpack_slots,
-    without_slots,
 )
 from queuecast.schemas import MODEL_SERIES, PARK_DAY, PREDICTORS, SERIES
 from queuecast.sources.layout import STANDS_FOR, Layout
@@ -76,9 +75,8 @@ def off_grid_or_measured(observations: DataFrame, clock: RunClock) -> DataFrame:
 
 def placeholder_days(observations: DataFrame, profiles: DataFrame, clock: RunClock) -> DataFrame:
     """The future days of every series of ``profiles``, without the slots that already have a wait."""
-    days = future_days(entity_series(profiles), SERIES, clock)
     measured = observations.where(F.col("observed_wait_time").isNotNull() & (F.col("observed_at") > clock.instant))
-    return without_slots(days, measured, [*SERIES, "park_date"], "observed_at")
+    return free_future_days(entity_series(profiles), measured, SERIES, "observed_at", clock)
 
 
 def extend_observations(observations: DataFrame, profiles: DataFrame, clock: RunClock) -> DataFrame:

@@ -34,7 +34,7 @@ from queuecast.functions.localtime import (
     wall_clock,
 )
 from queuecast.functions.numeric import single_bit
-from queuecast.operators.distribution import compute_once, spread
+from queuecast.operators.distribution import compute_once, skew_join, spread
 
 # A day's slots run from 06:00 to 03:00 on the next date, both included.
 FIRST_SLOT_TIME = DAY_START_HOUR * HOUR
@@ -78,6 +78,21 @@ def future_days(places: DataFrame, keys: Sequence[str], clock: RunClock) -> Data
     return days.withColumn("slots", packed_slots(first, last, offset)).drop("first", "last")
 
 
+def free_future_days(
+    places: DataFrame, taken: DataFrame, keys: Sequence[str], instant: str, clock: RunClock
+) -> DataFrame:
+    """:func:`future_days` without the slots for which ``taken`` has a row with that ``park_date``.
+
+    The taken slots are joined to the places before those are repeated for every day, so no day row is shuffled.
+    """
+    in_horizon = taken.where(is_on_slot(instant) & F.col("park_date").between(*horizon(clock)))
+    per_day = in_horizon.groupBy(*keys, "park_date").agg(F.struct(*taken_bits(instant)).alias("bits"))
+    by_date = F.map_from_entries(F.collect_list(F.struct("park_date", "bits"))).alias("taken_by_date")
+    days = future_days(skew_join(places, per_day.groupBy(*keys).agg(by_date), keys, "left"), keys, clock)
+    bits = (F.zeroifnull(F.try_element_at("taken_by_date", "park_date")[word]).alias(word) for word in _TAKEN)
+    return days.withColumn("slots", F.struct("slots.first", "slots.last", "slots.offset", *bits)).drop("taken_by_date")
+
+
 def packed_slots(first: Column, last: Column, offset: Column | None = None) -> Column:
     """The ``slots`` struct for a run of slots of which none is taken."""
     none_taken = (F.lit(0).cast("long").alias(word) for word in _TAKEN)
