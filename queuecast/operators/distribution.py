@@ -56,6 +56,14 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return compute_once(joined, **keys).select(joined.columns)
 
 
+def hashed_if_large(dimension: DataFrame) -> DataFrame:
+    """Mark a stored dimension that is too large to broadcast, so that the far more rows joined to it are not sorted.
+
+    A task then holds its share of the dimension and none of those rows.
+    """
+    return dimension if not dimension.inputFiles() or _fits_broadcast(dimension) else dimension.hint("shuffle_hash")
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Mark a join input that is large however small its files are.
 

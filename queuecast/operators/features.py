@@ -15,7 +15,7 @@ from queuecast.clock import RunClock
 from queuecast.functions.localtime import DAY, MINUTE, SLOT_MINUTES, elapsed, mins_since_6am, slot_start, wall_clock
 from queuecast.functions.waits import recency_weight
 from queuecast.operators.columns import predictors_of
-from queuecast.operators.distribution import skew_join
+from queuecast.operators.distribution import hashed_if_large, skew_join
 from queuecast.operators.entities import entity_series
 from queuecast.operators.observations import OBSERVATION_KEY
 from queuecast.operators.slots import (
@@ -107,7 +107,7 @@ def with_day_predictors(rows: DataFrame, calendar: DataFrame, hours: DataFrame)
     """
     kinds_of_day = calendar.select("park_date", "date_group_id", "season", "season_year")
     return (
-        skew_join(rows, hours.select(_SCHEDULE), PARK_DAY, "left")
+        skew_join(rows, hashed_if_large(hours.select(_SCHEDULE)), PARK_DAY, "left")
         .join(F.broadcast(kinds_of_day), "park_date", "left")
         .withColumn("property_code", F.upper("property_code"))
         .withColumnsRenamed(_FEATURE_NAMES)
