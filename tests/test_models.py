@@ -83,6 +83,18 @@ def test_large_series_share_their_jobs_and_one_that_fails_stops_no_other(trainin
     assert sharing == [5] + [4] * (5 * 3 + 1)
 
 
+def test_large_series_share_two_passes_per_tree_only_if_a_task_may_hold_their_pools(training, monkeypatch):
+    rows = training.rows.withColumn("pred_season", F.when(F.col("id_entity_code") != "BB1", F.col("pred_season")))
+    brief = dataclasses.replace(boosting.DEFAULT_SETTINGS, max_rounds=2, depth=2)
+    in_one_task, levels, sharing = rows_of(boosting.fit_models(rows, settings=brief)), large._level_answers, []
+    monkeypatch.setattr(large, "_level_answers", lambda held, asked: sharing.append(len(asked)) or levels(held, asked))
+    assert rows_of(boosting.fit_models(rows, settings=brief, rows_per_task=1)) == in_one_task
+    assert sharing == []
+    monkeypatch.setattr(large, "POOLS_PER_TASK", large.POOLS_PER_TASK * boosting.ROWS_PER_TASK)
+    assert rows_of(boosting.fit_models(rows, settings=brief, rows_per_task=1)) == in_one_task
+    assert sharing == [4, 4]
+
+
 def test_a_failing_series_does_not_stop_the_others(training):
     broken = F.when(F.col("id_entity_code") != "BB1", F.col("pred_season"))
     models = materialize(boosting.fit_models(training.rows.withColumn("pred_season", broken)), "models")
