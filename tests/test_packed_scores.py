@@ -32,6 +32,11 @@ def scored_days(spark):
     )
 
 
+def test_stored_packs_are_the_unpacked_scores(scored_days, warehouse):
+    stored = warehouse.publish("scores", forecasts.pack_scores(scored_days), clustered=True)
+    assert stored.count() == 48 and stored.exceptAll(forecasts.unpack_scores(scored_days)[stored.columns]).isEmpty()
+
+
 def test_a_packed_merge_rounds_yields_and_seals_slot_by_slot(spark, scored_days, warehouse):
     log, seal = warehouse["forecast_log"], FIRST_NOON + dt.timedelta(minutes=15)
     layout = replace(log.layout, is_open=F.col("meta_observed_at") > seal, sizes={202511: 8, 20251199: 40})
