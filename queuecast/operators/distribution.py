@@ -93,12 +93,18 @@ def spread(rows: DataFrame, keys: Sequence[str], min_tasks: int = 1) -> DataFram
 
 def spread_by_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash rows over as many tasks as the size of their files calls for, so that no task's share grows with them."""
+    n_tasks = tasks_by_size(rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks else spread(rows, keys)
+
+
+def tasks_by_size(rows: DataFrame) -> int:
+    """How many tasks the size of the files behind ``rows`` calls for, and one per core at least; 0 without files."""
     spark, files = rows.sparkSession, sorted(rows.inputFiles())
     if not files:
-        return spread(rows, keys)
+        return 0
     measured = files[:: math.ceil(len(files) / _FILES_MEASURED)]
     n_tasks = math.ceil(_bytes_in(spark, measured) * len(files) / len(measured) / FILE_BYTES_PER_TASK)
-    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+    return max(n_tasks, spark.sparkContext.defaultParallelism)
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], rank: Column, *aggregates: Column) -> DataFrame:

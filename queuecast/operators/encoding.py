@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuecast.operators.distribution import compute_once, lookup, spread
+from queuecast.operators.distribution import compute_once, lookup, spread, tasks_by_size
 from queuecast.operators.features import FeatureSet
 from queuecast.schemas import MODEL_SERIES, SERIES
 
@@ -15,16 +15,21 @@ UNKNOWN_LEVEL = "__unknown__"
 DAYS_BEFORE_1970 = 719_163
 MILLIS_BEFORE_1970 = DAYS_BEFORE_1970 * 86_400_000
 
+# The future days of this many series, some 200,000, are told apart in one task's memory.
+SERIES_PER_TASK = 256
+
 _PAGES = 32
 
 
-def fit_encoders(features: DataFrame) -> DataFrame:
+def fit_encoders(features: DataFrame, min_tasks: int = 1) -> DataFrame:
     """Number the levels of each entity's text predictors in sorted order, with the unknown level last."""
     names = _predictors_of_type(features, "string")
     combinations = features.select(F.col("id_entity_code").alias("entity_code"), *names).distinct()
+    # Unlike ``unpivot``, a generator lets Spark see that an entity's rows stay together, so no shuffle follows.
+    by_feature = F.array(*(F.struct(F.lit(name).alias("feature"), F.col(name).alias("level")) for name in names))
     levels = (
-        spread(combinations, ["entity_code"])
-        .unpivot("entity_code", names, "feature", "level")
+        spread(combinations, ["entity_code"], min_tasks)
+        .select("entity_code", F.inline(by_feature))
         .distinct()
         .withColumn("level", F.explode(F.array("level", F.lit(UNKNOWN_LEVEL))))
         .dropna()
@@ -35,11 +40,17 @@ def fit_encoders(features: DataFrame) -> DataFrame:
 
 
 def fit_feature_set_encoders(features: FeatureSet, *more_rows: DataFrame) -> DataFrame:
-    """:func:`fit_encoders` over observations, packed placeholders and any ``more_rows``."""
+    """:func:`fit_encoders` over observations, packed placeholders and any ``more_rows``.
+
+    Levels name days and compress very well, so tasks sized by shuffled bytes would each hold millions of combinations.
+    The rows are dealt to tasks that follow their files and series instead, and are grouped only there.
+    """
     rows = features.observed.select("id_entity_code", *_predictors_of_type(features.observed, "string"))
     for more in (features.future, *more_rows):
         rows = rows.unionByName(more, allowMissingColumns=True)
-    return fit_encoders(rows)
+    levels = rows.select("id_entity_code", *_predictors_of_type(rows, "string"))
+    n_tasks = tasks_by_size(levels) + features.series.count() // SERIES_PER_TASK
+    return fit_encoders(spread(levels, levels.columns, n_tasks), n_tasks)
 
 
 def attach_encoders(models: DataFrame, encoders: DataFrame) -> DataFrame:
